@@ -1,0 +1,80 @@
+"""From judged elements to failed fetches and to the rows that get stored.
+
+A collector judges each element of each fetch on its own, and returns one row per element with:
+
+* `job` and the fetch's `fetch_id`, `fetched_at`, `owner_id`, `date` and `fetch_source`;
+* `fault`, a reason to reject the whole fetch, or null;
+* `kept`, whether the element yields a row, and if so that row's snapshot columns;
+* `precedence`, which decides between elements of one fetch that yield the same key.
+
+Every fetch leaves at least one row. Nothing here is affected by rows that occur twice, so redeliveries
+need no shuffle of the raw answers to remove them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from worthline.operators.relational import greatest_per_key, join_back
+from worthline.sources.schemas import SNAPSHOT_KEY, SNAPSHOTS, VALUE_COLUMN
+from worthline.sources.wallet_bodies import FIRST_PAGE
+
+UNREADABLE = "unreadable"
+MISSING_PAGE = "missing_page"
+MISSING_ENTRY = "missing_entry"
+MISSING_LOOKUP = "missing_lookup"
+BAD_NUMBER = "bad_number"
+
+# A fetch with several faults is reported under the first of these.
+REASONS = (UNREADABLE, MISSING_PAGE, MISSING_ENTRY, MISSING_LOOKUP, BAD_NUMBER)
+
+_FETCH = ("job", "fetch_id", "owner_id", "date", "fetch_source")
+
+
+def judged(elements: DataFrame, category: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Cut a collector's work down to the rows and columns that matter from here on."""
+    stored = [name for name in SNAPSHOTS[category] if name in elements.columns and name not in _FETCH]
+    return elements.where("kept OR fault IS NOT NULL OR coalesce(position, 1) = 1").selectExpr(
+        *_FETCH, "fetched_at", "fault", "kept", "precedence", *stored, *extra
+    )
+
+
+def failed_fetches(elements: DataFrame) -> DataFrame:
+    """One row per job and fetch that fails, with its `reason`."""
+    faults = elements.where("fault IS NOT NULL").select(*_FETCH, "fault")
+    if "page_key" in elements.columns:
+        gaps = missing_pages(elements.where("page_key IS NOT NULL"), _FETCH)
+        faults = faults.unionByName(gaps.selectExpr(*_FETCH, f"'{MISSING_PAGE}' AS fault"))
+    reasons = F.lit(list(REASONS))
+    first_reason = F.element_at(reasons, F.min(F.array_position(reasons, F.col("fault"))).cast("int"))
+    return faults.groupBy(*_FETCH).agg(first_reason.alias("reason")).withColumnRenamed("fetch_source", "source")
+
+
+def missing_pages(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
+    """One row per fetch and `page_key` that is wanted, as the first page or by a `next_key`, but not there."""
+    mentions = pages.selectExpr(
+        *fetch, f"stack(3, page_key, true, next_key, false, '{FIRST_PAGE}', false) AS (page_key, landed)"
+    )
+    return (
+        mentions.where("page_key IS NOT NULL")
+        .groupBy(*fetch, "page_key")
+        .agg(F.bool_or("landed").alias("landed"))
+        .where("NOT landed")
+        .drop("landed")
+    )
+
+
+def winning_rows(elements: DataFrame, failures: DataFrame, category: str, feeds: int = 1) -> DataFrame:
+    """One row per key, from the newest sound fetch that yields it, with its `fetched_at` and `fetch_id`.
+
+    Fetches of different feeds can be equally new, so with several `feeds` the greater value decides last.
+    """
+    sound = join_back(elements.where("kept"), failures.select("job", "fetch_id"), ["job", "fetch_id"], "anti")
+    newest = ["fetched_at", "fetch_id"]
+    stored = [name for name in SNAPSHOTS[category] if name in elements.columns]
+    rivals = [*SNAPSHOT_KEY, "job"] if feeds > 1 else SNAPSHOT_KEY
+    rows = greatest_per_key(sound.select(*stored, *newest, "job", "precedence"), rivals, [*newest, "precedence"])
+    if feeds > 1:
+        rows = greatest_per_key(rows, SNAPSHOT_KEY, [*newest, VALUE_COLUMN[category]])
+    return rows.select(*stored, *newest)

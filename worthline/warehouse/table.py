@@ -1,0 +1,175 @@
+"""A Parquet table, partitioned by date, whose every change becomes visible in one step.
+
+Spark's own partition overwrite deletes and renames folder by folder, so a reader or a crash can catch it
+half done. Here each write goes to a new folder, and a small manifest then says which folders make up the
+table::
+
+    <table>/data/commit=<id>/date=2025-03-31/part-*.parquet
+    <table>/versions/0000000007/manifest.json
+
+A write that stops before its manifest appears has changed nothing. Dates that a write does not touch keep
+their files, and no file is ever removed, so readers of an earlier version can always finish.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from worthline.sources.files import Folder
+from worthline.sources.schemas import Schema, ddl
+
+_MANIFEST = "manifest.json"
+_UNPARTITIONED = "all"
+
+# The folders, relative to the table's data folder, that hold each date's rows. Dates are ISO text.
+Folders = Mapping[str, Sequence[str]]
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the same dates in the meantime. Nothing was published; the job can be rerun."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. `progress` holds notes that jobs publish in the same step as their rows."""
+
+    number: int = 0
+    folders: Folders = field(default_factory=dict)
+    progress: Mapping[str, int | str] = field(default_factory=dict)
+
+    def changed_since(self, earlier: "Version") -> list[str]:
+        """The dates whose files differ between the two versions."""
+        dates = {*self.folders, *earlier.folders}
+        return sorted(date for date in dates if self.folders.get(date) != earlier.folders.get(date))
+
+
+class Table:
+    """A table in a folder. It reads as empty until its first version is published."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        date_column: str | None = "date",
+        sort_by: Sequence[str] = (),
+        on_publish: Callable[["Table"], None] | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.date_column = date_column
+        self.data_path = f"{path}/data"
+        self._sort_by = sort_by
+        self._on_publish = on_publish
+        self._versions = Folder(spark, f"{path}/versions")
+
+    def current(self) -> Version:
+        """The newest published version; number 0 if the table does not exist yet."""
+        return self.version(max(map(int, self._versions.names()), default=0))
+
+    def version(self, number: int) -> Version:
+        """The version with this number."""
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(f"{number:010d}/{_MANIFEST}")))
+
+    def read(self, dates: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of these dates, by default all, in this version, by default the current one."""
+        folders = (version or self.current()).folders
+        return self.read_folders(folders if dates is None else {date: folders.get(date, []) for date in dates})
+
+    def read_folders(self, folders: Folders) -> DataFrame:
+        """The rows in these folders, whether they are published or not."""
+        paths = [f"{self.data_path}/{folder}" for of_date in folders.values() for folder in of_date]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.data_path)
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.schema])
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns, order and types; columns they lack are null."""
+        given = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(
+            *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+        )
+
+    def append(self, rows: DataFrame, progress: Mapping[str, int | str] | None = None) -> Version:
+        """Add rows without rewriting any. A date then spans several folders."""
+        base = self.current()
+        grown = {date: [*base.folders.get(date, []), *new] for date, new in self.write(rows).items()}
+        return self.publish(base, grown, progress)
+
+    def insert(self, rows: DataFrame) -> Version:
+        """Add rows and rewrite their dates, so that each stays in the one folder that a catalog can point at."""
+        base = self.current()
+        stored = self.read(dates_of(rows) if base.folders else [], base)
+        return self.publish(base, self.write(stored.unionByName(self.conform(rows))))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Collection[str] | None = None,
+        base: Version | None = None,
+        progress: Mapping[str, int | str] | None = None,
+    ) -> Version:
+        """Make `rows` the content of these dates, by default of the whole table.
+
+        If the rows were derived from the table itself, `base` is the version they were read from.
+        """
+        base = base or self.current()
+        written = self.write(rows)
+        if dates is not None and (strays := sorted(set(written) - set(dates))):
+            raise ValueError(f"Rows for {strays} lie outside the dates being replaced in {self.path}")
+        emptied = {date: [] for date in (base.folders if dates is None else dates)}
+        return self.publish(base, {**emptied, **written}, progress)
+
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Folders:
+        """Write rows to a new folder that no reader sees until it is published.
+
+        Rebalancing gathers a small date into one file and spreads a large one over many tasks. Turn it off
+        for rows that are already partitioned as they should be stored.
+        """
+        commit = f"commit=c{uuid.uuid4().hex}"
+        partition = [self.date_column] if self.date_column else []
+        rows = self.conform(rows)
+        if rebalance:
+            rows = rows.hint("rebalance", *partition)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*partition, *self._sort_by)
+        rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{commit}")
+        if not partition:
+            return {_UNPARTITIONED: [commit]}
+        names = Folder(self.spark, self.data_path).names(commit)
+        return {name.partition("=")[2]: [f"{commit}/{name}"] for name in names}
+
+    def publish(
+        self, base: Version, changes: Folders, progress: Mapping[str, int | str] | None = None
+    ) -> Version:
+        """Switch the changed dates to their new folders, unless someone else changed them since `base`."""
+        latest = self.current()
+        while True:
+            if clashes := sorted(set(changes) & set(latest.changed_since(base))):
+                raise ConcurrentWriteError(f"Another writer changed {clashes} in {self.path}")
+            folders = {date: held for date, held in sorted({**latest.folders, **changes}.items()) if held}
+            version = Version(latest.number + 1, folders, {**latest.progress, **(progress or {})})
+            if self._versions.claim(f"{version.number:010d}", _MANIFEST, json.dumps(asdict(version))):
+                break
+            latest = self.version(version.number)
+        if self._on_publish:
+            self._on_publish(self)
+        return version
+
+
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows of this schema, in a form that the optimizer knows to be empty."""
+    columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
+    return spark.sql(f"SELECT {columns} WHERE false")
+
+
+def dates_of(rows: DataFrame, column: str = "date") -> list[str]:
+    """The distinct dates in a column, as sorted ISO text."""
+    return sorted(str(row[0]) for row in rows.select(column).distinct().collect())

@@ -11,7 +11,7 @@ from worthline.sources.wallet_bodies import FIRST_PAGE
 _WALK = f"""
     aggregate(
         map_keys(pages),
-        struct('{FIRST_PAGE}' AS wanted, 0L AS seen, CAST(map() AS map<string, bigint>) AS visited),
+        CAST(('{FIRST_PAGE}', 0, map()) AS struct<wanted: string, seen: bigint, visited: map<string, bigint>>),
         (walk, step) -> if(
             map_contains_key(pages, walk.wanted) AND NOT map_contains_key(walk.visited, walk.wanted),
             struct(

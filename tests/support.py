@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from worthline.sources.schemas import TABLES
 
@@ -36,6 +37,11 @@ def assert_same_rows(found: Iterable, expected: Iterable) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def assert_rows(frame: DataFrame, columns: str, expected: Iterable) -> None:
+    """The frame's columns, named in one string, hold exactly the expected tuples."""
+    assert_same_rows(frame.select(*columns.split()).collect(), expected)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = value.values()

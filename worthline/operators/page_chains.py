@@ -59,13 +59,13 @@ def _walk_by_doubling(links: DataFrame, scratch: Scratch) -> DataFrame:
     jumps = links.selectExpr(*page, "next_key AS target", "CAST(items AS bigint) AS skipped")
     stride = 1
     while True:
+        # In a chain that loops, several jumps can land on one page. The earliest visit counts.
         further = scratch.stage(
             reached.join(jumps, page)
-            .selectExpr(
-                "fetch_id",
-                "target AS page_key",
-                f"page_number + {stride} AS page_number",
-                "items_before + skipped AS items_before",
+            .groupBy("fetch_id", F.col("target").alias("page_key"))
+            .agg(
+                (F.min("page_number") + stride).alias("page_number"),
+                F.expr("min(items_before + skipped)").alias("items_before"),
             )
             .join(links, page, "left_semi")
             .join(reached, page, "left_anti")

@@ -3,7 +3,7 @@
 Each entry point runs one job against a fresh copy of the stored table and returns the rows it merged.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from worthline.operators.prices import price_book
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Progress, Table, dates_of
 from worthline.sources.wallet_bodies import KINDS
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.table import Table, dates_of
 from worthline.warehouse.upsert import PROVENANCE, upsert
 
 # Judges the elements of some payloads, taking whatever else it needs from the input tables.
@@ -54,7 +54,7 @@ def store(
     elements: DataFrame,
     scratch: Scratch,
     feeds: int = 1,
-    progress: Mapping[str, int | str] | None = None,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Quarantine the failed fetches among staged, judged elements and merge the others; return those rows.
 
@@ -136,7 +136,7 @@ def _collect(inputs: Inputs, feed: str, judge: Judge, category: str) -> DataFram
         inputs.spark,
         [
             lambda: scratch.stage(judge(inputs, inputs.payloads(feed))),
-            lambda: warehouse.create_table(category, inputs.snapshots(category)),
+            lambda: warehouse.table(category).create(inputs.snapshots(category)),
         ],
     )
     return store(warehouse, category, elements, scratch).drop(*PROVENANCE)

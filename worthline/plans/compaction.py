@@ -11,8 +11,8 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Table
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.table import Table
 
 
 class CompactionError(RuntimeError):

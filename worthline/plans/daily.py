@@ -15,9 +15,10 @@ from worthline.collectors.wallets import judge_coins
 from worthline.functions.money import sum_money_or_null
 from worthline.operators.fx import latest_rates
 from worthline.operators.prices import price_book
-from worthline.operators.relational import join_back, union_all
+from worthline.operators.relational import union_all
 from worthline.plans.collect import store
-from worthline.plans.routing import COLLECT, route_accounts
+from worthline.plans.notices import render_notices
+from worthline.plans.routing import COLLECT, account_routing
 from worthline.plans.validation import Validation, validate
 from worthline.reports.message import render_messages
 from worthline.reports.summary import summarise
@@ -62,7 +63,7 @@ def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False) -> Ru
     with Scratch(inputs.spark, "daily-run") as scratch:
         collection = _prepare(inputs, warehouse, validation, scratch)
         side_by_side(inputs.spark, [partial(collection.merge, category) for category in CATEGORIES])
-    return RunResult(exit_status(validation), write_summary(inputs, warehouse))
+    return RunResult(exit_status(validation), write_reports(inputs, warehouse))
 
 
 def catch_up(inputs: Inputs, warehouse: Warehouse, max_steps: int | None = None) -> list[Step]:
@@ -92,12 +93,20 @@ def pending_steps(inputs: Inputs, warehouse: Warehouse) -> list[Step]:
     return sorted(step for step in steps if done[step.category].get(step.date) != step.landed)
 
 
-def write_summary(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Write the report `daily_summary` and put the messages into `outbox`. Nothing is sent."""
+def write_reports(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Write the report `daily_summary`, which is returned, and fill the outbox. Nothing is sent."""
     configs = inputs.read("owner_configs")
-    summary = warehouse.publish_report("daily_summary", summarise(warehouse.holdings(), configs))
-    warehouse.publish_report("outbox", render_messages(summary, configs))
-    return summary
+
+    def summaries() -> DataFrame:
+        summary = warehouse.publish_report("daily_summary", summarise(warehouse.holdings(), configs))
+        warehouse.publish_report("outbox/summaries", render_messages(summary, configs))
+        return summary
+
+    def notices() -> DataFrame:
+        failures = union_all(warehouse.quarantine(category).read() for category in CATEGORIES)
+        return warehouse.publish_report("outbox/failures", render_notices(failures))
+
+    return side_by_side(inputs.spark, [summaries, notices])[0]
 
 
 def exit_status(validation: Validation) -> int:
@@ -146,13 +155,16 @@ def _prepare(inputs: Inputs, warehouse: Warehouse, validation: Validation, scrat
     accounts, rates, book, _ = side_by_side(
         inputs.spark,
         [
-            lambda: _eligible_accounts(inputs, warehouse, validation),
+            lambda: _route(inputs, warehouse),
             lambda: scratch.stage(latest_rates(inputs.read("fx_rates"))),
             lambda: scratch.stage(price_book(inputs.read("coin_quotes"), inputs.payloads("crypto"))),
             lambda: warehouse.set_up(inputs),
         ],
     )
-    bank, broker, crypto = (inputs.payloads(feed).join(accounts, "account_id", "left_semi") for feed in FEEDS)
+    bank, broker, crypto = (
+        inputs.payloads(feed).join(accounts, "account_id", "left_semi").join(validation.faults, "owner_id", "left_anti")
+        for feed in FEEDS
+    )
     configs = inputs.read("owner_configs")
     elements = {
         "bank": judge_accounts(bank, configs, rates).unionByName(judge_cash(broker, configs, rates)),
@@ -162,16 +174,7 @@ def _prepare(inputs: Inputs, warehouse: Warehouse, validation: Validation, scrat
     return _Collection(warehouse, scratch, elements)
 
 
-def _eligible_accounts(inputs: Inputs, warehouse: Warehouse, validation: Validation) -> DataFrame:
+def _route(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Write the report `account_routing`, which says why any account is skipped, and return the others."""
-    invalid = validation.faults.select("owner_id").distinct().withColumn("invalid", F.lit(True))
-    routed = route_accounts(inputs.read("account_registry"), inputs.read("owner_configs"))
-    decisions = join_back(routed, invalid, ["owner_id"]).selectExpr(
-        "account_id",
-        "owner_id",
-        "source",
-        "route",
-        f"if(invalid AND decision = '{COLLECT}', 'invalid_configuration', decision) AS decision",
-    )
-    written = warehouse.publish_report("account_routing", decisions)
+    written = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
     return written.where(F.col("decision") == COLLECT).select("account_id")

@@ -15,13 +15,17 @@ from worthline.sources.scratch import Scratch
 _JUDGES = {"bank": [bank_elements], "broker": [position_elements, cash_elements], "crypto": [wallet_elements]}
 
 
+def feed_failures(inputs: Inputs, feed: str) -> DataFrame:
+    """One row per job that reads the feed and fetch that the job rejects."""
+    return union_all(failed_fetches(judge(inputs, inputs.payloads(feed))) for judge in _JUDGES[feed])
+
+
 def export_failed_fetches(inputs: Inputs, folder: str, scratch: Scratch) -> DataFrame:
     """Write the failed fetches' raw rows to `<folder>/<feed>/job=/date=`, and return one row per failure."""
 
     def export(feed: str) -> DataFrame:
-        payloads = inputs.payloads(feed)
-        failures = scratch.stage(union_all(failed_fetches(judge(inputs, payloads)) for judge in _JUDGES[feed]))
-        raw = payloads.join(failures.select("fetch_id", "job", "reason"), "fetch_id")
+        failures = scratch.stage(feed_failures(inputs, feed))
+        raw = inputs.payloads(feed).join(failures.select("fetch_id", "job", "reason"), "fetch_id")
         once = raw.dropDuplicates(["job", *ANSWER_KEY[feed]]).hint("rebalance", "job", "date")
         once.write.partitionBy("job", "date").parquet(f"{folder}/{feed}")
         return failures

@@ -1,4 +1,5 @@
--- uses: holdings, account_routing, config_validate, bank_candidates, cash_candidates, position_candidates, wallet_candidates
+-- uses: holdings, account_routing, config_validate
+-- uses: bank_candidates, cash_candidates, position_candidates, wallet_candidates
 -- The values in the three tables after the eligible fetches have been merged.
 WITH candidates AS (
     SELECT 'bank' AS category, 'accounts' AS job, account_id, owner_id, date, source, name, balance AS value,

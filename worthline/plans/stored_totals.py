@@ -9,8 +9,8 @@ from worthline.plans.collect import bank_elements, store
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Table, dates_of
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.table import Table, dates_of
 
 _DAY = ["owner_id", "date"]
 
@@ -46,7 +46,7 @@ def totals_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: totals.replace(bank_totals(history)),
-            lambda: warehouse.create_table("bank", history),
+            lambda: warehouse.table("bank").create(history),
             lambda: scratch.stage(bank_elements(inputs, inputs.payloads("bank"))),
         ],
     )

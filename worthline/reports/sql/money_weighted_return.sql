@@ -5,7 +5,10 @@ WITH RECURSIVE days AS (
     WHERE category = 'stock' AND currency = 'EUR' AND amount > 0 AND portfolio_value > 0
     GROUP BY ALL
 ), periods AS (
-    SELECT owner_id, min(date) AS first_date, max(date) AS last_date FROM days GROUP BY ALL HAVING first_date < last_date
+    SELECT owner_id, min(date) AS first_date, max(date) AS last_date
+    FROM days
+    GROUP BY ALL
+    HAVING first_date < last_date
 ), payments AS (
     SELECT owner_id, (last_date - date) / (last_date - first_date) AS remaining,
            (a - lag(a, 1, 0) OVER held) * v / a - if(lead(date) OVER held IS NULL, v, 0) AS payment

@@ -1,5 +1,6 @@
 """Loading CSV files into a typed table, by column name."""
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from worthline.functions.text import to_number
-from worthline.session import side_by_side
 from worthline.sources.schemas import Schema
 from worthline.sources.scratch import Scratch
-from worthline.warehouse.table import Table
+from worthline.sources.table import Table
 
 # RFC 4180 with a header. A bare empty cell is null and a quoted one is empty text; spaces are kept.
 CSV_FORMAT = {
@@ -55,16 +55,21 @@ def cast_cells(cells: DataFrame, schema: Schema, required: Sequence[str] = ()) -
 
 
 def import_csv(folder: str, table: Table, quarantine_path: str) -> Table:
-    """Add the files' sound rows to the table. The others go to a quarantine table, which is returned."""
-    spark = table.spark
-    rows = cast_cells(read_cells(spark, folder), table.schema, required=[table.date_column])
+    """Add the files' sound rows to the table. The others go to a quarantine table, which is returned.
+
+    Rows may repeat, so it is the set of files that is remembered: importing it again adds nothing.
+    """
+    spark, cells = table.spark, read_cells(table.spark, folder)
+    rows = cast_cells(cells, table.schema, required=[table.date_column])
     quarantine = Table(spark, quarantine_path, dict(rows.dtypes), date_column=None)
+    delivery = "csv " + hashlib.sha256("\n".join(sorted(cells.inputFiles())).encode()).hexdigest()
+    if delivery in table.current().progress:
+        return quarantine
     with Scratch(spark, "csv-import") as scratch:
         rows = scratch.stage(rows)
-        side_by_side(
-            spark,
-            [lambda: table.insert(rows.where("raw IS NULL")), lambda: quarantine.append(rows.where("raw IS NOT NULL"))],
-        )
+        if delivery not in quarantine.current().progress:
+            quarantine.append(rows.where("raw IS NOT NULL"), {delivery: folder})
+        table.insert(rows.where("raw IS NULL"), {delivery: folder})
     return quarantine
 
 

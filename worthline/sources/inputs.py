@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from worthline.operators.holdings import as_holdings
 from worthline.sources.files import Folder
 from worthline.sources.schemas import ANSWER_KEY, CATEGORIES, TABLES, ddl
+from worthline.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, under the table's declared schema."""
+    """Reads `<folder>/<table>.parquet`, a file or a folder of files, under the table's declared schema.
+
+    A table that this library keeps in the same folder takes precedence. So where the folder is also the
+    warehouse, reports see what has been collected since the stored history was loaded.
+    """
 
     spark: SparkSession
     folder: str
@@ -28,6 +33,9 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
         schema = TABLES[table]
+        kept = Table(self.spark, f"{self.folder}/{table.removesuffix('_snapshots')}", schema)
+        if (version := kept.current()).number:
+            return kept.read(version=version)
         return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).selectExpr(*schema)
 
     def payloads(self, feed: str) -> DataFrame:

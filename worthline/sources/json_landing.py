@@ -7,7 +7,7 @@ from worthline.functions.strict_json import parse_json, with_fields
 from worthline.session import side_by_side
 from worthline.sources.schemas import ANSWER_KEY, FETCH, PAYLOADS, ddl
 from worthline.sources.scratch import Scratch
-from worthline.warehouse.table import Table, dates_of
+from worthline.sources.table import Table, dates_of
 
 CORRUPT_LINE = {"file": "string", "line": "string"}
 

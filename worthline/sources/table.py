@@ -27,6 +27,9 @@ _UNPARTITIONED = "all"
 # The folders, relative to the table's data folder, that hold each date's rows. Dates are ISO text.
 Folders = Mapping[str, Sequence[str]]
 
+# Notes on finished work, which a job publishes in the same step as the rows it stands for.
+Progress = Mapping[str, int | str]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same dates in the meantime. Nothing was published; the job can be rerun."""
@@ -34,11 +37,13 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `progress` holds notes that jobs publish in the same step as their rows."""
+    """One state of a table, as its manifest has it."""
 
     number: int = 0
     folders: Folders = field(default_factory=dict)
-    progress: Mapping[str, int | str] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
+    schema: Schema = field(default_factory=dict)
+    date_column: str | None = None
 
     def changed_since(self, earlier: "Version") -> list[str]:
         """The dates whose files differ between the two versions."""
@@ -67,6 +72,14 @@ class Table:
         self._on_publish = on_publish
         self._versions = Folder(spark, f"{path}/versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the schema it was last written in."""
+        version = cls(spark, path, {}).current()
+        if version.number == 0:
+            raise FileNotFoundError(f"No table has been published at {path}")
+        return cls(spark, path, version.schema, version.date_column)
+
     def current(self) -> Version:
         """The newest published version; number 0 if the table does not exist yet."""
         return self.version(max(map(int, self._versions.names()), default=0))
@@ -97,24 +110,31 @@ class Table:
             *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         )
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int | str] | None = None) -> Version:
+    def create(self, first_rows: DataFrame | None = None) -> "Table":
+        """Create the table if it is absent. Its first rows are part of that step, so they load only once."""
+        base = self.current()
+        if base.number == 0:
+            self.publish(base, {} if first_rows is None else self.write(first_rows))
+        return self
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows without rewriting any. A date then spans several folders."""
         base = self.current()
         grown = {date: [*base.folders.get(date, []), *new] for date, new in self.write(rows).items()}
         return self.publish(base, grown, progress)
 
-    def insert(self, rows: DataFrame) -> Version:
+    def insert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows and rewrite their dates, so that each stays in the one folder that a catalog can point at."""
         base = self.current()
-        stored = self.read(dates_of(rows) if base.folders else [], base)
-        return self.publish(base, self.write(stored.unionByName(self.conform(rows))))
+        stored = self.read(dates_of(rows, self.date_column) if base.folders else [], base)
+        return self.publish(base, self.write(stored.unionByName(self.conform(rows))), progress)
 
     def replace(
         self,
         rows: DataFrame,
         dates: Collection[str] | None = None,
         base: Version | None = None,
-        progress: Mapping[str, int | str] | None = None,
+        progress: Progress | None = None,
     ) -> Version:
         """Make `rows` the content of these dates, by default of the whole table.
 
@@ -146,16 +166,15 @@ class Table:
         names = Folder(self.spark, self.data_path).names(commit)
         return {name.partition("=")[2]: [f"{commit}/{name}"] for name in names}
 
-    def publish(
-        self, base: Version, changes: Folders, progress: Mapping[str, int | str] | None = None
-    ) -> Version:
+    def publish(self, base: Version, changes: Folders, progress: Progress | None = None) -> Version:
         """Switch the changed dates to their new folders, unless someone else changed them since `base`."""
         latest = self.current()
         while True:
             if clashes := sorted(set(changes) & set(latest.changed_since(base))):
                 raise ConcurrentWriteError(f"Another writer changed {clashes} in {self.path}")
             folders = {date: held for date, held in sorted({**latest.folders, **changes}.items()) if held}
-            version = Version(latest.number + 1, folders, {**latest.progress, **(progress or {})})
+            notes = {**latest.progress, **(progress or {})}
+            version = Version(latest.number + 1, folders, notes, self.schema, self.date_column)
             if self._versions.claim(f"{version.number:010d}", _MANIFEST, json.dumps(asdict(version))):
                 break
             latest = self.version(version.number)

@@ -1,13 +1,13 @@
 """Plain DuckDB SQL that states what each job returns. The tests hold the Spark jobs to it.
 
-Each statement lies in the `sql` folder of its job's package. A first line such as `-- uses: holdings, owners`
+Each statement lies in the `sql` folder of its job's package. A line such as `-- uses: holdings, owners`
 names other statements that it reads like tables.
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"\A-- uses: (.+)\n")
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def spec_names(*more_folders: Path) -> set[str]:
@@ -21,8 +21,8 @@ def load_spec(name: str, *more_folders: Path) -> str:
 
     def add(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
-        if uses := _USES.match(text):
-            for used in uses[1].split(", "):
+        for uses in _USES.findall(text):
+            for used in uses.split(", "):
                 add(used)
         parts.setdefault(part, f"{part} AS (\n{text})")
 

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.sources.schemas import TABLES
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Table, dates_of, empty_frame
 from worthline.streaming.runner import StreamJob
-from worthline.warehouse.table import Table, dates_of, empty_frame
 
 _LAST_BATCH = "last_batch"
 
@@ -54,7 +53,11 @@ class Monitor:
     def job(self, folder: str, *streams: DataFrame) -> StreamJob:
         """The job that keeps ledger, report and checkpoint under `folder`, given a stream per table."""
         facts = self.facts(*streams)
-        ledger, report = self._written_tables(folder, facts)
+        spark = facts.sparkSession
+        no_facts = empty_frame(spark, dict(facts.dtypes))
+        filed = self.refile(no_facts) if self.refile else no_facts
+        ledger = Table(spark, f"{folder}/ledger", dict(filed.dtypes), "day")
+        report = Table(spark, f"{folder}/report", dict(self.report(filed).dtypes), "day").create()
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             days = (self._refile_batch if self.refile else file_batch)(ledger, batch, batch_id)
@@ -65,17 +68,7 @@ class Monitor:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The report under `folder` as it stands."""
-        facts = self.facts(*[empty_frame(spark, TABLES[table]) for table in self.tables])
-        return self._written_tables(folder, facts)[1].read().drop("day")
-
-    def _written_tables(self, folder: str, facts: DataFrame) -> tuple[Table, Table]:
-        spark = facts.sparkSession
-        filed = empty_frame(spark, dict(facts.dtypes))
-        filed = self.refile(filed) if self.refile else filed
-        return (
-            Table(spark, f"{folder}/ledger", dict(filed.dtypes), "day"),
-            Table(spark, f"{folder}/report", dict(self.report(filed).dtypes), "day"),
-        )
+        return Table.open(spark, f"{folder}/report").read().drop("day")
 
     def _refile_batch(self, ledger: Table, facts: DataFrame, batch_id: int) -> list[str]:
         if not has_absorbed(ledger, batch_id):

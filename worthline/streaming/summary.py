@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from worthline.functions.money import exact_sum_sql, to_cents
 from worthline.operators.holdings import as_holdings
 from worthline.reports.summary import TOTAL_COLUMNS, day_over_day, last_two_days
+from worthline.sources.table import Table
 from worthline.streaming.ledger import absorbed, has_absorbed
 from worthline.streaming.runner import StreamJob
-from worthline.warehouse.table import Table
 
 # An owner's greatest date only ever grows, so the two unrounded sums are all the state there is.
 _SUMS = ("today_sum", "yesterday_sum")

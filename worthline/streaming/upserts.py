@@ -25,10 +25,10 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Table
 from worthline.streaming.ledger import file_batch
 from worthline.streaming.runner import StreamJob
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.table import Table
 from worthline.warehouse.upsert import PROVENANCE
 
 

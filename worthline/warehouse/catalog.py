@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from worthline.functions.money import scaled_sum_sql
 from worthline.operators.owners import category_label_sql
 from worthline.sources.schemas import CATEGORIES, SNAPSHOTS, VALUE_COLUMN, ddl
-from worthline.warehouse.table import Table
+from worthline.sources.table import Table
 
 TOTAL_VIEW = "total"
 

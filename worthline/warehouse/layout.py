@@ -1,6 +1,5 @@
 """What a warehouse folder holds, and how it is set up."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,8 +9,8 @@ from worthline.operators.holdings import as_holdings
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES, SNAPSHOTS
+from worthline.sources.table import Table
 from worthline.warehouse.catalog import Database
-from worthline.warehouse.table import Table
 from worthline.warehouse.upsert import PROVENANCE
 
 FAILED_FETCH = {
@@ -58,15 +57,7 @@ class Warehouse:
         report = Table(self.spark, f"{self.root}/reports/{name}", dict(rows.dtypes), date_column=None)
         return report.read(version=report.replace(rows))
 
-    def create_table(self, category: str, history: DataFrame | None = None) -> Table:
-        """Create a table if it is absent. Its history is part of its first version, so it loads only once."""
-        table = self.table(category)
-        base = table.current()
-        if base.number == 0:
-            table.publish(base, {} if history is None else table.write(history))
-        return table
-
-    def set_up(self, inputs: Inputs, categories: Sequence[str] = CATEGORIES) -> None:
+    def set_up(self, inputs: Inputs) -> None:
         """Create the database, the tables and the view, in that order and each only if it is absent.
 
         A new table starts with the stored history among the inputs, if there is any.
@@ -77,11 +68,11 @@ class Warehouse:
 
         def create(category: str) -> None:
             history = inputs.snapshots(category) if inputs.has(f"{category}_snapshots") else None
-            table = self.create_table(category, history)
+            table = self.table(category).create(history)
             if database:
                 database.show(category, table)
 
-        side_by_side(self.spark, [partial(create, name) for name in (CATEGORIES if database else categories)])
+        side_by_side(self.spark, [partial(create, name) for name in CATEGORIES])
         if database:
             database.create_total_view(inputs.path("owner_configs"))
 

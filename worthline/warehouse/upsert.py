@@ -1,14 +1,12 @@
 """Merging batches into the written snapshot tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.merge import KEPT, merge_rows
 from worthline.sources.schemas import SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
-from worthline.warehouse.table import Table, Version
+from worthline.sources.table import Progress, Table, Version
 
 # Columns with which a table remembers the fetch behind each row. The greater pair is the newer fetch.
 PROVENANCE = {"fetched_at": "timestamp", "fetch_id": "bigint"}
@@ -18,7 +16,7 @@ class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
 
 
-def upsert(table: Table, batch: DataFrame, progress: Mapping[str, int | str] | None = None) -> None:
+def upsert(table: Table, batch: DataFrame, progress: Progress | None = None) -> None:
     """Merge the batch by owner, date, source and name, rewriting only the dates it touches.
 
     The table is created if absent, and an empty batch writes no rows. Where table and batch both track

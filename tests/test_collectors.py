@@ -2,6 +2,7 @@
 
 from tests.rows import account, chain_token, day, entries, fetch, owner, page, position, quote, stored, wallet
 from tests.support import assert_rows
+from worthline.collectors.judges import Judges
 from worthline.plans import collect
 from worthline.plans.quarantine import export_failed_fetches
 from worthline.sources.inputs import Inputs
@@ -116,7 +117,7 @@ def test_fetch_waits_in_quarantine_until_its_missing_page_lands(spark, tables, t
         )
         inputs = Inputs(spark, folder)
         warehouse.set_up(inputs)
-        elements = scratch.stage(collect.wallet_elements(inputs, inputs.payloads("crypto")))
+        elements = scratch.stage(Judges(inputs, scratch).coins(inputs.payloads("crypto")))
         collect.store(warehouse, "crypto", elements, scratch)
 
     for _ in range(2):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import greatest_per_key, join_back
+from worthline.operators.relational import greatest_per_key, splittable_join
 from worthline.sources.broker_entries import POSITION_ENTRIES, explode_positions, is_held
 from worthline.sources.inputs import Inputs
 
@@ -41,7 +41,8 @@ def sold_during_the_day(payloads: DataFrame) -> DataFrame:
         .where("oldest != newest")
         .selectExpr(*day, "newest.fetch_id AS newest_fetch_id")
     )
-    held = explode_positions(join_back(answered, refetched, day, "inner")).where(is_held() & F.isnotnull("product_id"))
+    positions = explode_positions(splittable_join(answered, refetched, day, "inner"))
+    held = positions.where(is_held() & F.isnotnull("product_id"))
     order = ["fetched_at", "fetch_id", "position"]
     sightings = held.select(*day, "product_id", *order, "quantity", "newest_fetch_id")
     return (

@@ -7,8 +7,9 @@ from worthline.collectors.wallets import DUST_LIMIT, priced_coins
 from worthline.functions.strict_json import parse_json
 from worthline.functions.text import shift_point
 from worthline.operators.prices import price_book
-from worthline.operators.relational import join_back
+from worthline.operators.relational import splittable_join
 from worthline.sources.inputs import Inputs
+from worthline.sources.scratch import Scratch
 from worthline.sources.wallet_bodies import FORMATS, evm_tokens
 
 # The kinds whose coins carry their own symbol, and so can be priced without the chain's lookups.
@@ -51,7 +52,7 @@ def flooding_symbols(answers: DataFrame, one_in: int = FLOOD_ONE_IN) -> DataFram
         .agg(F.count("*").alias("occurrences"))
     )
     chains = counts.groupBy("chain").agg(F.sum("occurrences").alias("chain_tokens"))
-    return join_back(counts, chains, ["chain"]).where(F.col("occurrences") * one_in >= F.col("chain_tokens"))
+    return splittable_join(counts, chains, ["chain"]).where(F.col("occurrences") * one_in >= F.col("chain_tokens"))
 
 
 def field_profile(answers: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("present"), F.expr("sum(if(is_null, count, 0))").alias("null_values"))
     )
     objects = shapes.groupBy("kind", "date").agg(F.sum("count").alias("objects"))
-    return join_back(fields, objects, ["kind", "date"]).select(
+    return splittable_join(fields, objects, ["kind", "date"]).select(
         *fields.columns,
         (F.col("objects") - F.col("present")).alias("absent"),
         F.min("date").over(Window.partitionBy("kind", "field")).alias("first_date"),
@@ -91,7 +92,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
 def token_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the spam, quote and dust filters remove from each owner's wallets."""
     inputs = Inputs(spark, data_dir)
-    book = price_book(inputs.read("coin_quotes"), inputs.payloads("crypto"))
+    book = price_book(inputs.read("coin_quotes"), inputs.payloads("crypto"), Scratch(spark, "prices"))
     return filter_outcomes(inputs.wallet_answers(*SYMBOL_KINDS), inputs.read("owner_configs"), book)
 
 

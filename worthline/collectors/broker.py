@@ -24,10 +24,11 @@ def judge_positions(payloads: DataFrame, products: DataFrame, rates: DataFrame)
 
     Prices per share stay in the listing currency, and so does the value if that currency has no rate.
     """
-    listings = products.join(rates.select("currency", "rate"), "currency", "left")
     positions = (
         explode_positions(payloads)
-        .join(listings.withColumnRenamed("currency", "original_currency"), "product_id", "left")
+        .join(products, "product_id", "left")
+        .join(rates.select("currency", "rate"), "currency", "left")
+        .withColumnRenamed("currency", "original_currency")
         .withColumns({"kept": is_held(), "amount": F.col("quantity").try_cast("bigint")})
     )
     kept, price, no_rate = F.col("kept"), F.col("price"), F.isnull("rate")

@@ -1,0 +1,48 @@
+"""The collectors, tied to the input tables in which they look things up."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from worthline.collectors.bank import judge_accounts
+from worthline.collectors.broker import judge_cash, judge_positions
+from worthline.collectors.wallets import judge_coins
+from worthline.operators.fx import latest_rates
+from worthline.operators.prices import price_book
+from worthline.sources.inputs import Inputs
+from worthline.sources.scratch import Scratch
+from worthline.sources.wallet_bodies import KINDS
+
+
+@dataclass(frozen=True)
+class Judges:
+    """Each method takes payloads of one feed, from a table or a stream's batch, and judges their elements."""
+
+    inputs: Inputs
+    scratch: Scratch
+
+    def accounts(self, bank_payloads: DataFrame) -> DataFrame:
+        """Bank accounts, for the bank table."""
+        return judge_accounts(bank_payloads, self.inputs.read("owner_configs"), self._rates())
+
+    def positions(self, broker_payloads: DataFrame) -> DataFrame:
+        """Broker positions, for the stock table."""
+        return judge_positions(broker_payloads, self.inputs.read("broker_products"), self._rates())
+
+    def cash(self, broker_payloads: DataFrame) -> DataFrame:
+        """Broker cash, for the bank table."""
+        return judge_cash(broker_payloads, self.inputs.read("owner_configs"), self._rates())
+
+    def coins(self, crypto_payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """The coins in wallets of these kinds, for the crypto table."""
+        book = price_book(self.inputs.read("coin_quotes"), crypto_payloads, self.scratch)
+        lookups = self.inputs.read("chain_lookups") if {"cosmos", "pools"} & set(kinds) else None
+        return judge_coins(crypto_payloads, self.inputs.read("owner_configs"), book, lookups, kinds)
+
+    def _rates(self) -> DataFrame:
+        return latest_rates(self.inputs.read("fx_rates"))
+
+
+# One of the methods above, such as `Judges.cash`.
+Judge = Callable[[Judges, DataFrame], DataFrame]

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import greatest_per_key, join_back
+from worthline.operators.relational import greatest_per_key, splittable_join
 from worthline.sources.schemas import SNAPSHOT_KEY, SNAPSHOTS, VALUE_COLUMN
 from worthline.sources.wallet_bodies import FIRST_PAGE
 
@@ -65,16 +65,16 @@ def missing_pages(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
     )
 
 
-def winning_rows(elements: DataFrame, failures: DataFrame, category: str, feeds: int = 1) -> DataFrame:
+def winning_rows(elements: DataFrame, failures: DataFrame, category: str, several_feeds: bool = False) -> DataFrame:
     """One row per key, from the newest sound fetch that yields it, with its `fetched_at` and `fetch_id`.
 
-    Fetches of different feeds can be equally new, so with several `feeds` the greater value decides last.
+    Fetches of different feeds can be equally new, so with `several_feeds` the greater value decides last.
     """
-    sound = join_back(elements.where("kept"), failures.select("job", "fetch_id"), ["job", "fetch_id"], "anti")
+    sound = splittable_join(elements.where("kept"), failures.select("job", "fetch_id"), ["job", "fetch_id"], "anti")
     newest = ["fetched_at", "fetch_id"]
     stored = [name for name in SNAPSHOTS[category] if name in elements.columns]
-    rivals = [*SNAPSHOT_KEY, "job"] if feeds > 1 else SNAPSHOT_KEY
+    rivals = [*SNAPSHOT_KEY, "job"] if several_feeds else SNAPSHOT_KEY
     rows = greatest_per_key(sound.select(*stored, *newest, "job", "precedence"), rivals, [*newest, "precedence"])
-    if feeds > 1:
+    if several_feeds:
         rows = greatest_per_key(rows, SNAPSHOT_KEY, [*newest, VALUE_COLUMN[category]])
     return rows.select(*stored, *newest)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from worthline.functions.text import non_empty, without_accents
 from worthline.operators.graph import connected_components
 from worthline.operators.holdings import INVESTMENTS
-from worthline.operators.relational import join_back, union_all
+from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.inputs import Inputs
 from worthline.sources.quotes import read_quotes
 from worthline.sources.scratch import Scratch
@@ -83,7 +83,7 @@ def resolve_assets(mentions: DataFrame, scratch: Scratch) -> DataFrame:
         .when(F.col("symbol") != F.col("best.symbol"), "second_listing")
         .otherwise("name_variant")
     )
-    return join_back(grouped, assets, ["component"]).select(
+    return splittable_join(grouped, assets, ["component"]).select(
         "category",
         "name",
         "symbol",
@@ -128,5 +128,6 @@ def _adopt_incomplete(mentions: DataFrame) -> DataFrame:
             .drop("last")
         )
         adopted = F.coalesce(F.when(F.isnull(lacking), F.col("sole")), "component")
-        mentions = join_back(mentions, sole_owners, ["category", given]).withColumn("component", adopted).drop("sole")
+        offered = splittable_join(mentions, sole_owners, ["category", given])
+        mentions = offered.withColumn("component", adopted).drop("sole")
     return mentions

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import join_back, union_all
+from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.scratch import Scratch
 
 
@@ -22,7 +22,7 @@ def connected_components(memberships: DataFrame, scratch: Scratch) -> DataFrame:
     only a logarithmic number of passes.
     """
     hubs = memberships.groupBy("group").agg(F.min("node").alias("hub"))
-    edges = scratch.stage(_distinct_edges(join_back(memberships, hubs, ["group"]), "node", "hub"))
+    edges = scratch.stage(_distinct_edges(splittable_join(memberships, hubs, ["group"]), "node", "hub"))
     merges = []
     while not edges.isEmpty():
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
@@ -38,7 +38,7 @@ def connected_components(memberships: DataFrame, scratch: Scratch) -> DataFrame:
         labels = followed.selectExpr("node", "coalesce(later, label) AS label")
     labels = scratch.stage(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_back(labels, components, ["label"]).drop("label")
+    return splittable_join(labels, components, ["label"]).drop("label")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
@@ -56,7 +56,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
         best_offers = offers.groupBy("group").agg(F.min("route").alias("route"))
         # A neighbour of the newest level lies on that level, the one before it, or the one being found.
         level = scratch.stage(
-            join_back(memberships, best_offers, ["group"], "inner")
+            splittable_join(memberships, best_offers, ["group"], "inner")
             .groupBy("node")
             .agg(F.min("route").alias("route"))
             .join(union_all(levels[-2:]), "node", "left_anti")

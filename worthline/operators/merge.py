@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from worthline.operators.relational import splittable_join
+
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
@@ -21,20 +23,20 @@ def merge_rows(
     outer join, which Spark can neither broadcast nor split on a hot key.
     """
     shared = [name for name in target.columns if name in batch.columns and name not in keys]
-    offers = batch.selectExpr(*keys, "true AS _matched", *[f"`{name}` AS `_new_{name}`" for name in shared])
-
     takes_offer = "_matched IS NOT NULL"
     if recency:
         offered = ", ".join(f"_new_{name} AS {name}" for name in recency)
         takes_offer += f" AND struct({offered}) >= struct({', '.join(recency)})"
 
     def after_merge(name: str) -> str:
-        return f"if({takes_offer}, `_new_{name}`, `{name}`) AS `{name}`" if name in shared else f"`{name}`"
+        return f"if({takes_offer}, _new_{name}, {name}) AS {name}" if name in shared else name
 
-    stored = target.join(offers, list(keys), "left").selectExpr(
-        *map(after_merge, target.columns), f"if({takes_offer}, '{UPDATED}', '{KEPT}') AS action"
+    offers = batch.dropna(subset=list(keys)).selectExpr(
+        *keys, "true AS _matched", *[f"{name} AS _new_{name}" for name in shared]
     )
-    added = batch.join(target.select(*keys).distinct(), list(keys), "left_anti").selectExpr(
-        *keys, *[f"`{name}`" for name in shared], f"'{INSERTED}' AS action"
+    stored = splittable_join(target, offers, keys).selectExpr(
+        *map(after_merge, target.columns), f"if({takes_offer}, '{UPDATED}', '{KEPT}') AS action"
     )
+    unmatched = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    added = unmatched.selectExpr(*keys, *shared, f"'{INSERTED}' AS action")
     return stored.unionByName(added, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.operators.relational import splittable_join
 from worthline.sources.schemas import CATEGORIES
 
 DEFAULT_CURRENCY = "EUR"
@@ -14,7 +15,7 @@ DEFAULT_LABELS = {"bank": "bank-accounts", "stock": "stocks", "crypto": "crypto"
 def with_owner_currency(rows: DataFrame, configs: DataFrame) -> DataFrame:
     """Add `owner_currency`, the currency in which the row's owner wants to see amounts."""
     preferences = configs.selectExpr("owner_id", "preferred_currency AS owner_currency")
-    joined = rows.join(preferences, "owner_id", "left")
+    joined = splittable_join(rows, preferences.where(f"owner_currency != '{DEFAULT_CURRENCY}'"), ["owner_id"])
     return joined.withColumn("owner_currency", F.coalesce("owner_currency", F.lit(DEFAULT_CURRENCY)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import join_back
+from worthline.operators.relational import splittable_join
 from worthline.sources.scratch import Scratch
 from worthline.sources.wallet_bodies import FIRST_PAGE
 
@@ -77,4 +77,4 @@ def _walk_by_doubling(links: DataFrame, scratch: Scratch) -> DataFrame:
         jumps = scratch.stage(doubled.selectExpr(*page, "beyond AS target", "skipped + also_skipped AS skipped"))
         stride *= 2
     endings = reached.join(links, page).groupBy("fetch_id").agg(F.bool_or(F.isnull("next_key")).alias("complete"))
-    return join_back(reached, endings, ["fetch_id"])
+    return splittable_join(reached, endings, ["fetch_id"])

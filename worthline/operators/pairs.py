@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import join_back, overall
+from worthline.operators.relational import overall, splittable_join
 
 
 def tiled_pairs(rows: DataFrame, identity: str, group: Sequence[str] = (), block_size: int = 256) -> DataFrame:
@@ -16,7 +16,7 @@ def tiled_pairs(rows: DataFrame, identity: str, group: Sequence[str] = (), block
     """
     count = F.ceil(F.count("*") / block_size).alias("blocks")
     if group:
-        sized = join_back(rows, rows.groupBy(*group).agg(count), group)
+        sized = splittable_join(rows, rows.groupBy(*group).agg(count), group)
     else:
         sized = rows.withColumn("blocks", overall(rows, count))
     copies = sized.select(

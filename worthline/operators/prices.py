@@ -4,28 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.utc import utc_date
+from worthline.operators.relational import greatest_per_key, overall
 from worthline.operators.timeline import spread_over_days, with_next_event
 from worthline.sources.quotes import read_quotes
+from worthline.sources.scratch import Scratch
 
 QUOTE_SERIES = ("symbol", "currency")
 
 
 def price_history(coin_quotes: DataFrame) -> DataFrame:
     """Each price answer once, flattened, with `valid_until`: when the next answer replaced it."""
-    return read_quotes(_with_validity(coin_quotes)).select(
+    return read_quotes(_with_validity(coin_quotes.distinct())).select(
         *QUOTE_SERIES, "quoted_at", "outcome", "name", "price", "valid_until"
     )
 
 
-def price_book(coin_quotes: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The hits in force on each UTC `day` in the span of the fetches. Other answers are never parsed."""
+def price_book(coin_quotes: DataFrame, fetches: DataFrame, scratch: Scratch) -> DataFrame:
+    """The hits in force on each UTC `day` in the span of the fetches.
+
+    Of the answers from before the first fetch only the last of each series can matter, so a long price
+    history shrinks before it is shuffled or parsed. The book is staged, which lets Spark see how small it is.
+    """
+    moments = coin_quotes.withColumn("moment", F.greatest("quoted_at", overall(fetches, F.min("fetched_at"))))
+    relevant = greatest_per_key(moments, [*QUOTE_SERIES, "moment"], ["quoted_at"]).drop("moment")
     in_force = spread_over_days(
-        _with_validity(coin_quotes),
+        _with_validity(relevant),
         first=utc_date("quoted_at"),
         last=utc_date("valid_until"),
         wanted=fetches.select(utc_date("fetched_at").alias("day")),
     )
-    return read_quotes(in_force).where("name IS NOT NULL").drop("outcome")
+    return scratch.stage(read_quotes(in_force).where("name IS NOT NULL").drop("outcome"))
 
 
 def with_quotes(coins: DataFrame, book: DataFrame) -> DataFrame:
@@ -55,5 +63,5 @@ def with_quotes(coins: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def _with_validity(coin_quotes: DataFrame) -> DataFrame:
-    linked = with_next_event(coin_quotes.distinct(), QUOTE_SERIES, ["quoted_at"])
+    linked = with_next_event(coin_quotes, QUOTE_SERIES, ["quoted_at"])
     return linked.selectExpr(*coin_quotes.columns, "next.quoted_at AS valid_until")

@@ -16,29 +16,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join one-row-per-key `groups` back onto `rows`, treating null keys as alike.
-
-    This stands in for a window over the keys, which would sort a hot group in a single task. The null-safe
-    keys also give `groups` a shuffle of its own: adaptive execution splits a skewed join only when both
-    sides come straight from a shuffle, not from an aggregation.
-    """
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a one-row-per-key `table` onto `rows`, among which a key may be hot. Null keys are alike.
 
+    This also stands in for a window over the keys, which would sort a hot group in a single task.
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that sorts last by `order` under each key. The other columns settle remaining ties."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_greatest"))
-    return greatest.selectExpr(*keys, "_greatest.*")
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. Joining on derived keys ensures both, whatever aggregations surround it.
+    The keys' hash leads because it sorts faster than a first key, such as the owner, on which many rows tie.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"
+    same_key = F.expr(" AND ".join([same_hash, *[f"{key} <=> {alias}" for key, alias in renamed.items()]]))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def on_latest_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that carry the greatest `date` of their non-null key."""
+    """The rows that carry the greatest `date` of their key."""
     latest = rows.groupBy(*keys).agg(F.max("date").alias("date"))
-    return rows.join(latest, [*keys, "date"], "left_semi")
+    return splittable_join(rows, latest, [*keys, "date"], "left_semi")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -50,6 +46,11 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row that sorts last by `order` under each key. Rows that tie in `order` must be copies."""
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("position")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all the rows, as a scalar subquery that any other frame can use."""
     return rows.agg(aggregate).scalar()

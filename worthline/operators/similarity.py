@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.pairs import tiled_pairs
-from worthline.operators.relational import join_back
+from worthline.operators.relational import splittable_join
 from worthline.sources.scratch import Scratch
 
 # Two sets become candidates when this many MinHash values agree at once. More keeps sets apart that merely
@@ -25,7 +25,7 @@ def similar_sets(members: DataFrame, threshold: float, scratch: Scratch, miss_ra
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
     sets = members.groupBy("id").agg(F.count("*").alias("size"), fingerprint.alias("content"))
     leaders = sets.groupBy("content").agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
-    sets = scratch.stage(join_back(sets, leaders, ["content"]).drop("content"))
+    sets = scratch.stage(splittable_join(sets, leaders, ["content"]).drop("content"))
 
     equal = (
         tiled_pairs(sets.where("copies > 1"), "id", ["leader"])
@@ -55,7 +55,7 @@ def _candidates(members: DataFrame, threshold: float, miss_rate: float, scratch:
     )
     shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     return (
-        tiled_pairs(join_back(buckets, shared_buckets, ["bucket"], "left_semi"), "id", ["bucket"])
+        tiled_pairs(splittable_join(buckets, shared_buckets, ["bucket"], "left_semi"), "id", ["bucket"])
         .where(f"a.id < b.id AND least(a.size, b.size) / greatest(a.size, b.size) >= {threshold}")
         .selectExpr("a.id AS id_a", "b.id AS id_b", "a.size + b.size AS both_sizes")
         .distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from worthline.functions.utc import time_slot
-from worthline.operators.relational import join_back, overall
+from worthline.operators.relational import overall, splittable_join
 
 _SLOT = timedelta(hours=1)
 
@@ -40,7 +40,7 @@ def with_next_event(events: DataFrame, keys: Sequence[str], fields: Sequence[str
     )
     linked = slotted.withColumn("next", F.lead(event).over(within_slot))
     return (
-        join_back(linked, following_slots, [*keys, "_slot"])
+        splittable_join(linked, following_slots, [*keys, "_slot"])
         .withColumn("next", F.coalesce("next", "_after_slot"))
         .drop("_slot", "_after_slot")
     )

@@ -3,57 +3,26 @@
 Each entry point runs one job against a fresh copy of the stored table and returns the rows it merged.
 """
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.collectors.bank import judge_accounts
-from worthline.collectors.broker import judge_cash, judge_positions
+from worthline.collectors.judges import Judge, Judges
 from worthline.collectors.verdicts import failed_fetches, winning_rows
-from worthline.collectors.wallets import judge_coins
-from worthline.operators.fx import latest_rates
-from worthline.operators.prices import price_book
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Progress, Table, dates_of
-from worthline.sources.wallet_bodies import KINDS
 from worthline.warehouse.layout import Warehouse
 from worthline.warehouse.upsert import PROVENANCE, upsert
 
-# Judges the elements of some payloads, taking whatever else it needs from the input tables.
-Judge = Callable[[Inputs, DataFrame], DataFrame]
-
-
-def bank_elements(inputs: Inputs, payloads: DataFrame) -> DataFrame:
-    """The judged accounts of these bank payloads."""
-    return judge_accounts(payloads, inputs.read("owner_configs"), latest_rates(inputs.read("fx_rates")))
-
-
-def position_elements(inputs: Inputs, payloads: DataFrame) -> DataFrame:
-    """The judged positions of these broker payloads."""
-    return judge_positions(payloads, inputs.read("broker_products"), latest_rates(inputs.read("fx_rates")))
-
-
-def cash_elements(inputs: Inputs, payloads: DataFrame) -> DataFrame:
-    """The judged cash of these broker payloads."""
-    return judge_cash(payloads, inputs.read("owner_configs"), latest_rates(inputs.read("fx_rates")))
-
-
-def wallet_elements(inputs: Inputs, payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The judged coins of these crypto payloads."""
-    book = price_book(inputs.read("coin_quotes"), payloads)
-    lookups = inputs.read("chain_lookups") if {"cosmos", "pools"} & set(kinds) else None
-    return judge_coins(payloads, inputs.read("owner_configs"), book, lookups, kinds)
-
 
 def store(
     warehouse: Warehouse,
     category: str,
     elements: DataFrame,
     scratch: Scratch,
-    feeds: int = 1,
+    several_feeds: bool = False,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Quarantine the failed fetches among staged, judged elements and merge the others; return those rows.
@@ -61,43 +30,38 @@ def store(
     The merge comes last and carries `progress`, so recorded progress means that everything is done.
     Running this again with the same elements changes nothing.
     """
-    failures = failed_fetches(elements)
-    rows, _ = side_by_side(
-        warehouse.spark,
-        [
-            lambda: scratch.stage(winning_rows(elements, failures, category, feeds)),
-            lambda: update_quarantine(warehouse.quarantine(category), elements, failures),
-        ],
-    )
-    upsert(warehouse.table(category), rows, progress)
+    failures = update_quarantine(warehouse.quarantine(category), elements)
+    rows = scratch.stage(winning_rows(elements, failures, category, several_feeds))
+    upsert(warehouse.table(category), rows, progress, unique_keys=True)
     return rows
 
 
-def update_quarantine(quarantine: Table, elements: DataFrame, failures: DataFrame) -> None:
-    """Record the verdict on every judged fetch. One that failed before and is sound now is released."""
+def update_quarantine(quarantine: Table, elements: DataFrame) -> DataFrame:
+    """Record the verdict on every judged fetch, and return the failures of their dates.
+
+    A fetch that failed before and is sound now, because a page or a lookup has arrived, is released.
+    """
     base, dates = quarantine.current(), dates_of(elements)
+    standing = quarantine.read(dates, base)
     if not dates:
-        return
-    if set(dates) & set(base.folders):
-        judged_again = elements.select("job", "fetch_id").distinct()
-        standing = quarantine.read(dates, base).join(judged_again, ["job", "fetch_id"], "left_anti")
-        failures = standing.unionByName(failures)
-    quarantine.replace(failures, dates, base)
+        return standing
+    standing = standing.join(elements.select("job", "fetch_id").distinct(), ["job", "fetch_id"], "left_anti")
+    return quarantine.read(dates, quarantine.replace(standing.unionByName(failed_fetches(elements)), dates, base))
 
 
 def bank_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances of all active bank accounts in the owner's currency, merged into the bank table."""
-    return _collect(Inputs(spark, data_dir), "bank", bank_elements, "bank")
+    return _collect(Inputs(spark, data_dir), "bank", Judges.accounts, "bank")
 
 
 def broker_positions_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share positions valued in EUR, merged into the stock table."""
-    return _collect(Inputs(spark, data_dir), "broker", position_elements, "stock")
+    return _collect(Inputs(spark, data_dir), "broker", Judges.positions, "stock")
 
 
 def broker_cash_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cash balance per broker account and day, merged into the bank table."""
-    return _collect(Inputs(spark, data_dir), "broker", cash_elements, "bank")
+    return _collect(Inputs(spark, data_dir), "broker", Judges.cash, "bank")
 
 
 def exchange_wallet_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +90,7 @@ def pool_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collect_wallets(inputs: Inputs, kind: str) -> DataFrame:
-    return _collect(inputs, "crypto", partial(wallet_elements, kinds=[kind]), "crypto")
+    return _collect(inputs, "crypto", partial(Judges.coins, kinds=[kind]), "crypto")
 
 
 def _collect(inputs: Inputs, feed: str, judge: Judge, category: str) -> DataFrame:
@@ -135,7 +99,7 @@ def _collect(inputs: Inputs, feed: str, judge: Judge, category: str) -> DataFram
     elements, _ = side_by_side(
         inputs.spark,
         [
-            lambda: scratch.stage(judge(inputs, inputs.payloads(feed))),
+            lambda: scratch.stage(judge(Judges(inputs, scratch), inputs.payloads(feed))),
             lambda: warehouse.table(category).create(inputs.snapshots(category)),
         ],
     )

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
@@ -20,15 +20,24 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table, dates: Collection[str] | None = None) -> None:
-    """Rewrite these dates, by default all. The new files are published only if their row count is right."""
+    """Rewrite these dates, by default all.
+
+    The new files are published only if every stored row is accounted for and every written row reads back.
+    """
     base = table.current()
-    distinct = table.read(dates, base).distinct()
+    stored = table.read(dates, base)
+    if not (stored_rows := stored.count()):
+        return
     # The hash comes last in the range key so that even one source on one date can span several tasks.
-    ordered = distinct.repartitionByRange("date", "source", F.xxhash64(*distinct.columns))
-    written, expected = side_by_side(table.spark, [partial(table.write, ordered, rebalance=False), distinct.count])
-    found = table.read_folders(written).count()
-    if found != expected:
-        raise CompactionError(f"Compacting {table.path} wrote {found} rows instead of {expected}")
+    order = ["date", "source", F.xxhash64(*stored.columns)]
+    seen = Observation()
+    distinct = stored.groupBy(*stored.columns).count().repartitionByRange(*order)
+    written = table.write(
+        distinct.observe(seen, F.sum("count").alias("stored"), F.count("*").alias("written")), rebalance=False
+    )
+    found = {"stored": stored_rows, "written": table.read_folders(written).count()}
+    if found != seen.get:
+        raise CompactionError(f"Compacting {table.path} handled {seen.get} rows, but the files hold {found}")
     table.publish(base, written)
 
 

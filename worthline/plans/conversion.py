@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worthline.functions.money import sum_money
 from worthline.operators import fx
 from worthline.operators.owners import with_owner_currency
-from worthline.operators.relational import join_back
+from worthline.operators.relational import splittable_join
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOT_KEY, SNAPSHOTS
 from worthline.sources.scratch import Scratch
@@ -46,7 +46,7 @@ def convert_positions(stock: DataFrame, configs: DataFrame, rates: DataFrame) ->
     )
     planned = fx.with_conversion(with_owner_currency(listed, configs), rates, "owner_currency")
     failing = planned.where(fx.conversion_fails(POSITION_AMOUNTS)).select(*_BATCH).distinct()
-    marked = join_back(planned, failing.withColumn("dropped", F.lit(True)), _BATCH).fillna({"dropped": False})
+    marked = splittable_join(planned, failing.withColumn("dropped", F.lit(True)), _BATCH).fillna({"dropped": False})
     converted = fx.apply_conversion(fx.exempt(marked, F.col("dropped")), POSITION_AMOUNTS, "owner_currency")
     return converted.select(*SNAPSHOTS["stock"], "conversion", "dropped")
 
@@ -64,7 +64,7 @@ def convert_mixed_batches(stock: DataFrame, configs: DataFrame, rates: DataFrame
         .agg(F.bool_or(opens).alias("gate_open"), F.bool_or(fails).alias("dropped"))
         .where("gate_open")
     )
-    marked = join_back(planned, open_batches, _BATCH).fillna({"gate_open": False, "dropped": False})
+    marked = splittable_join(planned, open_batches, _BATCH).fillna({"gate_open": False, "dropped": False})
     gated = fx.exempt(marked, ~F.col("gate_open") | F.col("dropped"))
     converted = fx.apply_conversion(gated, POSITION_AMOUNTS, "owner_currency")
     return converted.select(*SNAPSHOTS["stock"], "gate_open", "conversion", "dropped")

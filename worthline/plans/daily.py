@@ -1,20 +1,15 @@
 """The daily run: validate, set up, collect every enabled account, merge and report."""
 
 import logging
-from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.bank import judge_accounts
-from worthline.collectors.broker import judge_cash, judge_positions
-from worthline.collectors.wallets import judge_coins
+from worthline.collectors.judges import Judges
 from worthline.functions.money import sum_money_or_null
-from worthline.operators.fx import latest_rates
-from worthline.operators.prices import price_book
 from worthline.operators.relational import union_all
 from worthline.plans.collect import store
 from worthline.plans.notices import render_notices
@@ -26,6 +21,7 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES, FEEDS
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import Progress
 from worthline.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,8 +29,12 @@ log = logging.getLogger(__name__)
 EXIT_OK = 0
 EXIT_INVALID_CONFIGURATION = 1
 
-# The feeds whose fetches end up in each table.
-TABLE_FEEDS = {"bank": ("bank", "broker"), "stock": ("broker",), "crypto": ("crypto",)}
+# The feeds whose fetches end up in each table, and what is taken from them.
+TABLE_FEEDS = {
+    "bank": {"bank": Judges.accounts, "broker": Judges.cash},
+    "stock": {"broker": Judges.positions},
+    "crypto": {"crypto": Judges.coins},
+}
 
 
 class RunResult(NamedTuple):
@@ -61,8 +61,14 @@ def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False) -> Ru
     if validate_only:
         return RunResult(exit_status(validation), None)
     with Scratch(inputs.spark, "daily-run") as scratch:
-        collection = _prepare(inputs, warehouse, validation, scratch)
-        side_by_side(inputs.spark, [partial(collection.merge, category) for category in CATEGORIES])
+        payloads, judges = _eligible_payloads(inputs, warehouse, validation), Judges(inputs, scratch)
+
+        def judged(category: str) -> tuple[str, DataFrame]:
+            return category, scratch.stage(_judge(judges, payloads, category))
+
+        judging = [partial(judged, category) for category in CATEGORIES]
+        _, *batches = side_by_side(inputs.spark, [partial(warehouse.set_up, inputs), *judging])
+        side_by_side(inputs.spark, [partial(_store, warehouse, scratch, *batch) for batch in batches])
     return RunResult(exit_status(validation), write_reports(inputs, warehouse))
 
 
@@ -72,11 +78,19 @@ def catch_up(inputs: Inputs, warehouse: Warehouse, max_steps: int | None = None)
     Each table records a finished date in the same step that publishes its rows. Wherever a run stops, the
     next one picks up from the tables alone. A finished date is done again if more has landed for it since.
     """
+    validation = validate(inputs, warehouse)
+    warehouse.set_up(inputs)
     steps = pending_steps(inputs, warehouse)[:max_steps]
     with Scratch(inputs.spark, "catch-up") as scratch:
-        collection = _prepare(inputs, warehouse, validate(inputs, warehouse), scratch)
-        for _, of_date in groupby(steps, key=lambda step: step.date):
-            side_by_side(inputs.spark, [partial(collection.merge, step.category, step) for step in of_date])
+        payloads = _eligible_payloads(inputs, warehouse, validation)
+        elements = cache(partial(_judge, Judges(inputs, scratch), payloads))
+
+        def take(step: Step) -> None:
+            of_date = scratch.stage(elements(step.category).where(f"date = DATE '{step.date}'"))
+            _store(warehouse, scratch, step.category, of_date, {step.date: step.landed})
+
+        for _, same_date in groupby(steps, key=lambda step: step.date):
+            side_by_side(inputs.spark, [partial(take, step) for step in same_date])
     return steps
 
 
@@ -132,49 +146,25 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Collection:
-    """The judged elements of all eligible fetches, by table, still to be computed."""
-
-    warehouse: Warehouse
-    scratch: Scratch
-    elements: dict[str, DataFrame]
-
-    def merge(self, category: str, step: Step | None = None) -> None:
-        """Collect into one table: every date, or only that of the step."""
-        elements, progress = self.elements[category], None
-        if step:
-            elements, progress = elements.where(f"date = DATE '{step.date}'"), {step.date: step.landed}
-        feeds = len(TABLE_FEEDS[category])
-        store(self.warehouse, category, self.scratch.stage(elements), self.scratch, feeds, progress)
-        log.info("Merged %s into %s", step.date if step else "all landed dates", category)
-
-
-def _prepare(inputs: Inputs, warehouse: Warehouse, validation: Validation, scratch: Scratch) -> _Collection:
-    """Set up the warehouse, and work out once what every date and table will need."""
-    accounts, rates, book, _ = side_by_side(
-        inputs.spark,
-        [
-            lambda: _route(inputs, warehouse),
-            lambda: scratch.stage(latest_rates(inputs.read("fx_rates"))),
-            lambda: scratch.stage(price_book(inputs.read("coin_quotes"), inputs.payloads("crypto"))),
-            lambda: warehouse.set_up(inputs),
-        ],
-    )
-    bank, broker, crypto = (
-        inputs.payloads(feed).join(accounts, "account_id", "left_semi").join(validation.faults, "owner_id", "left_anti")
+def _eligible_payloads(inputs: Inputs, warehouse: Warehouse, validation: Validation) -> dict[str, DataFrame]:
+    """Each feed's payloads of collectable accounts and valid owners.
+
+    The report `account_routing` records why any other account is skipped.
+    """
+    routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
+    accounts = routing.where(F.col("decision") == COLLECT)
+    return {
+        feed: inputs.payloads(feed).join(accounts, "account_id", "semi").join(validation.faults, "owner_id", "anti")
         for feed in FEEDS
-    )
-    configs = inputs.read("owner_configs")
-    elements = {
-        "bank": judge_accounts(bank, configs, rates).unionByName(judge_cash(broker, configs, rates)),
-        "stock": judge_positions(broker, inputs.read("broker_products"), rates),
-        "crypto": judge_coins(crypto, configs, book, inputs.read("chain_lookups")),
     }
-    return _Collection(warehouse, scratch, elements)
 
 
-def _route(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Write the report `account_routing`, which says why any account is skipped, and return the others."""
-    written = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
-    return written.where(F.col("decision") == COLLECT).select("account_id")
+def _judge(judges: Judges, payloads: dict[str, DataFrame], category: str) -> DataFrame:
+    return union_all(judge(judges, payloads[feed]) for feed, judge in TABLE_FEEDS[category].items())
+
+
+def _store(
+    warehouse: Warehouse, scratch: Scratch, category: str, elements: DataFrame, progress: Progress | None = None
+) -> None:
+    store(warehouse, category, elements, scratch, several_feeds=len(TABLE_FEEDS[category]) > 1, progress=progress)
+    log.info("Merged %s into %s", ", ".join(progress or ["all landed dates"]), category)

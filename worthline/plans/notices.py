@@ -32,5 +32,6 @@ def render_notices(failures: DataFrame) -> DataFrame:
 
 def failure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a notice for every source and day with a failed fetch to an outbox, without sending any."""
-    failures = union_all(feed_failures(Inputs(spark, data_dir), feed) for feed in FEEDS)
-    return Scratch(spark, "outbox").stage(render_notices(failures))
+    inputs, scratch = Inputs(spark, data_dir), Scratch(spark, "outbox")
+    failures = union_all(feed_failures(inputs, feed, scratch) for feed in FEEDS)
+    return scratch.stage(render_notices(failures))

@@ -4,27 +4,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worthline.collectors.judges import Judges
 from worthline.collectors.verdicts import failed_fetches
 from worthline.operators.relational import union_all
-from worthline.plans.collect import bank_elements, cash_elements, position_elements, wallet_elements
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import ANSWER_KEY
 from worthline.sources.scratch import Scratch
 
-_JUDGES = {"bank": [bank_elements], "broker": [position_elements, cash_elements], "crypto": [wallet_elements]}
+_JUDGES = {"bank": [Judges.accounts], "broker": [Judges.positions, Judges.cash], "crypto": [Judges.coins]}
 
 
-def feed_failures(inputs: Inputs, feed: str) -> DataFrame:
+def feed_failures(inputs: Inputs, feed: str, scratch: Scratch) -> DataFrame:
     """One row per job that reads the feed and fetch that the job rejects."""
-    return union_all(failed_fetches(judge(inputs, inputs.payloads(feed))) for judge in _JUDGES[feed])
+    judges, payloads = Judges(inputs, scratch), inputs.payloads(feed)
+    return union_all(failed_fetches(judge(judges, payloads)) for judge in _JUDGES[feed])
 
 
 def export_failed_fetches(inputs: Inputs, folder: str, scratch: Scratch) -> DataFrame:
     """Write the failed fetches' raw rows to `<folder>/<feed>/job=/date=`, and return one row per failure."""
 
     def export(feed: str) -> DataFrame:
-        failures = scratch.stage(feed_failures(inputs, feed))
+        failures = scratch.stage(feed_failures(inputs, feed, scratch))
         raw = inputs.payloads(feed).join(failures.select("fetch_id", "job", "reason"), "fetch_id")
         once = raw.dropDuplicates(["job", *ANSWER_KEY[feed]]).hint("rebalance", "job", "date")
         once.write.partitionBy("job", "date").parquet(f"{folder}/{feed}")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.collectors.judges import Judges
 from worthline.functions.money import sum_money_or_null
-from worthline.operators.relational import join_back
-from worthline.plans.collect import bank_elements, store
+from worthline.operators.relational import splittable_join
+from worthline.plans.collect import store
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
@@ -32,7 +33,7 @@ def refresh_totals(totals: Table, bank: Table, merged_rows: DataFrame) -> None:
     if not dates:
         return
     touched = merged_rows.select(*_DAY).distinct()
-    fresh = bank_totals(join_back(bank.read(dates), touched, _DAY, "left_semi"))
+    fresh = bank_totals(splittable_join(bank.read(dates), touched, _DAY, "left_semi"))
     standing = totals.read(dates, base).join(touched, _DAY, "left_anti")
     totals.replace(standing.unionByName(fresh), dates, base)
 
@@ -47,7 +48,7 @@ def totals_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             lambda: totals.replace(bank_totals(history)),
             lambda: warehouse.table("bank").create(history),
-            lambda: scratch.stage(bank_elements(inputs, inputs.payloads("bank"))),
+            lambda: scratch.stage(Judges(inputs, scratch).accounts(inputs.payloads("bank"))),
         ],
     )
     merged_rows = store(warehouse, "bank", elements, scratch)

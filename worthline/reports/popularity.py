@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
 from worthline.operators.holdings import INVESTMENTS
-from worthline.operators.relational import join_back, on_latest_date, overall
+from worthline.operators.relational import on_latest_date, overall, splittable_join
 from worthline.operators.similarity import similar_sets
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
@@ -59,7 +59,7 @@ def frequent_pairs(held: DataFrame) -> DataFrame:
     enough = (F.col("holders") >= FEWEST_HOLDERS) & (F.col("holders") * HOLDERS_ONE_IN >= owners)
     frequent = held.groupBy("asset").agg(F.count("*").alias("holders")).where(enough)
     pairs = (
-        join_back(held, frequent, ["asset"], "inner")
+        splittable_join(held, frequent, ["asset"], "inner")
         .groupBy("owner_id")
         .agg(F.sort_array(F.collect_list(F.struct("asset", "holders"))).alias("basket"))
         .selectExpr("basket", "posexplode(basket) AS (index, a)")
@@ -93,7 +93,7 @@ def overlapping_portfolios(stock: DataFrame, scratch: Scratch) -> DataFrame:
     names = on_latest_date(stock, ["owner_id"]).where("name IS NOT NULL")
     members = scratch.stage(names.selectExpr("owner_id AS id", "name AS item").distinct())
     large_enough = members.groupBy("id").count().where(F.col("count") >= SMALLEST_PORTFOLIO).select("id")
-    pairs = similar_sets(join_back(members, large_enough, ["id"], "left_semi"), LEAST_SIMILARITY, scratch)
+    pairs = similar_sets(splittable_join(members, large_enough, ["id"], "left_semi"), LEAST_SIMILARITY, scratch)
     return pairs.toDF("owner_a", "owner_b", "shared_names", "similarity")
 
 

@@ -13,7 +13,7 @@ from worthline.functions.money import (
 )
 from worthline.operators.holdings import LINE, SERIES
 from worthline.operators.prices import QUOTE_SERIES
-from worthline.operators.relational import join_back, on_latest_date, top_per_key
+from worthline.operators.relational import on_latest_date, splittable_join, top_per_key
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
 from worthline.sources.quotes import priced_quotes
@@ -24,7 +24,7 @@ def latest_lines(holdings: DataFrame) -> DataFrame:
     named = holdings.dropna(subset=["source", "name"])
     lines = on_latest_date(named, SERIES).groupBy(*LINE, "date").agg(sum_money_or_null("value").alias("holding_value"))
     newest = named.groupBy("owner_id").agg(F.max("date").alias("newest"))
-    return join_back(lines, newest, ["owner_id"]).selectExpr(*lines.columns, "datediff(newest, date) AS age_days")
+    return splittable_join(lines, newest, ["owner_id"]).selectExpr(*lines.columns, "datediff(newest, date) AS age_days")
 
 
 def largest_assets(holdings: DataFrame, count: int = 5) -> DataFrame:
@@ -138,7 +138,7 @@ def revalue_wallets(crypto: DataFrame, coin_quotes: DataFrame) -> DataFrame:
         .groupBy(*QUOTE_SERIES)
         .agg(F.max_by("price", "quoted_at").alias("price"), F.max("quoted_at").alias("quoted_at"))
     )
-    return join_back(coins, prices, QUOTE_SERIES).withColumn("market_value", F.expr("amount * price"))
+    return splittable_join(coins, prices, QUOTE_SERIES).withColumn("market_value", F.expr("amount * price"))
 
 
 def current_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

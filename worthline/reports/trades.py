@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from worthline.functions.money import from_cents
 from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances
-from worthline.operators.relational import join_back
+from worthline.operators.relational import splittable_join
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
 
@@ -30,7 +30,7 @@ def share_intervals(stock: DataFrame) -> DataFrame:
     usable = stock.dropna(subset=["source", "name", "amount"]).withColumn("category", F.lit("stock"))
     runs = constant_runs(usable.distinct().groupBy(*LINE, "date").agg(F.sum("amount").alias("amount")))
     last_dates = usable.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
-    return join_back(runs, last_dates, SERIES).selectExpr(
+    return splittable_join(runs, last_dates, SERIES).selectExpr(
         "owner_id", "source", "name", "valid_from", "valid_to", "amount", "valid_to = last_date AS is_current"
     )
 
@@ -70,7 +70,7 @@ def moves(holdings: DataFrame) -> DataFrame:
             after, date, {departure}, amount, 0D
         ) AS (date, previous_date, move, old_amount, new_amount)
     """
-    return join_back(edges, calendar, [*SERIES, "date"]).selectExpr(*LINE, both).where("move IS NOT NULL")
+    return splittable_join(edges, calendar, [*SERIES, "date"]).selectExpr(*LINE, both).where("move IS NOT NULL")
 
 
 def transfers(bank: DataFrame) -> DataFrame:

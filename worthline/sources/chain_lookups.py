@@ -6,20 +6,13 @@ from pyspark.sql import functions as F
 from worthline.functions.text import to_number
 
 
-def denom_tokens(lookups: DataFrame) -> DataFrame:
-    """One row per denom that has a symbol: `denom`, `denom_symbol` and that symbol's first `token`, if any."""
+def with_tokens(coins: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Add by `denom` its `denom_symbol` and that symbol's first `token`; null where unknown."""
     symbols = lookups.where("endpoint = 'denom' AND symbol != ''").selectExpr(
         "lookup_key AS denom", "symbol AS denom_symbol"
     )
-    tokens = lookups.where("endpoint = 'token'").selectExpr(
-        "lookup_key AS denom_symbol", "get(coins, 0) AS token"
-    )
-    return symbols.join(tokens, "denom_symbol", "left")
-
-
-def with_tokens(coins: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add `denom_symbol` and `token` (name, symbol, exponent) by `denom`; null where unknown."""
-    return coins.join(denom_tokens(lookups), "denom", "left")
+    tokens = lookups.where("endpoint = 'token'").selectExpr("lookup_key AS denom_symbol", "get(coins, 0) AS token")
+    return coins.join(symbols, "denom", "left").join(tokens, "denom_symbol", "left")
 
 
 def with_pools(coins: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -190,5 +190,8 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def dates_of(rows: DataFrame, column: str = "date") -> list[str]:
-    """The distinct dates in a column, as sorted ISO text."""
-    return sorted(str(row[0]) for row in rows.select(column).distinct().collect())
+    """The distinct dates in a column, as sorted ISO text. A row without one has no place in a table."""
+    dates = [row[0] for row in rows.select(column).distinct().collect()]
+    if None in dates:
+        raise ValueError(f"Every row needs a {column}")
+    return sorted(map(str, dates))

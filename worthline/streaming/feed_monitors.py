@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.utc import days_touched, earlier_by, micros, time_slot, utc_date
-from worthline.operators.relational import join_back, union_all
+from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.schemas import FEEDS
 from worthline.sources.wallet_bodies import read_bodies
 from worthline.streaming.ledger import Monitor
@@ -85,7 +85,7 @@ def assign_runs(facts: DataFrame) -> DataFrame:
         .withColumn("run_end", F.max("last").over(Window.partitionBy("owner_id", "run_start")))
         .select("owner_id", "slot", "run_start", "run_end")
     )
-    return join_back(slotted, runs, ["owner_id", "slot"]).drop("slot").withColumn("day", utc_date("run_end"))
+    return splittable_join(slotted, runs, ["owner_id", "slot"]).drop("slot").withColumn("day", utc_date("run_end"))
 
 
 def run_counts(assigned: DataFrame) -> DataFrame:

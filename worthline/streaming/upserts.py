@@ -10,17 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from worthline.collectors.verdicts import failed_fetches, winning_rows
+from worthline.collectors.judges import Judge, Judges
+from worthline.collectors.verdicts import winning_rows
 from worthline.operators.merge import merge_rows
-from worthline.plans.collect import (
-    Judge,
-    bank_elements,
-    cash_elements,
-    position_elements,
-    store,
-    update_quarantine,
-    wallet_elements,
-)
+from worthline.operators.relational import splittable_join
+from worthline.plans.collect import store, update_quarantine
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOT_KEY
@@ -34,7 +28,7 @@ from worthline.warehouse.upsert import PROVENANCE
 
 def bank_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
     """Merge a stream of bank payloads into the bank table. `inputs` supplies configurations and rates."""
-    return _row_by_row("bank", payloads, inputs, warehouse, {"bank": bank_elements})
+    return _row_by_row("bank", payloads, inputs, warehouse, {"bank": Judges.accounts})
 
 
 def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
@@ -42,7 +36,7 @@ def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 
     A stop between the two writes leaves the batch unfinished, and its replay completes the other table.
     """
-    return _row_by_row("broker", payloads, inputs, warehouse, {"stock": position_elements, "bank": cash_elements})
+    return _row_by_row("broker", payloads, inputs, warehouse, {"stock": Judges.positions, "bank": Judges.cash})
 
 
 def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
@@ -55,27 +49,18 @@ def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
     spark, warehouse = warehouse.spark, replace(warehouse, tracked=True)
     folder, table = f"{warehouse.root}/streams/wallets", warehouse.table("crypto")
 
-    def merge(elements: DataFrame, failures: DataFrame, dates: list[str], scratch: Scratch) -> None:
-        rows, base = scratch.stage(winning_rows(elements, failures, "crypto")), table.current()
-        standing = table.read(dates, base).join(failures.select("fetch_id"), "fetch_id", "left_anti")
-        table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
-
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        judged = wallet_elements(inputs, batch)
-        ledger = Table(spark, f"{folder}/ledger", dict(judged.dtypes))
-        dates = file_batch(ledger, judged, batch_id)
-        if not dates:
-            return
-        elements = ledger.read(dates)
         with Scratch(spark, "wallet-batch") as scratch:
-            failures = scratch.stage(failed_fetches(elements))
-            side_by_side(
-                spark,
-                [
-                    lambda: merge(elements, failures, dates, scratch),
-                    lambda: update_quarantine(warehouse.quarantine("crypto"), elements, failures),
-                ],
-            )
+            judged = Judges(inputs, scratch).coins(batch)
+            ledger = Table(spark, f"{folder}/ledger", dict(judged.dtypes))
+            dates = file_batch(ledger, judged, batch_id)
+            if not dates:
+                return
+            elements = ledger.read(dates)
+            failures = update_quarantine(warehouse.quarantine("crypto"), elements)
+            rows, base = scratch.stage(winning_rows(elements, failures, "crypto")), table.current()
+            standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
+            table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
 
     return StreamJob(payloads, absorb, f"{folder}/checkpoint")
 
@@ -88,7 +73,8 @@ def _row_by_row(
 
     def collect(batch: DataFrame, category: str) -> None:
         with Scratch(spark, f"{name}-batch") as scratch:
-            store(warehouse, category, scratch.stage(judges[category](inputs, batch)), scratch)
+            elements = judges[category](Judges(inputs, scratch), batch)
+            store(warehouse, category, scratch.stage(elements), scratch)
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
         side_by_side(spark, [partial(collect, batch, category) for category in judges])

@@ -50,7 +50,8 @@ class Warehouse:
 
     def holdings(self) -> DataFrame:
         """The current rows of all three tables in one shape."""
-        return as_holdings({category: self.table(category).read() for category in CATEGORIES})
+        listed = side_by_side(self.spark, [self.table(category).read for category in CATEGORIES])
+        return as_holdings(dict(zip(CATEGORIES, listed, strict=True)))
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the report with this name by these rows, and return them as written."""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.merge import KEPT, merge_rows
+from worthline.operators.merge import INSERTED, KEPT, merge_rows
+from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.schemas import SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Progress, Table, Version
+from worthline.sources.table import Progress, Table, Version, dates_of
 
 # Columns with which a table remembers the fetch behind each row. The greater pair is the newer fetch.
 PROVENANCE = {"fetched_at": "timestamp", "fetch_id": "bigint"}
@@ -16,15 +17,15 @@ class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
 
 
-def upsert(table: Table, batch: DataFrame, progress: Progress | None = None) -> None:
+def upsert(table: Table, batch: DataFrame, progress: Progress | None = None, unique_keys: bool = False) -> None:
     """Merge the batch by owner, date, source and name, rewriting only the dates it touches.
 
     The table is created if absent, and an empty batch writes no rows. Where table and batch both track
     provenance, an older fetch never overrides a newer one. The batch is read more than once, so stage one
-    that is costly to compute.
+    that is costly to compute. `unique_keys` vouches that no key repeats, which saves checking for it.
     """
     base = table.current()
-    dates, merged = _plan_merge(table, base, batch)
+    dates, merged = _plan_merge(table, base, batch, unique_keys)
     if dates:
         table.replace(merged, dates, base, progress)
     elif progress:
@@ -34,7 +35,7 @@ def upsert(table: Table, batch: DataFrame, progress: Progress | None = None) ->
 def upsert_with_actions(table: Table, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """Like `upsert`, and return the whole merged table with the `action` taken on each row."""
     base = table.current()
-    dates, merged = _plan_merge(table, base, batch)
+    dates, merged = _plan_merge(table, base, batch, unique_keys=False)
     untouched = table.read(set(base.folders) - set(dates), base).withColumn("action", F.lit(KEPT))
     if not dates:
         return untouched
@@ -43,24 +44,31 @@ def upsert_with_actions(table: Table, batch: DataFrame, scratch: Scratch) -> Dat
     return untouched.unionByName(merged)
 
 
-def _plan_merge(table: Table, base: Version, batch: DataFrame) -> tuple[list[str], DataFrame]:
-    """The dates that the batch touches and their rows after the merge. Refuses an ambiguous batch."""
+def _plan_merge(table: Table, base: Version, batch: DataFrame, unique_keys: bool) -> tuple[list[str], DataFrame]:
+    """The dates that the batch touches, and their rows after the merge."""
     if lacking := [name for name in SNAPSHOT_KEY if name not in batch.columns]:
         raise ValueError(f"The batch lacks the key columns {lacking}")
     batch = table.conform(batch).drop(*[name for name in table.schema if name not in batch.columns])
-
-    key_counts = batch.groupBy(*SNAPSHOT_KEY).count()
-    most_repeats = dict(key_counts.groupBy("date").agg(F.max("count")).collect())
-    if None in most_repeats:
-        raise ValueError("Every row of a batch needs a date")
-    dates = sorted(map(str, most_repeats))
+    dates = dates_of(batch)
     stored = table.read(dates, base)
 
-    if any(count > 1 for count in most_repeats.values()):
-        stored_keys = stored.select(*SNAPSHOT_KEY).distinct()
-        clash = key_counts.where("count > 1").join(stored_keys, list(SNAPSHOT_KEY), "left_semi").first()
-        if clash:
-            raise AmbiguousBatchError(f"Several batch rows match one stored row: {clash.asDict()}")
+    # Most rows of a daily batch are for a date after all stored ones. They can match nothing and skip the joins.
+    last_stored = max(base.folders, default=None)
+    is_new = F.expr(f"date > DATE '{last_stored}'" if last_stored else "true")
+    overlapping = batch.where(~is_new)
+    if not unique_keys:
+        _refuse_ambiguity(stored, overlapping)
+
+    recency = tuple(PROVENANCE) if set(PROVENANCE) <= set(batch.columns) else ()
+    merged = merge_rows(stored, overlapping, SNAPSHOT_KEY, recency)
+    return dates, union_all([merged, batch.where(is_new).withColumn("action", F.lit(INSERTED))])
+
 
-    tracked = all(name in batch.columns for name in PROVENANCE)
-    return dates, merge_rows(stored, batch, SNAPSHOT_KEY, tuple(PROVENANCE) if tracked else ())
+def _refuse_ambiguity(stored: DataFrame, batch: DataFrame) -> None:
+    # Counting hashes moves eight bytes a row and settles the usual case, in which nothing repeats.
+    keys = batch.select(*SNAPSHOT_KEY).dropna()
+    if keys.groupBy(F.xxhash64(*SNAPSHOT_KEY)).count().where("count > 1").count() == 0:
+        return
+    repeated = keys.groupBy(*SNAPSHOT_KEY).count().where("count > 1").drop("count")
+    if clash := splittable_join(stored.select(*SNAPSHOT_KEY), repeated, SNAPSHOT_KEY, "left_semi").first():
+        raise AmbiguousBatchError(f"Several batch rows match one stored row: {clash.asDict()}")

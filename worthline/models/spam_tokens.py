@@ -79,5 +79,8 @@ def spam_token_model(spark: SparkSession, data_dir: str, model_path: str | None
     tokens = scratch.stage(describe_tokens(Inputs(spark, data_dir).wallet_answers("evm")))
     model = fit_model(tokens)
     if model is not None:
-        model.save(model_path or f"{scratch.path}/model")
+        # A freshly fitted model holds on to its session, which cannot always be sent to executors.
+        model_path = model_path or f"{scratch.path}/model"
+        model.save(model_path)
+        model = PipelineModel.load(model_path)
     return score_tokens(tokens, model)

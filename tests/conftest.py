@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
+from tests.support import physical_plan
 from worthline.session import build_session
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, scratch_cleanup
 
 
 @pytest.fixture(scope="session")
@@ -18,10 +19,24 @@ def spark() -> Iterator[SparkSession]:
     settings = {"spark.master": "local[*]", "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "8"}
     session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch_cleanup():
+        yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark) -> SparkSession:
+    """A session that treats a few kilobytes as a cluster treats gigabytes, and never broadcasts unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""
@@ -58,3 +73,16 @@ def tables(spark, tmp_path_factory) -> Callable[..., str]:
 def scratch(spark) -> Iterator[Scratch]:
     with Scratch(spark, "test") as folder:
         yield folder
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the physical plan of everything that is written as Parquet during the test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        return parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -42,6 +42,11 @@ def assert_rows(frame: DataFrame, columns: str, expected: Iterable) -> None:
     assert_same_rows(frame.select(*columns.split()).collect(), expected)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's plan as text. Once the frame has been collected, it is the plan that was really run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = value.values()

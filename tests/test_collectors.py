@@ -1,8 +1,12 @@
 """The collectors' rules, each on a few hand-made answers."""
 
+import pytest
+
 from tests.rows import account, chain_token, day, entries, fetch, owner, page, position, quote, stored, wallet
-from tests.support import assert_rows
-from worthline.collectors.judges import Judges
+from tests.support import assert_rows, assert_same_rows
+from worthline.collectors.feeds import Collectors
+from worthline.collectors.screening import winning_rows
+from worthline.operators.relational import union_all
 from worthline.plans import collect
 from worthline.plans.quarantine import export_failed_fetches
 from worthline.sources.inputs import Inputs
@@ -65,6 +69,18 @@ def test_broker_cash_in_euros_is_never_converted_and_needs_no_positions(spark, t
     assert_rows(collect.broker_cash_collect(spark, folder), "name balance currency", [("Flatex", 5.0, "EUR")])
 
 
+@pytest.mark.parametrize(("last_listed", "expected"), [("1", 5.0), ("7", 7.0)])
+def test_greater_value_decides_between_equally_new_fetches_of_two_feeds(spark, tables, scratch, last_listed, expected):
+    folder = tables(
+        bank_payloads=[fetch(1, accounts=[account("Flatex", "9"), account("Flatex", last_listed)])],
+        broker_payloads=[fetch(1, totals=entries(totalCash="5", cashFundCompensationCurrency="EUR"))],
+    )
+    inputs = Inputs(spark, folder)
+    collectors = Collectors(inputs, scratch)
+    candidates = union_all(collectors.candidates(feed, "bank", inputs.payloads(feed)) for feed in ("bank", "broker"))
+    assert_rows(winning_rows(candidates, "bank"), "balance", [(expected,)])
+
+
 def test_evm_drops_spam_dust_and_unquoted_tokens_but_keeps_unpriced_ones(spark, tables):
     tokens = [
         {"symbol": "KEPT", "balance": "1001", "decimals": 3},
@@ -92,6 +108,31 @@ def test_a_coin_gets_the_last_answer_up_to_its_fetch_even_if_that_failed(spark,
     assert_rows(collect.solana_wallet_collect(spark, folder), "symbol current_value", [("OLD", 2.0), ("NOW", 3.0)])
 
 
+def test_a_price_carries_over_days_without_answers_or_fetches(spark, tables):
+    a_day = 1440
+    quotes = [quote("A", price, days * a_day + 1) for days, price in [(-1, 2), (0, 3), (2, 4), (3, 5), (20_001, 6)]]
+    held = {"tokens": [{"symbol": "A", "amount": "1"}]}
+    payloads = [wallet(days, "solana", held, days * a_day, date=day(days)) for days in (0, 1, 5, 20_000)]
+    rows = collect.solana_wallet_collect(spark, tables(crypto_payloads=payloads, coin_quotes=quotes * 2))
+    assert_rows(rows, "date current_value", [(day(0), 2.0), (day(1), 3.0), (day(5), 5.0), (day(20_000), 5.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "category"),
+    [(collect.bank_collect, "bank"), (collect.broker_positions_collect, "stock"), (collect.pool_collect, "crypto")],
+)
+def test_collecting_keeps_all_history_and_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job, category):
+    table = Warehouse(spark, str(tmp_path)).table(category)
+    collected = job(spark, odd_dir, str(tmp_path))
+    first = table.read()
+    job(spark, odd_dir, str(tmp_path))
+
+    key = ["owner_id", "date", "source", "name"]
+    assert Inputs(spark, odd_dir).snapshots(category).select(key).exceptAll(first.select(key)).isEmpty()
+    assert collected.subtract(first.select(collected.columns)).isEmpty()
+    assert_same_rows(table.read().collect(), first.collect())
+
+
 def test_pool_share_is_twice_its_second_coin(spark, tables):
     folder = tables(
         crypto_payloads=[wallet(1, "pools", {"total_delegated_coins": [{"denom": "gamm/pool/7", "amount": "3e6"}]})],
@@ -105,7 +146,7 @@ def test_pool_share_is_twice_its_second_coin(spark, tables):
     assert_rows(collect.pool_collect(spark, folder), "name symbol type amount portfolio_value", expected)
 
 
-def test_fetch_waits_in_quarantine_until_its_missing_page_lands(spark, tables, tmp_path, scratch):
+def test_fetch_waits_in_quarantine_until_its_missing_page_lands(spark, tables, tmp_path):
     warehouse, pages = Warehouse(spark, str(tmp_path)), [page(1, "", "k", ua="5"), page(1, "k", None)]
 
     def collect_pages(landed):
@@ -115,10 +156,7 @@ def test_fetch_waits_in_quarantine_until_its_missing_page_lands(spark, tables, t
             coin_quotes=[quote("A", 1)],
             crypto_snapshots=[stored("Sold", amount=1.0)],
         )
-        inputs = Inputs(spark, folder)
-        warehouse.set_up(inputs)
-        elements = scratch.stage(Judges(inputs, scratch).coins(inputs.payloads("crypto")))
-        collect.store(warehouse, "crypto", elements, scratch)
+        collect.cosmos_wallet_collect(spark, folder, warehouse.root)
 
     for _ in range(2):
         collect_pages(pages[:1])

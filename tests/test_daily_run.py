@@ -1,13 +1,19 @@
 """The daily run, catching up after a stop, and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.rows import account, day, entries, fetch, owner, position, registered, stored
 from tests.support import assert_rows
 from worthline import cli
+from worthline.functions.date_range import DateRange
+from worthline.jobs import JOBS
 from worthline.plans import daily
 from worthline.sources.inputs import Inputs
+from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
+from worthline.streaming.jobs import STREAM_NAMES
 from worthline.warehouse.layout import Warehouse
 
 CASH = entries(totalCash="5", cashFundCompensationCurrency="EUR")
@@ -69,11 +75,23 @@ def test_run_collects_eligible_fetches_and_reports_on_the_rest(inputs, warehouse
         assert_rows(report(warehouse, "outbox/failures"), "owner_id message", [(1, notice)])
 
 
+def test_run_for_a_date_range_collects_and_complains_about_nothing_else(inputs, warehouse):
+    daily.run(inputs, warehouse, dates=DateRange(end=str(day(0))))
+    assert_rows(warehouse.holdings(), "date name value", HOLDINGS[:4])
+    assert report(warehouse, "outbox/failures").isEmpty()
+
+
+def test_long_catch_up_may_split_a_date_between_two_reads(inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(daily, "STEPS_PER_READ", 1)
+    assert len(daily.catch_up(inputs, warehouse).steps) == 3
+    assert_rows(warehouse.holdings(), "date name value", HOLDINGS)
+
+
 def test_catch_up_resumes_where_it_stopped_and_leaves_older_dates_alone(inputs, warehouse):
     warehouse.set_up(inputs)
     history = warehouse.table("bank").current()
 
-    taken = [daily.catch_up(inputs, warehouse, max_steps) for max_steps in (1, None, None)]
+    taken = [daily.catch_up(inputs, warehouse, max_steps).steps for max_steps in (1, None, None)]
 
     first, second = str(day(0)), str(day(1))
     assert [[step[:2] for step in steps] for steps in taken] == [
@@ -105,7 +123,7 @@ def test_crash_between_writing_and_publishing_loses_and_doubles_nothing(inputs,
 def test_late_fetch_reopens_a_finished_date(spark, tables, inputs, warehouse):
     daily.catch_up(inputs, warehouse)
     late = [*ROWS["bank_payloads"], fetch(6, 9, accounts=[account("Late", "7")])]
-    steps = daily.catch_up(Inputs(spark, tables(**{**ROWS, "bank_payloads": late})), warehouse)
+    steps = daily.catch_up(Inputs(spark, tables(**{**ROWS, "bank_payloads": late})), warehouse).steps
     assert [step[:2] for step in steps] == [(str(day(0)), "bank")]
     assert_rows(warehouse.holdings(), "date name value", [*HOLDINGS, (day(0), "Late", 7.0)])
 
@@ -124,11 +142,29 @@ def test_commands_share_one_folder_and_reports_see_what_was_collected(spark, inp
         return spark.read.parquet(output)
 
     folder = ["--inputs", inputs.folder]
-    assert cli.main(["catch-up", *folder]) == cli.main(["compact", *folder]) == 0
+    assert cli.main(["catch-up", *folder]) == daily.EXIT_INVALID_CONFIGURATION
+    assert cli.main(["compact", *folder, "--to", str(day(0))]) == 0
     assert_rows(result_of("totals", *folder, "--from", str(day(1))), "total_balance", [(210.0,)])
     assert_rows(result_of("job", "net_worth_history", *folder), "net_worth", [(50.0,), (125.0,), (210.0,)])
     assert_rows(result_of("export", f"{inputs.folder}/stock"), "name fetch_id", [("Share", 1)])
 
 
+def test_job_keeps_its_tables_where_told_exports_any_format_and_leaves_no_scratch(spark, inputs, tmp_path):
+    scratch_root = Path(Scratch(spark, "probe").path.removeprefix("file:")).parent
+    before, kept, output = set(scratch_root.glob("*")), str(tmp_path / "kept"), str(tmp_path / "csv")
+    export = ["--output", output, "--format", "csv", "--option", "header", "true"]
+
+    assert cli.main(["job", "broker_cash_collect", "--inputs", inputs.folder, "--keep-in", kept, *export]) == 0
+
+    assert_rows(spark.read.csv(output, header=True), "name balance", [("Flatex", "5.0")])
+    assert Table.open(spark, f"{kept}/bank").read().count() == 3
+    assert set(scratch_root.glob("*")) == before
+
+
 def test_failed_command_exits_with_a_status_of_its_own(inputs):
     assert cli.main(["totals", "--inputs", inputs.folder, "--from", "yesterday"]) == cli.EXIT_FAILED
+
+
+def test_readme_names_every_job_and_stream():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*JOBS, *STREAM_NAMES) if f"`{name}`" not in readme] == []

@@ -1,12 +1,14 @@
-"""Loading CSV and JSON files. The damaged lines are made up for the tests."""
+"""Loading CSV, JSON and YAML files. The settings, addresses and damaged lines are made up for the tests."""
 
 import json
+import uuid
 
 import pytest
 
-from tests.rows import account, at, day, fetch
+from tests.rows import account, at, day, fetch, owner, registered, stored
 from tests.support import assert_rows
 from worthline import cli
+from worthline.plans.routing import account_routing, source_expansion
 from worthline.sources.csv_import import import_csv
 from worthline.sources.inputs import Inputs
 from worthline.sources.json_landing import landing_tables
@@ -22,6 +24,28 @@ x,1,No date,,1
 x,1,Long,2025-04-01,1,extra
 """
 
+SETTINGS = """
+global: {preferred_currency: CHF}
+database:
+  project_id: home
+  schema_id: 2025
+  table_names: {accounts: Cash}
+logging:
+  type: telegram
+  telegram: {send_summary: yes, dashboard_url: "https://example.org/money"}
+bank:
+  enabled: true
+  accounts:
+    - {id: 70, name: Shared, type: Bunq, api_key_env: SHARED_KEY}
+    - {name: Keyless, type: bunq}
+crypto:
+  enabled: true
+  moralis_api_key_env: WALLET_KEY
+  accounts:
+    - {name: Hot, type: web3, wallet_address_env: HOT, chains: [eth, base]}
+    - {name: Staked, type: cosmos, wallet_address: osmo1madeup}
+"""
+
 
 @pytest.fixture
 def files(tmp_path):
@@ -56,3 +80,45 @@ def test_json_lines_are_loaded_once_and_corrupt_ones_give_no_row(spark, tmp_path
         assert_rows(payloads, "fetch_id fetched_at accounts.bank.description", [(1, at(1e-6 / 60), ['"A"\n', None])])
         _, quarantine = landing_tables(spark, str(tmp_path), "bank")
         assert_rows(quarantine.read(), "line", [(text,) for text in corrupt])
+
+
+def test_config_files_replace_their_owners_and_a_broken_one_changes_nothing(spark, tables, files):
+    pytest.importorskip("yaml")
+    folder = tables(
+        owner_configs=[owner(1), owner(2), owner(3)],
+        account_registry=[registered(number, owner_id=number, name=f"Old {number}") for number in (1, 2, 3)],
+        bank_snapshots=[stored(balance=1.0)],
+    )
+    texts = {"1.yml": SETTINGS, "2.yml": "bank: [", "3.yml": "bank: {accounts: none}", "notes.yml": SETTINGS}
+    for name, text in texts.items():
+        (files / name).write_text(text)
+    database = f"test_{uuid.uuid4().hex}"
+
+    for _ in range(2):
+        assert cli.main(["setup", "--inputs", folder, "--database", database]) == 0
+        assert cli.main(["import-configs", str(files), "--inputs", folder]) == 1
+
+    assert_rows(
+        Inputs(spark, folder).read("owner_configs"),
+        "owner_id preferred_currency schema_id stock_enabled send_summary",
+        [(1, "CHF", "2025", None, True), (2, None, "s", None, None), (3, None, "s", None, None)],
+    )
+    calls = source_expansion(spark, folder)
+    sources = ["Shared", "Hot ETH", "Hot BASE", "Staked", "Staked", "Old 2", "Old 3"]
+    assert_rows(calls, "source", [(source,) for source in sources])
+    assert_rows(calls.where("account_id = 70"), "source", [("Shared",)])
+    assert_rows(account_routing(spark, folder).where("decision != 'collect'"), "source", [("Keyless",)])
+    assert_rows(spark.table(f"{database}.total"), "source", [("Cash",)])
+
+
+def test_rate_history_is_unpivoted_and_replaces_only_the_rates_it_has(spark, tables, files):
+    known = [{"currency": "USD", "rate_date": day(on), "rate": 9.0} for on in (-5, 0)]
+    folder = tables(fx_rates=known)
+    (files / "1.csv").write_text("Date,USD,JPY,\n2025-04-02,1.1,160,\n2025-04-01,1.2,N/A,\n")
+    (files / "2.csv").write_text("Date,USD,JPY,\n2025-04-02,1.3,161,\n")
+
+    assert cli.main(["import-rates", str(files), "--inputs", folder]) == 0
+
+    expected = [("USD", -5, 9.0), ("USD", 0, 1.2), ("USD", 1, 1.3), ("JPY", 0, None), ("JPY", 1, 161.0)]
+    rates = Inputs(spark, folder).read("fx_rates")
+    assert_rows(rates, "currency rate_date rate", [(code, day(on), rate) for code, on, rate in expected])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import at
 from worthline.functions.money import round_amount, sum_money, sum_money_or_null, to_cents
-from worthline.functions.strict_json import parse_json
+from worthline.functions.strict_json import parse_json_sql
 from worthline.functions.text import shift_point, to_number, without_accents
 from worthline.functions.utc import utc_date
 
@@ -22,7 +22,7 @@ def applied(spark, function, data_type: str, values) -> list:
 
 
 def test_one_amount_rounds_half_to_even_and_a_difference_half_away(spark):
-    assert applied(spark, round_amount, "double", [0.125, 0.135, -0.125]) == [0.12, 0.14, -0.12]
+    assert applied(spark, lambda _: round_amount("x"), "double", [0.125, 0.135, -0.125]) == [0.12, 0.14, -0.12]
     assert applied(spark, to_cents, "double", [0.125, -0.125, 1.105 - 0.1]) == [13, -13, 101]
 
 
@@ -59,11 +59,8 @@ def test_json_must_be_valid_as_a_whole(spark):
     # The broken texts are made up for the test.
     broken = [None, "", '{"n": 1', '{"n": 1}}', '{"n": 1} x', '{"n": 1},{"n": 1}', "{'n': 1}", '{"n": 1, "m": NaN}']
     valid = {' {"n": 1}\n': 1, '{"n": [1]}': -1, "[]": -1, '{"N": 1}': -1}
-
-    def read(text):
-        return parse_json(text, "struct<n: int>", lambda document: F.coalesce(document["n"], F.lit(-1)))
-
-    assert applied(spark, read, "string", [*broken, *valid]) == [*[None] * len(broken), *valid.values()]
+    read = F.expr(parse_json_sql("x", "struct<n: int>", "coalesce(document.n, -1)"))
+    assert applied(spark, lambda _: read, "string", [*broken, *valid]) == [*[None] * len(broken), *valid.values()]
 
 
 def test_accents_go_in_either_unicode_form(spark):

@@ -1,20 +1,27 @@
 """Every job against the SQL that states its result, on sample data, on odd rows and on no rows."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 from worthline.jobs import JOBS
 from worthline.specs import load_spec, spec_names
 
 STATED = sorted(set(JOBS) & spec_names())
 
+# Steps that would not scale: pairing every row with every other, and passing rows through Python.
+UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_job_matches_its_sql(spark, request, folder, name):
+def test_job_matches_its_sql(spark, request, written_plans, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(load_spec(name), data_dir)
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
+    result = JOBS[name](spark, data_dir)
+    assert_same_table(result.toArrow(), expected)
+    assert not UNWANTED_STEPS.findall("".join([*written_plans, physical_plan(result)]))
     assert expected.num_rows or folder == "sample_dir", "the odd rows should give every job something to do"
 
 

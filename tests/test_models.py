@@ -23,7 +23,7 @@ def balances(name: str, change_on, days=range(-89, 1)) -> list[dict]:
     return [stored(name, offset, balance=5000.0 + float(total)) for offset, total in zip(days, totals)]
 
 
-def test_spam_model_ranks_held_out_tokens_and_judges_new_ones_once_saved(spark, larger_sample_dir, tables, tmp_path):
+def test_spam_model_ranks_held_out_tokens_and_rates_new_ones_once_saved(spark, larger_sample_dir, tables, tmp_path):
     tokens = spam_token_model(spark, larger_sample_dir, str(tmp_path / "model")).collect()
 
     for token in tokens:

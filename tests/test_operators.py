@@ -1,18 +1,49 @@
 """The distributed operators against brute force in plain Python."""
 
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.rows import at
 from tests.support import assert_rows
 from worthline.operators.graph import connected_components, nearest_sources
+from worthline.operators.merge import merge_rows
 from worthline.operators.page_chains import order_pages
 from worthline.operators.pairs import tiled_pairs
+from worthline.operators.relational import number_rows
 from worthline.operators.similarity import similar_sets
 from worthline.operators.timeline import with_next_event
 
+KEYS = st.tuples(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, "", "a"]))
+VALUES = st.none() | st.integers(0, 9)
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@given(target=st.lists(st.tuples(KEYS, VALUES), max_size=20), batch=st.dictionaries(KEYS, VALUES))
+def test_merge_agrees_with_a_plain_one_for_null_empty_and_repeated_keys(spark, target, batch):
+    def frame(rows):
+        return spark.createDataFrame([(*key, value) for key, value in rows], "a string, b string, value int")
+
+    matched = {key for key, _ in target if key in batch and None not in key}
+    expected = [(*key, batch[key], "updated") if key in matched else (*key, value, "kept") for key, value in target]
+    expected += [(*key, value, "inserted") for key, value in batch.items() if key not in matched]
+    assert_rows(merge_rows(frame(target), frame(batch.items()), ["a", "b"]), "a b value action", expected)
+
+
+def test_rows_are_numbered_across_the_ranges_that_a_hot_key_spans(cluster_like, scratch):
+    draw = Random(1)
+    rows = [(draw.choice(["hot", "hot", None, str(number % 50)]), number) for number in draw.sample(range(9999), 3000)]
+    by_key = groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0])
+    expected = [(*row, place) for _, of_key in by_key for place, row in enumerate(of_key, 1)]
+
+    numbered = number_rows(cluster_like.createDataFrame(rows, "key string, n int"), ["key"], ["n"], scratch)
+
+    assert len(numbered.inputFiles()) > 3
+    assert_rows(numbered, "key n position", expected)
+
 
 def test_next_event_is_found_within_and_across_hours(spark):
     draw = Random(1)

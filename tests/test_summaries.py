@@ -4,9 +4,9 @@ import pytest
 
 from tests.rows import owner, stored
 from tests.support import assert_rows
+from worthline.functions.date_range import DateRange
 from worthline.reports.message import summary_message
 from worthline.reports.summary import daily_summary
-from worthline.reports.totals import DateRange
 
 
 def test_yesterday_is_the_calendar_day_before_and_only_a_positive_one_gives_a_percentage(spark, tables):

@@ -7,8 +7,8 @@ import pytest
 from tests.rows import day
 from tests.support import assert_rows
 from worthline.session import side_by_side
-from worthline.sources.scratch import Scratch
-from worthline.sources.table import ConcurrentWriteError, Table
+from worthline.sources.scratch import Scratch, scratch_cleanup
+from worthline.sources.table import MOST_FOLDERS_PER_DATE, ConcurrentWriteError, Table
 
 FIRST, SECOND = str(day(0)), str(day(1))
 
@@ -67,6 +67,29 @@ def test_appending_and_inserting_keep_what_is_there(table, dated):
     assert [len(version.folders[date]) for date in (FIRST, SECOND)] == [2, 1]
 
 
+def test_many_appends_are_gathered_into_few_folders(table, dated):
+    added = range(10, 12 + MOST_FOLDERS_PER_DATE)
+    sizes = [len(table.append(dated((0, n))).folders[FIRST]) for n in added]
+    assert max(sizes) == MOST_FOLDERS_PER_DATE and sizes[-1] == 3
+    assert_rows(table.read(), "n", [(n,) for n in (1, 2, *added)])
+
+
+def test_the_newest_of_many_versions_is_found(table):
+    for number in range(2, 20):
+        table.publish(table.current(), {})
+        assert table.current().number == number
+
+
+def test_only_folders_that_no_kept_version_uses_are_retired(table, dated):
+    first = table.current()
+    second = table.replace(dated((0, 7)), [FIRST])
+    table.replace(dated((0, 8)), [FIRST])
+    table.write(dated((0, 9)))
+
+    superseded = [table.paths({FIRST: version.folders[FIRST]})[0] for version in (first, second)]
+    assert [table.retired_folders(kept) for kept in (1, 2, 3, 9)] == [sorted(superseded), superseded[:1], [], []]
+
+
 def test_writers_conflict_only_over_the_same_dates(table, dated):
     base = table.current()
     table.replace(dated((0, 7)), [FIRST], base)
@@ -91,3 +114,12 @@ def test_scratch_lies_under_the_checkpoint_folder_and_removes_only_itself(spark,
     with Scratch(session, "job") as passing:
         assert passing.stage(session.range(3)).count() == 3
     assert list(tmp_path.glob("worthline/*")) == [Path(kept.path)]
+
+
+def test_cleanup_removes_the_scratch_folders_of_its_block_and_no_others(spark, scratch):
+    earlier = scratch.stage(spark.range(2))
+    with scratch_cleanup():
+        inside = Scratch(spark, "job")
+        inside.stage(spark.range(1))
+        assert inside.names()
+    assert not inside.names() and earlier.count() == 2

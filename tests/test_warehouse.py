@@ -1,18 +1,22 @@
 """Merging, compacting and the catalog."""
 
 import uuid
+from random import Random
 
 import pytest
 
 from tests.rows import at, day, owner, stored
-from tests.support import assert_rows, assert_same_table, run_sql
+from tests.support import assert_rows, assert_same_rows, assert_same_table, run_sql
 from worthline.plans.compaction import CompactionError, compact
-from worthline.plans.stored_totals import bank_totals, refresh_totals, totals_table
+from worthline.plans.stored_totals import bank_totals, refresh_recent_totals, refresh_totals, totals_table
+from worthline.reports.summary import last_two_days
+from worthline.reports.totals import category_cents
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import SNAPSHOTS, ddl
+from worthline.sources.schemas import PROVENANCE, SNAPSHOTS, ddl
+from worthline.sources.table import Table
 from worthline.specs import load_spec
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.upsert import PROVENANCE, AmbiguousBatchError, upsert, upsert_with_actions
+from worthline.warehouse.upsert import AmbiguousBatchError, upsert, upsert_with_actions
 
 
 @pytest.fixture
@@ -84,6 +88,14 @@ def test_any_fetch_overrides_history_but_not_a_newer_fetch(spark, tmp_path, bank
     assert_rows(table.read(), "balance fetch_id", [(6.0, 6)])
 
 
+def test_a_table_that_tracks_its_fetches_keeps_doing_so(spark, tmp_path, bank_rows):
+    row = stored(balance=1.0, fetch_id=5, fetched_at=at(0))
+    tracked = Warehouse(spark, str(tmp_path), tracked=True).table("bank")
+    upsert(tracked, spark.createDataFrame([row], ddl(tracked.schema)))
+    upsert(Warehouse(spark, str(tmp_path)).table("bank"), bank_rows(stored("B")))
+    assert_rows(tracked.read(), "name fetch_id", [("A", 5), ("B", None)])
+
+
 def test_only_the_three_table_names_exist(warehouse):
     with pytest.raises(ValueError, match="bank, stock, crypto"):
         warehouse.table("bonds")
@@ -139,3 +151,32 @@ def test_stored_totals_are_refreshed_for_touched_dates_only(warehouse, bank_rows
         refresh_totals(totals, bank, batch)
         assert_rows(totals.read(), "owner_id total_balance", [(1, 1.0), (1, 12.0), (2, 3.0)])
     assert totals.current().changed_since(before) == [str(day(0))]
+
+
+def test_recent_totals_equal_a_recomputation_after_merges_in_any_date_order(warehouse, bank_rows):
+    draw = Random(1)
+    for days in ([3, 4], [0], [5], [4], [9], [8, 2]):
+        rows = [
+            stored(draw.choice("AB"), on, owner_id=owner_id, balance=float(draw.randint(1, 99)))
+            for on in days
+            for owner_id in draw.sample(range(12), 6)
+        ]
+        upsert(warehouse.table("bank"), bank_rows(*rows))
+        recomputed = last_two_days(category_cents(warehouse.holdings()))
+        assert_same_rows(refresh_recent_totals(warehouse).collect(), recomputed.collect())
+
+
+def test_recent_totals_read_only_the_dates_that_changed(warehouse, bank_rows, monkeypatch):
+    warehouse.table("bank").create(bank_rows(*[stored(on=on, balance=1.0) for on in range(5)]))
+    refresh_recent_totals(warehouse)
+    upsert(warehouse.table("bank"), bank_rows(stored(on=5, balance=2.0)))
+
+    dates_read, read_folders = set(), Table.read_folders
+
+    def spy(table, folders):
+        dates_read.update(folders if table.date_column else [])
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(Table, "read_folders", spy)
+    assert_rows(refresh_recent_totals(warehouse), "date cents", [(day(4), 100.0), (day(5), 200.0)])
+    assert dates_read == {str(day(5))}

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import overall, union_all
+from worthline.operators.relational import broadcast_if_small, overall, union_all
 from worthline.operators.timeline import by_date
 from worthline.plans.routing import collectable_accounts
 from worthline.sources.broker_entries import explode_positions
 from worthline.sources.chain_lookups import with_pools, with_tokens
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import FEEDS
-from worthline.sources.wallet_bodies import explode_coins, read_bodies
+from worthline.sources.wallet_bodies import CHAIN_KINDS, explode_coins, read_bodies
 
 # Each chain lookup: the column that holds its key, and the condition under which a coin misses it.
 _CHAIN_MISSES = {
@@ -51,12 +51,11 @@ def lookup_misses(broker: DataFrame, crypto: DataFrame, products: DataFrame, loo
     fetch = ("fetch_id", "owner_id", "date")
     product_misses = (
         explode_positions(broker)
-        .join(products, "product_id", "left_anti")
+        .join(broadcast_if_small(products), "product_id", "left_anti")
         .where("position_type = 'PRODUCT'")
         .selectExpr(*fetch, "'product' AS lookup", "product_id AS lookup_key")
     )
-    kinds = ["cosmos", "pools"]
-    coins = explode_coins(read_bodies(crypto.where(F.col("kind").isin(kinds)), kinds))
+    coins = explode_coins(read_bodies(crypto.where(F.col("kind").isin(*CHAIN_KINDS)), CHAIN_KINDS))
     missed = ", ".join(f"'{name}', if({test}, {key}, NULL)" for name, (key, test) in _CHAIN_MISSES.items())
     chain_misses = with_pools(with_tokens(coins, lookups), lookups).selectExpr(
         *fetch, f"stack({len(_CHAIN_MISSES)}, {missed}) AS (lookup, lookup_key)"

@@ -18,7 +18,8 @@ from worthline.sources.schemas import CATEGORIES, SNAPSHOT_KEY, VALUE_COLUMN
 def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per category, owner and date: keys with a null, keys with differing rows, and keys with copies."""
     versions = union_all(
-        rows.groupBy(*rows.columns)
+        _suspect_rows(rows)
+        .groupBy(*rows.columns)
         .count()
         .selectExpr(f"'{category}' AS category", *SNAPSHOT_KEY, "count", f"{VALUE_COLUMN[category]} AS value")
         for category, rows in tables.items()
@@ -120,3 +121,10 @@ def mixed_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed bank accounts, whose history the name-based key splits in two."""
     return renames(Inputs(spark, data_dir).snapshots("bank"))
+
+
+def _suspect_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose key has a null or whose key's hash repeats. Finding those moves a few bytes per row."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*SNAPSHOT_KEY))
+    suspect = F.expr("count(*) > 1 OR bool_or(source IS NULL OR name IS NULL) AS suspect")
+    return hashed.join(hashed.groupBy("key_hash").agg(suspect).where("suspect"), "key_hash", "left_semi")

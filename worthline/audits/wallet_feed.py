@@ -1,19 +1,18 @@
 """Checks on what wallet providers send. All of them expect each answer once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.collectors.wallets import DUST_LIMIT, priced_coins
-from worthline.functions.strict_json import parse_json
+from worthline.functions.choices import case_sql
+from worthline.functions.strict_json import parse_json_sql
 from worthline.functions.text import shift_point
+from worthline.operators.owners import with_owner_currency
 from worthline.operators.prices import price_book
 from worthline.operators.relational import splittable_join
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
-from worthline.sources.wallet_bodies import FORMATS, evm_tokens
-
-# The kinds whose coins carry their own symbol, and so can be priced without the chain's lookups.
-SYMBOL_KINDS = ("exchange", "evm", "solana")
+from worthline.sources.wallet_bodies import FORMATS, SYMBOL_KINDS, evm_tokens
 
 # A symbol floods a chain if at least one in this many of the chain's listed tokens carries it.
 FLOOD_ONE_IN = 200
@@ -30,7 +29,7 @@ def filter_outcomes(answers: DataFrame, configs: DataFrame, book: DataFrame) ->
         .otherwise("kept")
     )
     return (
-        priced_coins(answers, SYMBOL_KINDS, configs, book, lookups=None)
+        priced_coins(with_owner_currency(answers, configs), book, None, SYMBOL_KINDS)
         .where("position IS NOT NULL")
         .groupBy("owner_id", "date", "kind", outcome.alias("outcome"))
         .agg(F.count("*").alias("tokens"), F.count_distinct("symbol").alias("symbols"))
@@ -57,20 +56,15 @@ def flooding_symbols(answers: DataFrame, one_in: int = FLOOD_ONE_IN) -> DataFram
 
 def field_profile(answers: DataFrame) -> DataFrame:
     """Per kind, date and field name: how many listed objects have the field, have it as null, or lack it."""
-
-    def for_kind(choices: dict[str, Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("kind") == kind, choice) for kind, choice in choices.items()])
-
-    elements = for_kind(
-        {
-            kind: parse_json(F.col("body"), body.schema("map<string, string>"), body.elements)
-            for kind, body in FORMATS.items()
-        }
-    )
+    lists = {
+        kind: parse_json_sql("body", body.schema("map<string, string>"), body.list_sql())
+        for kind, body in FORMATS.items()
+    }
+    declared = [f"{kind}.{field}" for kind, body in FORMATS.items() for field in body.element]
     # Nearly all objects of a kind look the same, so they are counted by shape before fields are listed.
     shape = F.expr("map_entries(transform_values(element, (name, value) -> value IS NULL))")
     shapes = (
-        answers.select("kind", "date", F.explode(elements).alias("element"))
+        answers.selectExpr("kind", "date", f"explode({case_sql('kind', lists)}) AS element")
         .where("element IS NOT NULL")
         .groupBy("kind", "date", shape.alias("shape"))
         .count()
@@ -85,7 +79,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
         *fields.columns,
         (F.col("objects") - F.col("present")).alias("absent"),
         F.min("date").over(Window.partitionBy("kind", "field")).alias("first_date"),
-        for_kind({kind: F.col("field").isin(*body.element) for kind, body in FORMATS.items()}).alias("expected"),
+        F.concat_ws(".", "kind", "field").isin(declared).alias("expected"),
     )
 
 

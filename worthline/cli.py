@@ -1,20 +1,25 @@
 """The command line: `python -m worthline COMMAND --help`."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worthline.functions.date_range import DateRange
 from worthline.jobs import JOBS
 from worthline.plans import daily
-from worthline.plans.compaction import compact_warehouse
-from worthline.reports.totals import DateRange, totals_in_ranges
+from worthline.plans.compaction import compact
+from worthline.reports.totals import totals_in_ranges
 from worthline.session import build_session
+from worthline.sources.config_files import import_configs
 from worthline.sources.csv_import import import_csv
 from worthline.sources.inputs import Inputs
 from worthline.sources.json_landing import ingest_json, landing_tables
+from worthline.sources.rate_files import import_rates
 from worthline.sources.schemas import CATEGORIES, FEEDS
+from worthline.sources.scratch import Scratch, scratch_cleanup
 from worthline.sources.table import Table
 from worthline.streaming.jobs import STREAM_NAMES, UPSERTS, stream_job
 from worthline.warehouse.layout import Warehouse
@@ -26,12 +31,13 @@ EXIT_INTERRUPTED = 130
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit status."""
+    """Run one command and return the process's exit status. It leaves no scratch folder behind."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", filename=args.log_file)
     logging.getLogger("worthline").setLevel(args.log_level)
     try:
-        return args.handler(build_session(), args) or daily.EXIT_OK
+        with scratch_cleanup():
+            return args.handler(build_session(), args) or daily.EXIT_OK
     except KeyboardInterrupt:
         log.warning("Interrupted. Every table is as it was before or after its last merge.")
         return EXIT_INTERRUPTED
@@ -42,14 +48,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Validate, set up, collect all landed dates, merge and report."""
-    return daily.run(Inputs(spark, args.inputs), _warehouse(spark, args), args.validate_only).exit_status
+    return daily.run(Inputs(spark, args.inputs), _warehouse(spark, args), args.validate_only, _dates(args)).exit_status
 
 
-def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Collect the dates that are not merged yet one by one, then report."""
+def _catch_up(spark: SparkSession, args: Namespace) -> int:
+    """Merge the dates that are not merged yet one by one, then report."""
     inputs, warehouse = Inputs(spark, args.inputs), _warehouse(spark, args)
-    daily.catch_up(inputs, warehouse, args.max_steps)
-    daily.write_reports(inputs, warehouse)
+    exit_status, steps = daily.catch_up(inputs, warehouse, args.max_steps, _dates(args))
+    daily.write_reports(inputs, warehouse, {step.date for step in steps})
+    return exit_status
 
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
@@ -62,34 +69,63 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     inputs, warehouse = Inputs(spark, args.inputs), _warehouse(spark, args)
     if args.name in UPSERTS:
         warehouse.set_up(inputs)
-    stream_job(args.name, inputs, warehouse, args.files_per_batch).start(args.every).awaitTermination()
+    query = stream_job(args.name, inputs, warehouse, args.files_per_batch).start(args.every)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _totals(spark: SparkSession, args: Namespace) -> None:
     """Give the warehouse's daily totals for a date range, newest first."""
-    configs, request = Inputs(spark, args.inputs).read("owner_configs"), {"range": DateRange(args.start, args.end)}
-    totals = totals_in_ranges(_warehouse(spark, args).holdings(), configs, request)
-    _deliver(totals.orderBy("owner_id", "position").drop("request", "position"), args.output)
+    configs = Inputs(spark, args.inputs).read("owner_configs")
+    totals = totals_in_ranges(_warehouse(spark, args).holdings(), configs, {"range": _dates(args)})
+    _deliver(totals.orderBy("owner_id", "position").drop("request", "position"), args)
 
 
 def _job(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, audit, model or trial collection over the input tables."""
-    _deliver(JOBS[args.name](spark, args.inputs), args.output)
+    """Run a single collector, report, audit or model over the input tables."""
+    job, options = JOBS[args.name], {"output_dir": args.keep_in} if args.keep_in else {}
+    if options and "output_dir" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.name} writes nothing but its result; use --output for that")
+    _deliver(job(spark, args.inputs, **options), args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Give the current rows of any table, report or quarantine that this library wrote."""
-    _deliver(Table.open(spark, args.table).read(), args.output)
+    _deliver(Table.open(spark, args.table).read(), args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the snapshot tables in order, without exact copies."""
-    compact_warehouse(_warehouse(spark, args))
+    for category in CATEGORIES:
+        table = _warehouse(spark, args).table(category)
+        compact(table, [date for date in table.current().folders if date in _dates(args)])
+
+
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer needs. Nothing is removed."""
+    for folder in Table.open(spark, args.table).retired_folders(args.keep_versions):
+        print(folder)
+
+
+def _import_configs(spark: SparkSession, args: Namespace) -> int:
+    """Load owners' YAML files into the configuration and account tables among the inputs."""
+    unusable = import_configs(args.files, Inputs(spark, args.inputs), Scratch(spark, "configs"))
+    if example := unusable.first():
+        log.error("Left out %d unusable files, such as %s", unusable.count(), example.file)
+    return daily.EXIT_INVALID_CONFIGURATION if example else daily.EXIT_OK
+
+
+def _import_rates(spark: SparkSession, args: Namespace) -> None:
+    """Load euro reference rates from CSV into the rate table among the inputs."""
+    import_rates(args.files, Inputs(spark, args.inputs))
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
     """Add the rows of CSV files to a snapshot table."""
     warehouse = _warehouse(spark, args)
+    warehouse.set_up(Inputs(spark, args.inputs))
     import_csv(args.files, warehouse.table(args.category), f"{warehouse.root}/quarantine/{args.category}_rows")
 
 
@@ -102,22 +138,32 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse or args.inputs, args.database, tracked=True)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
+def _dates(args: Namespace) -> DateRange:
+    return DateRange(args.start, args.end)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output or args.option:
+        rows.write.format(args.format).options(**dict(args.option)).mode(args.mode).save(args.output)
     else:
         rows.show(truncate=False)
 
 
 def _parser() -> ArgumentParser:
-    inputs, warehouse, output = (ArgumentParser(add_help=False) for _ in range(3))
+    inputs, warehouse, dates, output = (ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--inputs", required=True, help="folder that holds the input tables")
     warehouse.add_argument("--warehouse", help="folder for the written tables (default: the inputs folder)")
     warehouse.add_argument("--database", help="also show the tables in the Spark catalog under this name")
-    output.add_argument("--output", help="new folder for the result as Parquet (default: print its first rows)")
+    dates.add_argument("--from", dest="start", metavar="YYYY-MM-DD", help="first date (default: no limit)")
+    dates.add_argument("--to", dest="end", metavar="YYYY-MM-DD", help="last date (default: no limit)")
+    output.add_argument("--output", help="folder for the result (default: print its first rows)")
+    output.add_argument("--format", default="parquet", help="any Spark data source, such as csv, json, orc or jdbc")
+    output.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    output.add_argument("--mode", default="error", choices=["error", "append"], help="what to do if the target exists")
 
     parser = ArgumentParser(prog="worthline", description="Collect and analyse net worth data on Spark.")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, handler: Callable, *parents: ArgumentParser) -> ArgumentParser:
@@ -125,10 +171,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    run = add("run", _run, inputs, warehouse)
+    run = add("run", _run, inputs, warehouse, dates)
     run.add_argument("--validate-only", action="store_true", help="only report configuration faults")
 
-    catch_up = add("catch-up", _catch_up, inputs, warehouse)
+    catch_up = add("catch-up", _catch_up, inputs, warehouse, dates)
     catch_up.add_argument("--max-steps", type=int, help="stop after this many merges of a date into a table")
 
     add("setup", _setup, inputs, warehouse)
@@ -138,17 +184,26 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up)")
     stream.add_argument("--files-per-batch", type=int)
 
-    totals = add("totals", _totals, inputs, warehouse, output)
-    totals.add_argument("--from", dest="start", metavar="YYYY-MM-DD")
-    totals.add_argument("--to", dest="end", metavar="YYYY-MM-DD")
+    add("totals", _totals, inputs, warehouse, dates, output)
 
     job = add("job", _job, inputs, output)
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of: %(choices)s")
+    job.add_argument("--keep-in", help="folder for the tables, outbox or model that the job writes (default: discard)")
 
     export = add("export", _export, output)
     export.add_argument("table", help="the table's folder, such as WAREHOUSE/reports/outbox/summaries")
 
-    add("compact", _compact, inputs, warehouse)
+    add("compact", _compact, inputs, warehouse, dates)
+
+    retired = add("retired", _retired)
+    retired.add_argument("table", help="the table's folder, such as WAREHOUSE/bank")
+    retired.add_argument("--keep-versions", type=int, default=10, help="how many recent versions stay readable")
+
+    configs = add("import-configs", _import_configs, inputs)
+    configs.add_argument("files", help="folder of files named <owner id>.yml")
+
+    rates = add("import-rates", _import_rates, inputs)
+    rates.add_argument("files", help="CSV file or folder with a Date column and a column per currency")
 
     csv = add("import-csv", _import_csv, inputs, warehouse)
     csv.add_argument("category", choices=CATEGORIES)

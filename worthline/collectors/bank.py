@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.collectors.verdicts import UNREADABLE, judged
+from worthline.collectors.screening import UNREADABLE, as_candidates
 from worthline.operators.fx import apply_conversion, with_conversion
-from worthline.operators.owners import with_owner_currency
 from worthline.sources.bank_accounts import explode_accounts
 
 BANK_JOB = "bank_collect"
 
 
-def judge_accounts(payloads: DataFrame, configs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Judge every listed account. Active ones are kept, with defaults for a lacking name or balance.
+def account_candidates(payloads: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every active account in the payloads' `owner_currency`, with defaults for a lacking name or balance.
 
     An unusable account is skipped on its own; only a call without a list fails its fetch.
     """
@@ -27,5 +26,5 @@ def judge_accounts(payloads: DataFrame, configs: DataFrame, rates: DataFrame) ->
             "balance": F.coalesce("balance", F.lit(0.0)),
         }
     )
-    planned = with_conversion(with_owner_currency(accounts, configs), rates, "owner_currency")
-    return judged(apply_conversion(planned, ["balance"], "owner_currency"), "bank")
+    planned = with_conversion(accounts, rates, "owner_currency")
+    return as_candidates(apply_conversion(planned, ["balance"], "owner_currency"), "bank", "bank")

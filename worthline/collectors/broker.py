@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.collectors.verdicts import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, UNREADABLE, judged
+from worthline.collectors.screening import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, UNREADABLE, as_candidates
 from worthline.functions.money import round_amount
 from worthline.functions.text import to_number
 from worthline.operators.fx import BASE_CURRENCY, apply_conversion, conversion_fails, exempt, with_conversion
-from worthline.operators.owners import with_owner_currency
+from worthline.operators.relational import broadcast_if_small
 from worthline.sources.broker_entries import explode_positions, is_held, last_entry
 
 POSITIONS_JOB = "broker_positions_collect"
@@ -19,24 +19,23 @@ CASH_ENTRY = "totalCash"
 CASH_CURRENCY_ENTRY = "cashFundCompensationCurrency"
 
 
-def judge_positions(payloads: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    """Judge every position. Whole shares are kept and valued in EUR, whatever the owner's currency.
+def position_candidates(payloads: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every position of whole shares, valued in EUR whatever the owner's currency.
 
     Prices per share stay in the listing currency, and so does the value if that currency has no rate.
     """
     positions = (
         explode_positions(payloads)
-        .join(products, "product_id", "left")
-        .join(rates.select("currency", "rate"), "currency", "left")
+        .join(broadcast_if_small(products), "product_id", "left")
+        .join(broadcast_if_small(rates.select("currency", "rate")), "currency", "left")
         .withColumnRenamed("currency", "original_currency")
         .withColumns({"kept": is_held(), "amount": F.col("quantity").try_cast("bigint")})
     )
     kept, price, no_rate = F.col("kept"), F.col("price"), F.isnull("rate")
-    value = F.col("amount") * price
     fault = (
         F.when(~F.col("listed"), UNREADABLE)
         .when(kept & F.isnull("name"), MISSING_LOOKUP)
-        .when(F.isnotnull("position") & F.isnull("quantity") | kept & value.isNull(), BAD_NUMBER)
+        .when(F.isnotnull("position") & F.isnull("quantity") | kept & F.expr("amount * price IS NULL"), BAD_NUMBER)
     )
     valued = positions.withColumns(
         {
@@ -46,25 +45,26 @@ def judge_positions(payloads: DataFrame, products: DataFrame, rates: DataFrame)
             "precedence": F.col("position"),
             "purchase_value": F.col("break_even_price"),
             "current_value": price,
-            "portfolio_value": round_amount(F.coalesce(value / F.col("rate"), value)),
+            "portfolio_value": round_amount("amount * price / coalesce(rate, 1)"),
             "currency": F.when(no_rate, F.col("original_currency")).otherwise(BASE_CURRENCY),
             "original_purchase_value": F.when(no_rate, F.col("break_even_price")),
             "original_current_value": F.when(no_rate, price),
-            "original_portfolio_value": round_amount(value),
+            "original_portfolio_value": round_amount("amount * price"),
         }
     )
-    return judged(valued, "stock")
+    return as_candidates(valued, "broker", "stock")
 
 
-def judge_cash(payloads: DataFrame, configs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Judge each fetch's cash, whatever the state of its positions. Cash in EUR is never converted."""
+def cash_candidates(payloads: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each fetch's cash in the payloads' `owner_currency`, whatever the state of its positions.
+
+    Cash in EUR is never converted.
+    """
     entries = payloads.withColumns(
         {"cash": last_entry("totals", CASH_ENTRY), "cash_currency": last_entry("totals", CASH_CURRENCY_ENTRY)}
     )
-    cash = entries.withColumns(
-        {"balance": to_number(F.col("cash.value")), "currency": F.col("cash_currency.value")}
-    )
-    planned = with_conversion(with_owner_currency(cash, configs), rates, "owner_currency")
+    cash = entries.withColumns({"balance": to_number(F.col("cash.value")), "currency": F.col("cash_currency.value")})
+    planned = with_conversion(cash, rates, "owner_currency")
     fault = (
         F.when(F.isnull("totals"), UNREADABLE)
         .when(F.isnull("cash") | F.isnull("currency"), MISSING_ENTRY)
@@ -81,4 +81,4 @@ def judge_cash(payloads: DataFrame, configs: DataFrame, rates: DataFrame) -> Dat
             "name": F.lit(CASH_ACCOUNT_NAME),
         }
     )
-    return judged(apply_conversion(described, ["balance"], "owner_currency"), "bank")
+    return as_candidates(apply_conversion(described, ["balance"], "owner_currency"), "broker", "bank")

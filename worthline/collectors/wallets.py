@@ -1,15 +1,16 @@
 """Wallet answers of all five kinds to priced coins, in one pass over the feed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.collectors.verdicts import BAD_NUMBER, MISSING_LOOKUP, UNREADABLE, judged
+from worthline.collectors.screening import BAD_NUMBER, MISSING_LOOKUP, UNREADABLE, as_candidates
+from worthline.functions.choices import case_sql
 from worthline.functions.money import round_amount
 from worthline.functions.text import to_number
-from worthline.operators.owners import with_owner_currency
+from worthline.functions.utc import utc_date
 from worthline.operators.prices import with_quotes
 from worthline.sources.chain_lookups import with_pools, with_tokens
 from worthline.sources.wallet_bodies import KINDS, explode_coins, read_bodies
@@ -76,54 +77,62 @@ RULES = {
 }
 
 
-def priced_coins(
-    payloads: DataFrame, kinds: Sequence[str], configs: DataFrame, book: DataFrame, lookups: DataFrame | None
-) -> DataFrame:
-    """Every coin listed in fetches of these kinds, with its scaled `amount` and its quote from the book.
+def priced_coins(payloads: DataFrame, book: DataFrame, lookups: DataFrame | None, kinds: Sequence[str]) -> DataFrame:
+    """Every coin listed in fetches of these kinds, with its scaled `amount` and its quote in `owner_currency`.
 
     `lookups` is needed for the kinds cosmos and pools only.
     """
-    fetches = with_owner_currency(payloads.where(F.col("kind").isin(*kinds)), configs)
+    fetches = payloads.where(F.col("kind").isin(*kinds)).withColumn("fetch_day", utc_date("fetched_at"))
     coins = explode_coins(read_bodies(fetches, kinds)).withColumn("number", to_number(F.col("raw_amount")))
     if "cosmos" in kinds:
         coins = with_tokens(coins, lookups)
     if "pools" in kinds:
         coins = with_pools(coins, lookups)
-    scaled = coins.withColumns({rule: _by_kind(rule, kinds) for rule in ("amount", "quote_symbol")})
+    scaled = coins.withColumns({rule: F.expr(_by_kind(rule, kinds)) for rule in ("amount", "quote_symbol")})
     return with_quotes(scaled, book)
 
 
-def judge_coins(
-    payloads: DataFrame,
-    configs: DataFrame,
-    book: DataFrame,
-    lookups: DataFrame | None,
-    kinds: Sequence[str] = KINDS,
+def coin_candidates(
+    payloads: DataFrame, book: DataFrame, lookups: DataFrame | None, kinds: Sequence[str] = KINDS
 ) -> DataFrame:
-    """Judge every coin of these kinds. An evm fetch without a chain names no source and is passed over."""
-    coins = priced_coins(payloads.where("kind != 'evm' OR chain IS NOT NULL"), kinds, configs, book, lookups)
-    listed = F.isnotnull("position")
-    fault = (
-        F.when(~F.col("readable"), UNREADABLE)
-        .when(listed & _by_kind("lacks_lookup", kinds), MISSING_LOOKUP)
-        .when(listed & _by_kind("needs_number", kinds) & F.isnull("number"), BAD_NUMBER)
-    )
-    valued = coins.withColumns(
-        {
-            **{rule: _by_kind(rule, kinds) for rule in ("kept", "source", "name", "symbol", "type", "precedence")},
-            "job": F.coalesce(*[F.when(F.col("kind") == kind, WALLET_JOBS[kind]) for kind in kinds]),
-            "fetch_source": F.col("source"),
-            "fault": fault,
-            "current_value": F.col("price"),
-            "portfolio_value": round_amount(F.col("amount") * F.col("price")),
-            "currency": F.col("owner_currency"),
-            # One row per page is enough to tell whether a paged fetch is whole.
-            "page_key": F.expr("if(kind = 'cosmos' AND coalesce(position, 1) = 1, page_key, NULL)"),
-        }
-    )
-    return judged(valued, "crypto", extra=["page_key", "next_key"] if "cosmos" in kinds else [])
-
-
-def _by_kind(rule: str, kinds: Sequence[str]) -> Column:
-    cases = " ".join(f"WHEN '{kind}' THEN {getattr(RULES[kind], rule)}" for kind in kinds)
-    return F.expr(f"CASE kind {cases} END")
+    """Every coin of these kinds that is worth keeping. An evm fetch without a chain names no source and is left out."""
+    per_fetch = {
+        "job": case_sql("kind", {kind: f"'{WALLET_JOBS[kind]}'" for kind in kinds}),
+        "fetch_source": "source",
+        "source": _by_kind("source", kinds),
+        "type": _by_kind("type", kinds),
+    }
+    per_coin = {
+        **{rule: _by_kind(rule, kinds) for rule in ("kept", "name", "symbol", "precedence")},
+        "fault": f"""
+            CASE
+                WHEN NOT readable THEN '{UNREADABLE}'
+                WHEN position IS NULL THEN NULL
+                WHEN {_by_kind("lacks_lookup", kinds)} THEN '{MISSING_LOOKUP}'
+                WHEN number IS NULL AND {_by_kind("needs_number", kinds)} THEN '{BAD_NUMBER}'
+            END
+        """,
+        "current_value": "price",
+        "currency": "owner_currency",
+        # One row per page is enough to tell whether a paged fetch is whole.
+        "page_key": "if(kind = 'cosmos' AND coalesce(position, 1) = 1, page_key, NULL)",
+    }
+    fetches = _with_sql_columns(payloads.where("kind != 'evm' OR chain IS NOT NULL"), per_fetch)
+    coins = _with_sql_columns(priced_coins(fetches, book, lookups, kinds), per_coin)
+    valued = coins.withColumn("portfolio_value", round_amount("amount * price"))
+    return as_candidates(valued, "crypto", "crypto", extra=["page_key", "next_key"] if "cosmos" in kinds else [])
+
+
+def _by_kind(rule: str, kinds: Sequence[str]) -> str:
+    """SQL that applies each row's own version of a rule.
+
+    Kinds that agree with the first get no branch of their own. That keeps the code that Spark generates for
+    a coin below the size at which the JVM stops compiling it.
+    """
+    versions = {kind: getattr(RULES[kind], rule) for kind in kinds}
+    usual = versions[kinds[0]]
+    return case_sql("kind", {kind: version for kind, version in versions.items() if version != usual}, usual)
+
+
+def _with_sql_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})

@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_amount(amount: Column) -> Column:
-    """One row's amount, rounded to cents with halves to even."""
-    return F.bround(amount, 2)
+def round_amount(amount: str) -> Column:
+    """One row's amount, given as a column or SQL expression, rounded to cents with halves to even."""
+    return F.expr(f"bround({amount}, 2)")
 
 
 def exact_sum_sql(value: str, decimals: int) -> str:

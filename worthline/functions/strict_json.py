@@ -1,52 +1,41 @@
 """JSON parsing that accepts a text only if it is valid as a whole."""
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'complaint')"
+)
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "complaint",
-}
 
+def parse_json_sql(text: str, schema: str, result: str = "document", forgive_types: bool = True) -> str:
+    """SQL that reads the column `text` under `schema` and gives `result`, an expression over that `document`.
 
-def parse_json(
-    text: Column, schema: str, build: Callable[[Column], Column], forgive_types: bool = True
-) -> Column:
-    """`build` applied to the document in `text`, read under `schema`; null if the text is not valid JSON.
+    It gives null if the text is not valid JSON. Spark's parsers stop at the end of the first value and ignore
+    what follows, so the text is set in a frame whose closing field is only reached when nothing follows.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore set
-    in a frame whose closing field is only reached when nothing follows. `from_json` does the bulk of the
-    work, but cannot tell bad syntax from an unexpected type. The few texts it complains about go to the
-    slower variant parser, which rejects the former and reads the latter as null. Without `forgive_types`
-    both give null.
+    `from_json` does the bulk of the work, but cannot tell bad syntax from an unexpected type. The few texts it
+    complains about go to the slower variant parser, which rejects the former and reads the latter as null.
+    Without `forgive_types` both give null.
     """
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    frame = f"documents: array<{schema}>, closed: boolean"
-    first_opinion = F.from_json(framed, f"struct<{frame}, complaint: string>", _OPTIONS)
-    second_opinion = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
-
-    def settle(first: Column) -> Column:
-        accepted = F.when(first["complaint"].isNull(), first.dropFields("complaint"))
-        return accepted.otherwise(second_opinion) if forgive_types else accepted
-
-    def unframe(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        return F.when(parsed["closed"] & (F.size(documents) == 1), build(F.get(documents, 0)))
-
-    return _bind(_bind(first_opinion, settle), unframe)
+    framed = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
+    fields = f"documents: array<{schema}>, closed: boolean"
+    first_opinion = f"from_json({framed}, 'struct<{fields}, complaint: string>', {_OPTIONS})"
+    second_opinion = f"try_variant_get(try_parse_json({framed}), '$', 'struct<{fields}>')" if forgive_types else "NULL"
+    settled = f"if(opinion.complaint IS NULL, struct(opinion.documents, opinion.closed), {second_opinion})"
+    unframed = f"""
+        if(frame.closed AND size(frame.documents) = 1, transform(frame.documents, document -> {result})[0], NULL)
+    """
+    return _let("frame", _let("opinion", first_opinion, settled), unframed)
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, evaluating it once per row.
+def with_fields(rows: DataFrame, record: str) -> DataFrame:
+    """Add the fields of a costly struct, given as SQL, as columns, evaluating it once per row.
 
     Spark copies a projected expression into every filter that uses it, but never a generator.
     """
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.selectExpr("*", f"inline(array({record}))")
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`. That is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.audits import balances, bank_feed, broker_feed, coverage, snapshots, wallet_feed
+from worthline.audits import balances, bank_feed, broker_feed, coverage, fetches, snapshots, wallet_feed
 from worthline.models import account_purposes, asset_identity, cash_forecast, segments, spam_tokens
 from worthline.plans import (
     bootstrap,
@@ -56,6 +56,7 @@ _ALL = (
     stored_totals.totals_incremental_refresh,
     validation.config_validate,
     connections.linked_owner_groups,
+    connections.joint_account_shares,
     connections.pool_quote_routes,
     connections.page_chain_walk,
     message.summary_message,
@@ -95,6 +96,8 @@ _ALL = (
     broker_feed.intraday_leftovers,
     coverage.missing_collections,
     coverage.unresolved_lookups,
+    fetches.collection_report,
+    fetches.refetch_list,
     snapshots.snapshot_key_audit,
     snapshots.snapshot_gaps,
     snapshots.mixed_currency_totals,

@@ -1,4 +1,4 @@
-"""What bank accounts are used for, judged from their names and from how their balances move."""
+"""What bank accounts are used for, inferred from their names and from how their balances move."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ NAME_WORDS = {
     SAVINGS: "saving savings buffer rainy emergency reserve pension spaar* spar* rücklage* épargne livret 貯金*",
 }
 
-# Behaviour is judged from at least this many daily changes.
+# Behaviour is inferred from at least this many daily changes.
 FEWEST_CHANGES = 14
 # Money leaves a spending account on at least this share of days.
 SPENDING_DAY_SHARE = 0.3

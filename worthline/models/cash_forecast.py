@@ -15,7 +15,7 @@ from worthline.operators.holdings import BANK_ACCOUNT, account_balances
 from worthline.operators.relational import overall
 from worthline.operators.timeline import by_date
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +67,12 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def cash_forecast(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:
+def cash_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the last stored week of every EUR account from the time before it, and report the error."""
     bank, scratch = Inputs(spark, data_dir).snapshots("bank"), Scratch(spark, "forecast")
     cutoff = F.date_sub(overall(bank, F.max("date")), HORIZON_DAYS)
     forecasts = scratch.stage(forecast_balances(account_balances(bank.where("currency = 'EUR'")), cutoff))
-    errors_path = errors_path or f"{scratch.path}/errors"
+    errors_path = output_folder(spark, output_dir, "forecast-errors")
     forecast_errors(forecasts).write.json(errors_path)
     log.info("The forecast's error and that of repeating the last balance are in %s", errors_path)
     return forecasts

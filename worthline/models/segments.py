@@ -8,7 +8,7 @@ from worthline.operators.kmeans import refine_groups
 from worthline.operators.relational import on_latest_date
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 
 FEATURES = ("bank_share", "stock_share", "crypto_share", "wealth")
 
@@ -49,9 +49,9 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("owners"), *means)
 
 
-def owner_segments(spark: SparkSession, data_dir: str, centres_path: str | None = None) -> DataFrame:
+def owner_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group owners into five investor types, and write the types' centres and sizes."""
     scratch = Scratch(spark, "segments")
     segmented = assign_segments(scratch.stage(owner_features(Inputs(spark, data_dir).holdings())))
-    segment_centres(segmented).write.parquet(centres_path or f"{scratch.path}/centres")
+    segment_centres(segmented).write.parquet(output_folder(spark, output_dir, "centres"))
     return segmented

@@ -1,4 +1,4 @@
-"""Learning the provider's spam flag, in order to judge tokens that arrive without one."""
+"""Learning the provider's spam flag, in order to rate tokens that arrive without one."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 from worthline.sources.wallet_bodies import evm_tokens
 
 # Describes a token as a bag of terms. It is a stage of the saved model, so later tokens get the same ones.
@@ -65,7 +65,7 @@ def fit_model(tokens: DataFrame) -> PipelineModel | None:
 
 
 def score_tokens(tokens: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each token's probability of being spam, and the verdict. Without a model the odds are even."""
+    """Each token's probability of being spam, and whether it counts as such. Without a model the odds are even."""
     if model is None:
         scored = tokens.withColumn("score", F.lit(0.5))
     else:
@@ -73,14 +73,12 @@ def score_tokens(tokens: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.selectExpr("symbol", "name", "label", "split", "score", "score >= 0.5 AS predicted")
 
 
-def spam_token_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def spam_token_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the spam model, save it for later tokens, and score every token seen so far."""
-    scratch = Scratch(spark, "spam-model")
-    tokens = scratch.stage(describe_tokens(Inputs(spark, data_dir).wallet_answers("evm")))
-    model = fit_model(tokens)
-    if model is not None:
-        # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-        model_path = model_path or f"{scratch.path}/model"
-        model.save(model_path)
-        model = PipelineModel.load(model_path)
-    return score_tokens(tokens, model)
+    tokens = Scratch(spark, "tokens").stage(describe_tokens(Inputs(spark, data_dir).wallet_answers("evm")))
+    if (fitted := fit_model(tokens)) is None:
+        return score_tokens(tokens, None)
+    folder = output_folder(spark, output_dir, "spam-model")
+    fitted.save(folder)
+    # A freshly fitted model holds on to its session, which cannot always be sent to executors. A loaded one does not.
+    return score_tokens(tokens, PipelineModel.load(folder))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.money import round_amount
+from worthline.operators.relational import broadcast_if_small
 from worthline.operators.timeline import spread_over_days
 
 BASE_CURRENCY = "EUR"
@@ -43,17 +44,20 @@ def with_conversion(rows: DataFrame, rates: DataFrame, target: str, per: Sequenc
     Adds `rate`, `target_rate` and the outcome in `conversion`. `rates` has one row per currency and per
     value of the columns `per`, such as the date.
     """
+    rates = broadcast_if_small(rates)
     source_rates = rates.select("currency", *per, "rate")
     target_rates = rates.selectExpr(f"currency AS {target}", *per, "rate AS target_rate")
-    outcome = (
-        F.when(F.col("currency") == F.col(target), SAME)
-        .when(F.isnotnull("rate") & F.isnotnull("target_rate"), CONVERTED)
-        .otherwise(UNSUPPORTED)
-    )
+    outcome = f"""
+        CASE
+            WHEN currency = {target} THEN '{SAME}'
+            WHEN rate IS NOT NULL AND target_rate IS NOT NULL THEN '{CONVERTED}'
+            ELSE '{UNSUPPORTED}'
+        END
+    """
     return (
         rows.join(source_rates, ["currency", *per], "left")
         .join(target_rates, [target, *per], "left")
-        .withColumn("conversion", outcome)
+        .withColumn("conversion", F.expr(outcome))
     )
 
 
@@ -64,8 +68,7 @@ def exempt(planned: DataFrame, condition: Column) -> DataFrame:
 
 def converted(amount: str) -> Column:
     """The amount in the target currency: untouched if it already is, in cents if converted, else null."""
-    exchanged = round_amount(F.col(amount) / F.col("rate") * F.col("target_rate"))
-    return F.when(F.col("conversion") == SAME, F.col(amount)).otherwise(exchanged)
+    return F.when(F.col("conversion") == SAME, F.col(amount)).otherwise(_exchanged(amount))
 
 
 def conversion_fails(amounts: Sequence[str]) -> Column:
@@ -80,7 +83,7 @@ def apply_conversion(planned: DataFrame, amounts: Sequence[str], target: str) ->
     leaves the amounts as they were. Other rows keep the `original_` values they have, if any.
     """
     tried, done = F.col("conversion") != SAME, F.col("conversion") == CONVERTED
-    results = {**{name: converted(name) for name in amounts}, "currency": F.col(target)}
+    results = {**{name: _exchanged(name) for name in amounts}, "currency": F.col(target)}
     changes = {}
     for name, result in results.items():
         original = f"original_{name}"
@@ -90,6 +93,10 @@ def apply_conversion(planned: DataFrame, amounts: Sequence[str], target: str) ->
     return planned.withColumns(changes)
 
 
+def _exchanged(amount: str) -> Column:
+    return round_amount(f"{amount} / rate * target_rate")
+
+
 def _usable(fx_rates: DataFrame) -> DataFrame:
     return fx_rates.where(f"rate > 0 AND currency != '{BASE_CURRENCY}'")
 

@@ -9,9 +9,7 @@ from worthline.operators.relational import splittable_join
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def merge_rows(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()
-) -> DataFrame:
+def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()) -> DataFrame:
     """The target's rows after the merge, each with the `action` that was taken on it.
 
     Keys match only if all their columns are non-null and equal. Repeated target rows are all updated and
@@ -37,6 +35,8 @@ def merge_rows(
     stored = splittable_join(target, offers, keys).selectExpr(
         *map(after_merge, target.columns), f"if({takes_offer}, '{UPDATED}', '{KEPT}') AS action"
     )
-    unmatched = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    # Sorted keys compress so well that Spark would take millions of them for a side small enough to broadcast.
+    stored_keys = target.select(*keys).dropna().distinct().hint("merge")
+    unmatched = splittable_join(batch, stored_keys, keys, "left_anti")
     added = unmatched.selectExpr(*keys, *shared, f"'{INSERTED}' AS action")
     return stored.unionByName(added, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.functions.choices import case_sql
 from worthline.operators.relational import splittable_join
 from worthline.sources.schemas import CATEGORIES
 
@@ -26,8 +27,7 @@ def label_sql(name: str) -> str:
 
 def category_label_sql() -> str:
     """SQL for the owner's label of the row's own `category`."""
-    cases = " ".join(f"WHEN '{category}' THEN {label_sql(category)}" for category in CATEGORIES)
-    return f"CASE category {cases} END"
+    return case_sql("category", {category: label_sql(category) for category in CATEGORIES})
 
 
 def is_set(flag: str) -> Column:

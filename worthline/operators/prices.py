@@ -1,47 +1,56 @@
 """Coin prices as of a moment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.utc import utc_date
-from worthline.operators.relational import greatest_per_key, overall
-from worthline.operators.timeline import spread_over_days, with_next_event
+from worthline.operators.relational import broadcast_if_small
+from worthline.operators.timeline import with_next_event
 from worthline.sources.quotes import read_quotes
 from worthline.sources.scratch import Scratch
+from worthline.sources.table import dates_of
 
 QUOTE_SERIES = ("symbol", "currency")
 
 
 def price_history(coin_quotes: DataFrame) -> DataFrame:
     """Each price answer once, flattened, with `valid_until`: when the next answer replaced it."""
-    return read_quotes(_with_validity(coin_quotes.distinct())).select(
-        *QUOTE_SERIES, "quoted_at", "outcome", "name", "price", "valid_until"
+    linked = with_next_event(coin_quotes.distinct(), QUOTE_SERIES, ["quoted_at"])
+    return read_quotes(linked).selectExpr(
+        *QUOTE_SERIES, "quoted_at", "outcome", "name", "price", "next.quoted_at AS valid_until"
     )
 
 
 def price_book(coin_quotes: DataFrame, fetches: DataFrame, scratch: Scratch) -> DataFrame:
-    """The hits in force on each UTC `day` in the span of the fetches.
+    """The hits in force on each UTC `day` that has fetches. `valid_until` is null if they outlast that day.
 
-    Of the answers from before the first fetch only the last of each series can matter, so a long price
-    history shrinks before it is shuffled or parsed. The book is staged, which lets Spark see how small it is.
+    A day has its own answers and the last one from before it. All earlier answers are reduced to that one
+    before they are shuffled or parsed, and no task sorts more than one day of a series.
     """
-    moments = coin_quotes.withColumn("moment", F.greatest("quoted_at", overall(fetches, F.min("fetched_at"))))
-    relevant = greatest_per_key(moments, [*QUOTE_SERIES, "moment"], ["quoted_at"]).drop("moment")
-    in_force = spread_over_days(
-        _with_validity(relevant),
-        first=utc_date("quoted_at"),
-        last=utc_date("valid_until"),
-        wanted=fetches.select(utc_date("fetched_at").alias("day")),
+    fetch_days = dates_of(fetches.select(utc_date("fetched_at").alias("date")))
+    wanted = F.lit(fetch_days).cast("array<date>")
+    answers = coin_quotes.withColumn("day", F.greatest(utc_date("quoted_at"), F.date_sub(F.array_min(wanted), 1)))
+    carried_into = F.filter(wanted, lambda day: (day > F.col("day")) & (day <= F.coalesce("next_day", day)))
+    openings = (
+        answers.groupBy(*QUOTE_SERIES, "day")
+        .agg(F.max("quoted_at").alias("quoted_at"), F.max_by("body", "quoted_at").alias("body"))
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*QUOTE_SERIES).orderBy("day")))
+        .select(*coin_quotes.columns, F.explode(carried_into).alias("day"))
     )
-    return scratch.stage(read_quotes(in_force).where("name IS NOT NULL").drop("outcome"))
+    through_the_day = Window.partitionBy(*QUOTE_SERIES, "day").orderBy("quoted_at")
+    in_force = (
+        openings.unionByName(answers.where(F.array_contains(wanted, F.col("day"))).distinct())
+        .withColumn("valid_until", F.lead("quoted_at").over(through_the_day))
+        .transform(read_quotes)
+    )
+    return scratch.stage(in_force.where("name IS NOT NULL").drop("outcome"))
 
 
 def with_quotes(coins: DataFrame, book: DataFrame) -> DataFrame:
-    """Add `quote_name` and `price` for `quote_symbol` in `owner_currency`, as of `fetched_at`.
+    """Add `quote_name` and `price` for `quote_symbol` in `owner_currency`, as of `fetched_at` on `fetch_day`.
 
     Both are null if the last answer by then was not a hit; a hit without a price gives 0. A coin meets
-    only the quotes of its own day, and nothing is sorted or grouped by symbol, so a popular coin is as
-    cheap to price as a rare one.
+    only the quotes of its own day, and coins are never sorted or grouped by symbol.
     """
     in_force = F.expr(
         """
@@ -49,19 +58,7 @@ def with_quotes(coins: DataFrame, book: DataFrame) -> DataFrame:
         AND fetched_at >= quote.quoted_at AND (quote.valid_until IS NULL OR fetched_at < quote.valid_until)
         """
     )
-    return (
-        coins.withColumn("fetch_day", utc_date("fetched_at"))
-        .alias("coin")
-        .join(book.alias("quote"), in_force, "left")
-        .selectExpr(
-            "coin.*",
-            "quote.name AS quote_name",
-            "CASE WHEN quote.name IS NOT NULL THEN coalesce(quote.price, 0D) END AS price",
-        )
-        .drop("fetch_day")
+    quoted = coins.alias("coin").join(broadcast_if_small(book).alias("quote"), in_force, "left")
+    return quoted.selectExpr(
+        "coin.*", "quote.name AS quote_name", "if(quote.name IS NULL, NULL, coalesce(quote.price, 0D)) AS price"
     )
-
-
-def _with_validity(coin_quotes: DataFrame) -> DataFrame:
-    linked = with_next_event(coin_quotes, QUOTE_SERIES, ["quoted_at"])
-    return linked.selectExpr(*coin_quotes.columns, "next.quoted_at AS valid_until")

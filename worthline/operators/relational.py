@@ -1,21 +1,38 @@
 """Joins and groupings written so that a hot key never has to fit into one task.
 
-Nothing in this library forces a broadcast. Spark broadcasts a side once it has seen that it is small,
-and otherwise shuffles and lets adaptive execution split the skewed partitions.
+Nothing that grows with the accounts is ever marked for broadcast. Spark broadcasts such a side only once it
+has seen that it is small, and otherwise shuffles and lets adaptive execution split the skewed partitions.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthline.sources.files import file_size
+from worthline.sources.scratch import Scratch
+
+LARGEST_BROADCAST_BYTES = 32 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(lookup: DataFrame, largest_bytes: int = LARGEST_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast if the files it is drawn from are small enough, else leave it be.
+
+    Rates, products and prices do not grow with the accounts and are joined on very uneven keys, so they are
+    worth broadcasting somewhat beyond Spark's own threshold.
+    """
+    files = lookup.inputFiles()
+    running_sizes = accumulate(file_size(lookup.sparkSession, file) for file in files)
+    return lookup.hint("broadcast") if files and all(size <= largest_bytes for size in running_sizes) else lookup
+
+
 def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a one-row-per-key `table` onto `rows`, among which a key may be hot. Null keys are alike.
 
@@ -51,6 +68,22 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("position")
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Number all rows under each key from 1 in `position`, without sorting any key in a single task.
+
+    The rows are cut into ranges of similar size and numbered within each. Only a key that crosses into a
+    range needs an offset there, so there is at most one offset per range.
+    """
+    part = [*keys, "_range"]
+    ranged = scratch.stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*part).count().select(*part, rows_before.alias("_offset")).where("_offset > 0")
+    numbered = ranged.withColumn("position", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    return splittable_join(numbered, offsets, part).selectExpr(
+        *rows.columns, "position + coalesce(_offset, 0) AS position"
+    )
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all the rows, as a scalar subquery that any other frame can use."""
     return rows.agg(aggregate).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worthline.operators.relational import union_all
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import output_folder
 from worthline.warehouse.catalog import TOTAL_VIEW
 from worthline.warehouse.layout import Warehouse
 
@@ -31,10 +31,10 @@ def describe_database(spark: SparkSession, database: str) -> DataFrame:
     return described.select("object_name", "column_name", "object_kind", "data_type", "row_count")
 
 
-def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_bootstrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up a new warehouse twice, the second time to no effect, and describe it."""
     database = f"worthline_{uuid.uuid4().hex}"
-    warehouse = Warehouse(spark, Scratch(spark, "warehouse").path, database)
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"), database)
     warehouse.set_up(Inputs(spark, data_dir))
     warehouse.set_up(Inputs(spark, data_dir))
     return describe_database(spark, database)

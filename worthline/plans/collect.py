@@ -1,106 +1,108 @@
-"""The collect jobs: judge a feed's fetches, quarantine those that fail and merge the rest into a table.
+"""The collect jobs: screen a feed's fetches, quarantine those that fail and merge the rest into a table.
 
-Each entry point runs one job against a fresh copy of the stored table and returns the rows it merged.
+Each entry point runs one job on all landed fetches and returns the rows it merged. `output_dir` is the
+warehouse, by default a new one in a scratch folder. A table that it lacks starts as a copy of the stored history.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.collectors.judges import Judge, Judges
-from worthline.collectors.verdicts import failed_fetches, winning_rows
+from worthline.collectors.feeds import Collectors
+from worthline.collectors.screening import failed_fetches, winning_rows
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
-from worthline.sources.table import Progress, Table, dates_of
+from worthline.sources.schemas import PROVENANCE
+from worthline.sources.scratch import Scratch, output_folder
+from worthline.sources.table import Table, dates_of
+from worthline.sources.wallet_bodies import KINDS
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.upsert import PROVENANCE, upsert
+from worthline.warehouse.upsert import upsert
 
 
-def store(
-    warehouse: Warehouse,
-    category: str,
-    elements: DataFrame,
-    scratch: Scratch,
-    several_feeds: bool = False,
-    progress: Progress | None = None,
-) -> DataFrame:
-    """Quarantine the failed fetches among staged, judged elements and merge the others; return those rows.
+def screen(warehouse: Warehouse, category: str, candidates: DataFrame, scratch: Scratch, *by: str) -> DataFrame:
+    """Quarantine the failed fetches among written candidates, and return the rows that the others yield.
 
-    The merge comes last and carries `progress`, so recorded progress means that everything is done.
-    Running this again with the same elements changes nothing.
+    The rows have one key each and are staged, partitioned `by` these columns.
     """
-    failures = update_quarantine(warehouse.quarantine(category), elements)
-    rows = scratch.stage(winning_rows(elements, failures, category, several_feeds))
-    upsert(warehouse.table(category), rows, progress, unique_keys=True)
+    rows, _ = side_by_side(
+        warehouse.spark,
+        [
+            lambda: scratch.stage(winning_rows(candidates, category), *by),
+            lambda: update_quarantine(warehouse.quarantine(category), candidates),
+        ],
+    )
     return rows
 
 
-def update_quarantine(quarantine: Table, elements: DataFrame) -> DataFrame:
-    """Record the verdict on every judged fetch, and return the failures of their dates.
+def update_quarantine(quarantine: Table, candidates: DataFrame) -> None:
+    """Record which of the candidates' fetches fail.
 
     A fetch that failed before and is sound now, because a page or a lookup has arrived, is released.
     """
-    base, dates = quarantine.current(), dates_of(elements)
-    standing = quarantine.read(dates, base)
-    if not dates:
-        return standing
-    standing = standing.join(elements.select("job", "fetch_id").distinct(), ["job", "fetch_id"], "left_anti")
-    return quarantine.read(dates, quarantine.replace(standing.unionByName(failed_fetches(elements)), dates, base))
+    base, dates = quarantine.current(), dates_of(candidates)
+    if dates:
+        fetch = ["job", "fetch_id"]
+        standing = quarantine.read(dates, base).join(candidates.select(*fetch).distinct(), fetch, "left_anti")
+        quarantine.replace(standing.unionByName(failed_fetches(candidates)), dates, base)
+
+
+def collect_feed(
+    inputs: Inputs, warehouse: Warehouse, feed: str, category: str, wallet_kinds: Sequence[str] = KINDS
+) -> DataFrame:
+    """Merge what a feed has for a category's table, and return those rows. A second run changes nothing."""
+    spark = inputs.spark
 
+    def sound_rows() -> DataFrame:
+        with Scratch(spark, "candidates") as scratch:
+            candidates = Collectors(inputs, scratch, wallet_kinds).candidates(feed, category, inputs.payloads(feed))
+            return screen(warehouse, category, scratch.stage(candidates), Scratch(spark, "collected"))
 
-def bank_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, table = side_by_side(spark, [sound_rows, partial(warehouse.set_up_table, category, inputs)])
+    upsert(table, rows, unique_keys=True)
+    return rows.drop(*PROVENANCE)
+
+
+def bank_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balances of all active bank accounts in the owner's currency, merged into the bank table."""
-    return _collect(Inputs(spark, data_dir), "bank", Judges.accounts, "bank")
+    return collect_feed(*_places(spark, data_dir, output_dir), "bank", "bank")
 
 
-def broker_positions_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_positions_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Share positions valued in EUR, merged into the stock table."""
-    return _collect(Inputs(spark, data_dir), "broker", Judges.positions, "stock")
+    return collect_feed(*_places(spark, data_dir, output_dir), "broker", "stock")
 
 
-def broker_cash_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_cash_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One cash balance per broker account and day, merged into the bank table."""
-    return _collect(Inputs(spark, data_dir), "broker", Judges.cash, "bank")
+    return collect_feed(*_places(spark, data_dir, output_dir), "broker", "bank")
 
 
-def exchange_wallet_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_wallet_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Priced exchange balances without dust, merged into the crypto table."""
-    return _collect_wallets(Inputs(spark, data_dir), "exchange")
+    return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["exchange"])
 
 
-def evm_wallet_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def evm_wallet_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scaled and priced tokens per chain, without spam and dust, merged into the crypto table."""
-    return _collect_wallets(Inputs(spark, data_dir), "evm")
+    return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["evm"])
 
 
-def solana_wallet_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def solana_wallet_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Priced solana tokens without dust, merged into the crypto table."""
-    return _collect_wallets(Inputs(spark, data_dir), "solana")
+    return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["solana"])
 
 
-def cosmos_wallet_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosmos_wallet_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Priced balances from all pages of each whole chain fetch, merged into the crypto table."""
-    return _collect_wallets(Inputs(spark, data_dir), "cosmos")
+    return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["cosmos"])
 
 
-def pool_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Liquidity pool shares valued by their second coin, merged into the crypto table."""
-    return _collect_wallets(Inputs(spark, data_dir), "pools")
-
-
-def _collect_wallets(inputs: Inputs, kind: str) -> DataFrame:
-    return _collect(inputs, "crypto", partial(Judges.coins, kinds=[kind]), "crypto")
+    return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["pools"])
 
 
-def _collect(inputs: Inputs, feed: str, judge: Judge, category: str) -> DataFrame:
-    scratch = Scratch(inputs.spark, "collect")
-    warehouse = Warehouse(inputs.spark, f"{scratch.path}/warehouse")
-    elements, _ = side_by_side(
-        inputs.spark,
-        [
-            lambda: scratch.stage(judge(Judges(inputs, scratch), inputs.payloads(feed))),
-            lambda: warehouse.table(category).create(inputs.snapshots(category)),
-        ],
-    )
-    return store(warehouse, category, elements, scratch).drop(*PROVENANCE)
+def _places(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Inputs, Warehouse]:
+    return Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))

@@ -10,7 +10,7 @@ from worthline.functions.money import sum_money
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import output_folder
 from worthline.sources.table import Table
 from worthline.warehouse.layout import Warehouse
 
@@ -57,8 +57,8 @@ def compact_warehouse(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact a copy of the stored history."""
-    warehouse = Warehouse(spark, Scratch(spark, "warehouse").path)
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     warehouse.set_up(Inputs(spark, data_dir))
     return compact_warehouse(warehouse)

@@ -10,9 +10,10 @@ from worthline.functions.money import sum_money
 from worthline.operators import fx
 from worthline.operators.owners import with_owner_currency
 from worthline.operators.relational import splittable_join
+from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOT_KEY, SNAPSHOTS
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +74,7 @@ def convert_mixed_batches(stock: DataFrame, configs: DataFrame, rates: DataFrame
 def write_conversion(positions: DataFrame, folder: str) -> Conversion:
     """Write converted positions to `outcome=accepted` and dropped batches to `outcome=quarantine`, in one pass."""
     routed = positions.withColumn("outcome", F.expr("if(dropped, 'quarantine', 'accepted')")).drop("dropped")
-    routed.write.partitionBy("outcome").parquet(folder)
-    written = positions.sparkSession.read.schema(routed.schema).parquet(folder)
+    written = write_and_read(routed, folder, "outcome")
     converted_rows = written.where(F.col("conversion") == fx.CONVERTED).count()
     log.info("Converted %d rows into their owner's currency", converted_rows)
     accepted, quarantined = (
@@ -107,22 +107,24 @@ def restate(holdings: DataFrame, fx_rates: DataFrame, currency: str) -> DataFram
     )
 
 
-def fx_convert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_convert_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stock positions with all three amounts in the owner's currency, less the batches that fail."""
     positions = convert_positions(*_stock_inputs(Inputs(spark, data_dir)))
-    return write_conversion(positions, Scratch(spark, "converted").path).rows
+    return write_conversion(positions, output_folder(spark, output_dir, "converted")).rows
 
 
-def broker_currency_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_currency_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stock positions after the second conversion, which only batches not entirely in EUR go through."""
     positions = convert_mixed_batches(*_stock_inputs(Inputs(spark, data_dir)))
-    return write_conversion(positions, Scratch(spark, "converted").path).rows
+    return write_conversion(positions, output_folder(spark, output_dir, "converted")).rows
 
 
-def history_rebase(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
+def history_rebase(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, currency: str = "USD"
+) -> DataFrame:
     """Write all history restated in another currency, and return its totals per owner, date and category."""
-    inputs = Inputs(spark, data_dir)
-    restated = Scratch(spark, "restated").stage(restate(inputs.holdings(), inputs.read("fx_rates"), currency))
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "restated")
+    restated = write_and_read(restate(inputs.holdings(), inputs.read("fx_rates"), currency), folder)
     return restated.groupBy("owner_id", "date", "category").agg(
         sum_money("value").alias(f"total_{currency.lower()}"),
         F.count_if(F.isnull("value")).alias("skipped_rows"),

@@ -1,40 +1,44 @@
-"""The daily run: validate, set up, collect every enabled account, merge and report."""
+"""The daily run: validate, set up, collect every enabled account, merge and report.
+
+`run` collects all landed dates at once. `catch_up` takes only what is not merged yet, date by date, and is
+the one to schedule.
+"""
 
 import logging
-from functools import cache, partial
+from collections.abc import Container, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.judges import Judges
+from worthline.collectors.feeds import Collectors
+from worthline.functions.date_range import ALL_DATES, DateRange, is_among
 from worthline.functions.money import sum_money_or_null
-from worthline.operators.relational import union_all
-from worthline.plans.collect import store
+from worthline.operators.owners import with_owner_currency
+from worthline.operators.relational import splittable_join, union_all
+from worthline.plans.collect import screen
 from worthline.plans.notices import render_notices
 from worthline.plans.routing import COLLECT, account_routing
+from worthline.plans.stored_totals import refresh_recent_totals
 from worthline.plans.validation import Validation, validate
 from worthline.reports.message import render_messages
 from worthline.reports.summary import summarise
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import CATEGORIES, FEEDS
-from worthline.sources.scratch import Scratch
-from worthline.sources.table import Progress
+from worthline.sources.schemas import CATEGORIES, FEEDS, TABLE_FEEDS
+from worthline.sources.scratch import Scratch, output_folder
 from worthline.warehouse.layout import Warehouse
+from worthline.warehouse.upsert import upsert
 
 log = logging.getLogger(__name__)
 
 EXIT_OK = 0
 EXIT_INVALID_CONFIGURATION = 1
 
-# The feeds whose fetches end up in each table, and what is taken from them.
-TABLE_FEEDS = {
-    "bank": {"bank": Judges.accounts, "broker": Judges.cash},
-    "stock": {"broker": Judges.positions},
-    "crypto": {"crypto": Judges.coins},
-}
+# Catching up reads the feeds once for this many steps, about a month's. A stop wastes no more than that reading.
+STEPS_PER_READ = 90
 
 
 class RunResult(NamedTuple):
@@ -52,52 +56,58 @@ class Step(NamedTuple):
     landed: str
 
 
-def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False) -> RunResult:
-    """Collect all landed dates in one go, then write each owner's summary and the outbox.
+class CatchUpResult(NamedTuple):
+    """A catch-up's exit status, and the steps it took."""
+
+    exit_status: int
+    steps: list[Step]
+
+
+def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False, dates: DateRange = ALL_DATES) -> RunResult:
+    """Collect all landed dates in the range in one go, then write each owner's summary and the outbox.
 
     An invalid configuration shows in the exit status and keeps only that owner from being collected.
     """
-    validation = validate(inputs, warehouse)
+    spark, validation = inputs.spark, validate(inputs, warehouse)
     if validate_only:
-        return RunResult(exit_status(validation), None)
-    with Scratch(inputs.spark, "daily-run") as scratch:
-        payloads, judges = _eligible_payloads(inputs, warehouse, validation), Judges(inputs, scratch)
+        return RunResult(_exit_status(validation), None)
+    with Scratch(spark, "daily-run") as scratch:
 
-        def judged(category: str) -> tuple[str, DataFrame]:
-            return category, scratch.stage(_judge(judges, payloads, category))
+        def collect() -> dict[str, DataFrame]:
+            payloads = admitted_payloads(inputs, warehouse, validation, dates, scratch)
+            return _sound_rows(inputs, warehouse, payloads, dict.fromkeys(CATEGORIES, dates.holds_date()), scratch)
 
-        judging = [partial(judged, category) for category in CATEGORIES]
-        _, *batches = side_by_side(inputs.spark, [partial(warehouse.set_up, inputs), *judging])
-        side_by_side(inputs.spark, [partial(_store, warehouse, scratch, *batch) for batch in batches])
-    return RunResult(exit_status(validation), write_reports(inputs, warehouse))
+        batches, _ = side_by_side(spark, [collect, partial(warehouse.set_up, inputs)])
+        side_by_side(spark, [partial(_merge, warehouse, category, rows) for category, rows in batches.items()])
+    return RunResult(_exit_status(validation), write_reports(inputs, warehouse, dates))
 
 
-def catch_up(inputs: Inputs, warehouse: Warehouse, max_steps: int | None = None) -> list[Step]:
-    """Collect one date at a time, oldest first, and return the steps taken; at most `max_steps` of them.
+def catch_up(
+    inputs: Inputs, warehouse: Warehouse, max_steps: int | None = None, dates: DateRange = ALL_DATES
+) -> CatchUpResult:
+    """Merge one pending date at a time, oldest first, taking at most `max_steps` steps.
 
     Each table records a finished date in the same step that publishes its rows. Wherever a run stops, the
     next one picks up from the tables alone. A finished date is done again if more has landed for it since.
     """
-    validation = validate(inputs, warehouse)
+    spark, validation = inputs.spark, validate(inputs, warehouse)
     warehouse.set_up(inputs)
-    steps = pending_steps(inputs, warehouse)[:max_steps]
-    with Scratch(inputs.spark, "catch-up") as scratch:
-        payloads = _eligible_payloads(inputs, warehouse, validation)
-        elements = cache(partial(_judge, Judges(inputs, scratch), payloads))
-
-        def take(step: Step) -> None:
-            of_date = scratch.stage(elements(step.category).where(f"date = DATE '{step.date}'"))
-            _store(warehouse, scratch, step.category, of_date, {step.date: step.landed})
-
-        for _, same_date in groupby(steps, key=lambda step: step.date):
-            side_by_side(inputs.spark, [partial(take, step) for step in same_date])
-    return steps
-
-
-def pending_steps(inputs: Inputs, warehouse: Warehouse) -> list[Step]:
+    steps = pending_steps(inputs, warehouse, dates)[:max_steps]
+    for start in range(0, len(steps), STEPS_PER_READ):
+        stretch = steps[start : start + STEPS_PER_READ]
+        with Scratch(spark, "catch-up") as scratch:
+            span = DateRange(stretch[0].date, stretch[-1].date)
+            payloads = admitted_payloads(inputs, warehouse, validation, span, scratch)
+            batches = _sound_rows(inputs, warehouse, payloads, _dates_by_table(stretch), scratch, "date")
+            for _, same_date in groupby(stretch, key=lambda step: step.date):
+                side_by_side(spark, [partial(_take, warehouse, step, batches[step.category]) for step in same_date])
+    return CatchUpResult(_exit_status(validation), steps)
+
+
+def pending_steps(inputs: Inputs, warehouse: Warehouse, dates: DateRange = ALL_DATES) -> list[Step]:
     """The dates and tables for which payloads have landed that are not merged yet, oldest first."""
     deliveries = union_all(
-        inputs.payloads(feed).selectExpr("date", f"'{category}' AS category", "landed_at")
+        inputs.payloads(feed).where(dates.holds_date()).selectExpr("date", f"'{category}' AS category", "landed_at")
         for category, feeds in TABLE_FEEDS.items()
         for feed in feeds
     )
@@ -107,35 +117,57 @@ def pending_steps(inputs: Inputs, warehouse: Warehouse) -> list[Step]:
     return sorted(step for step in steps if done[step.category].get(step.date) != step.landed)
 
 
-def write_reports(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Write the report `daily_summary`, which is returned, and fill the outbox. Nothing is sent."""
+def admitted_payloads(
+    inputs: Inputs, warehouse: Warehouse, validation: Validation, dates: DateRange, scratch: Scratch
+) -> dict[str, DataFrame]:
+    """Each feed's payloads of collectable accounts and valid owners, with their `owner_currency`.
+
+    The report `account_routing` records why any other account is skipped. Routing, validity and currency are
+    settled on the ids alone, so the raw answers go through a single join.
+    """
+    routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
+    sender = ["account_id", "owner_id"]
+    payloads = {feed: inputs.payloads(feed).where(dates.holds_date()) for feed in FEEDS}
+    senders = (
+        union_all(rows.select(*sender) for rows in payloads.values())
+        .distinct()
+        .join(routing.where(F.col("decision") == COLLECT), "account_id", "left_semi")
+        .join(validation.faults, "owner_id", "left_anti")
+    )
+    admitted = scratch.stage(with_owner_currency(senders, inputs.read("owner_configs")))
+    return {feed: rows.join(admitted, sender) for feed, rows in payloads.items()}
+
+
+def write_reports(inputs: Inputs, warehouse: Warehouse, collected: Container[str] = ALL_DATES) -> DataFrame:
+    """Write the report `daily_summary`, which is returned, and fill the outbox. Nothing is sent.
+
+    Owners get notices only of the fetches that failed on the dates just `collected`.
+    """
     configs = inputs.read("owner_configs")
 
     def summaries() -> DataFrame:
-        summary = warehouse.publish_report("daily_summary", summarise(warehouse.holdings(), configs))
+        summary = warehouse.publish_report("daily_summary", summarise(refresh_recent_totals(warehouse), configs))
         warehouse.publish_report("outbox/summaries", render_messages(summary, configs))
         return summary
 
     def notices() -> DataFrame:
-        failures = union_all(warehouse.quarantine(category).read() for category in CATEGORIES)
+        failures = union_all(
+            quarantine.read([date for date in quarantine.current().folders if date in collected])
+            for quarantine in map(warehouse.quarantine, CATEGORIES)
+        )
         return warehouse.publish_report("outbox/failures", render_notices(failures))
 
     return side_by_side(inputs.spark, [summaries, notices])[0]
 
 
-def exit_status(validation: Validation) -> int:
-    """What a process should exit with after this validation."""
-    return EXIT_OK if validation.all_valid else EXIT_INVALID_CONFIGURATION
+def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A whole run into a warehouse, by default a new one; returns each owner's day-over-day summary."""
+    return run(Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))).summary
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole run into a new warehouse; returns each owner's day-over-day summary after the merge."""
-    return run(Inputs(spark, data_dir), Warehouse(spark, Scratch(spark, "warehouse").path)).summary
-
-
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catch-up that stops after its first table and is then resumed; returns what the tables end up with."""
-    inputs, root = Inputs(spark, data_dir), Scratch(spark, "warehouse").path
+def daily_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A recovery drill: stop a catch-up after its first merge, resume it, and sum up what the tables then hold."""
+    inputs, root = Inputs(spark, data_dir), output_folder(spark, output_dir, "warehouse")
     catch_up(inputs, Warehouse(spark, root), max_steps=1)
     catch_up(inputs, Warehouse(spark, root))
     return (
@@ -146,25 +178,42 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _eligible_payloads(inputs: Inputs, warehouse: Warehouse, validation: Validation) -> dict[str, DataFrame]:
-    """Each feed's payloads of collectable accounts and valid owners.
+def _exit_status(validation: Validation) -> int:
+    return EXIT_OK if validation.all_valid else EXIT_INVALID_CONFIGURATION
+
 
-    The report `account_routing` records why any other account is skipped.
-    """
-    routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
-    accounts = routing.where(F.col("decision") == COLLECT)
-    return {
-        feed: inputs.payloads(feed).join(accounts, "account_id", "semi").join(validation.faults, "owner_id", "anti")
-        for feed in FEEDS
-    }
+def _dates_by_table(steps: Sequence[Step]) -> dict[str, Column]:
+    categories = {step.category for step in steps}
+    return {name: is_among([step.date for step in steps if step.category == name]) for name in categories}
+
+
+def _sound_rows(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    payloads: Mapping[str, DataFrame],
+    wanted: Mapping[str, Column],
+    scratch: Scratch,
+    *staged_by: str,
+) -> dict[str, DataFrame]:
+    """By category, the staged rows of the payloads that its table wants. Failed fetches are quarantined."""
+    collectors = Collectors(inputs, scratch)
+
+    def collect(category: str) -> tuple[str, DataFrame]:
+        candidates = union_all(
+            collectors.candidates(feed, category, payloads[feed].where(wanted[category]))
+            for feed in TABLE_FEEDS[category]
+        )
+        return category, screen(warehouse, category, scratch.stage(candidates), scratch, *staged_by)
+
+    return dict(side_by_side(inputs.spark, [partial(collect, category) for category in wanted]))
 
 
-def _judge(judges: Judges, payloads: dict[str, DataFrame], category: str) -> DataFrame:
-    return union_all(judge(judges, payloads[feed]) for feed, judge in TABLE_FEEDS[category].items())
+def _merge(warehouse: Warehouse, category: str, rows: DataFrame) -> None:
+    upsert(warehouse.table(category), rows, unique_keys=True)
+    log.info("Merged all collected dates into %s", category)
 
 
-def _store(
-    warehouse: Warehouse, scratch: Scratch, category: str, elements: DataFrame, progress: Progress | None = None
-) -> None:
-    store(warehouse, category, elements, scratch, several_feeds=len(TABLE_FEEDS[category]) > 1, progress=progress)
-    log.info("Merged %s into %s", ", ".join(progress or ["all landed dates"]), category)
+def _take(warehouse: Warehouse, step: Step, rows: DataFrame) -> None:
+    of_date = rows.where(f"date = DATE '{step.date}'")
+    upsert(warehouse.table(step.category), of_date, {step.date: step.landed}, unique_keys=True)
+    log.info("Merged %s into %s", step.date, step.category)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.verdicts import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, MISSING_PAGE, UNREADABLE
+from worthline.collectors.screening import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, MISSING_PAGE, UNREADABLE
 from worthline.operators.relational import union_all
 from worthline.plans.quarantine import feed_failures
+from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import FEEDS
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 
 EXPLANATIONS = {
     UNREADABLE: "the provider gave no readable answer",
@@ -30,8 +31,8 @@ def render_notices(failures: DataFrame) -> DataFrame:
     return sources.withColumn("message", message).drop("why")
 
 
-def failure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a notice for every source and day with a failed fetch to an outbox, without sending any."""
-    inputs, scratch = Inputs(spark, data_dir), Scratch(spark, "outbox")
-    failures = union_all(feed_failures(inputs, feed, scratch) for feed in FEEDS)
-    return scratch.stage(render_notices(failures))
+    with Scratch(spark, "notices") as scratch:
+        failures = union_all(feed_failures(Inputs(spark, data_dir), feed, scratch) for feed in FEEDS)
+        return write_and_read(render_notices(failures), output_folder(spark, output_dir, "outbox"))

@@ -4,21 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.collectors.judges import Judges
-from worthline.collectors.verdicts import failed_fetches
+from worthline.collectors.feeds import Collectors
+from worthline.collectors.screening import failed_fetches
 from worthline.operators.relational import union_all
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import ANSWER_KEY
-from worthline.sources.scratch import Scratch
-
-_JUDGES = {"bank": [Judges.accounts], "broker": [Judges.positions, Judges.cash], "crypto": [Judges.coins]}
+from worthline.sources.schemas import ANSWER_KEY, FEEDS, TABLE_FEEDS
+from worthline.sources.scratch import Scratch, output_folder
 
 
 def feed_failures(inputs: Inputs, feed: str, scratch: Scratch) -> DataFrame:
     """One row per job that reads the feed and fetch that the job rejects."""
-    judges, payloads = Judges(inputs, scratch), inputs.payloads(feed)
-    return union_all(failed_fetches(judge(judges, payloads)) for judge in _JUDGES[feed])
+    collectors, payloads = Collectors(inputs, scratch), inputs.payloads(feed)
+    categories = [category for category, feeds in TABLE_FEEDS.items() if feed in feeds]
+    return union_all(failed_fetches(collectors.candidates(feed, category, payloads)) for category in categories)
 
 
 def export_failed_fetches(inputs: Inputs, folder: str, scratch: Scratch) -> DataFrame:
@@ -31,10 +30,10 @@ def export_failed_fetches(inputs: Inputs, folder: str, scratch: Scratch) -> Data
         once.write.partitionBy("job", "date").parquet(f"{folder}/{feed}")
         return failures
 
-    return union_all(side_by_side(inputs.spark, [partial(export, feed) for feed in _JUDGES]))
+    return union_all(side_by_side(inputs.spark, [partial(export, feed) for feed in FEEDS]))
 
 
-def fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per job and fetch that fails as a whole, with the reason."""
-    scratch = Scratch(spark, "quarantine")
-    return export_failed_fetches(Inputs(spark, data_dir), f"{scratch.path}/quarantine", scratch)
+def fetch_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write out the raw answers of every fetch that fails as a whole, and list them with the reason."""
+    folder = output_folder(spark, output_dir, "quarantine")
+    return export_failed_fetches(Inputs(spark, data_dir), folder, Scratch(spark, "failures"))

@@ -1,19 +1,47 @@
-"""Daily bank totals kept as a table, and refreshed for just the owners and dates that a merge touched."""
+"""Totals that are kept as tables and refreshed after a merge, so that nobody has to add up all history again."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.judges import Judges
+from worthline.functions.date_range import is_among
 from worthline.functions.money import sum_money_or_null
-from worthline.operators.relational import splittable_join
-from worthline.plans.collect import store
+from worthline.operators.holdings import as_holdings
+from worthline.operators.relational import splittable_join, union_all
+from worthline.plans.collect import collect_feed
+from worthline.reports.summary import last_two_days
+from worthline.reports.totals import category_cents
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
+from worthline.sources.schemas import CATEGORIES
+from worthline.sources.scratch import output_folder
 from worthline.sources.table import Table, dates_of
 from worthline.warehouse.layout import Warehouse
 
 _DAY = ["owner_id", "date"]
+_RECENT_TOTAL = {"owner_id": "bigint", "date": "date", "category": "string", "cents": "double", "today": "date"}
+
+
+def refresh_recent_totals(warehouse: Warehouse) -> DataFrame:
+    """Bring the category totals of each owner's last two days up to date, and return them.
+
+    Only the dates that changed since the last refresh are read. Merges delete nothing, so an owner's last date
+    never moves back, and a day that has dropped out of these totals can return only by changing.
+    """
+    recent = Table(warehouse.spark, f"{warehouse.root}/recent_totals", _RECENT_TOTAL, date_column=None)
+    base = recent.current()
+    versions = {category: warehouse.table(category).current() for category in CATEGORIES}
+
+    def totals(category: str) -> DataFrame:
+        table, version = warehouse.table(category), versions[category]
+        changed = version.changed_since(table.version(base.progress.get(category, 0)))
+        standing = recent.read(version=base).where((F.col("category") == category) & ~is_among(changed))
+        return category_cents(as_holdings({category: table.read(changed, version)})).unionByName(standing.drop("today"))
+
+    rows = last_two_days(union_all(side_by_side(warehouse.spark, [partial(totals, name) for name in CATEGORIES])))
+    seen = {category: version.number for category, version in versions.items()}
+    return recent.read(version=recent.replace(rows, None, base, seen))
 
 
 def totals_table(warehouse: Warehouse) -> Table:
@@ -38,22 +66,18 @@ def refresh_totals(totals: Table, bank: Table, merged_rows: DataFrame) -> None:
     totals.replace(standing.unionByName(fresh), dates, base)
 
 
-def totals_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the bank totals, collect the bank feed, refresh them, and show each total before and after."""
-    inputs, scratch = Inputs(spark, data_dir), Scratch(spark, "totals")
-    warehouse = Warehouse(spark, f"{scratch.path}/warehouse")
-    totals, history = totals_table(warehouse), inputs.snapshots("bank")
-    first, bank, elements = side_by_side(
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
+    totals, merged_rows = side_by_side(
         spark,
         [
-            lambda: totals.replace(bank_totals(history)),
-            lambda: warehouse.table("bank").create(history),
-            lambda: scratch.stage(Judges(inputs, scratch).accounts(inputs.payloads("bank"))),
+            lambda: totals_table(warehouse).create(bank_totals(inputs.snapshots("bank"))),
+            lambda: collect_feed(inputs, warehouse, "bank", "bank"),
         ],
     )
-    merged_rows = store(warehouse, "bank", elements, scratch)
-    refresh_totals(totals, bank, merged_rows)
+    previous = totals.read().withColumnRenamed("total_balance", "previous_total")
+    refresh_totals(totals, warehouse.table("bank"), merged_rows)
 
-    previous = totals.read(version=first).withColumnRenamed("total_balance", "previous_total")
     touched = merged_rows.select(*_DAY).distinct().withColumn("refreshed", F.lit(True))
     return totals.read().join(previous, _DAY, "left").join(touched, _DAY, "left").fillna({"refreshed": False})

@@ -9,7 +9,7 @@ from worthline.functions.text import is_missing
 from worthline.operators.owners import is_set
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import output_folder
 from worthline.warehouse.layout import Warehouse
 
 
@@ -40,9 +40,9 @@ def validate(inputs: Inputs, warehouse: Warehouse) -> Validation:
     return Validation(written, written.isEmpty())
 
 
-def config_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The faults in every owner's configuration."""
-    return validate(Inputs(spark, data_dir), Warehouse(spark, Scratch(spark, "validate").path)).faults
+    return validate(Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))).faults
 
 
 def _rules() -> list[tuple[str, Column, str]]:

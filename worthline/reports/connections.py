@@ -1,10 +1,12 @@
-"""Reports that follow links to any depth: between owners, between pooled coins and between pages."""
+"""Reports that follow links: between owners, between pooled coins and between pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.functions.money import sum_money
 from worthline.operators.graph import connected_components, nearest_sources
 from worthline.operators.page_chains import order_pages
+from worthline.operators.relational import splittable_join
 from worthline.sources.chain_lookups import pool_members
 from worthline.sources.inputs import Inputs
 from worthline.sources.quotes import priced_quotes
@@ -26,6 +28,24 @@ def owner_groups(bank: DataFrame, registry: DataFrame, scratch: Scratch) -> Data
     )
 
 
+def shares_of_joint_accounts(bank: DataFrame) -> DataFrame:
+    """Each owner's bank total per date as stored, its part in joint accounts, and with those split evenly.
+
+    An account is joint on a date if several owners have its IBAN then.
+    """
+    account = ["iban", "date"]
+    holders = bank.where("iban != ''").groupBy(*account).agg(F.count_distinct("owner_id").alias("holders"))
+    return (
+        splittable_join(bank, holders.where("holders > 1"), account)
+        .groupBy("owner_id", "date")
+        .agg(
+            sum_money("balance").alias("bank_total"),
+            sum_money("if(holders > 1, balance, NULL)").alias("joint_total"),
+            sum_money("balance / coalesce(holders, 1)").alias("own_total"),
+        )
+    )
+
+
 def routes_to_a_price(lookups: DataFrame, coin_quotes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each pooled coin, the nearest coin with a EUR price and the first step towards it."""
     pools = pool_members(lookups).selectExpr("symbol AS node", "pool_id AS group")
@@ -58,6 +78,11 @@ def linked_owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owner_groups(inputs.snapshots("bank"), inputs.read("account_registry"), Scratch(spark, "owner-groups"))
 
 
+def joint_account_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank totals that can be added up across owners, because a joint account is divided among its holders."""
+    return shares_of_joint_accounts(Inputs(spark, data_dir).snapshots("bank"))
+
+
 def pool_quote_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of liquidity pools from each coin to a coin that has a price."""
     inputs = Inputs(spark, data_dir)

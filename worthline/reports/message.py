@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from worthline.operators.owners import is_set, label_sql
 from worthline.reports.summary import daily_summary, nest
+from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import output_folder
 
 # The message's wording and icons. Owners' chats already show this format, so it is fixed: every currency
 # is written as euros and nothing is escaped.
@@ -38,10 +39,10 @@ def render_messages(summary: DataFrame, configs: DataFrame) -> DataFrame:
     return records.select("owner_id", message.alias("message"))
 
 
-def summary_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_message(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the summary messages to an outbox, without sending them, and return them."""
     messages = render_messages(daily_summary(spark, data_dir), Inputs(spark, data_dir).read("owner_configs"))
-    return Scratch(spark, "outbox").stage(messages)
+    return write_and_read(messages, output_folder(spark, output_dir, "outbox"))
 
 
 def _label_section(label: Column, labels: dict[str, Column]) -> Column:

@@ -8,8 +8,9 @@ from worthline.operators.holdings import INVESTMENTS
 from worthline.operators.relational import on_latest_date, overall, splittable_join
 from worthline.operators.similarity import similar_sets
 from worthline.operators.timeline import by_date, on_day_before
+from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 
 # A pair of assets is reported if at least this many owners, and one owner in this many, hold both.
 FEWEST_HOLDERS, HOLDERS_ONE_IN = 3, 100
@@ -108,10 +109,10 @@ def co_held_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_pairs(Scratch(spark, "baskets").stage(held))
 
 
-def distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_holders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a daily sketch of each asset's owners, and estimate from those how many held it per period."""
     sketches = holder_sketches(Inputs(spark, data_dir).holdings(*INVESTMENTS))
-    return holders_per_period(Scratch(spark, "holder-sketches").stage(sketches))
+    return holders_per_period(write_and_read(sketches, output_folder(spark, output_dir, "holder-sketches")))
 
 
 def similar_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from worthline.operators.fx import latest_rates
 from worthline.operators.pairs import tiled_pairs
 from worthline.operators.prices import price_history
 from worthline.operators.timeline import by_date, on_day_before
+from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
 from worthline.sources.quotes import priced_quotes
-from worthline.sources.scratch import Scratch
+from worthline.sources.scratch import Scratch, output_folder
 
 FEWEST_COMMON_DAYS = 30
 
@@ -92,9 +93,10 @@ def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_rates(Inputs(spark, data_dir).read("fx_rates"))
 
 
-def quote_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw price answers as a flat price history with validity intervals, and return it."""
-    return Scratch(spark, "prices").stage(price_history(Inputs(spark, data_dir).read("coin_quotes")))
+    history = price_history(Inputs(spark, data_dir).read("coin_quotes"))
+    return write_and_read(history, output_folder(spark, output_dir, "prices"))
 
 
 def coin_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

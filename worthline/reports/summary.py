@@ -23,9 +23,9 @@ def last_two_days(daily: DataFrame) -> DataFrame:
     return daily.withColumn("today", today).where("date >= date_sub(today, 1)")
 
 
-def summarise(holdings: DataFrame, configs: DataFrame) -> DataFrame:
-    """One row per owner and label with holdings on either day. Categories that share a label are added."""
-    labelled = with_category_label(last_two_days(category_cents(holdings)), configs)
+def summarise(recent_totals: DataFrame, configs: DataFrame) -> DataFrame:
+    """One row per owner and label in the category totals of the last two days. Equal labels are added."""
+    labelled = with_category_label(recent_totals, configs)
     figures = day_over_day(
         F.expr("coalesce(sum(cents) FILTER (WHERE date = today), 0D)"),
         F.expr("coalesce(sum(cents) FILTER (WHERE date < today), 0D)"),
@@ -48,7 +48,7 @@ def nest(summary: DataFrame) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's day-over-day change per category label."""
     inputs = Inputs(spark, data_dir)
-    return summarise(inputs.holdings(), inputs.read("owner_configs"))
+    return summarise(last_two_days(category_cents(inputs.holdings())), inputs.read("owner_configs"))
 
 
 def summary_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,39 +1,17 @@
 """Each owner's daily total per category: the view behind the other reports, and date ranges of it."""
 
-import re
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from worthline.functions.date_range import DateRange
 from worthline.functions.money import from_cents, sum_cents_or_null
 from worthline.operators.owners import category_label_sql
 from worthline.sources.inputs import Inputs
 
-
-@dataclass(frozen=True)
-class DateRange:
-    """Inclusive YYYY-MM-DD bounds. A bound that is None or empty leaves that side open."""
-
-    start: str | None = None
-    end: str | None = None
-
-    def __post_init__(self) -> None:
-        for bound in filter(None, (self.start, self.end)):
-            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", bound):
-                raise ValueError(f"{bound!r} is not a date of the form YYYY-MM-DD")
-            date.fromisoformat(bound)
-
-    def holds_date(self) -> Column:
-        """Whether the row's `date` is in the range."""
-        sides = [f"date {test} DATE '{bound}'" for test, bound in ((">=", self.start), ("<=", self.end)) if bound]
-        return F.expr(" AND ".join(sides) or "true")
-
-
 # One request of each form that a caller can make.
 STANDARD_REQUESTS = {
     "all": DateRange(),

@@ -1,13 +1,14 @@
 """Buys, sells and transfers, as far as they can be inferred from consecutive snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import from_cents
 from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances
-from worthline.operators.relational import splittable_join
+from worthline.operators.relational import number_rows, splittable_join
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
+from worthline.sources.scratch import Scratch
 
 AMOUNT_DECIMALS = 6
 SMALLEST_TRANSFER_CENTS = 1000
@@ -73,21 +74,25 @@ def moves(holdings: DataFrame) -> DataFrame:
     return splittable_join(edges, calendar, [*SERIES, "date"]).selectExpr(*LINE, both).where("move IS NOT NULL")
 
 
-def transfers(bank: DataFrame) -> DataFrame:
+def transfers(bank: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of one owner's EUR accounts that fell and rose by the same amount on the same day.
 
-    Falls and rises of one amount are matched in name order, first with first, so each is used once.
+    Falls and rises of one amount are matched in name order, first with first, so each is used once. Only the
+    few amounts that occur in both directions are put in order.
     """
-    changes = (
+    alike = ["owner_id", "date", "cents"]
+    changes = scratch.stage(
         account_balances(bank.where("currency = 'EUR'"))
         .selectExpr("owner_id", "date", "source", "name", "abs(change_cents) AS cents", "change_cents > 0 AS rose")
         .where(F.col("cents") >= SMALLEST_TRANSFER_CENTS)
     )
-    alike = Window.partitionBy("owner_id", "date", "cents", "rose").orderBy("source", "name")
+    both_ways = changes.groupBy(*alike).agg(F.expr("min(rose) != max(rose) AS both_ways")).where("both_ways")
+    queued = number_rows(
+        splittable_join(changes, both_ways, alike, "left_semi"), [*alike, "rose"], ["source", "name"], scratch
+    )
     account, rose = F.struct("source", "name"), F.col("rose")
     pairs = (
-        changes.withColumn("turn", F.row_number().over(alike))
-        .groupBy("owner_id", "date", "cents", "turn")
+        queued.groupBy(*alike, "position")
         .agg(F.max(F.when(~rose, account)).alias("payer"), F.max(F.when(rose, account)).alias("payee"))
         .dropna(subset=["payer", "payee"])
     )
@@ -114,4 +119,4 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_transfer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that owners moved between their own accounts, which is neither spending nor income."""
-    return transfers(Inputs(spark, data_dir).snapshots("bank"))
+    return transfers(Inputs(spark, data_dir).snapshots("bank"), Scratch(spark, "transfers"))

@@ -15,9 +15,9 @@ POSITION_ENTRIES = {
 }
 
 
-def last_entry(entries: Column | str, name: str) -> Column:
+def last_entry(entries: str, name: str) -> Column:
     """The last entry with exactly this name, as a struct of name and value; null if there is none."""
-    return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))
+    return F.expr(f"get({entries}, int(size({entries}) - array_position(reverse({entries}.name), '{name}')))")
 
 
 def is_held() -> Column:

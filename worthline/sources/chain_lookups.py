@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.text import to_number
+from worthline.operators.relational import broadcast_if_small
 
 
 def with_tokens(coins: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add by `denom` its `denom_symbol` and that symbol's first `token`; null where unknown."""
+    lookups = broadcast_if_small(lookups)
     symbols = lookups.where("endpoint = 'denom' AND symbol != ''").selectExpr(
         "lookup_key AS denom", "symbol AS denom_symbol"
     )
@@ -17,6 +19,7 @@ def with_tokens(coins: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def with_pools(coins: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add `pool_id`, `first_symbol`, `second_symbol` and `multiplier` by `denom`; null where unknown."""
+    lookups = broadcast_if_small(lookups)
     pools = lookups.where("endpoint = 'pool'").selectExpr(
         "lookup_key AS pool_id",
         "get(coins, 0).symbol AS first_symbol",

@@ -1,9 +1,9 @@
-"""Small files and folder listings on whichever file system Spark is set up for."""
+"""Files and folders on whichever file system Spark is set up for."""
 
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -17,12 +17,15 @@ class Folder:
     def _at(self, relative: str):
         return self._new_path(f"{self.path}/{relative}")
 
+    def has(self, relative: str) -> bool:
+        """Whether the file or subfolder exists."""
+        return self._fs.exists(self._at(relative))
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder, leaving out hidden and bookkeeping entries."""
-        folder = self._at(relative)
-        if not self._fs.exists(folder):
+        if not self.has(relative):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(folder))
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._at(relative)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def read_text(self, relative: str) -> str:
@@ -41,3 +44,16 @@ class Folder:
             stream.write(bytearray(text.encode()))
         renamed = self._fs.rename(self._at(draft), self._at(subfolder))
         return renamed and self.read_text(f"{subfolder}/{file_name}") == text
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
+def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that does not exist yet, and return them as read from there."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written

@@ -23,20 +23,32 @@ class Inputs:
     folder: str
 
     def path(self, table: str) -> str:
-        """Where the table lies."""
+        """Where the table's files are delivered."""
         return f"{self.folder}/{table}.parquet"
 
+    def current_path(self, table: str) -> str:
+        """Where the rows of a settings or lookup table lie now, which changes whenever it is revised."""
+        kept = self._kept(table)
+        return next(iter(kept.paths(kept.current().folders)), self.path(table))
+
     def has(self, table: str) -> bool:
         """Whether the folder holds the table."""
-        return f"{table}.parquet" in Folder(self.spark, self.folder).names()
+        return Folder(self.spark, self.folder).has(f"{table}.parquet") or self._kept(table).current().number > 0
 
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
-        schema = TABLES[table]
-        kept = Table(self.spark, f"{self.folder}/{table.removesuffix('_snapshots')}", schema)
+        kept = self._kept(table)
         if (version := kept.current()).number:
             return kept.read(version=version)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).selectExpr(*schema)
+        return self.spark.read.schema(ddl(kept.schema)).parquet(self.path(table)).selectExpr(*kept.schema)
+
+    def revise(self, table: str, rows: DataFrame, replaced_keys: DataFrame) -> None:
+        """Publish a settings or lookup table anew, with these rows in place of those under the replaced keys."""
+        kept = Table(self.spark, f"{self.folder}/{table}", TABLES[table], date_column=None)
+        base = kept.current()
+        if self.has(table):
+            rows = self.read(table).join(replaced_keys, replaced_keys.columns, "left_anti").unionByName(rows)
+        kept.replace(rows, None, base)
 
     def payloads(self, feed: str) -> DataFrame:
         """A feed's answers as they landed, redeliveries included."""
@@ -62,3 +74,6 @@ class Inputs:
     def distinct_holdings(self, *categories: str) -> DataFrame:
         """Like `holdings`, but rows that are equal in all of their table's columns count once."""
         return as_holdings({category: self.snapshots(category).distinct() for category in categories})
+
+    def _kept(self, table: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{table.removesuffix('_snapshots')}", TABLES[table])

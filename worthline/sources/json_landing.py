@@ -1,9 +1,8 @@
 """Loading folders of landed JSON lines into a feed's typed table, each answer once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from worthline.functions.strict_json import parse_json, with_fields
+from worthline.functions.strict_json import parse_json_sql, with_fields
 from worthline.session import side_by_side
 from worthline.sources.schemas import ANSWER_KEY, FETCH, PAYLOADS, ddl
 from worthline.sources.scratch import Scratch
@@ -20,7 +19,7 @@ def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
     schema = PAYLOADS[feed]
-    answer = parse_json(F.col("value"), f"struct<{ddl(schema)}>", lambda document: document, forgive_types=False)
+    answer = parse_json_sql("value", f"struct<{ddl(schema)}>", forgive_types=False)
     corrupt = " OR ".join(f"{name} IS NULL" for name in (*FETCH, *ANSWER_KEY[feed]))
     parsed = with_fields(lines.selectExpr("value", "_metadata.file_path AS file"), answer)
     return parsed.selectExpr(*schema, "file", f"if({corrupt}, value, NULL) AS line")

@@ -1,12 +1,29 @@
 """The JSON answers of the coin price service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.functions.strict_json import parse_json, with_fields
+from worthline.functions.strict_json import parse_json_sql, with_fields
 
 QUOTE_BODY = "struct<data: map<string, struct<name: string, quote: map<string, struct<price: double>>>>>"
 
+_ASKED_COIN = """
+    struct(
+        true AS valid,
+        document.data[symbol].name AS name,
+        if(document.data[symbol].name IS NULL, NULL, document.data[symbol].quote[currency].price) AS price
+    )
+"""
+
+_OUTCOME = """
+    CASE
+        WHEN valid IS NULL THEN 'unreadable'
+        WHEN name IS NULL THEN 'not_found'
+        WHEN price IS NULL THEN 'unpriced'
+        ELSE 'priced'
+    END
+"""
+
 
 def read_quotes(coin_quotes: DataFrame) -> DataFrame:
     """Replace `body` by `outcome`, `name` and `price`.
@@ -15,20 +32,8 @@ def read_quotes(coin_quotes: DataFrame) -> DataFrame:
     `outcome` tells a hit with a price (priced) from one without (unpriced), and an answer that lacks the
     coin (not_found) from one that is not JSON (unreadable).
     """
-
-    def asked_coin(document: Column) -> Column:
-        coin = F.try_element_at(document["data"], "symbol")
-        price = F.when(coin["name"].isNotNull(), F.try_element_at(coin["quote"], "currency")["price"])
-        return F.struct(F.lit(True).alias("valid"), coin["name"].alias("name"), price.alias("price"))
-
-    outcome = (
-        F.when(F.isnull("valid"), "unreadable")
-        .when(F.isnull("name"), "not_found")
-        .when(F.isnull("price"), "unpriced")
-        .otherwise("priced")
-    )
-    parsed = with_fields(coin_quotes, parse_json(F.col("body"), QUOTE_BODY, asked_coin))
-    return parsed.withColumn("outcome", outcome).drop("body", "valid")
+    parsed = with_fields(coin_quotes, parse_json_sql("body", QUOTE_BODY, _ASKED_COIN))
+    return parsed.withColumn("outcome", F.expr(_OUTCOME)).drop("body", "valid")
 
 
 def priced_quotes(coin_quotes: DataFrame) -> DataFrame:

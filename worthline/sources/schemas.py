@@ -7,6 +7,9 @@ Schema = Mapping[str, str]
 CATEGORIES = ("bank", "stock", "crypto")
 FEEDS = ("bank", "broker", "crypto")
 
+# The feeds whose fetches end up in each category's table. A broker's cash counts as a bank balance.
+TABLE_FEEDS = {"bank": ("bank", "broker"), "stock": ("broker",), "crypto": ("crypto",)}
+
 _KEY = {"owner_id": "bigint", "date": "date", "source": "string", "name": "string"}
 SNAPSHOT_KEY = tuple(_KEY)
 
@@ -49,6 +52,9 @@ SNAPSHOTS: Mapping[str, Schema] = {
 # The column of each snapshot table that counts towards net worth.
 VALUE_COLUMN = {"bank": "balance", "stock": "portfolio_value", "crypto": "portfolio_value"}
 
+# Columns with which a table remembers the fetch behind each row. The greater pair is the newer fetch.
+PROVENANCE = {"fetched_at": "timestamp", "fetch_id": "bigint"}
+
 # The columns that every payload starts with. None of them is ever null.
 FETCH = {
     "fetch_id": "bigint",

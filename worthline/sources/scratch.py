@@ -2,39 +2,63 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthline.sources.files import Folder
+from worthline.sources.files import Folder, write_and_read
+
+# The scratch folders that this process has made and not yet removed.
+_in_use: set["Scratch"] = set()
 
 
 class Scratch(Folder):
     """A new, uniquely named folder that all executors can reach.
 
     Used in a `with` block it is removed at the end. Otherwise it stays, as it must when a returned
-    DataFrame still reads from it.
+    DataFrame still reads from it; see `scratch_cleanup`.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{_shared_root(spark)}/worthline/{purpose}-{uuid.uuid4().hex}")
-        self.spark = spark
+        _in_use.add(self)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and read them back.
 
         This computes them once, cuts their lineage in a way that outlives any executor, and tells the
         planner their true size.
         """
-        path = f"{self.path}/stage-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return write_and_read(rows, f"{self.path}/stage-{uuid.uuid4().hex}", *partition_by)
+
+    def remove(self) -> None:
+        """Remove the folder. DataFrames that were staged in it can no longer be read."""
+        self._fs.delete(self._at(""), True)
+        _in_use.discard(self)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
-        self._fs.delete(self._at(""), True)
+        self.remove()
+
+
+@contextmanager
+def scratch_cleanup() -> Iterator[None]:
+    """Remove, at the end of the block, every scratch folder that this process made while it ran."""
+    earlier = set(_in_use)
+    try:
+        yield
+    finally:
+        for scratch in _in_use - earlier:
+            scratch.remove()
+
+
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """The folder that the caller named for what a job writes, or else a new scratch folder."""
+    return given or Scratch(spark, purpose).path
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -13,6 +13,7 @@ their files, and no file is ever removed, so readers of an earlier version can a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +25,9 @@ from worthline.sources.schemas import Schema, ddl
 _MANIFEST = "manifest.json"
 _UNPARTITIONED = "all"
 
+# Appends may spread a date over this many folders. The next one gathers them again.
+MOST_FOLDERS_PER_DATE = 16
+
 # The folders, relative to the table's data folder, that hold each date's rows. Dates are ISO text.
 Folders = Mapping[str, Sequence[str]]
 
@@ -81,8 +85,15 @@ class Table:
         return cls(spark, path, version.schema, version.date_column)
 
     def current(self) -> Version:
-        """The newest published version; number 0 if the table does not exist yet."""
-        return self.version(max(map(int, self._versions.names()), default=0))
+        """The newest published version; number 0 if the table does not exist yet.
+
+        Versions are numbered without gaps, so it is found without listing the many that a stream leaves.
+        """
+        beyond = 1
+        while self._is_published(beyond):
+            beyond *= 2
+        first_free = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._is_published(n))
+        return self.version(first_free - 1)
 
     def version(self, number: int) -> Version:
         """The version with this number."""
@@ -97,12 +108,15 @@ class Table:
 
     def read_folders(self, folders: Folders) -> DataFrame:
         """The rows in these folders, whether they are published or not."""
-        paths = [f"{self.data_path}/{folder}" for of_date in folders.values() for folder in of_date]
-        if not paths:
+        if not (paths := self.paths(folders)):
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.data_path)
         return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.schema])
 
+    def paths(self, folders: Folders) -> list[str]:
+        """The full paths of these folders."""
+        return [f"{self.data_path}/{folder}" for of_date in folders.values() for folder in of_date]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns, order and types; columns they lack are null."""
         given = {name: f"`{name}`" for name in rows.columns}
@@ -118,10 +132,11 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
-        """Add rows without rewriting any. A date then spans several folders."""
+        """Add rows beside the stored ones. Only a date that has gathered too many folders is rewritten."""
         base = self.current()
-        grown = {date: [*base.folders.get(date, []), *new] for date, new in self.write(rows).items()}
-        return self.publish(base, grown, progress)
+        kept = {date: held for date, held in base.folders.items() if len(held) < MOST_FOLDERS_PER_DATE}
+        written = self.write(self.conform(rows).unionByName(self.read(base.folders.keys() - kept.keys(), base)))
+        return self.publish(base, {date: [*kept.get(date, []), *new] for date, new in written.items()}, progress)
 
     def insert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows and rewrite their dates, so that each stays in the one folder that a catalog can point at."""
@@ -182,6 +197,20 @@ class Table:
             self._on_publish(self)
         return version
 
+    def retired_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that only versions before the last `kept_versions` use, for a retention job to remove."""
+        newest = self.current().number
+        oldest_kept = max(newest - max(kept_versions, 1) + 1, 0)
+
+        def folders_of(number: int) -> set[str]:
+            return {folder for held in self.version(number).folders.values() for folder in held}
+
+        retired = set().union(*map(folders_of, range(oldest_kept))) - folders_of(oldest_kept)
+        return sorted(f"{self.data_path}/{folder}" for folder in retired)
+
+    def _is_published(self, number: int) -> bool:
+        return self._versions.has(f"{number:010d}")
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows of this schema, in a form that the optimizer knows to be empty."""

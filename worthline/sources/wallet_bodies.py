@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.functions.strict_json import parse_json, with_fields
+from worthline.functions.choices import case_sql
+from worthline.functions.strict_json import parse_json_sql, with_fields
 
 # The common shape of a listed coin. A kind leaves the fields it does not send null.
 COIN = {
@@ -36,9 +36,9 @@ class BodyFormat:
         cursor = ", pagination: struct<next_key: string>" if self.paged else ""
         return f"struct<{self.list_field}: {elements}{cursor}>" if self.list_field else elements
 
-    def elements(self, document: Column) -> Column:
-        """The list inside a parsed body."""
-        return document[self.list_field] if self.list_field else document
+    def list_sql(self) -> str:
+        """SQL for the list inside the parsed `document`."""
+        return f"document.{self.list_field}" if self.list_field else "document"
 
 
 FORMATS = {
@@ -83,6 +83,10 @@ FORMATS = {
 }
 KINDS = tuple(FORMATS)
 
+# The kinds whose coins carry their own symbol, and those that need the chain's lookups to make sense of a denom.
+SYMBOL_KINDS = ("exchange", "evm", "solana")
+CHAIN_KINDS = ("cosmos", "pools")
+
 FIRST_PAGE = ""
 
 
@@ -92,7 +96,7 @@ def read_bodies(payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     A body is unreadable if it is null, is not valid JSON as a whole, lacks its list, or is of another kind
     than those given.
     """
-    parsed = F.coalesce(*[F.when(F.col("kind") == kind, _parse(FORMATS[kind])) for kind in kinds])
+    parsed = case_sql("kind", {kind: _page_sql(FORMATS[kind]) for kind in kinds})
     return with_fields(payloads, parsed).drop("body").withColumn("readable", F.isnotnull("coins"))
 
 
@@ -112,16 +116,10 @@ def evm_tokens(answers: DataFrame) -> DataFrame:
     return explode_coins(read_bodies(answers.where("kind = 'evm'"), ["evm"])).where("present")
 
 
-def _parse(body: BodyFormat) -> Column:
-    def as_coin(element: Column) -> Column:
-        fields = {name: F.expr(f"CAST(NULL AS {data_type})") for name, data_type in COIN.items()}
-        for name, path in body.coin_paths.items():
-            fields[name] = reduce(lambda parent, step: parent[step], path.split("."), element)
-        return F.when(element.isNotNull(), F.struct(*[field.alias(name) for name, field in fields.items()]))
-
-    def as_page(document: Column) -> Column:
-        next_key = document["pagination"]["next_key"] if body.paged else F.lit(None).cast("string")
-        coins = F.transform(body.elements(document), as_coin)
-        return F.struct(coins.alias("coins"), next_key.alias("next_key"))
-
-    return parse_json(F.col("body"), body.schema(), as_page)
+def _page_sql(body: BodyFormat) -> str:
+    fields = {name: f"CAST(NULL AS {data_type})" for name, data_type in COIN.items()}
+    fields |= {name: f"element.{path}" for name, path in body.coin_paths.items()}
+    coin = ", ".join(f"{field} AS {name}" for name, field in fields.items())
+    coins = f"transform({body.list_sql()}, element -> if(element IS NULL, NULL, struct({coin})))"
+    next_key = "document.pagination.next_key" if body.paged else "CAST(NULL AS string)"
+    return parse_json_sql("body", body.schema(), f"struct({coins} AS coins, {next_key} AS next_key)")

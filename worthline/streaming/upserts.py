@@ -1,34 +1,33 @@
 """Keeping the snapshot tables current as provider answers land.
 
-The jobs judge fetches exactly as the batch collectors do. Rows remember the fetch they came from, so an
+The jobs screen fetches exactly as the batch collectors do. Rows remember the fetch they came from, so an
 older fetch that lands late never overrides a newer one, and absorbing a batch twice changes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from worthline.collectors.judges import Judge, Judges
-from worthline.collectors.verdicts import winning_rows
+from worthline.collectors.feeds import Collectors
 from worthline.operators.merge import merge_rows
 from worthline.operators.relational import splittable_join
-from worthline.plans.collect import store, update_quarantine
+from worthline.plans.collect import screen
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import SNAPSHOT_KEY
+from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
 from worthline.streaming.ledger import file_batch
 from worthline.streaming.runner import StreamJob
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.upsert import PROVENANCE
+from worthline.warehouse.upsert import upsert
 
 
 def bank_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
     """Merge a stream of bank payloads into the bank table. `inputs` supplies configurations and rates."""
-    return _row_by_row("bank", payloads, inputs, warehouse, {"bank": Judges.accounts})
+    return _row_by_row("bank", payloads, inputs, warehouse, ["bank"])
 
 
 def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
@@ -36,14 +35,14 @@ def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 
     A stop between the two writes leaves the batch unfinished, and its replay completes the other table.
     """
-    return _row_by_row("broker", payloads, inputs, warehouse, {"stock": Judges.positions, "bank": Judges.cash})
+    return _row_by_row("broker", payloads, inputs, warehouse, ["stock", "bank"])
 
 
 def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
     """Merge a mixed stream of wallet payloads into the crypto table.
 
-    Each page is parsed and priced once, and its coins are filed in a ledger. The verdict on a fetch is drawn
-    from all its pages so far. Until it is whole it waits in quarantine, and should a stray page spoil it
+    Each page is parsed and priced once, and its coins are filed in a ledger. A fetch is screened with all its
+    pages so far. Until it is whole it waits in quarantine, and should a stray page spoil it
     afterwards, its rows give way to those of the next newest fetch.
     """
     spark, warehouse = warehouse.spark, replace(warehouse, tracked=True)
@@ -51,14 +50,13 @@ def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "wallet-batch") as scratch:
-            judged = Judges(inputs, scratch).coins(batch)
-            ledger = Table(spark, f"{folder}/ledger", dict(judged.dtypes))
-            dates = file_batch(ledger, judged, batch_id)
+            coins = Collectors(inputs, scratch).candidates("crypto", "crypto", batch)
+            ledger = Table(spark, f"{folder}/ledger", dict(coins.dtypes))
+            dates = file_batch(ledger, coins, batch_id)
             if not dates:
                 return
-            elements = ledger.read(dates)
-            failures = update_quarantine(warehouse.quarantine("crypto"), elements)
-            rows, base = scratch.stage(winning_rows(elements, failures, "crypto")), table.current()
+            rows, base = screen(warehouse, "crypto", ledger.read(dates), scratch), table.current()
+            failures = warehouse.quarantine("crypto").read(dates)
             standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
             table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
 
@@ -66,17 +64,17 @@ def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 
 
 def _row_by_row(
-    name: str, payloads: DataFrame, inputs: Inputs, warehouse: Warehouse, judges: Mapping[str, Judge]
+    feed: str, payloads: DataFrame, inputs: Inputs, warehouse: Warehouse, categories: Sequence[str]
 ) -> StreamJob:
-    """A job for a feed whose fetches each land as one row, so that a batch can be judged on its own."""
+    """A job for a feed whose fetches each land as one row, so that a batch can be screened on its own."""
     spark, warehouse = warehouse.spark, replace(warehouse, tracked=True)
 
     def collect(batch: DataFrame, category: str) -> None:
-        with Scratch(spark, f"{name}-batch") as scratch:
-            elements = judges[category](Judges(inputs, scratch), batch)
-            store(warehouse, category, scratch.stage(elements), scratch)
+        with Scratch(spark, f"{feed}-batch") as scratch:
+            candidates = scratch.stage(Collectors(inputs, scratch).candidates(feed, category, batch))
+            upsert(warehouse.table(category), screen(warehouse, category, candidates, scratch), unique_keys=True)
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        side_by_side(spark, [partial(collect, batch, category) for category in judges])
+        side_by_side(spark, [partial(collect, batch, category) for category in categories])
 
-    return StreamJob(payloads, absorb, f"{warehouse.root}/streams/{name}/checkpoint")
+    return StreamJob(payloads, absorb, f"{warehouse.root}/streams/{feed}/checkpoint")

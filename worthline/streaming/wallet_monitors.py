@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthline.collectors.verdicts import missing_pages
+from worthline.collectors.screening import missing_pages
 from worthline.functions.utc import days_touched, micros, time_slot, utc_date
 from worthline.sources.wallet_bodies import FIRST_PAGE, read_bodies
 from worthline.streaming.ledger import Monitor

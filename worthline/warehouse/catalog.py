@@ -12,6 +12,7 @@ from worthline.sources.table import Table
 TOTAL_VIEW = "total"
 
 _SHOWN_VERSION = "worthline.version"
+_LABELS_PATH = "worthline.labels"
 
 
 class Database:
@@ -39,8 +40,7 @@ class Database:
             f" PARTITIONED BY (date) LOCATION {_quoted(table.data_path)}"
             f" TBLPROPERTIES ('{_SHOWN_VERSION}' = '0')"
         )
-        (setting,) = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_SHOWN_VERSION}')").collect()
-        shown, current = table.version(int(setting["value"])), table.current()
+        shown, current = table.version(int(self._property(name, _SHOWN_VERSION))), table.current()
         if shown.number == current.number:
             return
 
@@ -60,7 +60,13 @@ class Database:
         self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = '{current.number}')")
 
     def create_total_view(self, configs_path: str) -> None:
-        """Create the view of daily totals if it is absent. It stores nothing, so it is never stale."""
+        """Create the view of daily totals if it is absent, or takes its labels from configurations that moved.
+
+        It stores nothing, so it always shows the tables as they are.
+        """
+        name = f"{self.name}.{TOTAL_VIEW}"
+        if self.spark.catalog.tableExists(name) and self._property(name, _LABELS_PATH) == configs_path:
+            return
         holdings = " UNION ALL ".join(
             f"SELECT owner_id, date, '{category}' AS category, {VALUE_COLUMN[category]} AS value"
             f" FROM {self.name}.{category}"
@@ -68,7 +74,7 @@ class Database:
         )
         self.spark.sql(
             f"""
-            CREATE VIEW IF NOT EXISTS {self.name}.{TOTAL_VIEW} AS
+            CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_LABELS_PATH}' = {_quoted(configs_path)}) AS
             SELECT owner_id, date, total_balance, {category_label_sql()} AS source, category
             FROM (
                 SELECT owner_id, date, category, {scaled_sum_sql("value", 2)} / 100 AS total_balance
@@ -79,6 +85,9 @@ class Database:
             """
         )
 
+    def _property(self, name: str, key: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{key}')").first()["value"]
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from worthline.operators.holdings import as_holdings
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import CATEGORIES, SNAPSHOTS
+from worthline.sources.schemas import CATEGORIES, PROVENANCE, SNAPSHOTS
 from worthline.sources.table import Table
 from worthline.warehouse.catalog import Database
-from worthline.warehouse.upsert import PROVENANCE
 
 FAILED_FETCH = {
     "job": "string",
@@ -28,7 +27,8 @@ class Warehouse:
     """The snapshot tables, their quarantines and the reports under one folder.
 
     With `database`, the tables also show in the session's catalog under that name. With `tracked`, rows
-    remember the fetch they came from, which lets fetches be merged in any order.
+    remember the fetch they came from, which lets fetches be merged in any order. A table that was once
+    written that way stays tracked.
     """
 
     spark: SparkSession
@@ -39,9 +39,11 @@ class Warehouse:
     def table(self, category: str) -> Table:
         """The snapshot table `bank`, `stock` or `crypto`, stored by date and sorted by source."""
         _check(category)
-        schema = {**SNAPSHOTS[category], **(PROVENANCE if self.tracked else {})}
+        path = f"{self.root}/{category}"
+        tracked = self.tracked or PROVENANCE.keys() <= Table(self.spark, path, {}).current().schema.keys()
+        schema = {**SNAPSHOTS[category], **(PROVENANCE if tracked else {})}
         show = partial(Database(self.spark, self.database).show, category) if self.database else None
-        return Table(self.spark, f"{self.root}/{category}", schema, sort_by=["source"], on_publish=show)
+        return Table(self.spark, path, schema, sort_by=["source"], on_publish=show)
 
     def quarantine(self, category: str) -> Table:
         """The fetches that should have fed this category's table but failed, each with the reason."""
@@ -59,23 +61,22 @@ class Warehouse:
         return report.read(version=report.replace(rows))
 
     def set_up(self, inputs: Inputs) -> None:
-        """Create the database, the tables and the view, in that order and each only if it is absent.
-
-        A new table starts with the stored history among the inputs, if there is any.
-        """
+        """Create the database, the tables and the view, in that order and each only if it is absent."""
         database = Database(self.spark, self.database) if self.database else None
         if database:
             database.create(self.root)
-
-        def create(category: str) -> None:
-            history = inputs.snapshots(category) if inputs.has(f"{category}_snapshots") else None
-            table = self.table(category).create(history)
-            if database:
-                database.show(category, table)
-
-        side_by_side(self.spark, [partial(create, name) for name in CATEGORIES])
+        tables = side_by_side(self.spark, [partial(self.set_up_table, name, inputs) for name in CATEGORIES])
         if database:
-            database.create_total_view(inputs.path("owner_configs"))
+            for category, table in zip(CATEGORIES, tables, strict=True):
+                database.show(category, table)
+            database.create_total_view(inputs.current_path("owner_configs"))
+
+    def set_up_table(self, category: str, inputs: Inputs) -> Table:
+        """Create a snapshot table if it is absent, starting with the stored history among the inputs, if any."""
+        table = self.table(category)
+        if table.current().number == 0:
+            table.create(inputs.snapshots(category) if inputs.has(f"{category}_snapshots") else None)
+        return table
 
 
 def _check(category: str) -> None:

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthline.functions.date_range import is_among
 from worthline.operators.merge import INSERTED, KEPT, merge_rows
-from worthline.operators.relational import splittable_join, union_all
-from worthline.sources.schemas import SNAPSHOT_KEY
+from worthline.operators.relational import splittable_join
+from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Progress, Table, Version, dates_of
 
-# Columns with which a table remembers the fetch behind each row. The greater pair is the newer fetch.
-PROVENANCE = {"fetched_at": "timestamp", "fetch_id": "bigint"}
-
 
 class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
@@ -50,18 +48,18 @@ def _plan_merge(table: Table, base: Version, batch: DataFrame, unique_keys: bool
         raise ValueError(f"The batch lacks the key columns {lacking}")
     batch = table.conform(batch).drop(*[name for name in table.schema if name not in batch.columns])
     dates = dates_of(batch)
-    stored = table.read(dates, base)
+    inserted = table.conform(batch).withColumn("action", F.lit(INSERTED))
 
-    # Most rows of a daily batch are for a date after all stored ones. They can match nothing and skip the joins.
-    last_stored = max(base.folders, default=None)
-    is_new = F.expr(f"date > DATE '{last_stored}'" if last_stored else "true")
-    overlapping = batch.where(~is_new)
+    # Most rows of a daily batch are for a date that is not stored yet. They can match nothing and skip the joins.
+    if not (stored_dates := [date for date in dates if date in base.folders]):
+        return dates, inserted
+    stored, on_stored_date = table.read(stored_dates, base), is_among(stored_dates)
     if not unique_keys:
-        _refuse_ambiguity(stored, overlapping)
+        _refuse_ambiguity(stored, batch.where(on_stored_date))
 
     recency = tuple(PROVENANCE) if set(PROVENANCE) <= set(batch.columns) else ()
-    merged = merge_rows(stored, overlapping, SNAPSHOT_KEY, recency)
-    return dates, union_all([merged, batch.where(is_new).withColumn("action", F.lit(INSERTED))])
+    merged = merge_rows(stored, batch.where(on_stored_date), SNAPSHOT_KEY, recency)
+    return dates, merged.unionByName(inserted.where(~on_stored_date))
 
 
 def _refuse_ambiguity(stored: DataFrame, batch: DataFrame) -> None:

@@ -75,6 +75,12 @@ def test_run_collects_eligible_fetches_and_reports_on_the_rest(inputs, warehouse
         assert_rows(report(warehouse, "outbox/failures"), "owner_id message", [(1, notice)])
 
 
+def test_daily_run_leaves_the_total_view_over_the_merged_tables(spark, inputs, tmp_path):
+    daily.daily_run(spark, inputs.folder, str(tmp_path))
+    view = spark.table(f"{Warehouse.with_own_database(spark, str(tmp_path)).database}.total")
+    assert_rows(view, "date total_balance", [(day(-1), 50.0), (day(0), 105.0), (day(0), 20.0), (day(1), 210.0)])
+
+
 def test_run_for_a_date_range_collects_and_complains_about_nothing_else(inputs, warehouse):
     daily.run(inputs, warehouse, dates=DateRange(end=str(day(0))))
     assert_rows(warehouse.holdings(), "date name value", HOLDINGS[:4])

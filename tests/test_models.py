@@ -113,7 +113,7 @@ def test_purposes_follow_clear_behaviour_and_otherwise_the_name(spark, tables):
     ]
     rows = [row for name, change_on, *_ in accounts for row in balances(name, change_on)]
     purposes = account_purpose_groups(spark, tables(bank_snapshots=[*rows, stored("Fresh", balance=1.0)]))
-    expected = [(name, *verdict) for name, _, *verdict in accounts] + [("Fresh", "unknown", "none")]
+    expected = [(name, *outcome) for name, _, *outcome in accounts] + [("Fresh", "unknown", "none")]
     assert_rows(purposes, "name purpose basis", expected)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.rows import day, stored
 from tests.support import physical_plan
-from worthline.collectors.feeds import Collectors
 from worthline.functions.date_range import ALL_DATES, DateRange
 from worthline.operators.merge import merge_rows
-from worthline.operators.relational import broadcast_if_small, on_latest_date, top_per_key
-from worthline.plans.daily import admitted_payloads
+from worthline.operators.relational import broadcast_if_small, on_latest_date, spread_if_small, top_per_key
+from worthline.plans.daily import admit_senders
 from worthline.plans.validation import validate
 from worthline.reports.totals import total_view, totals_in_ranges
 from worthline.sources.inputs import Inputs
@@ -58,12 +57,19 @@ def test_lookup_is_broadcast_only_if_its_size_is_known_and_small(cluster_like, u
     assert ["Broadcast" in physical_plan(uneven.join(lookup, "key")) for lookup in lookups] == [True, False, False]
 
 
+def test_only_a_sizeable_input_in_too_few_files_is_spread(spark, uneven, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    shapes = [uneven.coalesce(1), uneven.limit(9).coalesce(1), uneven.repartition(cores)]
+    plans = [physical_plan(spread_if_small(scratch.stage(rows))) for rows in shapes]
+    assert ["Exchange" in plan for plan in plans] == [cores > 1, False, False]
+
+
 def test_raw_answers_are_shuffled_once_at_most_on_their_way_to_candidates(cluster_like, sample_dir, tmp_path, scratch):
     inputs, warehouse = Inputs(cluster_like, sample_dir), Warehouse(cluster_like, str(tmp_path))
-    payloads = admitted_payloads(inputs, warehouse, validate(inputs, warehouse), ALL_DATES, scratch)
+    collectors = admit_senders(inputs, warehouse, validate(inputs, warehouse), ALL_DATES, scratch)
     for category, feeds in TABLE_FEEDS.items():
         for feed in feeds:
-            plan = physical_plan(Collectors(inputs, scratch).candidates(feed, category, payloads[feed]))
+            plan = physical_plan(collectors.candidates(feed, category, inputs.payloads(feed)))
             assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan)) == 1
 
 

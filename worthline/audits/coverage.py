@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import broadcast_if_small, overall, union_all
+from worthline.operators.relational import broadcast_if_small, overall, spread_if_small, union_all
 from worthline.operators.timeline import by_date
 from worthline.plans.routing import collectable_accounts
 from worthline.sources.broker_entries import explode_positions
@@ -80,8 +80,8 @@ def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, denoms and pools that payloads name but the lookup tables do not know."""
     inputs = Inputs(spark, data_dir)
     return lookup_misses(
-        inputs.payloads("broker"),
-        inputs.payloads("crypto"),
+        spread_if_small(inputs.payloads("broker")),
+        spread_if_small(inputs.payloads("crypto")),
         inputs.read("broker_products"),
         inputs.read("chain_lookups"),
     )

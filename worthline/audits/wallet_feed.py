@@ -70,7 +70,7 @@ def field_profile(answers: DataFrame) -> DataFrame:
         .count()
     )
     fields = (
-        shapes.selectExpr("kind", "date", "count", "inline(shape) AS (field, is_null)")
+        shapes.selectExpr("kind", "date", "count", "inline(array_distinct(shape)) AS (field, is_null)")
         .groupBy("kind", "date", "field")
         .agg(F.sum("count").alias("present"), F.expr("sum(if(is_null, count, 0))").alias("null_values"))
     )

@@ -11,39 +11,47 @@ from worthline.collectors.wallets import coin_candidates
 from worthline.operators.fx import latest_rates
 from worthline.operators.owners import with_owner_currency
 from worthline.operators.prices import price_book
+from worthline.operators.relational import spread_if_small
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
 from worthline.sources.wallet_bodies import CHAIN_KINDS, KINDS
 
+# Whose answer a payload is. An account's fetches need not name the owner that the registry does.
+SENDER = ["account_id", "owner_id"]
+
 
 @dataclass(frozen=True)
 class Collectors:
-    """Turns payloads, from a table or a stream's batch, into candidates. Of wallets it takes these kinds."""
+    """Turns payloads, from a table or a stream's batch, into candidates. Of wallets it takes these kinds.
+
+    With `admitted`, a table of senders and their `owner_currency`, all other senders' payloads are left out.
+    """
 
     inputs: Inputs
     scratch: Scratch
     wallet_kinds: Sequence[str] = KINDS
+    admitted: DataFrame | None = None
 
     def candidates(self, feed: str, category: str, payloads: DataFrame) -> DataFrame:
         """What these payloads of a feed offer to a category's table."""
+        fetches = spread_if_small(payloads)
+        if self.admitted is not None:
+            fetches = fetches.join(self.admitted, SENDER)
+        elif category != "stock":
+            fetches = with_owner_currency(fetches, self.inputs.read("owner_configs"))
+
         match feed, category:
             case "bank", "bank":
-                return account_candidates(self._with_currency(payloads), self._rates())
+                return account_candidates(fetches, self._rates())
             case "broker", "bank":
-                return cash_candidates(self._with_currency(payloads), self._rates())
+                return cash_candidates(fetches, self._rates())
             case "broker", "stock":
-                return position_candidates(payloads, self.inputs.read("broker_products"), self._rates())
+                return position_candidates(fetches, self.inputs.read("broker_products"), self._rates())
             case "crypto", "crypto":
                 book = price_book(self.inputs.read("coin_quotes"), payloads, self.scratch)
                 lookups = self.inputs.read("chain_lookups") if set(CHAIN_KINDS) & set(self.wallet_kinds) else None
-                return coin_candidates(self._with_currency(payloads), book, lookups, self.wallet_kinds)
+                return coin_candidates(fetches, book, lookups, self.wallet_kinds)
         raise ValueError(f"The {feed} feed has nothing for the {category} table")
 
-    def _with_currency(self, payloads: DataFrame) -> DataFrame:
-        """Payloads that already carry `owner_currency` are spared the join."""
-        if "owner_currency" in payloads.columns:
-            return payloads
-        return with_owner_currency(payloads, self.inputs.read("owner_configs"))
-
     def _rates(self) -> DataFrame:
         return latest_rates(self.inputs.read("fx_rates"))

@@ -16,6 +16,9 @@ from worthline.sources.scratch import Scratch
 
 LARGEST_BROADCAST_BYTES = 32 << 20
 
+# The fewest bytes of compressed answers that are worth a task of their own, and the most that need help to get one.
+_SMALLEST_TASK_BYTES, _ROW_GROUP_BYTES = 128 << 10, 128 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
@@ -33,6 +36,17 @@ def broadcast_if_small(lookup: DataFrame, largest_bytes: int = LARGEST_BROADCAST
     return lookup.hint("broadcast") if files and all(size <= largest_bytes for size in running_sizes) else lookup
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out rows whose files are too few and too small to occupy all cores, ahead of costly parsing."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(file_size(spark, file) for file in files)
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(len(files), size // _ROW_GROUP_BYTES) else rows
+
+
 def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a one-row-per-key `table` onto `rows`, among which a key may be hot. Null keys are alike.
 

@@ -1,7 +1,5 @@
 """Setting up a warehouse from nothing, and listing what its database then holds."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +31,7 @@ def describe_database(spark: SparkSession, database: str) -> DataFrame:
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up a new warehouse twice, the second time to no effect, and describe it."""
-    database = f"worthline_{uuid.uuid4().hex}"
-    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"), database)
+    warehouse = Warehouse.with_own_database(spark, output_folder(spark, output_dir, "warehouse"))
     warehouse.set_up(Inputs(spark, data_dir))
     warehouse.set_up(Inputs(spark, data_dir))
-    return describe_database(spark, database)
+    return describe_database(spark, warehouse.database)

@@ -2,11 +2,14 @@
 
 from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
+from worthline.operators.holdings import as_holdings
+from worthline.operators.relational import union_all
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES
@@ -19,7 +22,14 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the rows they should. The table is left as it was."""
 
 
-def compact(table: Table, dates: Collection[str] | None = None) -> None:
+class Compaction(NamedTuple):
+    """The rows of the compacted dates as they were, and as they read back from the new files."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+def compact(table: Table, dates: Collection[str] | None = None) -> Compaction:
     """Rewrite these dates, by default all.
 
     The new files are published only if every stored row is accounted for and every written row reads back.
@@ -27,27 +37,31 @@ def compact(table: Table, dates: Collection[str] | None = None) -> None:
     base = table.current()
     stored = table.read(dates, base)
     if not (stored_rows := stored.count()):
-        return
+        return Compaction(stored, stored)
     # The hash comes last in the range key so that even one source on one date can span several tasks.
     order = ["date", "source", F.xxhash64(*stored.columns)]
     seen = Observation()
     distinct = stored.groupBy(*stored.columns).count().repartitionByRange(*order)
-    written = table.write(
+    folders = table.write(
         distinct.observe(seen, F.sum("count").alias("stored"), F.count("*").alias("written")), rebalance=False
     )
-    found = {"stored": stored_rows, "written": table.read_folders(written).count()}
+    written = table.read_folders(folders)
+    found = {"stored": stored_rows, "written": written.count()}
     if found != seen.get:
         raise CompactionError(f"Compacting {table.path} handled {seen.get} rows, but the files hold {found}")
-    table.publish(base, written)
+    table.publish(base, folders)
+    return Compaction(stored, written)
 
 
 def compact_warehouse(warehouse: Warehouse) -> DataFrame:
     """Compact all three tables; return the rows before and after, per category, owner and date."""
-    before = warehouse.holdings().withColumn("rewritten", F.lit(False))
-    side_by_side(warehouse.spark, [partial(compact, warehouse.table(category)) for category in CATEGORIES])
-    after = warehouse.holdings().withColumn("rewritten", F.lit(True))
+
+    def both_states(category: str) -> DataFrame:
+        before, after = (as_holdings({category: rows}) for rows in compact(warehouse.table(category)))
+        return before.withColumn("rewritten", F.lit(False)).unionByName(after.withColumn("rewritten", F.lit(True)))
+
     return (
-        before.unionByName(after)
+        union_all(side_by_side(warehouse.spark, [partial(both_states, category) for category in CATEGORIES]))
         .groupBy("category", "owner_id", "date")
         .agg(
             F.count_if(~F.col("rewritten")).alias("rows_before"),

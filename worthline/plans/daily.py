@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.feeds import Collectors
+from worthline.collectors.feeds import SENDER, Collectors
 from worthline.functions.date_range import ALL_DATES, DateRange, is_among
 from worthline.functions.money import sum_money_or_null
 from worthline.operators.owners import with_owner_currency
-from worthline.operators.relational import splittable_join, union_all
+from worthline.operators.relational import union_all
 from worthline.plans.collect import screen
 from worthline.plans.notices import render_notices
 from worthline.plans.routing import COLLECT, account_routing
@@ -74,8 +74,8 @@ def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False, dates
     with Scratch(spark, "daily-run") as scratch:
 
         def collect() -> dict[str, DataFrame]:
-            payloads = admitted_payloads(inputs, warehouse, validation, dates, scratch)
-            return _sound_rows(inputs, warehouse, payloads, dict.fromkeys(CATEGORIES, dates.holds_date()), scratch)
+            collectors = admit_senders(inputs, warehouse, validation, dates, scratch)
+            return _sound_rows(collectors, warehouse, dict.fromkeys(CATEGORIES, dates.holds_date()))
 
         batches, _ = side_by_side(spark, [collect, partial(warehouse.set_up, inputs)])
         side_by_side(spark, [partial(_merge, warehouse, category, rows) for category, rows in batches.items()])
@@ -97,8 +97,8 @@ def catch_up(
         stretch = steps[start : start + STEPS_PER_READ]
         with Scratch(spark, "catch-up") as scratch:
             span = DateRange(stretch[0].date, stretch[-1].date)
-            payloads = admitted_payloads(inputs, warehouse, validation, span, scratch)
-            batches = _sound_rows(inputs, warehouse, payloads, _dates_by_table(stretch), scratch, "date")
+            collectors = admit_senders(inputs, warehouse, validation, span, scratch)
+            batches = _sound_rows(collectors, warehouse, _dates_by_table(stretch), "date")
             for _, same_date in groupby(stretch, key=lambda step: step.date):
                 side_by_side(spark, [partial(_take, warehouse, step, batches[step.category]) for step in same_date])
     return CatchUpResult(_exit_status(validation), steps)
@@ -117,25 +117,23 @@ def pending_steps(inputs: Inputs, warehouse: Warehouse, dates: DateRange = ALL_D
     return sorted(step for step in steps if done[step.category].get(step.date) != step.landed)
 
 
-def admitted_payloads(
+def admit_senders(
     inputs: Inputs, warehouse: Warehouse, validation: Validation, dates: DateRange, scratch: Scratch
-) -> dict[str, DataFrame]:
-    """Each feed's payloads of collectable accounts and valid owners, with their `owner_currency`.
+) -> Collectors:
+    """Collectors that take, of these dates' payloads, those of collectable accounts and valid owners.
 
     The report `account_routing` records why any other account is skipped. Routing, validity and currency are
     settled on the ids alone, so the raw answers go through a single join.
     """
     routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
-    sender = ["account_id", "owner_id"]
-    payloads = {feed: inputs.payloads(feed).where(dates.holds_date()) for feed in FEEDS}
     senders = (
-        union_all(rows.select(*sender) for rows in payloads.values())
+        union_all(inputs.payloads(feed).where(dates.holds_date()).select(*SENDER) for feed in FEEDS)
         .distinct()
         .join(routing.where(F.col("decision") == COLLECT), "account_id", "left_semi")
         .join(validation.faults, "owner_id", "left_anti")
     )
     admitted = scratch.stage(with_owner_currency(senders, inputs.read("owner_configs")))
-    return {feed: rows.join(admitted, sender) for feed, rows in payloads.items()}
+    return Collectors(inputs, scratch, admitted=admitted)
 
 
 def write_reports(inputs: Inputs, warehouse: Warehouse, collected: Container[str] = ALL_DATES) -> DataFrame:
@@ -162,7 +160,8 @@ def write_reports(inputs: Inputs, warehouse: Warehouse, collected: Container[str
 
 def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A whole run into a warehouse, by default a new one; returns each owner's day-over-day summary."""
-    return run(Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))).summary
+    warehouse = Warehouse.with_own_database(spark, output_folder(spark, output_dir, "warehouse"))
+    return run(Inputs(spark, data_dir), warehouse).summary
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -188,19 +187,14 @@ def _dates_by_table(steps: Sequence[Step]) -> dict[str, Column]:
 
 
 def _sound_rows(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    payloads: Mapping[str, DataFrame],
-    wanted: Mapping[str, Column],
-    scratch: Scratch,
-    *staged_by: str,
+    collectors: Collectors, warehouse: Warehouse, wanted: Mapping[str, Column], *staged_by: str
 ) -> dict[str, DataFrame]:
     """By category, the staged rows of the payloads that its table wants. Failed fetches are quarantined."""
-    collectors = Collectors(inputs, scratch)
+    inputs, scratch = collectors.inputs, collectors.scratch
 
     def collect(category: str) -> tuple[str, DataFrame]:
         candidates = union_all(
-            collectors.candidates(feed, category, payloads[feed].where(wanted[category]))
+            collectors.candidates(feed, category, inputs.payloads(feed).where(wanted[category]))
             for feed in TABLE_FEEDS[category]
         )
         return category, screen(warehouse, category, scratch.stage(candidates), scratch, *staged_by)

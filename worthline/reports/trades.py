@@ -1,10 +1,12 @@
 """Buys, sells and transfers, as far as they can be inferred from consecutive snapshots."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import from_cents
-from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances
+from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances, as_holdings
 from worthline.operators.relational import number_rows, splittable_join
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
@@ -36,14 +38,16 @@ def share_intervals(stock: DataFrame) -> DataFrame:
     )
 
 
-def moves(holdings: DataFrame) -> DataFrame:
+def moves(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Positions opened, closed, increased or decreased between consecutive snapshots of their source.
 
-    A position can only move at the edges of a run of equal amounts, so just those meet the source's calendar.
+    `tables` are snapshot tables by category, in which exact copies count once. A position can only move at the
+    edges of a run of equal amounts, so just those meet the source's calendar.
     """
-    usable = holdings.dropna(subset=["source", "name", "amount"])
-    lines = usable.groupBy(*LINE, "date").agg(F.round(F.sum("amount"), AMOUNT_DECIMALS).alias("amount"))
-    calendar = usable.select(*SERIES, "date").distinct().withColumns(
+    usable = {category: rows.dropna(subset=["source", "name", "amount"]) for category, rows in tables.items()}
+    distinct = as_holdings({category: rows.distinct() for category, rows in usable.items()})
+    lines = distinct.groupBy(*LINE, "date").agg(F.round(F.sum("amount"), AMOUNT_DECIMALS).alias("amount"))
+    calendar = as_holdings(usable).select(*SERIES, "date").distinct().withColumns(
         {"before": F.lag("date").over(by_date(*SERIES)), "after": F.lead("date").over(by_date(*SERIES))}
     )
     days = by_date(*LINE)
@@ -114,7 +118,7 @@ def holding_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buys and sells that the stock and crypto snapshots imply."""
-    return moves(Inputs(spark, data_dir).distinct_holdings(*INVESTMENTS))
+    return moves({category: Inputs(spark, data_dir).snapshots(category) for category in INVESTMENTS})
 
 
 def own_transfer_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Table, dates_of, empty_frame
+from worthline.sources.table import Table, Version, dates_of, empty_frame
 from worthline.streaming.runner import StreamJob
 
 _LAST_BATCH = "last_batch"
@@ -24,6 +24,12 @@ def file_batch(ledger: Table, facts: DataFrame, batch_id: int) -> list[str]:
     return _last_changed_days(ledger)
 
 
+def last_filed(ledger: Table) -> DataFrame:
+    """The facts that the last batch wrote: its own, and those of any day that it gathered into one folder."""
+    before, after = _last_two_versions(ledger)
+    return ledger.read_folders({day: after.folders[day][-1:] for day in after.changed_since(before)})
+
+
 def has_absorbed(table: Table, batch_id: int) -> bool:
     """Whether the table already holds the effect of this batch."""
     return table.current().progress.get(_LAST_BATCH, -1) >= batch_id
@@ -83,6 +89,11 @@ class Monitor:
 
 
 def _last_changed_days(ledger: Table) -> list[str]:
+    before, after = _last_two_versions(ledger)
+    return after.changed_since(before)
+
+
+def _last_two_versions(ledger: Table) -> tuple[Version, Version]:
     """A ledger gets one version per batch, and only the last batch is ever replayed."""
     current = ledger.current()
-    return current.changed_since(ledger.version(current.number - 1))
+    return ledger.version(current.number - 1), current

@@ -19,7 +19,7 @@ from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
-from worthline.streaming.ledger import file_batch
+from worthline.streaming.ledger import file_batch, last_filed
 from worthline.streaming.runner import StreamJob
 from worthline.warehouse.layout import Warehouse
 from worthline.warehouse.upsert import upsert
@@ -41,9 +41,9 @@ def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
     """Merge a mixed stream of wallet payloads into the crypto table.
 
-    Each page is parsed and priced once, and its coins are filed in a ledger. A fetch is screened with all its
-    pages so far. Until it is whole it waits in quarantine, and should a stray page spoil it
-    afterwards, its rows give way to those of the next newest fetch.
+    Each page is parsed and priced once, and its coins are filed in a ledger. The owners and dates that a batch
+    touches are then screened with all their pages so far. A fetch waits in quarantine until it is whole, and
+    should a stray page spoil it afterwards, its rows give way to those of the next newest fetch.
     """
     spark, warehouse = warehouse.spark, replace(warehouse, tracked=True)
     folder, table = f"{warehouse.root}/streams/wallets", warehouse.table("crypto")
@@ -55,7 +55,9 @@ def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
             dates = file_batch(ledger, coins, batch_id)
             if not dates:
                 return
-            rows, base = screen(warehouse, "crypto", ledger.read(dates), scratch), table.current()
+            touched = last_filed(ledger).select("owner_id", "date").distinct()
+            candidates = scratch.stage(splittable_join(ledger.read(dates), touched, touched.columns, "left_semi"))
+            rows, base = screen(warehouse, "crypto", candidates, scratch), table.current()
             failures = warehouse.quarantine("crypto").read(dates)
             standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
             table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)

@@ -1,7 +1,9 @@
 """What a warehouse folder holds, and how it is set up."""
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,11 @@ class Warehouse:
     database: str | None = None
     tracked: bool = False
 
+    @classmethod
+    def with_own_database(cls, spark: SparkSession, root: str) -> Self:
+        """The warehouse under `root`, shown in a database whose name follows from that folder."""
+        return cls(spark, root, f"worthline_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+
     def table(self, category: str) -> Table:
         """The snapshot table `bank`, `stock` or `crypto`, stored by date and sorted by source."""
         _check(category)

@@ -1,16 +1,53 @@
-"""Running the SQL statements in DuckDB, and comparing results regardless of row order."""
+"""Running jobs in Spark and SQL statements in DuckDB, and comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from worthline.jobs import Job
 from worthline.sources.schemas import TABLES
 
+# Steps that would not scale: pairing every row with every other, and passing rows through Python.
+UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
+
+def run_ahead(
+    spark: SparkSession, request: pytest.FixtureRequest, jobs: Mapping[str, Job]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the job of every selected test in the module, a few at a time, keyed by its `name` and `folder`.
+
+    On small tables a job mostly waits for Spark to plan its next step, so this saves most of the time.
+    A job fails if it writes or returns anything whose plan has an unwanted step.
+    """
+    write_parquet = DataFrameWriter.parquet
+
+    def checked(frame: DataFrame) -> DataFrame:
+        unwanted = UNWANTED_STEPS.findall(physical_plan(frame))
+        assert not unwanted, f"the plan has {unwanted}"
+        return frame
+
+    def write_checked(writer: DataFrameWriter, path: str) -> None:
+        checked(writer._df)
+        write_parquet(writer, path)
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return checked(jobs[name](spark, data_dir)).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", write_checked)
+        yield {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}
+        pool.shutdown(cancel_futures=True)
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over the input tables in a folder."""

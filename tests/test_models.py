@@ -8,13 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.rows import day, quote, stored, wallet
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_table, run_sql
 from worthline.models.account_purposes import account_purpose_groups
 from worthline.models.asset_identity import asset_identity_resolution
 from worthline.models.cash_forecast import cash_forecast
 from worthline.models.segments import FEATURES, owner_segments
 from worthline.models.spam_tokens import describe_tokens, score_tokens, spam_token_model
 from worthline.sources.inputs import Inputs
+from worthline.specs import load_spec
 
 
 def balances(name: str, change_on, days=range(-89, 1)) -> list[dict]:
@@ -51,6 +52,18 @@ def test_spam_label_is_the_majority_and_one_class_or_none_still_gives_scores(spa
     assert token.label is label and 0 <= token.score <= 1
 
 
+def test_every_odd_token_is_labelled_and_scored(spark, odd_dir):
+    tokens = spam_token_model(spark, odd_dir).toArrow()
+    assert_same_table(tokens.drop(["score", "predicted"]), run_sql(load_spec("labelled_tokens"), odd_dir))
+    assert tokens and all(0 <= score <= 1 for score in tokens["score"].to_pylist())
+
+
+def test_every_odd_owner_with_money_gets_exact_features_and_a_segment(spark, odd_dir):
+    owners = owner_segments(spark, odd_dir).toArrow()
+    assert_same_table(owners.drop(["segment"]), run_sql(load_spec("owner_features"), odd_dir))
+    assert owners and set(owners["segment"].to_pylist()) <= set(range(5))
+
+
 def test_segments_are_settled_and_beat_the_rule_of_thumb(spark, data_root, tmp_path):
     owners = owner_segments(spark, str(data_root / "sf0.1"), str(tmp_path / "centres")).toPandas()
     points, segments = owners[list(FEATURES)].to_numpy(), owners["segment"].to_numpy()
@@ -117,6 +130,24 @@ def test_purposes_follow_clear_behaviour_and_otherwise_the_name(spark, tables):
     assert_rows(purposes, "name purpose basis", expected)
 
 
+def test_every_odd_account_with_a_balance_gets_one_purpose(spark, odd_dir):
+    accounts = """
+        SELECT DISTINCT owner_id, source, name FROM bank_snapshots WHERE source IS NOT NULL AND name IS NOT NULL
+        GROUP BY owner_id, source, name, date HAVING count(DISTINCT balance) = 1
+    """
+    purposes = account_purpose_groups(spark, odd_dir).dropna(subset=["purpose", "basis"])
+    assert_same_table(purposes.select("owner_id", "source", "name").toArrow(), run_sql(accounts, odd_dir))
+
+
+def test_every_odd_holding_maps_to_one_asset_with_one_preferred_name(spark, odd_dir):
+    mentions = asset_identity_resolution(spark, odd_dir).collect()
+    held = Inputs(spark, odd_dir).holdings("stock", "crypto").dropna(how="all", subset=["name", "symbol"])
+    counted = [(row.category, row.name, row.symbol, row.holding_rows) for row in mentions if row.holding_rows]
+    assert_rows(held.groupBy("category", "name", "symbol").count(), "category name symbol count", counted)
+    preferred = sorted(row.asset_id for row in mentions if row.relation == "preferred")
+    assert preferred == sorted({row.asset_id for row in mentions})
+
+
 def test_aliases_merge_and_lookalikes_stay_apart(spark, tables):
     # All assets are made up. The lookalikes use other case, a Cyrillic letter and a zero-width space.
     shares = [

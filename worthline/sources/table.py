@@ -28,6 +28,9 @@ _UNPARTITIONED = "all"
 # Appends may spread a date over this many folders. The next one gathers them again.
 MOST_FOLDERS_PER_DATE = 16
 
+# Dates are few, so among few partitions they would fall unevenly. Adaptive execution packs these into equal tasks.
+_FEWEST_DATE_PARTITIONS = 256
+
 # The folders, relative to the table's data folder, that hold each date's rows. Dates are ISO text.
 Folders = Mapping[str, Sequence[str]]
 
@@ -156,7 +159,7 @@ class Table:
         If the rows were derived from the table itself, `base` is the version they were read from.
         """
         base = base or self.current()
-        written = self.write(rows)
+        written = self.write(rows, rebalance=self.date_column is not None)
         if dates is not None and (strays := sorted(set(written) - set(dates))):
             raise ValueError(f"Rows for {strays} lie outside the dates being replaced in {self.path}")
         emptied = {date: [] for date in (base.folders if dates is None else dates)}
@@ -172,7 +175,8 @@ class Table:
         partition = [self.date_column] if self.date_column else []
         rows = self.conform(rows)
         if rebalance:
-            rows = rows.hint("rebalance", *partition)
+            partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_DATE_PARTITIONS)
+            rows = rows.hint("rebalance", partitions, *partition) if partition else rows.hint("rebalance")
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition, *self._sort_by)
         rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{commit}")

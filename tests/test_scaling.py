@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import day, stored
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 from worthline.functions.date_range import ALL_DATES, DateRange
 from worthline.operators.merge import merge_rows
 from worthline.operators.relational import broadcast_if_small, on_latest_date, spread_if_small, top_per_key
@@ -36,8 +36,19 @@ def test_hot_key_is_split_in_a_join_between_two_aggregations_on_that_key(uneven)
     assert "skew=true" in executed_plan(on_latest_date(uneven, ["key"]).groupBy("key", "date").agg(F.max("value")))
 
 
-def test_hot_key_is_split_in_a_merge(uneven):
-    assert "skew=true" in executed_plan(merge_rows(uneven, uneven.dropDuplicates(["key"]), ["key", "date"]))
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_hot_key_is_spread_over_tasks_in_a_merge_and_no_row_is_lost_or_doubled(cluster_like, hot_key):
+    # The hot rows come from five of eight partitions, so some of the salts meet none of them.
+    target = cluster_like.range(0, 160_000, numPartitions=8).selectExpr(f"if(id < 1e5, {hot_key}, id) AS key", "0 AS n")
+    batch = cluster_like.createDataFrame([(0, 1), (None, 1), (150_000, 1), (-1, 1)], "key bigint, n int")
+
+    merged = merge_rows(target, batch, ["key"])
+
+    updated, inserted = (100_001, 2) if hot_key == "0" else (1, 3)
+    expected = [("kept", 0, 160_000 - updated), ("updated", 1, updated), ("inserted", 1, inserted)]
+    assert_rows(merged.groupBy("action", "n").count(), "action n count", expected)
+    per_task = merged.withColumn("task", F.spark_partition_id()).where(f"key <=> {hot_key}").groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < 65_000
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(uneven):

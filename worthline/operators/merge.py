@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from worthline.operators.relational import splittable_join
+from worthline.operators.salting import hot_keys, salted_full_join
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -17,11 +17,10 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency
     target's other columns keep their values on update and are null on insert. With `recency`, a stored row
     that sorts after the batch's by those columns is kept.
 
-    The batch must have at most one row per matched key. A left join and an anti join stand in for a full
-    outer join, which Spark can neither broadcast nor split on a hot key.
+    The batch must have at most one row per matched key. Each side is shuffled and sorted once.
     """
     shared = [name for name in target.columns if name in batch.columns and name not in keys]
-    takes_offer = "_matched IS NOT NULL"
+    takes_offer = "_in_table"
     if recency:
         offered = ", ".join(f"_new_{name} AS {name}" for name in recency)
         takes_offer += f" AND struct({offered}) >= struct({', '.join(recency)})"
@@ -29,14 +28,8 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency
     def after_merge(name: str) -> str:
         return f"if({takes_offer}, _new_{name}, {name}) AS {name}" if name in shared else name
 
-    offers = batch.dropna(subset=list(keys)).selectExpr(
-        *keys, "true AS _matched", *[f"{name} AS _new_{name}" for name in shared]
+    offers = batch.selectExpr(*keys, *[f"{name} AS _new_{name}" for name in shared])
+    return salted_full_join(target, offers, keys, hot_keys(target, keys)).selectExpr(
+        *map(after_merge, target.columns),
+        f"CASE WHEN _in_rows IS NULL THEN '{INSERTED}' WHEN {takes_offer} THEN '{UPDATED}' ELSE '{KEPT}' END AS action",
     )
-    stored = splittable_join(target, offers, keys).selectExpr(
-        *map(after_merge, target.columns), f"if({takes_offer}, '{UPDATED}', '{KEPT}') AS action"
-    )
-    # Sorted keys compress so well that Spark would take millions of them for a side small enough to broadcast.
-    stored_keys = target.select(*keys).dropna().distinct().hint("merge")
-    unmatched = splittable_join(batch, stored_keys, keys, "left_anti")
-    added = unmatched.selectExpr(*keys, *shared, f"'{INSERTED}' AS action")
-    return stored.unionByName(added, allowMissingColumns=True)

@@ -1,0 +1,57 @@
+"""A full outer join that copes with hot keys. Adaptive execution splits every other kind of join, but not this."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from worthline.sources.table import empty_frame
+
+# Hot keys are looked for in this share of the rows. A key gets one salt for about this many of its rows.
+SAMPLED_SHARE, ROWS_PER_SALT = 0.01, 10_000
+
+# This bounds what is broadcast. Any further key holds less than a thousandth of the rows and is joined unsalted.
+MOST_HOT_KEYS = 1_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys that seem to have too many rows for one task, each with its number of `_salts`."""
+    spark = rows.sparkSession
+    most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hottest = (
+        rows.select(*keys)
+        .sample(SAMPLED_SHARE, seed=0)
+        .dropna()
+        .groupBy(*keys)
+        .count()
+        .withColumn("_salts", F.expr(f"int(least(count / {SAMPLED_SHARE * ROWS_PER_SALT}, {most_salts}))"))
+        .where("_salts > 1")
+        .orderBy(F.desc("count"))
+        .limit(MOST_HOT_KEYS)
+        .drop("count")
+    )
+    found = hottest.collect()
+    return spark.createDataFrame(found, hottest.schema) if found else empty_frame(spark, dict(hottest.dtypes))
+
+
+def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Full outer join in which null keys never match. `_in_rows` and `_in_table` are true or null.
+
+    `hot` comes from `hot_keys(rows, keys)`, and affects only how the work is spread. The rows of a hot key are
+    salted by the partition they come from, which a retried task repeats, and the table's row meets every salt.
+    """
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+
+    def salted(side: DataFrame, salts: str) -> DataFrame:
+        # The keys' hash leads the join because it sorts faster than a first key on which many rows tie.
+        return (
+            side.join(F.broadcast(hot), list(keys), "left")
+            .withColumn("_salt", F.expr(f"explode(if({has_null}, array(spark_partition_id()), {salts}))"))
+            .withColumn("_salt", F.expr(f"xxhash64({', '.join(keys)}) ^ _salt"))
+        )
+
+    left = salted(rows.withColumn("_in_rows", F.lit(True)), "array(spark_partition_id() % coalesce(_salts, 1))")
+    right = salted(table.withColumn("_in_table", F.lit(True)), "sequence(0, coalesce(_salts, 1) - 1)")
+    joined = left.drop("_salts").join(right, ["_salt", *keys], "full")
+    # A hot key is among the rows, so a copy of the table's row that met none of them is not an unmatched row.
+    return joined.where("_in_rows OR _salts IS NULL").drop("_salt", "_salts")

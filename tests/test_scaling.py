@@ -4,17 +4,20 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.rows import day, stored
 from tests.support import assert_rows, physical_plan
 from worthline.functions.date_range import ALL_DATES, DateRange
+from worthline.operators.holdings import along_lines
 from worthline.operators.merge import merge_rows
 from worthline.operators.relational import broadcast_if_small, on_latest_date, spread_if_small, top_per_key
 from worthline.plans.daily import admit_senders
 from worthline.plans.validation import validate
+from worthline.reports.performance import position_days
 from worthline.reports.totals import total_view, totals_in_ranges
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import TABLE_FEEDS
+from worthline.sources.schemas import SNAPSHOTS, TABLE_FEEDS, ddl
 from worthline.sources.table import Table
 from worthline.warehouse.layout import Warehouse
 
@@ -51,6 +54,27 @@ def test_hot_key_is_spread_over_tasks_in_a_merge_and_no_row_is_lost_or_doubled(c
     assert max(row["count"] for row in per_task.collect()) < 65_000
 
 
+def test_positions_are_followed_through_time_with_one_shuffle(spark, sample_dir):
+    days = along_lines(Inputs(spark, sample_dir).snapshot_tables("stock"), position_days)
+    assert physical_plan(days).count("Exchange") == 1
+
+
+def test_a_hot_position_is_aggregated_before_it_is_shuffled_and_still_counts_in_full(spark):
+    rows = spark.range(100_000).selectExpr(
+        "if(id < 99990, 0, id) AS owner_id",
+        "DATE '2025-04-01' + int(id % 2) AS date",
+        "'Main' AS source",
+        "'Share' AS name",
+        "id % 10 AS amount",
+        "1 AS current_value",
+        "1 AS portfolio_value",
+    )
+    days = along_lines({"stock": rows.to(StructType.fromDDL(ddl(SNAPSHOTS["stock"])))}, position_days)
+
+    assert "LeftSemi" in physical_plan(days) and days.count() == 12
+    assert_rows(days.where("owner_id = 0"), "amount amount_before value", [(20.0, None, 5.0), (25.0, 20.0, 5.0)])
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(uneven):
     plan = physical_plan(top_per_key(uneven, ["key"], ["value"], 3))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)

@@ -12,7 +12,7 @@ from worthline.operators.owners import with_owner_currency
 from worthline.operators.relational import overall, splittable_join, union_all
 from worthline.operators.timeline import by_date
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import CATEGORIES, SNAPSHOT_KEY, VALUE_COLUMN
+from worthline.sources.schemas import SNAPSHOT_KEY, VALUE_COLUMN
 
 
 def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,8 +103,7 @@ def renames(bank: DataFrame) -> DataFrame:
 
 def snapshot_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored keys that break the merge: null keys never match, and repeated keys inflate totals."""
-    inputs = Inputs(spark, data_dir)
-    return broken_keys({category: inputs.snapshots(category) for category in CATEGORIES})
+    return broken_keys(Inputs(spark, data_dir).snapshot_tables())
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Views of the snapshot tables that several reports and models build on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.money import to_cents
 from worthline.operators.relational import union_all
+from worthline.operators.skew import apply_per_key
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.schemas import SNAPSHOT_KEY, VALUE_COLUMN
 
@@ -35,6 +36,19 @@ def as_holdings(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(reshape(category, rows) for category, rows in tables.items())
 
 
+def along_lines(tables: Mapping[str, DataFrame], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply groupings and windows within a line to the holdings of snapshot tables, given by category.
+
+    Rows that are equal in all of their table's columns count once, and rows without a source or name not at all.
+    """
+
+    def of_table(category: str) -> DataFrame:
+        line = [name for name in LINE if name != "category"]
+        return apply_per_key(tables[category], line, lambda rows: steps(as_holdings({category: rows.distinct()})))
+
+    return union_all(map(of_table, tables))
+
+
 def account_balances(bank: DataFrame) -> DataFrame:
     """Each bank account's `balance` per date, and `change_cents` since the previous calendar day.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from worthline.operators.salting import hot_keys, salted_full_join
+from worthline.operators.skew import hot_keys, salted_full_join
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 

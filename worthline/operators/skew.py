@@ -1,6 +1,6 @@
-"""A full outer join that copes with hot keys. Adaptive execution splits every other kind of join, but not this."""
+"""Hot keys in the two places where adaptive execution cannot split them: repartitioning and full outer joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from worthline.sources.table import empty_frame
 # Hot keys are looked for in this share of the rows. A key gets one salt for about this many of its rows.
 SAMPLED_SHARE, ROWS_PER_SALT = 0.01, 10_000
 
-# This bounds what is broadcast. Any further key holds less than a thousandth of the rows and is joined unsalted.
+# This bounds what is broadcast. Any further key holds less than a thousandth of the rows and gets no special care.
 MOST_HOT_KEYS = 1_000
 
 
@@ -34,6 +34,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(found, hottest.schema) if found else empty_frame(spark, dict(hottest.dtypes))
 
 
+def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply groupings and windows that never mix keys, with one shuffle for all of them. Null keys are left out.
+
+    The rows of hot keys go their own way, on which each step aggregates before it shuffles.
+    """
+    keyed, hot = rows.dropna(subset=list(keys)), F.broadcast(hot_keys(rows, keys))
+    usual = keyed.join(hot, list(keys), "left_anti").repartition(*keys)
+    return steps(usual).unionByName(steps(keyed.join(hot, list(keys), "left_semi")))
+
+
 def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Full outer join in which null keys never match. `_in_rows` and `_in_table` are true or null.
 

@@ -1,13 +1,15 @@
 """How stocks and coins performed, apart from the money that was put in or taken out.
 
-All functions here expect holdings from which exact copies have been removed.
+The reports take snapshot tables by category, in which exact copies count once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import from_cents, sum_money, to_cents
-from worthline.operators.holdings import INVESTMENTS, LINE
+from worthline.operators.holdings import INVESTMENTS, LINE, along_lines
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.reports.trades import AMOUNT_DECIMALS
 from worthline.sources.inputs import Inputs
@@ -22,7 +24,7 @@ _HALVINGS = 56
 def position_days(holdings: DataFrame) -> DataFrame:
     """One row per position and date, with its figures of the previous calendar day in `*_before`."""
     days = (
-        holdings.where("source IS NOT NULL AND name IS NOT NULL AND price > 0 AND value > 0")
+        holdings.where("price > 0 AND value > 0")
         .groupBy(*LINE, "date")
         .agg(
             F.round(F.sum("amount"), AMOUNT_DECIMALS).alias("amount"),
@@ -34,12 +36,15 @@ def position_days(holdings: DataFrame) -> DataFrame:
     return days.withColumns(figures)
 
 
-def attribute_changes(holdings: DataFrame) -> DataFrame:
+def attribute_changes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Split each day's change in a category's value into price moves, trades, openings and closings."""
-    held_next_day = F.lead("date").over(by_date(*LINE)).eqNullSafe(F.date_add("date", 1))
+
+    def held_days(holdings: DataFrame) -> DataFrame:
+        held_next_day = F.lead("date").over(by_date(*LINE)).eqNullSafe(F.date_add("date", 1))
+        return position_days(holdings.where("amount > 0")).withColumn("held_next_day", held_next_day)
+
     days = (
-        position_days(holdings.where("amount > 0"))
-        .withColumn("held_next_day", held_next_day)
+        along_lines(tables, held_days)
         .groupBy("owner_id", "category", "date")
         .agg(
             F.sum("value").alias("total"),
@@ -63,10 +68,10 @@ def attribute_changes(holdings: DataFrame) -> DataFrame:
     ).where("change IS NOT NULL")
 
 
-def time_weighted(holdings: DataFrame) -> DataFrame:
+def time_weighted(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each day's value-weighted price factor per owner and category, and their running product."""
     days = (
-        position_days(holdings)
+        along_lines(tables, position_days)
         .where("value_before IS NOT NULL")
         .groupBy("owner_id", "category", "date")
         .agg(
@@ -78,28 +83,28 @@ def time_weighted(holdings: DataFrame) -> DataFrame:
 
 
 def implied_payments(holdings: DataFrame) -> DataFrame:
-    """What each owner paid in per date, had every position been bought as seen and sold on its last date."""
+    """The `payment` into each position per date, had it been bought as seen and sold on its last date."""
     days = by_date(*LINE)
     bought = (F.col("amount") - F.lag("amount", 1, 0.0).over(days)) * F.col("value") / F.col("amount")
     sold = F.when(F.lead("date").over(days).isNull(), F.col("value")).otherwise(0.0)
     return (
-        holdings.where("currency = 'EUR' AND source IS NOT NULL AND name IS NOT NULL AND amount > 0 AND value > 0")
+        holdings.where("currency = 'EUR' AND amount > 0 AND value > 0")
         .groupBy(*LINE, "date")
         .agg(F.sum("amount").alias("amount"), F.sum("value").alias("value"))
         .withColumn("payment", bought - sold)
-        .groupBy("owner_id", "date")
-        .agg(F.sum("payment").alias("payment"))
     )
 
 
-def money_weighted(holdings: DataFrame) -> DataFrame:
+def money_weighted(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The growth over each owner's whole period at which the implied payments come to nothing.
 
     An owner has at most one payment per calendar day, so the search runs inside the owner's row instead of
     as one Spark job per halving.
     """
     owners = (
-        implied_payments(holdings)
+        along_lines(tables, implied_payments)
+        .groupBy("owner_id", "date")
+        .agg(F.sum("payment").alias("payment"))
         .groupBy("owner_id")
         .agg(
             F.min("date").alias("first_date"),
@@ -127,14 +132,14 @@ def money_weighted(holdings: DataFrame) -> DataFrame:
 
 def change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each owner's stock and crypto value changed from one day to the next."""
-    return attribute_changes(Inputs(spark, data_dir).distinct_holdings(*INVESTMENTS))
+    return attribute_changes(Inputs(spark, data_dir).snapshot_tables(*INVESTMENTS))
 
 
 def time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """A performance index for each owner's stocks and coins that deposits and trades do not distort."""
-    return time_weighted(Inputs(spark, data_dir).distinct_holdings(*INVESTMENTS))
+    return time_weighted(Inputs(spark, data_dir).snapshot_tables(*INVESTMENTS))
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's money-weighted return on shares."""
-    return money_weighted(Inputs(spark, data_dir).distinct_holdings("stock"))
+    return money_weighted(Inputs(spark, data_dir).snapshot_tables("stock"))

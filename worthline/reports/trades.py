@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import from_cents
-from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances, as_holdings
+from worthline.operators.holdings import INVESTMENTS, LINE, SERIES, account_balances, along_lines, as_holdings
 from worthline.operators.relational import number_rows, splittable_join
+from worthline.operators.skew import apply_per_key
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
@@ -16,26 +17,40 @@ AMOUNT_DECIMALS = 6
 SMALLEST_TRANSFER_CENTS = 1000
 
 
-def constant_runs(lines: DataFrame) -> DataFrame:
-    """Compress one `amount` per line and date into runs of consecutive days, `valid_from` to `valid_to`."""
-    days = by_date(*LINE)
-    starts_run = ~F.col("amount").eqNullSafe(on_day_before("amount", days))
-    return (
-        lines.withColumn("start", F.when(starts_run, F.col("date")))
-        .withColumn("valid_from", F.max("start").over(days))
-        .groupBy(*LINE, "valid_from", "amount")
-        .agg(F.max("date").alias("valid_to"))
+def share_intervals(stock: DataFrame) -> DataFrame:
+    """The runs of consecutive days, `valid_from` to `valid_to`, on which a position's share count stayed the same."""
+    series, position = ["owner_id", "source"], ["owner_id", "source", "name"]
+    days = by_date(*position)
+
+    def constant_runs(rows: DataFrame) -> DataFrame:
+        starts_run = ~F.col("amount").eqNullSafe(on_day_before("amount", days))
+        return (
+            rows.distinct()
+            .groupBy(*position, "date")
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("start", F.when(starts_run, F.col("date")))
+            .withColumn("valid_from", F.max("start").over(days))
+            .groupBy(*position, "valid_from", "amount")
+            .agg(F.max("date").alias("valid_to"))
+        )
+
+    usable = stock.dropna(subset=["source", "name", "amount"])
+    last_dates = usable.groupBy(*series).agg(F.max("date").alias("last_date"))
+    return splittable_join(apply_per_key(usable, position, constant_runs), last_dates, series).selectExpr(
+        *position, "valid_from", "valid_to", "amount", "valid_to = last_date AS is_current"
     )
 
 
-def share_intervals(stock: DataFrame) -> DataFrame:
-    """The intervals during which a position's share count stayed the same."""
-    usable = stock.dropna(subset=["source", "name", "amount"]).withColumn("category", F.lit("stock"))
-    runs = constant_runs(usable.distinct().groupBy(*LINE, "date").agg(F.sum("amount").alias("amount")))
-    last_dates = usable.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
-    return splittable_join(runs, last_dates, SERIES).selectExpr(
-        "owner_id", "source", "name", "valid_from", "valid_to", "amount", "valid_to = last_date AS is_current"
-    )
+def run_edges(holdings: DataFrame) -> DataFrame:
+    """Each position's `amount` per date and what lies either side of it, less the days amid a run of equal amounts."""
+    days = by_date(*LINE)
+    lines = holdings.groupBy(*LINE, "date").agg(F.round(F.sum("amount"), AMOUNT_DECIMALS).alias("amount"))
+    neighbours = {
+        "last_seen": F.lag("date").over(days),
+        "last_amount": F.lag("amount").over(days),
+        "next_seen": F.lead("date").over(days),
+    }
+    return lines.withColumns(neighbours).where("NOT (amount <=> last_amount AND datediff(next_seen, last_seen) <=> 2)")
 
 
 def moves(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,20 +60,13 @@ def moves(tables: Mapping[str, DataFrame]) -> DataFrame:
     edges of a run of equal amounts, so just those meet the source's calendar.
     """
     usable = {category: rows.dropna(subset=["source", "name", "amount"]) for category, rows in tables.items()}
-    distinct = as_holdings({category: rows.distinct() for category, rows in usable.items()})
-    lines = distinct.groupBy(*LINE, "date").agg(F.round(F.sum("amount"), AMOUNT_DECIMALS).alias("amount"))
-    calendar = as_holdings(usable).select(*SERIES, "date").distinct().withColumns(
-        {"before": F.lag("date").over(by_date(*SERIES)), "after": F.lead("date").over(by_date(*SERIES))}
+    edges, dates = along_lines(usable, run_edges), by_date(*SERIES)
+    calendar = (
+        as_holdings(usable)
+        .select(*SERIES, "date")
+        .distinct()
+        .withColumns({"before": F.lag("date").over(dates), "after": F.lead("date").over(dates)})
     )
-    days = by_date(*LINE)
-    edges = lines.withColumns(
-        {
-            "last_seen": F.lag("date").over(days),
-            "last_amount": F.lag("amount").over(days),
-            "next_seen": F.lead("date").over(days),
-        }
-    ).where("NOT (amount <=> last_amount AND datediff(next_seen, last_seen) <=> 2)")
-
     arrival = """
         CASE
             WHEN before IS NULL THEN NULL
@@ -118,7 +126,7 @@ def holding_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buys and sells that the stock and crypto snapshots imply."""
-    return moves({category: Inputs(spark, data_dir).snapshots(category) for category in INVESTMENTS})
+    return moves(Inputs(spark, data_dir).snapshot_tables(*INVESTMENTS))
 
 
 def own_transfer_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,13 @@ class Inputs:
         """The stored rows of one category."""
         return self.read(f"{category}_snapshots")
 
+    def snapshot_tables(self, *categories: str) -> dict[str, DataFrame]:
+        """The stored rows by category, of these or by default of all."""
+        return {category: self.snapshots(category) for category in categories or CATEGORIES}
+
     def holdings(self, *categories: str) -> DataFrame:
         """The stored rows of these categories, by default all, in one shape."""
-        return as_holdings({category: self.snapshots(category) for category in categories or CATEGORIES})
-
-    def distinct_holdings(self, *categories: str) -> DataFrame:
-        """Like `holdings`, but rows that are equal in all of their table's columns count once."""
-        return as_holdings({category: self.snapshots(category).distinct() for category in categories})
+        return as_holdings(self.snapshot_tables(*categories))
 
     def _kept(self, table: str) -> Table:
         return Table(self.spark, f"{self.folder}/{table.removesuffix('_snapshots')}", TABLES[table])

@@ -3,8 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.rows import account, day, entries, fetch, owner, position, registered, stored
+from tests.rows import account, day, entries, fetch, owner, position, registered, stored, write_table
 from tests.support import assert_rows
 from worthline import cli
 from worthline.functions.date_range import DateRange
@@ -81,6 +82,20 @@ def test_daily_run_leaves_the_total_view_over_the_merged_tables(spark, inputs, t
     assert_rows(view, "date total_balance", [(day(-1), 50.0), (day(0), 105.0), (day(0), 20.0), (day(1), 210.0)])
 
 
+def test_a_site_with_banks_only_needs_no_other_tables_but_a_feed_needs_its_lookups(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        inputs.payloads("bank")
+    for table in ("owner_configs", "account_registry", "bank_payloads", "fx_rates"):
+        write_table(tmp_path / f"{table}.parquet", table, ROWS.get(table, []))
+
+    assert_rows(daily.run(inputs, Warehouse(spark, inputs.folder)).summary, "source change", [("bank-accounts", 110.0)])
+
+    write_table(tmp_path / "broker_payloads.parquet", "broker_payloads", [])
+    with pytest.raises(AnalysisException):
+        inputs.read("broker_products")
+
+
 def test_run_for_a_date_range_collects_and_complains_about_nothing_else(inputs, warehouse):
     daily.run(inputs, warehouse, dates=DateRange(end=str(day(0))))
     assert_rows(warehouse.holdings(), "date name value", HOLDINGS[:4])

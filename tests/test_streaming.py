@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import account, at, chain_token, day, entries, fetch, page, position, quote, stored, wallet, write_table
 from tests.support import assert_rows
 from worthline import cli
+from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import TABLES
+from worthline.sources.schemas import TABLES, ddl
 from worthline.sources.table import Table
 from worthline.streaming.jobs import stream_job
 from worthline.warehouse.layout import Warehouse
@@ -80,6 +81,17 @@ def test_bank_stream_overrides_history_but_a_late_older_fetch_only_adds(site):
     assert_rows(site.read("quarantine/bank"), "fetch_id", [(3,)])
 
 
+def test_bank_and_broker_streams_share_the_bank_table_and_read_folders_partitioned_by_date(spark, site):
+    accounts = [fetch(on, date=day(on), accounts=[account("A", "1")]) for on in (0, 1)]
+    landing = spark.createDataFrame(accounts, ddl(TABLES["bank_payloads"])).write.mode("append").partitionBy("date")
+    landing.parquet(str(site.folder / "bank_payloads.parquet"))
+    site.land(broker_payloads=[fetch(1, totals=entries(totalCash="5", cashFundCompensationCurrency="EUR"))])
+
+    side_by_side(spark, [lambda: site.deliver("bank"), lambda: site.deliver("broker")])
+
+    assert_rows(site.read("bank"), "date name", [(day(0), "A"), (day(1), "A"), (day(0), "Flatex")])
+
+
 def test_broker_stream_recovers_from_a_stop_between_its_two_tables(site, crash_once):
     site.land(broker_products=[{"product_id": "1", "name": "Share", "currency": "EUR"}])
     answer = fetch(1, positions=[position("1", "2")], totals=entries(totalCash="5", cashFundCompensationCurrency="EUR"))

@@ -36,6 +36,12 @@ def test_creating_again_keeps_the_rows_and_opening_finds_the_schema(spark, table
     assert_rows(reopened, "n", [(1,), (2,)])
 
 
+def test_first_rows_load_once_when_several_jobs_create_a_table_at_once(spark, tmp_path, dated):
+    table = Table(spark, str(tmp_path), {"date": "date", "n": "bigint"})
+    side_by_side(spark, [lambda: table.create(dated((0, 1)))] * 3)
+    assert_rows(table.read(), "n", [(1,)])
+
+
 def test_replacing_a_date_leaves_other_dates_and_earlier_readers_alone(table, dated):
     before, earlier_reader = table.current(), table.read()
     after = table.replace(dated((1, 5)), [SECOND])

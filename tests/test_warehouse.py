@@ -52,6 +52,19 @@ def test_merge_creates_the_table_is_idempotent_and_keeps_other_dates_files(wareh
     assert table.current().changed_since(before) == [str(day(0))]
 
 
+def test_merge_starts_over_when_another_writer_changes_its_date(warehouse, bank_rows, monkeypatch):
+    table = warehouse.table("bank").create(bank_rows(stored("Stored")))
+
+    def write_after_a_rival(rows, **options):
+        monkeypatch.undo()
+        upsert(warehouse.table("bank"), bank_rows(stored("Rival")))
+        return table.write(rows, **options)
+
+    monkeypatch.setattr(table, "write", write_after_a_rival)
+    upsert(table, bank_rows(stored("Own")))
+    assert_rows(table.read(), "name", [("Stored",), ("Rival",), ("Own",)])
+
+
 def test_partial_batch_is_cast_and_leaves_other_columns_alone(warehouse, bank_rows):
     table = warehouse.table("bank").create(bank_rows(stored("A", iban="ZZ1", balance=1.0)))
     keys = bank_rows(stored("A"), stored("B"))

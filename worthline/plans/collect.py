@@ -15,7 +15,7 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import PROVENANCE
 from worthline.sources.scratch import Scratch, output_folder
-from worthline.sources.table import Table, dates_of
+from worthline.sources.table import Table, dates_of, redone_on_conflict
 from worthline.sources.wallet_bodies import KINDS
 from worthline.warehouse.layout import Warehouse
 from worthline.warehouse.upsert import upsert
@@ -36,6 +36,7 @@ def screen(warehouse: Warehouse, category: str, candidates: DataFrame, scratch:
     return rows
 
 
+@redone_on_conflict
 def update_quarantine(quarantine: Table, candidates: DataFrame) -> None:
     """Record which of the candidates' fetches fail.
 

@@ -26,7 +26,10 @@ _MALFORMED = "_malformed_record"
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell as text under its header's name. A file whose header differs from the others' is an error."""
+    """Every cell as text under its header's name. A file whose header differs from the others' is an error.
+
+    Cells may hold line breaks, so Spark cannot split a file. Deliver a large import as many files.
+    """
     # Spark's default null text is empty, which would turn quoted empty cells into nulls as well.
     reader = spark.read.options(**CSV_FORMAT, nullValue=uuid.uuid4().hex)
     declared = StructType([StructField(name, StringType()) for name in [*reader.csv(folder).columns, _MALFORMED]])

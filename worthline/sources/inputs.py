@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from worthline.operators.holdings import as_holdings
 from worthline.sources.files import Folder
 from worthline.sources.schemas import ANSWER_KEY, CATEGORIES, TABLES, ddl
-from worthline.sources.table import Table
+from worthline.sources.table import Table, empty_frame
+
+# The lookup tables that only one feed needs.
+_LOOKUP_FOR = {
+    "broker_products": "broker_payloads",
+    "coin_quotes": "crypto_payloads",
+    "chain_lookups": "crypto_payloads",
+}
 
 
 @dataclass(frozen=True)
@@ -36,10 +43,12 @@ class Inputs:
         return Folder(self.spark, self.folder).has(f"{table}.parquet") or self._kept(table).current().number > 0
 
     def read(self, table: str) -> DataFrame:
-        """All rows of the table."""
+        """All rows of the table. Beside configurations, an absent feed, its lookups or history read as empty."""
         kept = self._kept(table)
         if (version := kept.current()).number:
             return kept.read(version=version)
+        if self._goes_without(table):
+            return empty_frame(self.spark, kept.schema)
         return self.spark.read.schema(ddl(kept.schema)).parquet(self.path(table)).selectExpr(*kept.schema)
 
     def revise(self, table: str, rows: DataFrame, replaced_keys: DataFrame) -> None:
@@ -75,5 +84,10 @@ class Inputs:
         """The stored rows of these categories, by default all, in one shape."""
         return as_holdings(self.snapshot_tables(*categories))
 
+    def _goes_without(self, table: str) -> bool:
+        subject = _LOOKUP_FOR.get(table, table)
+        optional = subject.endswith(("_payloads", "_snapshots"))
+        return optional and not self.has(table) and not self.has(subject) and self.has("owner_configs")
+
     def _kept(self, table: str) -> Table:
         return Table(self.spark, f"{self.folder}/{table.removesuffix('_snapshots')}", TABLES[table])

@@ -12,16 +12,21 @@ their files, and no file is ever removed, so readers of an earlier version can a
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.sources.files import Folder
 from worthline.sources.schemas import Schema, ddl
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "manifest.json"
 _UNPARTITIONED = "all"
 
@@ -42,6 +47,21 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same dates in the meantime. Nothing was published; the job can be rerun."""
 
 
+def redone_on_conflict(change: Callable[..., None], attempts: int = 5) -> Callable[..., None]:
+    """Decorates a function that reads a table and writes it back, to start over if another writer came between."""
+
+    @wraps(change)
+    def persistent(*args, **kwargs) -> None:
+        for _ in range(attempts - 1):
+            try:
+                return change(*args, **kwargs)
+            except ConcurrentWriteError as conflict:
+                log.warning("%s; starting over", conflict)
+        return change(*args, **kwargs)
+
+    return persistent
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table, as its manifest has it."""
@@ -131,7 +151,9 @@ class Table:
         """Create the table if it is absent. Its first rows are part of that step, so they load only once."""
         base = self.current()
         if base.number == 0:
-            self.publish(base, {} if first_rows is None else self.write(first_rows))
+            # Of two jobs that set up a warehouse at once, the slower finds the table there.
+            with suppress(ConcurrentWriteError):
+                self.publish(base, {} if first_rows is None else self.write(first_rows))
         return self
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:

@@ -10,8 +10,11 @@ from worthline.sources.schemas import TABLES, ddl
 
 
 def landed_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    """The Parquet files that appear in a folder, as a stream with the table's declared schema.
+
+    If the folder is partitioned, for instance by date, one partition must be there when the stream starts.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

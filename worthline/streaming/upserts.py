@@ -18,7 +18,7 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Table
+from worthline.sources.table import Table, redone_on_conflict
 from worthline.streaming.ledger import file_batch, last_filed
 from worthline.streaming.runner import StreamJob
 from worthline.warehouse.layout import Warehouse
@@ -57,14 +57,20 @@ def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
                 return
             touched = last_filed(ledger).select("owner_id", "date").distinct()
             candidates = scratch.stage(splittable_join(ledger.read(dates), touched, touched.columns, "left_semi"))
-            rows, base = screen(warehouse, "crypto", candidates, scratch), table.current()
-            failures = warehouse.quarantine("crypto").read(dates)
-            standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
-            table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
+            rows = screen(warehouse, "crypto", candidates, scratch)
+            _withdraw_and_merge(table, dates, warehouse.quarantine("crypto").read(dates), rows)
 
     return StreamJob(payloads, absorb, f"{folder}/checkpoint")
 
 
+@redone_on_conflict
+def _withdraw_and_merge(table: Table, dates: Sequence[str], failures: DataFrame, rows: DataFrame) -> None:
+    """On these dates, remove the stored rows of failed fetches and merge the new rows, in one step."""
+    base = table.current()
+    standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
+    table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
+
+
 def _row_by_row(
     feed: str, payloads: DataFrame, inputs: Inputs, warehouse: Warehouse, categories: Sequence[str]
 ) -> StreamJob:

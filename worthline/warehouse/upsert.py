@@ -8,13 +8,14 @@ from worthline.operators.merge import INSERTED, KEPT, merge_rows
 from worthline.operators.relational import splittable_join
 from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Progress, Table, Version, dates_of
+from worthline.sources.table import Progress, Table, Version, dates_of, redone_on_conflict
 
 
 class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
 
 
+@redone_on_conflict
 def upsert(table: Table, batch: DataFrame, progress: Progress | None = None, unique_keys: bool = False) -> None:
     """Merge the batch by owner, date, source and name, rewriting only the dates it touches.
 

@@ -1,5 +1,6 @@
 """Merging, compacting and the catalog."""
 
+import os
 import uuid
 from random import Random
 
@@ -132,6 +133,12 @@ def test_catalog_view_follows_the_tables_and_a_second_setup_changes_nothing(spar
     assert warehouse.table("bank").read(version=merged).count() == 2
 
 
+def test_catalog_finds_a_warehouse_given_by_a_relative_path_with_a_space(spark, tables, tmp_path):
+    warehouse = Warehouse.with_own_database(spark, os.path.relpath(tmp_path / "our money"))
+    warehouse.set_up(Inputs(spark, os.path.relpath(tables(bank_snapshots=[stored(balance=1.0)]))))
+    assert_rows(spark.table(f"{warehouse.database}.total"), "total_balance", [(1.0,)])
+
+
 def test_catalog_view_has_the_rows_of_the_total_report(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database=f"test_{uuid.uuid4().hex}")
     warehouse.set_up(Inputs(spark, odd_dir))

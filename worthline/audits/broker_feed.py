@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.relational import greatest_per_key, splittable_join
+from worthline.operators.relational import splittable_join, top_per_key
 from worthline.sources.broker_entries import POSITION_ENTRIES, explode_positions, is_held
 from worthline.sources.inputs import Inputs
 
@@ -46,7 +46,7 @@ def sold_during_the_day(payloads: DataFrame) -> DataFrame:
     order = ["fetched_at", "fetch_id", "position"]
     sightings = held.select(*day, "product_id", *order, "quantity", "newest_fetch_id")
     return (
-        greatest_per_key(sightings, [*day, "product_id"], order)
+        top_per_key(sightings, [*day, "product_id"], [F.desc(name) for name in order], 1)
         .where("fetch_id != newest_fetch_id")
         .selectExpr(*day, "product_id", "fetch_id AS last_fetch_id", "try_cast(quantity AS bigint) AS amount")
     )

@@ -2,6 +2,14 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def choose(value: Column, choices: Mapping[str, object]) -> Column:
+    """The column or constant that `choices` lists under the value; null if there is none."""
+    return F.coalesce(*[F.when(value == key, F.lit(choice)) for key, choice in choices.items()])
+
 
 def case_sql(column: str, choices: Mapping[str, str], otherwise: str = "NULL") -> str:
     """SQL for the expression that `choices` lists under the column's text."""

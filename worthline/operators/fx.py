@@ -71,9 +71,14 @@ def converted(amount: str) -> Column:
     return F.when(F.col("conversion") == SAME, F.col(amount)).otherwise(_exchanged(amount))
 
 
+def any_null(amounts: Sequence[str]) -> Column:
+    """Whether one of these amounts is null."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in amounts))
+
+
 def conversion_fails(amounts: Sequence[str]) -> Column:
     """Whether the row is due to be converted although one of these amounts is null."""
-    return (F.col("conversion") == CONVERTED) & F.expr(" OR ".join(f"{name} IS NULL" for name in amounts))
+    return (F.col("conversion") == CONVERTED) & any_null(amounts)
 
 
 def apply_conversion(planned: DataFrame, amounts: Sequence[str], target: str) -> DataFrame:

@@ -77,11 +77,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that sorts last by `order` under each key. Rows that tie in `order` must be copies."""
-    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("position")
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Number all rows under each key from 1 in `position`, without sorting any key in a single task.
 

@@ -60,7 +60,7 @@ def convert_mixed_batches(stock: DataFrame, configs: DataFrame, rates: DataFrame
     planned = fx.with_conversion(with_owner_currency(stock, configs), rates, "owner_currency")
     opens, fails = ~F.col("currency").eqNullSafe(fx.BASE_CURRENCY), fx.conversion_fails(POSITION_AMOUNTS)
     open_batches = (
-        planned.where(opens | fails)
+        planned.where(opens | fx.any_null(POSITION_AMOUNTS))
         .groupBy(*_BATCH)
         .agg(F.bool_or(opens).alias("gate_open"), F.bool_or(fails).alias("dropped"))
         .where("gate_open")

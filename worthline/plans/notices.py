@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.collectors.screening import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, MISSING_PAGE, UNREADABLE
+from worthline.functions.choices import choose
 from worthline.operators.relational import union_all
 from worthline.plans.quarantine import feed_failures
 from worthline.sources.files import write_and_read
@@ -22,7 +23,7 @@ EXPLANATIONS = {
 
 def render_notices(failures: DataFrame) -> DataFrame:
     """One `message` per owner, date and source with failed fetches, however often it was tried."""
-    explanation = F.coalesce(*[F.when(F.col("reason") == reason, text) for reason, text in EXPLANATIONS.items()])
+    explanation = choose(F.col("reason"), EXPLANATIONS)
     sources = failures.groupBy("owner_id", "date", "source").agg(
         F.count_distinct("fetch_id").alias("failed_fetches"),
         F.array_join(F.sort_array(F.collect_set(explanation)), "; ").alias("why"),

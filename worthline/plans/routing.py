@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.functions.choices import choose
 from worthline.functions.text import is_missing
 from worthline.operators.owners import is_set
 from worthline.sources.inputs import Inputs
@@ -32,10 +33,8 @@ DEFAULT_NETWORKS = {"web3-solana": "mainnet", "cosmos": "osmosis"}
 def route_accounts(registry: DataFrame, configs: DataFrame) -> DataFrame:
     """The registry with each account's `source`, its provider in `route`, and the `decision` on it."""
     provider, category, route = F.lower("type"), F.col("category"), F.col("route")
-    served = F.coalesce(*[F.when(provider == name, served) for name, (served, _) in PROVIDERS.items()])
-    enabled = F.coalesce(
-        *[F.when(category == name, is_set(f"{name}_enabled")) for name in CATEGORIES], F.lit(False)
-    )
+    served = choose(provider, {name: served for name, (served, _) in PROVIDERS.items()})
+    enabled = choose(category, {name: F.col(f"{name}_enabled") for name in CATEGORIES}).eqNullSafe(True)
     lacks_access = F.when(route.isin(*ADDRESS_PROVIDERS), is_missing(F.col("wallet_address"))).otherwise(
         ~is_set("credential_present")
     )
@@ -68,14 +67,12 @@ def collectable_accounts(inputs: Inputs) -> DataFrame:
 def expand_calls(accounts: DataFrame) -> DataFrame:
     """One row per call that collects these routed accounts. A wallet's chains end at the first null."""
     route = F.col("route")
-    kinds = F.coalesce(*[F.when(route == name, F.lit(calls)) for name, (_, calls) in PROVIDERS.items()])
+    kinds = choose(route, {name: calls for name, (_, calls) in PROVIDERS.items()})
     first_null = F.array_position(F.array_append(F.transform("chains", F.isnull), True), True)
     chains = F.when(F.col("kind") == "evm", F.slice("chains", 1, first_null - 1)).otherwise(
         F.array(F.lit(None).cast("string"))
     )
-    network = F.coalesce(
-        *[F.when(route == name, F.coalesce("network", F.lit(usual))) for name, usual in DEFAULT_NETWORKS.items()]
-    )
+    network = choose(route, {name: F.coalesce("network", F.lit(usual)) for name, usual in DEFAULT_NETWORKS.items()})
     calls = accounts.withColumn("kind", F.explode(kinds))
     return calls.select("*", F.posexplode(chains).alias("index", "chain")).select(
         "account_id",

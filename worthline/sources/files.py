@@ -17,6 +17,10 @@ class Folder:
     def _at(self, relative: str):
         return self._new_path(f"{self.path}/{relative}")
 
+    def absolute_path(self) -> str:
+        """The folder's path with its file system spelled out, which means the same from anywhere."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def has(self, relative: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._fs.exists(self._at(relative))

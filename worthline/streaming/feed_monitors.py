@@ -64,8 +64,8 @@ def window_counts(facts: DataFrame) -> DataFrame:
 def fetches(*feeds: DataFrame) -> DataFrame:
     """Every fetch, under the earliest day on which a run that it could extend may have ended."""
     columns = ("fetch_id", "owner_id", "account_id", "fetched_at")
-    rows = union_all(rows.selectExpr(f"'{feed}' AS feed", *columns) for feed, rows in zip(FEEDS, feeds, strict=True))
-    return rows.withColumn("day", utc_date(earlier_by("fetched_at", RUN_PAUSE)))
+    named = (rows.selectExpr(f"'{feed}' AS feed", *columns) for feed, rows in zip(FEEDS, feeds, strict=True))
+    return union_all(named).withColumn("day", utc_date(earlier_by("fetched_at", RUN_PAUSE)))
 
 
 def assign_runs(facts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from worthline.functions.money import scaled_sum_sql
 from worthline.operators.owners import category_label_sql
+from worthline.sources.files import Folder
 from worthline.sources.schemas import CATEGORIES, SNAPSHOTS, VALUE_COLUMN, ddl
 from worthline.sources.table import Table
 
@@ -26,7 +27,7 @@ class Database:
 
     def create(self, location: str) -> None:
         """Create the database if it is absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self._absolute(location))}")
 
     def show(self, category: str, table: Table) -> None:
         """Create the category's table if it is absent, and point its partitions at the current version.
@@ -34,10 +35,10 @@ class Database:
         The catalog remembers which version it shows, so only the dates changed since then are touched, and
         a call that was cut short is made up for by the next.
         """
-        name = f"{self.name}.{category}"
+        name, data_path = f"{self.name}.{category}", self._absolute(table.data_path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SNAPSHOTS[category])}) USING parquet"
-            f" PARTITIONED BY (date) LOCATION {_quoted(table.data_path)}"
+            f" PARTITIONED BY (date) LOCATION {_quoted(data_path)}"
             f" TBLPROPERTIES ('{_SHOWN_VERSION}' = '0')"
         )
         shown, current = table.version(int(self._property(name, _SHOWN_VERSION))), table.current()
@@ -50,7 +51,7 @@ class Database:
         added = []
         for date in set(current.changed_since(shown)) & set(current.folders):
             (folder,) = current.folders[date]
-            location = _quoted(f"{table.data_path}/{folder}")
+            location = _quoted(f"{data_path}/{folder}")
             if date in known:
                 self.spark.sql(f"ALTER TABLE {name} PARTITION (date = '{date}') SET LOCATION {location}")
             else:
@@ -64,7 +65,7 @@ class Database:
 
         It stores nothing, so it always shows the tables as they are.
         """
-        name = f"{self.name}.{TOTAL_VIEW}"
+        name, configs_path = f"{self.name}.{TOTAL_VIEW}", self._absolute(configs_path)
         if self.spark.catalog.tableExists(name) and self._property(name, _LABELS_PATH) == configs_path:
             return
         holdings = " UNION ALL ".join(
@@ -85,6 +86,10 @@ class Database:
             """
         )
 
+    def _absolute(self, path: str) -> str:
+        """The catalog would take a relative path to lie in Spark's own warehouse folder."""
+        return Folder(self.spark, path).absolute_path()
+
     def _property(self, name: str, key: str) -> str:
         return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{key}')").first()["value"]
 

@@ -16,7 +16,7 @@ from worthline.sources.scratch import Scratch
 
 LARGEST_BROADCAST_BYTES = 32 << 20
 
-# The fewest bytes of compressed answers that are worth a task of their own, and the most that need help to get one.
+# Fewer bytes of Parquet than the first are not worth a task. Spark gives each row group, the second, one anyway.
 _SMALLEST_TASK_BYTES, _ROW_GROUP_BYTES = 128 << 10, 128 << 20
 
 
@@ -37,7 +37,7 @@ def broadcast_if_small(lookup: DataFrame, largest_bytes: int = LARGEST_BROADCAST
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal out rows whose files are too few and too small to occupy all cores, ahead of costly parsing."""
+    """Deal out rows whose files are too few and too small to occupy all cores, ahead of costly work on them."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:

@@ -45,9 +45,10 @@ def test_rows_are_numbered_across_the_ranges_that_a_hot_key_spans(cluster_like,
     assert_rows(numbered, "key n position", expected)
 
 
-def test_next_event_is_found_within_and_across_hours(spark):
+def test_next_event_is_found_within_and_across_minutes(spark):
     draw = Random(1)
-    events = sorted((draw.choice("aab"), at(draw.choice([0, 59, 60, 61, 9000])), number) for number in range(60))
+    minutes = [0, 0.5, 59, 59.99, 60, 61, 9000]
+    events = sorted((draw.choice("aab"), at(draw.choice(minutes)), number) for number in range(60))
     linked = with_next_event(spark.createDataFrame(events, "key string, t timestamp, id int"), ["key"], ["t", "id"])
     following = [*events[1:], (None, None, None)]
     expected = [(event[2], after[2] if after[0] == event[0] else None) for event, after in zip(events, following)]

@@ -1,6 +1,8 @@
 """Writes to a table are all or nothing, and touch only their own dates."""
 
+import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -80,10 +82,12 @@ def test_many_appends_are_gathered_into_few_folders(table, dated):
     assert_rows(table.read(), "n", [(n,) for n in (1, 2, *added)])
 
 
-def test_the_newest_of_many_versions_is_found(table):
+def test_the_newest_of_many_versions_is_found_also_when_the_oldest_is_gone(table, tmp_path):
     for number in range(2, 20):
         table.publish(table.current(), {})
         assert table.current().number == number
+    shutil.rmtree(min((tmp_path / "versions").iterdir()))
+    assert table.current().number == 19
 
 
 def test_only_folders_that_no_kept_version_uses_are_retired(table, dated):
@@ -122,6 +126,12 @@ def test_scratch_lies_under_the_checkpoint_folder_and_removes_only_itself(spark,
     assert list(tmp_path.glob("worthline/*")) == [Path(kept.path)]
 
 
+def test_scratch_refuses_to_fall_back_on_a_local_folder_on_a_cluster():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_cleanup_removes_the_scratch_folders_of_its_block_and_no_others(spark, scratch):
     earlier = scratch.stage(spark.range(2))
     with scratch_cleanup():

@@ -77,7 +77,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Number all rows under each key from 1 in `position`, without sorting any key in a single task.
 
     The rows are cut into ranges of similar size and numbered within each. Only a key that crosses into a

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worthline.functions.utc import time_slot
 from worthline.operators.relational import overall, splittable_join
 
-_SLOT = timedelta(hours=1)
+_SLOT = timedelta(minutes=1)
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -26,7 +26,7 @@ def with_next_event(events: DataFrame, keys: Sequence[str], fields: Sequence[str
     """Add `next`: a struct of the `fields` of the key's following event, or null for its last.
 
     Events are ordered by `fields`, which start with a timestamp and are distinct within a key. They are
-    sorted an hour at a time, and only each hour's first event takes part in the sort across hours, so a
+    sorted a minute at a time, and only each minute's first event takes part in the sort across minutes, so a
     key with very many events is spread over many tasks.
     """
     event = F.struct(*fields)

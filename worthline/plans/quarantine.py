@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.collectors.feeds import Collectors
 from worthline.collectors.screening import failed_fetches
-from worthline.operators.relational import union_all
+from worthline.operators.relational import splittable_join, union_all
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import ANSWER_KEY, FEEDS, TABLE_FEEDS
@@ -25,7 +25,8 @@ def export_failed_fetches(inputs: Inputs, folder: str, scratch: Scratch) -> Data
 
     def export(feed: str) -> DataFrame:
         failures = scratch.stage(feed_failures(inputs, feed, scratch))
-        raw = inputs.payloads(feed).join(failures.select("fetch_id", "job", "reason"), "fetch_id")
+        reasons = failures.select("fetch_id", "job", "reason")
+        raw = splittable_join(inputs.payloads(feed), reasons, ["fetch_id"], "inner")
         once = raw.dropDuplicates(["job", *ANSWER_KEY[feed]]).hint("rebalance", "job", "date")
         once.write.partitionBy("job", "date").parquet(f"{folder}/{feed}")
         return failures

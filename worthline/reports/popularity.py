@@ -1,11 +1,11 @@
 """Which stocks and coins are held, by how many owners, and alongside what."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
 from worthline.operators.holdings import INVESTMENTS
-from worthline.operators.relational import on_latest_date, overall, splittable_join
+from worthline.operators.relational import number_rows, on_latest_date, overall, splittable_join
 from worthline.operators.similarity import similar_sets
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.sources.files import write_and_read
@@ -21,10 +21,10 @@ SMALLEST_PORTFOLIO, LEAST_SIMILARITY = 5, 0.6
 _SKETCH_BITS = 14
 
 
-def league(holdings: DataFrame, places: int = 20) -> DataFrame:
+def league(holdings: DataFrame, scratch: Scratch, places: int = 20) -> DataFrame:
     """The most widely held symbols of each category and date, with their place on the day before.
 
-    Ranking comes after the owners are counted, so it sorts one row per symbol.
+    That earlier place may be any, so all symbols are ranked, once their owners have been counted.
     """
     symbols = (
         holdings.where("symbol IS NOT NULL")
@@ -34,9 +34,9 @@ def league(holdings: DataFrame, places: int = 20) -> DataFrame:
             sum_money("if(currency = 'EUR', value, NULL)").alias("eur_value"),
         )
     )
-    table = Window.partitionBy("category", "date").orderBy(F.desc("holders"), F.desc("eur_value"), "symbol")
     return (
-        symbols.withColumn("position", F.row_number().over(table))
+        number_rows(symbols, ["category", "date"], [F.desc("holders"), F.desc("eur_value"), "symbol"], scratch)
+        .withColumn("position", F.col("position").cast("int"))
         .withColumn("previous_position", on_day_before("position", by_date("category", "symbol")))
         .where(F.col("position") <= places)
         .select("category", "date", "position", "symbol", "holders", "eur_value", "previous_position")
@@ -100,7 +100,7 @@ def overlapping_portfolios(stock: DataFrame, scratch: Scratch) -> DataFrame:
 
 def asset_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most widely held stocks and coins of each day."""
-    return league(Inputs(spark, data_dir).holdings(*INVESTMENTS))
+    return league(Inputs(spark, data_dir).holdings(*INVESTMENTS), Scratch(spark, "league"))
 
 
 def co_held_assets(spark: SparkSession, data_dir: str) -> DataFrame:

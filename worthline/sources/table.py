@@ -110,9 +110,12 @@ class Table:
     def current(self) -> Version:
         """The newest published version; number 0 if the table does not exist yet.
 
-        Versions are numbered without gaps, so it is found without listing the many that a stream leaves.
+        Versions are numbered without gaps, so the many that a stream leaves need not be listed, unless someone
+        has removed the oldest.
         """
-        beyond = 1
+        if not self._is_published(1):
+            return self.version(max(map(int, self._versions.names()), default=0))
+        beyond = 2
         while self._is_published(beyond):
             beyond *= 2
         first_free = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._is_published(n))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from worthline.collectors.screening import missing_pages
 from worthline.functions.utc import days_touched, micros, time_slot, utc_date
+from worthline.operators.relational import splittable_join
 from worthline.sources.wallet_bodies import FIRST_PAGE, read_bodies
 from worthline.streaming.ledger import Monitor
 
@@ -54,19 +55,24 @@ def wallet_and_pool_facts(payloads: DataFrame) -> DataFrame:
 def match_pool_fetches(facts: DataFrame) -> DataFrame:
     """Each wallet fetch with the earliest pool fetch of its account that follows in time, if any.
 
-    Time is cut into slots as long as the allowed delay, and a pool fetch also shows in the slot before its
-    own. One backward sweep per account and slot then finds every match without forming pairs.
+    No pairs are formed. One backward sweep runs within each minute of an account, and another over just the
+    first pool fetch of each minute, so an account with very many fetches is spread over many tasks.
     """
-    slot = time_slot("fetched_at", POOL_FETCH_DELAY)
-    slots = F.when(F.col("is_pool"), F.array(slot - 1, slot)).otherwise(F.array(slot))
-    from_then_on = Window.partitionBy("day", "account_id", "slot").orderBy(F.desc("fetched_at"))
-    next_pool = F.min(F.when(F.col("is_pool"), F.struct("fetched_at", "fetch_id"))).over(from_then_on)
+    minute = ["day", "account_id", "minute"]
+    fetches = facts.distinct().withColumn("minute", time_slot("fetched_at", timedelta(minutes=1)))
+    first_pool = F.min(F.when(F.col("is_pool"), F.struct("fetched_at", "fetch_id")))
+    rest_of_minute = Window.partitionBy(*minute).orderBy(F.desc("fetched_at"))
+    backwards = Window.partitionBy("day", "account_id").orderBy(F.desc("minute"))
+    later_minutes = (
+        fetches.groupBy(*minute)
+        .agg(first_pool.alias("first"))
+        .select(*minute, F.min("first").over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("later"))
+    )
+    wallets = fetches.withColumn("pool", first_pool.over(rest_of_minute)).where("NOT is_pool")
     delay = F.unix_micros("pool.fetched_at") - F.unix_micros("fetched_at")
     return (
-        facts.distinct()
-        .withColumn("slot", F.explode(slots))
-        .withColumn("pool", next_pool)
-        .where("NOT is_pool")
+        splittable_join(wallets, later_minutes, minute)
+        .withColumn("pool", F.coalesce("pool", "later"))
         .withColumn("pool", F.when(delay <= micros(POOL_FETCH_DELAY), F.col("pool")))
         .selectExpr(
             "day",

@@ -3,6 +3,8 @@
 Every delivery is absorbed by a newly built job, so each one is also a resume from the checkpoint.
 """
 
+import json
+import shutil
 import uuid
 from pathlib import Path
 
@@ -121,6 +123,26 @@ def test_wallet_stream_holds_pages_back_and_withdraws_a_fetch_that_a_stray_page_
     assert_rows(site.read("quarantine/crypto"), "fetch_id reason", [(2, "unreadable")])
 
 
+def test_wallet_stream_reads_json_lines_and_sets_corrupt_ones_aside(site, tmp_path_factory):
+    site.land(chain_lookups=chain_token("ua", "A"), coin_quotes=[quote("A", 1)])
+    first, last = (json.dumps(row, default=str) for row in (page(1, "", "k", ua="5"), page(1, "k", None)))
+    landing = tmp_path_factory.mktemp("lines")
+
+    # The cut-off line is made up for the test.
+    for number, (lines, expected) in enumerate([([first, last[:-1]], []), ([last], [("A", 5.0)])]):
+        (landing / f"{number}.json").write_text("\n".join(lines))
+        assert cli.main(["stream", "wallets", "--inputs", str(site.folder), "--json", str(landing)]) == 0
+        assert_rows(site.read("crypto"), "name amount", expected)
+        assert_rows(site.read("quarantine/crypto_lines"), "line", [(last[:-1],)])
+
+
+def test_stream_that_lost_its_checkpoint_stops_instead_of_skipping_or_doubling_rows(site):
+    site.deliver("daily_summary", bank_snapshots=[stored(balance=1.0)])
+    shutil.rmtree(site.folder / "streams/daily_summary/checkpoint")
+    with pytest.raises(StreamingQueryException, match="outlived its checkpoint"):
+        site.deliver("daily_summary", bank_snapshots=[stored("B", balance=2.0)])
+
+
 def test_summary_takes_late_rows_moves_on_with_the_date_and_ignores_a_replay(site):
     columns = "date total_today total_yesterday total_change_pct"
     site.deliver("daily_summary", bank_snapshots=[stored(balance=0.004), stored(on=-2, balance=99.0)])

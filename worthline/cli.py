@@ -21,7 +21,7 @@ from worthline.sources.rate_files import import_rates
 from worthline.sources.schemas import CATEGORIES, FEEDS
 from worthline.sources.scratch import Scratch, scratch_cleanup
 from worthline.sources.table import Table
-from worthline.streaming.jobs import STREAM_NAMES, UPSERTS, stream_job
+from worthline.streaming.jobs import STREAM_NAMES, UPSERTS, json_stream_job, stream_job
 from worthline.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     inputs, warehouse = Inputs(spark, args.inputs), _warehouse(spark, args)
     if args.name in UPSERTS:
         warehouse.set_up(inputs)
-    query = stream_job(args.name, inputs, warehouse, args.files_per_batch).start(args.every)
+    if args.json:
+        job = json_stream_job(args.name, args.json, inputs, warehouse, args.files_per_batch)
+    else:
+        job = stream_job(args.name, inputs, warehouse, args.files_per_batch)
+    query = job.start(args.every)
     try:
         query.awaitTermination()
     finally:
@@ -183,6 +187,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAM_NAMES)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up)")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--json", metavar="FOLDER", help="merge the answers that land there as JSON lines instead")
 
     add("totals", _totals, inputs, warehouse, dates, output)
 

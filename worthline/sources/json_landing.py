@@ -1,6 +1,9 @@
 """Loading folders of landed JSON lines into a feed's typed table, each answer once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from worthline.functions.strict_json import parse_json_sql, with_fields
 from worthline.session import side_by_side
@@ -11,13 +14,13 @@ from worthline.sources.table import Table, dates_of
 CORRUPT_LINE = {"file": "string", "line": "string"}
 
 
-def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One row per line under the folder, in the feed's schema plus `file` and `line`.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
+    """One row per line under the folder, in the feed's schema plus `file` and `line`, as a table or a stream.
 
     `line` keeps the raw text of a corrupt line and is otherwise null. A line is corrupt if it is not valid
     JSON of the feed's types as a whole, or does not say which fetch it belongs to.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
+    lines = reader.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
     schema = PAYLOADS[feed]
     answer = parse_json_sql("value", f"struct<{ddl(schema)}>", forgive_types=False)
     corrupt = " OR ".join(f"{name} IS NULL" for name in (*FETCH, *ANSWER_KEY[feed]))
@@ -25,8 +28,22 @@ def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return parsed.selectExpr(*schema, "file", f"if({corrupt}, value, NULL) AS line")
 
 
+def sort_out_lines(lines: DataFrame, take_answers: Callable[[DataFrame], None], quarantine: Table) -> None:
+    """Parse the lines once, hand on the sound answers, and add the corrupt lines that the quarantine lacks."""
+    with Scratch(quarantine.spark, "json-landing") as scratch:
+        parsed = scratch.stage(lines)
+        answers = parsed.where("line IS NULL").drop(*CORRUPT_LINE)
+        corrupt = parsed.where("line IS NOT NULL").select(*CORRUPT_LINE)
+
+        def set_aside() -> None:
+            if not corrupt.isEmpty():
+                quarantine.append(corrupt.subtract(quarantine.read()))
+
+        side_by_side(quarantine.spark, [lambda: take_answers(answers), set_aside])
+
+
 def ingest_json(folder: str, feed: str, table: Table, quarantine: Table) -> None:
-    """Add the answers that the table lacks, and the corrupt lines that the quarantine lacks.
+    """Add the answers that the table lacks, and set corrupt lines aside.
 
     Loading the same files again adds nothing. Only the dates that the files mention are read for that.
     """
@@ -36,18 +53,7 @@ def ingest_json(folder: str, feed: str, table: Table, quarantine: Table) -> None
         known = table.read(dates_of(answers)).select(*key)
         table.append(answers.dropDuplicates(key).join(known, key, "left_anti"))
 
-    def set_aside(corrupt: DataFrame) -> None:
-        quarantine.append(corrupt.subtract(quarantine.read()))
-
-    with Scratch(table.spark, "json-landing") as scratch:
-        lines = scratch.stage(read_lines(table.spark, folder, feed))
-        side_by_side(
-            table.spark,
-            [
-                lambda: load(lines.where("line IS NULL").select(*PAYLOADS[feed])),
-                lambda: set_aside(lines.where("line IS NOT NULL").select(*CORRUPT_LINE)),
-            ],
-        )
+    sort_out_lines(read_lines(table.spark.read, folder, feed), load, quarantine)
 
 
 def landing_tables(spark: SparkSession, root: str, feed: str) -> tuple[Table, Table]:

@@ -1,23 +1,24 @@
 """The streaming jobs by name, wired to landing folders and a warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from worthline.sources.inputs import Inputs
+from worthline.sources.json_landing import landing_tables, read_lines, sort_out_lines
 from worthline.sources.schemas import CATEGORIES
 from worthline.streaming.balance_alerts import BALANCE_ALERTS
 from worthline.streaming.candles import QUOTE_CANDLES
 from worthline.streaming.feed_monitors import LANDING_HEALTH, RUN_SESSIONS
-from worthline.streaming.runner import StreamJob, landed_files
+from worthline.streaming.runner import StreamJob, batched_reader, landed_files
 from worthline.streaming.summary import summary_job
 from worthline.streaming.upserts import bank_upserts, broker_upserts, wallet_upserts
 from worthline.streaming.wallet_monitors import PAGE_ASSEMBLY, WALLET_POOL_PAIRS
 from worthline.warehouse.layout import Warehouse
 
-UPSERTS = {
-    "bank": (bank_upserts, "bank_payloads"),
-    "broker": (broker_upserts, "broker_payloads"),
-    "wallets": (wallet_upserts, "crypto_payloads"),
-}
+# The jobs that merge into the snapshot tables, each with the feed it reads.
+UPSERTS = {"bank": (bank_upserts, "bank"), "broker": (broker_upserts, "broker"), "wallets": (wallet_upserts, "crypto")}
+
 MONITORS = {
     "page_assembly": PAGE_ASSEMBLY,
     "wallet_pool_pairs": WALLET_POOL_PAIRS,
@@ -38,10 +39,26 @@ def stream_job(name: str, inputs: Inputs, warehouse: Warehouse, files_per_batch:
 
     folder = f"{warehouse.root}/streams/{name}"
     if name in UPSERTS:
-        build, table = UPSERTS[name]
-        return build(stream(table), inputs, warehouse)
+        build, feed = UPSERTS[name]
+        return build(stream(f"{feed}_payloads"), inputs, warehouse)
     if name in MONITORS:
         return MONITORS[name].job(folder, *map(stream, MONITORS[name].tables))
     if name == SUMMARY:
         return summary_job(folder, {category: stream(f"{category}_snapshots") for category in CATEGORIES})
     raise ValueError(f"There is no stream {name!r}; the streams are {', '.join(STREAM_NAMES)}")
+
+
+def json_stream_job(
+    name: str, folder: str, inputs: Inputs, warehouse: Warehouse, files_per_batch: int | None = None
+) -> StreamJob:
+    """One of the merging jobs over answers that land as JSON lines under a folder. Corrupt lines are set aside."""
+    if name not in UPSERTS:
+        raise ValueError(f"Only the streams {', '.join(UPSERTS)} can read JSON lines")
+    build, feed = UPSERTS[name]
+    job = build(read_lines(batched_reader(inputs.spark, files_per_batch), folder, feed), inputs, warehouse)
+    _, quarantine = landing_tables(inputs.spark, warehouse.root, feed)
+
+    def absorb(lines: DataFrame, batch_id: int) -> None:
+        sort_out_lines(lines, lambda answers: job.absorb(answers, batch_id), quarantine)
+
+    return replace(job, absorb=absorb)

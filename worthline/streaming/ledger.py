@@ -11,16 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Table, Version, dates_of, empty_frame
+from worthline.sources.table import Progress, Table, Version, dates_of, empty_frame
 from worthline.streaming.runner import StreamJob
 
-_LAST_BATCH = "last_batch"
+_LAST_BATCH, _QUERY = "last_batch", "query"
+
+
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one under which its tables were filled, so its batch numbers mean nothing."""
 
 
 def file_batch(ledger: Table, facts: DataFrame, batch_id: int) -> list[str]:
     """Append a batch's facts exactly once, and return the days they fall on, also when it is a replay."""
     if not has_absorbed(ledger, batch_id):
-        ledger.append(facts, absorbed(batch_id))
+        ledger.append(facts, absorbed(ledger, batch_id))
     return _last_changed_days(ledger)
 
 
@@ -31,13 +35,17 @@ def last_filed(ledger: Table) -> DataFrame:
 
 
 def has_absorbed(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds the effect of this batch."""
-    return table.current().progress.get(_LAST_BATCH, -1) >= batch_id
+    """Whether the table already holds the effect of this batch of the running query."""
+    progress, query = table.current().progress, _running_query(table.spark)
+    if query and progress.get(_QUERY, query) != query:
+        raise ForeignCheckpointError(f"{table.path} has outlived its checkpoint; start the stream in a new folder")
+    return progress.get(_LAST_BATCH, -1) >= batch_id
 
 
-def absorbed(batch_id: int) -> dict[str, int]:
+def absorbed(table: Table, batch_id: int) -> Progress:
     """The progress note to publish together with a batch's effect."""
-    return {_LAST_BATCH: batch_id}
+    query = _running_query(table.spark)
+    return {_LAST_BATCH: batch_id, _QUERY: query} if query else {_LAST_BATCH: batch_id}
 
 
 @dataclass(frozen=True)
@@ -84,7 +92,7 @@ class Monitor:
                 reopened = [day for day in base.folders if earliest and day >= earliest]
                 known = ledger.read(reopened, base).select(*facts.columns)
                 written = ledger.write(self.refile(known.unionByName(facts)))
-                ledger.publish(base, {day: [] for day in reopened} | written, absorbed(batch_id))
+                ledger.publish(base, {day: [] for day in reopened} | written, absorbed(ledger, batch_id))
         return _last_changed_days(ledger)
 
 
@@ -97,3 +105,8 @@ def _last_two_versions(ledger: Table) -> tuple[Version, Version]:
     """A ledger gets one version per batch, and only the last batch is ever replayed."""
     current = ledger.current()
     return ledger.version(current.number - 1), current
+
+
+def _running_query(spark: SparkSession) -> str | None:
+    """The id of the query whose batch this thread is handling. It lasts as long as the checkpoint does."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

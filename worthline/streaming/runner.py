@@ -4,20 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from worthline.sources.schemas import TABLES, ddl
 
 
+def batched_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes at most this many files per batch, by default all that are waiting."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def landed_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the table's declared schema.
 
     If the folder is partitioned, for instance by date, one partition must be there when the stream starts.
     """
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return batched_reader(spark, files_per_batch).schema(ddl(TABLES[table])).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def summary_job(folder: str, snapshots: Mapping[str, DataFrame]) -> StreamJob:
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if not has_absorbed(table, batch_id):
             base = table.current()
-            table.replace(fold_into_summary(table.read(version=base), batch), None, base, absorbed(batch_id))
+            table.replace(fold_into_summary(table.read(version=base), batch), None, base, absorbed(table, batch_id))
 
     return StreamJob(holdings, absorb, f"{folder}/checkpoint")
 

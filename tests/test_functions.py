@@ -1,8 +1,9 @@
 """Money, numbers in text, strict JSON and UTC days."""
 
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -33,6 +34,14 @@ def test_sums_equal_decimal_arithmetic(spark, amounts):
     assert applied(spark, lambda _: sum_money("x"), "double", map(float, amounts)) == [expected]
 
 
+def test_amounts_round_as_their_decimal_text_does_near_halves_and_at_any_size(spark):
+    draw = Random(1)
+    halves = [draw.randint(-(10**digits), 10**digits) / 200 for digits in range(18) for _ in range(100)]
+    amounts = [half + offset for half in halves for offset in (0, 1e-12, -1e-7, 9e-6, -1.1e-5, 0.002)]
+    expected = [float(Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) + 0 for amount in amounts]
+    assert list(map(repr, applied(spark, lambda _: round_amount("x"), "double", amounts))) == list(map(repr, expected))
+
+
 def test_sums_survive_absurd_balances_and_tell_null_from_zero(spark):
     assert applied(spark, lambda _: sum_money("x"), "double", [1e70, 5.0]) == [pytest.approx(1e70)]
     assert applied(spark, lambda _: sum_money("x"), "double", [None]) == [0]

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 
 def round_amount(amount: str) -> Column:
-    """One row's amount, given as a column or SQL expression, rounded to cents with halves to even."""
-    return F.expr(f"bround({amount}, 2)")
+    """One row's amount, given as a column or SQL expression, rounded to cents with halves to even.
+
+    `bround` goes through decimal text, which is slow. It is needed only near a half or for a huge amount.
+    """
+    cents = f"(({amount}) * 100)"
+    clear_cut = f"abs({cents}) < 1e11 AND abs({cents} - rint({cents})) < 0.499D"
+    # Adding zero turns a negative zero into a plain one.
+    return F.expr(f"if({clear_cut}, rint({cents}) / 100 + 0, bround({amount}, 2))")
 
 
 def exact_sum_sql(value: str, decimals: int) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from worthline.operators.skew import hot_keys, salted_full_join
+from worthline.operators.skew import salted_full_join
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -29,7 +29,7 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency
         return f"if({takes_offer}, _new_{name}, {name}) AS {name}" if name in shared else name
 
     offers = batch.selectExpr(*keys, *[f"{name} AS _new_{name}" for name in shared])
-    return salted_full_join(target, offers, keys, hot_keys(target, keys)).selectExpr(
+    return salted_full_join(target, offers, keys).selectExpr(
         *map(after_merge, target.columns),
         f"CASE WHEN _in_rows IS NULL THEN '{INSERTED}' WHEN {takes_offer} THEN '{UPDATED}' ELSE '{KEPT}' END AS action",
     )

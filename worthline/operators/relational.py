@@ -16,8 +16,11 @@ from worthline.sources.scratch import Scratch
 
 LARGEST_BROADCAST_BYTES = 32 << 20
 
-# Fewer bytes of Parquet than the first are not worth a task. Spark gives each row group, the second, one anyway.
-_SMALLEST_TASK_BYTES, _ROW_GROUP_BYTES = 128 << 10, 128 << 20
+# Less Parquet than this is not worth a task of its own.
+_SMALLEST_TASK_BYTES = 128 << 10
+
+# Spark splits a file between row groups, which are usually this large.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,7 +51,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 
 def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a one-row-per-key `table` onto `rows`, among which a key may be hot. Null keys are alike.
+    """Join a `table` of few rows per key onto `rows`, among which a key may be hot. Null keys are alike.
 
     This also stands in for a window over the keys, which would sort a hot group in a single task.
 

@@ -44,24 +44,27 @@ def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFra
     return steps(usual).unionByName(steps(keyed.join(hot, list(keys), "left_semi")))
 
 
-def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Full outer join in which null keys never match. `_in_rows` and `_in_table` are true or null.
+def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join in which keys of `rows` may be hot, and null keys never match.
 
-    `hot` comes from `hot_keys(rows, keys)`, and affects only how the work is spread. The rows of a hot key are
-    salted by the partition they come from, which a retried task repeats, and the table's row meets every salt.
+    Adds `_in_rows` and `_in_table`, each true or null. A row with a hot or null key is salted by its content and
+    the partition it comes from, both of which a retried task repeats. The table's row meets every salt.
     """
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    hot, has_null = F.broadcast(hot_keys(rows, keys)), " OR ".join(f"{key} IS NULL" for key in keys)
 
-    def salted(side: DataFrame, salts: str) -> DataFrame:
+    def salted(side: DataFrame, hot_salts: str) -> DataFrame:
         # The keys' hash leads the join because it sorts faster than a first key on which many rows tie.
+        salts = f"CASE WHEN {has_null} THEN array(_own) WHEN _salts IS NULL THEN array(0L) ELSE {hot_salts} END"
         return (
-            side.join(F.broadcast(hot), list(keys), "left")
-            .withColumn("_salt", F.expr(f"explode(if({has_null}, array(spark_partition_id()), {salts}))"))
+            side.withColumn("_own", F.expr("xxhash64(spark_partition_id(), *)"))
+            .join(hot, list(keys), "left")
+            .withColumn("_salt", F.expr(f"explode({salts})"))
             .withColumn("_salt", F.expr(f"xxhash64({', '.join(keys)}) ^ _salt"))
+            .drop("_own")
         )
 
-    left = salted(rows.withColumn("_in_rows", F.lit(True)), "array(spark_partition_id() % coalesce(_salts, 1))")
-    right = salted(table.withColumn("_in_table", F.lit(True)), "sequence(0, coalesce(_salts, 1) - 1)")
+    left = salted(rows.withColumn("_in_rows", F.lit(True)), "array(pmod(_own, _salts))")
+    right = salted(table.withColumn("_in_table", F.lit(True)), "sequence(0L, _salts - 1L)")
     joined = left.drop("_salts").join(right, ["_salt", *keys], "full")
     # A hot key is among the rows, so a copy of the table's row that met none of them is not an unmatched row.
     return joined.where("_in_rows OR _salts IS NULL").drop("_salt", "_salts")

@@ -1,5 +1,6 @@
 """The folder of input tables that every job starts from."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from worthline.sources.files import Folder
 from worthline.sources.schemas import ANSWER_KEY, CATEGORIES, TABLES, ddl
 from worthline.sources.table import Table, empty_frame
 
+log = logging.getLogger(__name__)
+
 # The lookup tables that only one feed needs.
 _LOOKUP_FOR = {
     "broker_products": "broker_payloads",
@@ -43,11 +46,12 @@ class Inputs:
         return Folder(self.spark, self.folder).has(f"{table}.parquet") or self._kept(table).current().number > 0
 
     def read(self, table: str) -> DataFrame:
-        """All rows of the table. Beside configurations, an absent feed, its lookups or history read as empty."""
+        """All rows of the table. An unused feed, its lookups and earlier history may be absent, and are then empty."""
         kept = self._kept(table)
         if (version := kept.current()).number:
             return kept.read(version=version)
         if self._goes_without(table):
+            log.info("There is no %s in %s; taking it to be empty", table, self.folder)
             return empty_frame(self.spark, kept.schema)
         return self.spark.read.schema(ddl(kept.schema)).parquet(self.path(table)).selectExpr(*kept.schema)
 

@@ -25,13 +25,17 @@ class Scratch(Folder):
         super().__init__(spark, f"{_shared_root(spark)}/worthline/{purpose}-{uuid.uuid4().hex}")
         _in_use.add(self)
 
+    def new_path(self) -> str:
+        """A path in the folder that nothing has used yet."""
+        return f"{self.path}/stage-{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and read them back.
 
         This computes them once, cuts their lineage in a way that outlives any executor, and tells the
         planner their true size.
         """
-        return write_and_read(rows, f"{self.path}/stage-{uuid.uuid4().hex}", *partition_by)
+        return write_and_read(rows, self.new_path(), *partition_by)
 
     def remove(self) -> None:
         """Remove the folder. DataFrames that were staged in it can no longer be read."""

@@ -55,7 +55,7 @@ def as_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def sample_texts(rows: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
+def sample_distinct(rows: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """At most `limit` distinct rows, or so many for each value of `per`: those with the least hashes.
 
     The sample does not depend on partitioning, and copies count once. The cut-off is found on the hashes alone,

@@ -7,12 +7,26 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.llm import bpe, language, quality, secret_scan, sharding
+from worthline.llm import (
+    bpe,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    ngram_model,
+    quality,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from worthline.llm.frames import as_text
-from worthline.operators.relational import spread_if_small
-from worthline.sources.scratch import output_folder
+from worthline.operators.relational import splittable_join, spread_if_small
+from worthline.sources.scratch import Scratch, output_folder
 
 SHARDS = 24
+SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 # What a stored document takes besides its text: its id.
 _ID_BYTES = 8
@@ -43,6 +57,31 @@ def document_shards(spark: SparkSession, sf_dir: str, keep_in: str | None = None
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Each document's log10 probability under an n-gram model of the corpus, from which a tenth is held out."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(10, 0)
+    model = ngram_model.train(docs.where(~held_out), f"{output_folder(spark, keep_in, 'model')}/ngrams")
+    if keep_in:
+        model.save(spark)
+    return ngram_model.score(docs, model, Scratch(spark, "scores")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, as `labels.toxic` marks it. A quarter of the documents is held out from learning."""
+    held_out = in_fold(4, 2)
+    model = toxicity.train(*(read_table(spark, sf_dir, name).where(~held_out) for name in ("documents", "labels")))
+    scored = toxicity.score(_texts(spark, sf_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of those that the base rules find.
 
@@ -69,6 +108,25 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words a mix takes in which the sources, by name, weigh 5, 2, 1, 5 and so on."""
+    scratch = Scratch(spark, "mix")
+    docs = mixing.with_sizes(read_table(spark, sf_dir, "documents", "doc_id", "text", "source"))
+    sized = scratch.stage(
+        docs.selectExpr("doc_id", "source", "size", "xxhash64(doc_id, text) identity", "monotonically_increasing_id() row")
+    )
+    pieces, sources = mixing.plan(sized, mixing.Mix(SOURCE_WEIGHTS), scratch)
+    taken = sized.join(pieces.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left").fillna(0, "taken")
+    return splittable_join(taken, sources, ["source"]).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The twenty embeddings with the largest inner product with each one whose id is a multiple of twenty."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    index = neighbours.build_index(embeddings, f"{output_folder(spark, keep_in, 'index')}/segments")
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     tokenizer = bpe.Tokenizer()
@@ -81,6 +139,11 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its least `doc_id`, and the size of that class."""
+    return near_duplicates.find_classes(_texts(spark, sf_dir), Scratch(spark, "near-duplicates"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics and whether it is kept, by the base rules and by trees fitted to `labels.quality`."""
     forest = quality.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm.arrays import Texts, positions_within, starts_of
-from worthline.llm.frames import annotate, as_text, sample_texts
+from worthline.llm.frames import annotate, as_text, sample_distinct
 from worthline.operators.relational import top_per_key
 
 UNDETERMINED = "und"
@@ -103,7 +103,7 @@ def train(
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), as_text(text).alias("text")).dropna()
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"Column {lang} names more than {max_languages} languages")
-    sample = sample_texts(labelled.where(F.col("text").rlike(r"\p{L}")), max_documents, per=["lang"])
+    sample = sample_distinct(labelled.where(F.col("text").rlike(r"\p{L}")), max_documents, per=["lang"])
     passages = annotate(sample, F.col("text"), _passages, "passages array<binary>")
     distinct = passages.select("lang", F.explode("passages").alias("passage")).distinct()
     chosen = top_per_key(distinct, ["lang"], [F.xxhash64("passage"), "passage"], max(reference_bytes // _PASSAGE, 1))

@@ -303,9 +303,13 @@ def _score_block(inbox: list[Message], model: NgramModel) -> pa.RecordBatch:
     def by_token(length: int) -> np.ndarray:
         columns, ngram_of_token = tokens.ngrams(length)
         values = np.repeat(np.array(_unseen(length))[:, None], len(columns[0]), axis=1)
-        for shard, owned in model.routings[length - 1].split(columns).items():
+        routing = model.routings[length - 1]
+        for shard, owned in routing.split(columns).items():
             if (length, shard) in answers:
                 values[:, owned] = unpack(answers[length, shard])
+        if length > 1:
+            places = routing.spread(columns)
+            values[1, places >= 0] = routing.backoffs[places[places >= 0]]
         return values[:, ngram_of_token]
 
     (counts,) = by_token(1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm.frames import in_ranges, private_name, sum_before
-from worthline.sources.files import write_and_read
+from worthline.sources.files import quoted_name, write_and_read
 
 # Spark's increasing ids hold the partition above this many bits and the row's number in it below.
 _ROW_BITS = 33
@@ -63,7 +63,7 @@ def moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") ->
 
 
 def _content_hash(rows: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(f"`{name.replace('`', '``')}`").cast("string") for name in rows.columns])
+    return F.xxhash64(*[F.col(quoted_name(name)).cast("string") for name in rows.columns])
 
 
 def _with_slots(written: DataFrame, place: str) -> DataFrame:

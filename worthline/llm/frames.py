@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from worthline.llm.arrays import slices
-from worthline.operators.relational import splittable_join, top_per_key
+from worthline.operators.relational import overall, splittable_join
 
 # Arrow batches are otherwise limited to 10,000 rows, which says little about memory when rows are documents.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -58,28 +58,29 @@ def as_text(column: str) -> Column:
 def sample_distinct(rows: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """At most `limit` distinct rows, or so many for each value of `per`: those with the least hashes.
 
-    The sample does not depend on partitioning, and copies count once. The cut-off is found on the hashes alone,
-    so no text outside the sample is shuffled.
+    The sample does not depend on partitioning, and copies count once. Its cut-off comes from a histogram of the
+    hashes, so nothing is sorted and no text outside the sample is shuffled. `per` must have few values.
     """
-    hashed = rows.withColumn("draw", F.xxhash64(*rows.columns))
-    draws = hashed.select(*per, "draw").distinct()
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    banded = rows.withColumns({"_draw": draw, "_band": F.floor(100 * F.log1p(draw))})
+    sizes = banded.groupBy(*per, "_band").agg(F.count_distinct("_draw").alias("size"))
+    fitting = sizes.withColumn("before", sum_before("size", per, ["_band"])).where(f"before + size <= {limit}")
     if per:
-        cutoffs = top_per_key(draws, per, ["draw"], limit).groupBy(*per).agg(F.max("draw").alias("cutoff"))
-        chosen = splittable_join(hashed, F.broadcast(cutoffs), per, "inner").where("draw <= cutoff")
+        chosen = splittable_join(banded, F.broadcast(fitting), [*per, "_band"], "left_semi")
     else:
-        chosen = hashed.where(F.col("draw") <= draws.orderBy("draw").limit(limit).agg(F.max("draw")).first()[0])
+        chosen = banded.where(F.col("_band") <= overall(fitting, F.max("_band")))
     return chosen.select(*rows.columns).distinct()
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, key: str, text: str) -> DataFrame:
-    """The `text` and `label` of at most `limit` labelled documents, chosen by the hash of their key.
+    """The `text` and `label` of at most `limit` labelled documents.
 
     `labels` has the columns `key` and `label`. A key counts once, with its greatest label and text; a null key or
     label is no label. The limit also bounds what is broadcast, so the corpus is not shuffled.
     """
     known = labels.dropna().groupBy("key").agg(F.max("label").alias("label"))
     present = known.join(docs.select(F.col(key).alias("key")), "key", "left_semi")
-    chosen = present.orderBy(F.xxhash64("key"), "key").limit(limit)
+    chosen = sample_distinct(present, limit)
     texts = docs.select(F.col(key).alias("key"), as_text(text).alias("text")).join(F.broadcast(chosen), "key")
     return texts.groupBy("key", "label").agg(F.max("text").alias("text")).select("text", "label")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from worthline.llm.arrays import Texts, positions_within, starts_of
 from worthline.llm.frames import annotate, as_text, sample_distinct
-from worthline.operators.relational import top_per_key
+from worthline.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -105,14 +105,15 @@ def train(
         raise ValueError(f"Column {lang} names more than {max_languages} languages")
     sample = sample_distinct(labelled.where(F.col("text").rlike(r"\p{L}")), max_documents, per=["lang"])
     passages = annotate(sample, F.col("text"), _passages, "passages array<binary>")
-    distinct = passages.select("lang", F.explode("passages").alias("passage")).distinct()
-    chosen = top_per_key(distinct, ["lang"], [F.xxhash64("passage"), "passage"], max(reference_bytes // _PASSAGE, 1))
 
     def build(group: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.of(b"\n".join(group.sort_by("position")["passage"].to_pylist()))
+        automaton = SuffixAutomaton.of(b"\n".join(sorted(group["passage"].to_pylist())))
         return pa.table({"lang": group["lang"][:1], "automaton": [pickle.dumps(tuple(automaton))]})
 
-    built = chosen.groupBy("lang").applyInArrow(build, "lang string, automaton binary").collect()
+    with Scratch(docs.sparkSession, "passages") as scratch:
+        passages = scratch.stage(passages.select("lang", F.explode("passages").alias("passage")))
+        chosen = sample_distinct(passages, reference_bytes // _PASSAGE, per=["lang"])
+        built = chosen.groupBy("lang").applyInArrow(build, "lang string, automaton binary").collect()
     return {name: SuffixAutomaton(*pickle.loads(automaton)) for name, automaton in sorted(built)}
 
 

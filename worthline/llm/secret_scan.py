@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.llm.frames import annotate, as_text, private_name
+from worthline.llm.frames import annotate, as_text, private_name, sample_distinct
 from worthline.llm.grammar import Automaton, infer
-from worthline.operators.relational import top_per_key
+from worthline.sources.scratch import Scratch
 
 PLACEHOLDER = "[SECRET]"
 
@@ -88,20 +88,30 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(F.inline("tokens"))
 
 
-def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int = 256) -> Formats:
-    """Infer formats from rows of `kind` and `value`, in which a null kind marks an ordinary token.
+def learn_formats(
+    examples: DataFrame, max_examples: int = 1000, max_length: int = 256, max_kinds: int = 256
+) -> Formats:
+    """Infer formats from rows of `kind` and `value`, in which a null kind marks a token without a label.
 
     Each kind is learned from the shapes of at most `max_examples` distinct values of up to `max_length` characters.
-    Null and empty values are ignored. Without credentials no format is learned, and only the base rules apply.
+    More than `max_kinds` are an error. Null and empty values are ignored. Without credentials no format is learned,
+    and only the base rules apply.
     """
-    values = examples.select("kind", "value").where(F.length("value").between(1, max_length)).distinct()
+    values = examples.where(F.length("value").between(1, max_length))
     shape = F.translate(F.regexp_replace("value", "[^A-Za-z0-9+/_.=-]", "?"), _CHARACTERS, _CLASSES)
-    sample = top_per_key(values, ["kind"], [F.xxhash64("value"), "value"], max_examples)
     shapes: dict[str | None, dict[str, int]] = {}
-    for kind, symbols, count in sample.groupBy("kind", shape).count().collect():
-        shapes.setdefault(kind, {})[symbols] = count
-    ordinary = infer(shapes.pop(None, {}), _ALPHABET)
-    return Formats({kind: infer(shapes[kind], _ALPHABET) for kind in sorted(shapes)}, ordinary)
+    with Scratch(examples.sparkSession, "shapes") as scratch:
+        shaped = scratch.stage(values.select("kind", shape.alias("shape"), F.hash("value").alias("identity")))
+        if shaped.select("kind").dropna().distinct().count() > max_kinds:
+            raise ValueError(f"There are more than {max_kinds} kinds of credential")
+        sample = sample_distinct(shaped, max_examples, per=["kind"])
+        for kind, symbols, count in sample.groupBy("kind", "shape").count().collect():
+            shapes.setdefault(kind, {})[symbols] = count
+    unlabelled = shapes.pop(None, {})
+    kinds = {kind: infer(shapes[kind], _ALPHABET) for kind in sorted(shapes)}
+    for kind, automaton in kinds.items():
+        unlabelled = _unlike(unlabelled, automaton, shapes[kind])
+    return Formats(kinds, infer(unlabelled, _ALPHABET))
 
 
 def scan(docs: DataFrame, formats: Formats, text: str = "text", min_log_odds: float = 8.0) -> DataFrame:
@@ -136,6 +146,19 @@ def redact(scanned: DataFrame, text: str = "text", placeholder: str = PLACEHOLDE
     return cleaned.withColumn(text, F.coalesce(clean, text)).drop(clean)
 
 
+def _unlike(shapes: dict[str, int], automaton: Automaton, credentials: dict[str, int]) -> dict[str, int]:
+    """Leave out shapes with a digit that fit a format about as well as its own examples.
+
+    Tokens without a label include the very credentials that are to be found, which must not come to look ordinary.
+    """
+
+    def fit(shape: str) -> float:
+        return automaton.log_likelihood(shape) / len(shape)
+
+    poor_fit = 1.1 * np.quantile(list(map(fit, credentials)), 0.02)
+    return {shape: count for shape, count in shapes.items() if "9" not in shape or fit(shape) < poor_fit}
+
+
 def _value(match: re.Match) -> str:
     return match[match.re.groups]
 

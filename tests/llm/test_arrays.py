@@ -34,7 +34,9 @@ def test_every_byte_and_its_place_count_in_a_long_word():
 @settings(deadline=None)
 def test_packed_arrays_come_back_bit_for_bit(arrays):
     arrays += [np.sort(array) for array in arrays]
-    assert [(one.dtype, one.tobytes()) for one in unpack(pack(*arrays))] == [(one.dtype, one.tobytes()) for one in arrays]
+    assert [(one.dtype, one.tobytes()) for one in unpack(pack(*arrays))] == [
+        (one.dtype, one.tobytes()) for one in arrays
+    ]
 
 
 def test_slices_are_bounded_but_never_cut_a_row():

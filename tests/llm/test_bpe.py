@@ -55,5 +55,7 @@ def test_odd_rows_come_back_byte_for_byte(spark, tokenizer, whole, packed):
 
 def test_decoding_gives_raw_bytes_or_null(spark, tokenizer, whole):
     half_a_character = whole("\U0001f600")[:1]
-    ids = spark.createDataFrame([(one,) for one in (half_a_character, None, [None], [-1], [10**6])], "token_ids array<int>")
+    ids = spark.createDataFrame(
+        [(one,) for one in (half_a_character, None, [None], [-1], [10**6])], "token_ids array<int>"
+    )
     assert [row.decoded for row in bpe.decode(ids, tokenizer).collect()] == [b"\xf0\x9f\x98", None, None, None, None]

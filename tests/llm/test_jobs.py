@@ -30,7 +30,9 @@ HEX = "0123456789abcdef"
 
 
 def run_all(spark, listed, folder: str) -> dict:
-    return dict(zip(listed, side_by_side(spark, [partial(lambda job: job(spark, folder).collect(), job) for job in listed])))
+    return dict(
+        zip(listed, side_by_side(spark, [partial(lambda job: job(spark, folder).collect(), job) for job in listed]))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +55,15 @@ def test_every_odd_row_gets_one_result(on_odd_rows, job):
 
 
 def test_unigram_scores_match_their_sql(on_odd_rows, odd_corpus):
-    ours, stated = (sorted(rows, key=repr) for rows in ([row[:6] for row in on_odd_rows[jobs.language_model_scores]], run_sql("unigram_scores", odd_corpus)))
-    assert ours == [pytest.approx(row, rel=1e-9) for row in stated]
+    ours = sorted((row[:6] for row in on_odd_rows[jobs.language_model_scores]), key=repr)
+    stated = sorted(run_sql("unigram_scores", odd_corpus), key=repr)
+    assert ours == [(*counts, pytest.approx(score, rel=1e-9)) for *counts, score in stated]
 
 
 def test_text_statistics_match_their_sql(spark, on_odd_rows, odd_corpus, sample_dir):
-    results = {odd_corpus: on_odd_rows[jobs.quality_verdicts], sample_dir: jobs.quality_verdicts(spark, sample_dir).collect()}
+    results = {
+        odd_corpus: on_odd_rows[jobs.quality_verdicts], sample_dir: jobs.quality_verdicts(spark, sample_dir).collect()
+    }
     for folder, rows in results.items():
         assert Counter(row[:7] for row in rows) == Counter(run_sql("text_statistics", folder))
 
@@ -85,7 +90,11 @@ def test_held_out_sample_documents(spark, larger_sample_dir):
         rows = job(spark, larger_sample_dir).join(jobs.read_table(spark, larger_sample_dir, table), "doc_id")
         return rows.where("held_out").toPandas()
 
-    wanted = [(jobs.language_model_scores, "labels"), (jobs.toxicity_scores, "labels"), (jobs.language_predictions, "documents")]
+    wanted = [
+        (jobs.language_model_scores, "labels"),
+        (jobs.toxicity_scores, "labels"),
+        (jobs.language_predictions, "documents"),
+    ]
     scores, toxic, languages = side_by_side(spark, [partial(held_out, *one) for one in wanted])
     assert scores.score.sum() > scores.base_score.sum()
     assert (toxic.predicted == toxic.toxic).mean() > 0.93
@@ -99,7 +108,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus):
     docs = [row | {"source": "ab"[row["doc_id"] >= 100]} for row in documents(texts)]
     labels = [{"doc_id": number, "toxic": int(number % 10 == 0)} for number in range(100)]
     rows = corpus_pipeline.run(spark, corpus(documents=docs, labels=labels)).collect()
-    assert {row.doc_id for row in rows if row.source == "a"} == {number for number in range(100) if number % 10} - {2, 3}
+    assert {row.doc_id for row in rows if row.source == "a"} == {
+        number for number in range(100) if number % 10
+    } - {2, 3}
     assert all(row.doc_id % 10 and row.round_trip for row in rows)
     assert Counter(row.source for row in rows) == {"a": 127, "b": 51}
     redacted = next(bpe.Tokenizer().decode(np.array(row.token_ids)) for row in rows if row.doc_id == 5)

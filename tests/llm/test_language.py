@@ -41,14 +41,23 @@ def test_references_are_bounded(automata):
 
 
 def test_held_out_texts_of_any_length(spark, automata):
-    rows = [{"text": prose(900 + n, n, SYLLABLES[name]).title(), "lang": name} for name in SYLLABLES for n in range(5, 300, 9)]
+    rows = [
+        {"text": prose(900 + n, n, SYLLABLES[name]).title(), "lang": name}
+        for name in SYLLABLES
+        for n in range(5, 300, 9)
+    ]
     rows.append({"text": prose(1, 2000, SYLLABLES["ka"]) + prose(2, 30_000, SYLLABLES["ak"]), "lang": "ak"})
-    assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in language.identify(frame(spark, rows), automata).collect())
+    assert all(
+        row.lang_pred == row.lang and 0.5 < row.score <= 1
+        for row in language.identify(frame(spark, rows), automata).collect()
+    )
 
 
 def test_odd_rows_without_a_letter_are_undetermined(spark, automata):
     rows = language.identify(with_clashes(frame(spark, odd_documents()), "score", "lang_pred"), automata).collect()
-    assert {(row.doc_id, row.score) for row in rows if row.lang_pred == "und"} == {(key, 0) for key in (0, 1, 2, 4, None)}
+    assert {
+        (row.doc_id, row.score) for row in rows if row.lang_pred == "und"
+    } == {(key, 0) for key in (0, 1, 2, 4, None)}
     assert len(rows) == len(odd_documents()) and all(0 <= row.score <= 1 for row in rows)
     assert_clashes_survive(rows)
 

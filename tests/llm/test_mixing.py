@@ -46,12 +46,16 @@ def test_a_deep_tree_fills_all_shards_evenly_from_all_sources(spark, scratch):
     pieces = mixing.plan(rows, mix, scratch)[0].join(rows, "row").collect()
     assert Counter(piece.shard for piece in pieces) == dict.fromkeys(range(300), 20)
     times = Counter((piece.source, piece.row) for piece in pieces)
-    assert Counter((source, n) for (source, _), n in times.items()) == {("hot", 1): 3000, ("cold", 1): 1000, ("cold", 2): 1000}
+    assert Counter((source, n) for (source, _), n in times.items()) == {
+        ("hot", 1): 3000, ("cold", 1): 1000, ("cold", 2): 1000
+    }
     assert np.bincount([piece.shard for piece in pieces if piece.source == "hot"]).var() == pytest.approx(5, rel=0.3)
 
 
 def test_odd_rows_mix_to_the_word_however_they_are_partitioned(spark, scratch):
-    docs, mix = with_clashes(frame(spark, odd_documents()), "shard", "order"), Mix({"web": 1, None: 1}, shard_words=20_000)
+    docs, mix = with_clashes(frame(spark, odd_documents()), "shard", "order"), Mix(
+        {"web": 1, None: 1}, shard_words=20_000
+    )
     rows = mixing.mix_documents(docs, mix, scratch).collect()
     total, taken = sum(len(words_of(row.get("text"))) for row in odd_documents()), Counter()
     for row in rows:

@@ -30,7 +30,9 @@ def classes_by_all_pairs(texts: list) -> list[int]:
     weights = [{shingle: (1 + math.log(n)) * rarity[shingle] for shingle, n in counts.items()} for counts in counted]
     classes, totals = list(range(len(texts))), [sum(one.values()) for one in weights]
     for a, b in combinations(range(len(texts)), 2):
-        overlap = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in weights[a].keys() & weights[b].keys())
+        overlap = sum(
+            min(weights[a][shingle], weights[b][shingle]) for shingle in weights[a].keys() & weights[b].keys()
+        )
         if overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             least, other = sorted((classes[a], classes[b]))
             classes = [least if one == other else one for one in classes]
@@ -40,7 +42,9 @@ def classes_by_all_pairs(texts: list) -> list[int]:
 @pytest.mark.parametrize("size", [5, 2000])
 def test_samples_agree_as_often_as_the_weights_overlap(size):
     random_numbers, sampler = np.random.default_rng(size), WeightedSampler(2000)
-    elements, (one, other) = random_numbers.integers(0, 2**64, size, np.uint64), random_numbers.lognormal(size=(2, size))
+    elements, (one, other) = random_numbers.integers(
+        0, 2**64, size, np.uint64
+    ), random_numbers.lognormal(size=(2, size))
     agreement = (sampler.sample(elements, one) == sampler.sample(elements[::-1], other[::-1])).mean()
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.035)
 

@@ -47,8 +47,12 @@ def test_recall_against_brute_force(spark, scratch, space):
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     nearest = {(query, row) for query in range(0, 3000, 20) for row in np.argsort(-products[query])[:20]}
-    assert len(found) == len(nearest) and len(nearest & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(found)
-    assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], rel=1e-12)
+    assert len(found) == len(nearest) and len(
+        nearest & {(row.query_id, row.vec_id) for row in found}
+    ) >= 0.95 * len(found)
+    assert [row.score for row in found] == pytest.approx(
+        [products[row.query_id, row.vec_id] for row in found], rel=1e-12
+    )
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, scratch):

@@ -76,7 +76,9 @@ def scores_by_dictionary(training: list, texts: list, order: int, discount: floa
         if len(ngram) == 1:
             return (counts[ngram] + 0.1) / (total + 0.1 * (seen + 1))
         shorter = probability(ngram[1:])
-        return stored((counts[ngram] - discount) / total) + stored(discount * seen / total) * shorter if total else shorter
+        return stored((counts[ngram] - discount) / total) + stored(
+            discount * seen / total
+        ) * shorter if total else shorter
 
     return [sum(math.log10(probability(ngram)) for ngram in ngrams(text)) for text in texts]
 
@@ -98,7 +100,9 @@ def test_probabilities_of_the_next_token_add_up_to_one(spark, scratch):
     model = ngram_model.train(frame(spark, documents(training)), scratch.new_path())
     vocabulary = sorted({word for text in training for word in lower_words(text)})
     # An unseen word cuts the context, so these texts differ from "? a ?" only in what follows "a" and in the way out.
-    texts = [f"? a {word} ?" for word in vocabulary] + [f"? {word} ?" for word in vocabulary] + ["? a ?", "? a", "? ?", "?"]
+    texts = [f"? a {word} ?" for word in vocabulary] + [f"? {word} ?" for word in vocabulary] + [
+        "? a ?", "? a", "? ?", "?"
+    ]
     rows = sorted(ngram_model.score(frame(spark, documents(texts)), model, scratch).collect())
     full, base = np.array([[row.score, row.base_score] for row in rows]).T
     size, unseen = len(vocabulary), base[-2] - base[-1]

@@ -92,8 +92,8 @@ def _fold(settled: _State, subtree: _State) -> None:
 
 def _smoothed_steps(state: _State, numbers: dict[_State, int], symbols: list[str]) -> dict[str, tuple[int, float]]:
     """One further observation is shared among all symbols. An unseen symbol leaves the state as it is."""
-    total = state.counts.total() + 1
+    total, share = state.counts.total() + 1, 1 / len(symbols)
     return {
-        symbol: (numbers[state.children.get(symbol, state)], math.log((state.counts[symbol] + 1 / len(symbols)) / total))
+        symbol: (numbers[state.children.get(symbol, state)], math.log((state.counts[symbol] + share) / total))
         for symbol in symbols
     }

@@ -112,9 +112,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words a mix takes in which the sources, by name, weigh 5, 2, 1, 5 and so on."""
     scratch = Scratch(spark, "mix")
     docs = mixing.with_sizes(read_table(spark, sf_dir, "documents", "doc_id", "text", "source"))
-    sized = scratch.stage(
-        docs.selectExpr("doc_id", "source", "size", "xxhash64(doc_id, text) identity", "monotonically_increasing_id() row")
-    )
+    named = docs.withColumns({"identity": F.xxhash64("doc_id", "text"), "row": F.monotonically_increasing_id()})
+    sized = scratch.stage(named.drop("text"))
     pieces, sources = mixing.plan(sized, mixing.Mix(SOURCE_WEIGHTS), scratch)
     taken = sized.join(pieces.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left").fillna(0, "taken")
     return splittable_join(taken, sources, ["source"]).select("doc_id", "size", "source_size", "target", "taken")

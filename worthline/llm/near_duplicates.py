@@ -83,9 +83,10 @@ def deduplicate(
     renamed = dict(zip(docs.columns, names)) | {text: "text"}
     keyed = docs.toDF(*renamed.values()).withColumn("key", F.col(renamed[key]))
     blocks = exchange.stage_blocks(keyed, scratch)
-    classes = _classify(_sketch(blocks, keyed, scratch, settings), scratch, settings)
-    surplus = classes.where("block != first.block OR row != first.row")
-    notices = surplus.selectExpr("block AS to", "row AS sender", "1 AS topic")
+    with Scratch(docs.sparkSession, "sketches") as passing:
+        classes = _classify(_sketch(blocks, keyed, passing, settings), passing, settings)
+        surplus = classes.where("block != first.block OR row != first.row")
+        notices = scratch.stage(surplus.selectExpr("block AS to", "row AS sender", "1 AS topic"))
 
     def thin(inbox: list[Message]) -> Iterator[pa.RecordBatch]:
         rows = block_rows(inbox[0])

@@ -64,7 +64,12 @@ def build_index(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", block_rows: int = 512
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    block_rows: int = 512,
 ) -> DataFrame:
     """The `k` nearest that are found for each usable query, or all if there are fewer, leaving out its own key.
 

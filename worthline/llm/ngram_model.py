@@ -317,6 +317,6 @@ def _score_block(inbox: list[Message], model: NgramModel) -> pa.RecordBatch:
     for length in range(2, len(model.routings) + 1):
         discounted, backoff = LEVELS[by_token(length)]
         probabilities = discounted + backoff * probabilities
-    terms = (np.sign(counts), np.log10(base), np.log10(probabilities))
-    sums = [np.add.reduceat(term, starts_of(tokens.per_text)) for term in terms]
-    return pa.record_batch([block["key"], tokens.per_text, *sums], ["key", "n_tokens", "n_known", "base_score", "score"])
+    terms = {"n_known": np.sign(counts), "base_score": np.log10(base), "score": np.log10(probabilities)}
+    sums = {name: np.add.reduceat(term, starts_of(tokens.per_text)) for name, term in terms.items()}
+    return pa.record_batch({"key": block["key"], "n_tokens": tokens.per_text, **sums})

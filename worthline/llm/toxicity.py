@@ -181,7 +181,8 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[Features,
         return {"columns": np.split(found.columns, bounds), "values": np.split(found.values, bounds)}
 
     rows = annotate(examples, F.col("text"), compute, "columns array<long>, values array<double>")
-    table = rows.withColumn("text", F.xxhash64("text")).toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
+    table = rows.withColumn("text", F.xxhash64("text")).toArrow()
+    table = table.sort_by([("label", "ascending"), ("text", "ascending")])
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     entries = (columns.value_parent_indices(), columns.flatten(), values.flatten())
     return Features(*(entry.to_numpy() for entry in entries)), table["label"].to_numpy()

@@ -4,6 +4,8 @@ Two weighted sets get the same sample with a probability equal to their weighted
 their elements' lesser weights over the sum of the greater ones.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from worthline.llm.arrays import scramble
@@ -18,26 +20,30 @@ class WeightedSampler:
     """Draws a fixed number of independent consistent samples from any weighted set."""
 
     def __init__(self, samples: int, seed: int = 0):
-        random, shape = np.random.default_rng(seed), (1 << _TABLE_BITS, samples)
-        self._steps = random.gamma(2, size=shape).astype(np.float32)
-        self._phases = random.random(shape, np.float32)
-        self._log_costs = np.log(random.gamma(2, size=shape)).astype(np.float32)
+        self._samples, self._seed = samples, seed
+
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        """The steps and phases of the weights' grids, and the logarithms of their costs. Made where they are used."""
+        random, shape = np.random.default_rng(self._seed), (1 << _TABLE_BITS, self._samples)
+        tables = random.gamma(2, size=shape), random.random(shape), np.log(random.gamma(2, size=shape))
+        return [table.astype(np.float32) for table in tables]
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample's element and step. Elements are well-mixed 64-bit hashes, and weights positive."""
-        samples = np.arange(self._steps.shape[1])
+        samples, (all_steps, all_phases, log_costs) = np.arange(self._samples), self._tables
         least, chosen = np.full(len(samples), np.inf, np.float32), np.zeros(len(samples), np.uint64)
         log_weights = np.log(weights, dtype=np.float32)[:, None]
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = slice(start, start + _ELEMENTS_AT_ONCE)
             grid, cost = ((elements[part] >> shift & (1 << _TABLE_BITS) - 1).astype(np.intp) for shift in (8, 32))
-            steps, phases = self._steps[grid], self._phases[grid]
+            steps, phases = all_steps[grid], all_phases[grid]
             reached = np.floor(log_weights[part] / steps + phases)
-            costs = self._log_costs[cost] - steps * (reached - phases + 1)
+            costs = log_costs[cost] - steps * (reached - phases + 1)
             winner = costs.argmin(axis=0)
             better = costs[winner, samples] < least
-            least[better] = costs[winner, samples][better]
-            chosen[better] = (elements[part][winner] + reached[winner, samples].astype(np.int64).view(np.uint64))[better]
+            drawn = elements[part][winner] + reached[winner, samples].astype(np.int64).view(np.uint64)
+            least[better], chosen[better] = costs[winner, samples][better], drawn[better]
         return scramble(chosen)
 
 

@@ -1,5 +1,6 @@
 """Files and folders on whichever file system Spark is set up for."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -21,6 +22,10 @@ class Folder:
         """The folder's path with its file system spelled out, which means the same from anywhere."""
         return self._fs.makeQualified(self._at("")).toString()
 
+    def create(self) -> None:
+        """Create the folder if it is absent."""
+        self._fs.mkdirs(self._at(""))
+
     def has(self, relative: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._fs.exists(self._at(relative))
@@ -32,6 +37,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(relative)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._at(relative))) as stream:
@@ -50,6 +59,16 @@ class Folder:
         return renamed and self.read_text(f"{subfolder}/{file_name}") == text
 
 
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def quoted_name(column: str) -> str:
+    """The column's name in a form in which dots and backticks mean nothing."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
@@ -60,4 +79,4 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows as Parquet to a folder that does not exist yet, and return them as read from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.select(*rows.columns) if partition_by else written
+    return written.select(*map(quoted_name, rows.columns)) if partition_by else written

@@ -174,3 +174,13 @@ def test_raw_rows_of_failed_fetches_are_exported_once_by_job_and_date(spark, tab
     export_failed_fetches(Inputs(spark, folder), str(tmp_path), scratch)
     written = spark.read.parquet(f"{tmp_path}/crypto/job=solana_wallet_collect/date={day(0)}")
     assert_rows(written, "fetch_id body reason", [(1, "<html>", "unreadable")])
+
+
+def test_a_body_cannot_pass_for_json_by_closing_the_frame_it_is_parsed_in(spark, tables, tmp_path):
+    # The damaged bodies are made up for the test.
+    body = '{"tokens":[{"symbol":"A","amount":"5"}]}'
+    tails = ['],"x":[1', '],"closed":true} <html>', ",{}]}", ",null", "]}"]
+    answers = [wallet(number, "solana", body + tail) for number, tail in enumerate(tails)]
+    folder = tables(crypto_payloads=answers, coin_quotes=[quote("A", 1)])
+    assert collect.solana_wallet_collect(spark, folder, str(tmp_path)).isEmpty()
+    assert_rows(Warehouse(spark, str(tmp_path)).quarantine("crypto").read(), "reason", [("unreadable",)] * len(tails))

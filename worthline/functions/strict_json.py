@@ -1,31 +1,38 @@
 """JSON parsing that accepts a text only if it is valid as a whole."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'complaint')"
 )
 
+# A field name that no text can guess.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_json_sql(text: str, schema: str, result: str = "document", forgive_types: bool = True) -> str:
     """SQL that reads the column `text` under `schema` and gives `result`, an expression over that `document`.
 
     It gives null if the text is not valid JSON. Spark's parsers stop at the end of the first value and ignore
-    what follows, so the text is set in a frame whose closing field is only reached when nothing follows.
+    what follows. So the text is put in a list, followed by a sealed element, and counts only if that list comes
+    back with just those two. `schema` must be a struct or an array of structs.
 
     `from_json` does the bulk of the work, but cannot tell bad syntax from an unexpected type. The few texts it
     complains about go to the slower variant parser, which rejects the former and reads the latter as null.
     Without `forgive_types` both give null.
     """
-    framed = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
-    fields = f"documents: array<{schema}>, closed: boolean"
+    is_list = schema.lstrip().startswith("array")
+    sealed = f'[{{"{_SEAL}":true}}]' if is_list else f'{{"{_SEAL}":true}}'
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{sealed}]}}')"""
+    fields = f"{_SEAL}: array<{schema.replace('struct<', f'struct<{_SEAL}: boolean, ', 1)}>"
     first_opinion = f"from_json({framed}, 'struct<{fields}, complaint: string>', {_OPTIONS})"
     second_opinion = f"try_variant_get(try_parse_json({framed}), '$', 'struct<{fields}>')" if forgive_types else "NULL"
-    settled = f"if(opinion.complaint IS NULL, struct(opinion.documents, opinion.closed), {second_opinion})"
-    unframed = f"""
-        if(frame.closed AND size(frame.documents) = 1, transform(frame.documents, document -> {result})[0], NULL)
-    """
-    return _let("frame", _let("opinion", first_opinion, settled), unframed)
+    settled = f"if(opinion.complaint IS NULL, struct(opinion.{_SEAL}), {second_opinion}).{_SEAL}"
+    seal = f"get(get(listed, 1), 0).{_SEAL}" if is_list else f"get(listed, 1).{_SEAL}"
+    unframed = f"if(size(listed) = 2 AND {seal}, {_let('document', 'listed[0]', result)}, NULL)"
+    return _let("listed", _let("opinion", first_opinion, settled), unframed)
 
 
 def with_fields(rows: DataFrame, record: str) -> DataFrame:

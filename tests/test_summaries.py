@@ -39,6 +39,18 @@ def test_message_text(spark, tables):
     assert_rows(summary_message(spark, folder), "owner_id message", [(1, expected)])
 
 
+def test_percentages_round_exact_ties_to_even(spark, tables):
+    todays = [200.01, 200.03, 200.05, 199.99, 199.97]
+    rows = [
+        stored(on=on, owner_id=n, balance=value)
+        for n, today in enumerate(todays)
+        for on, value in ((-1, 200.0), (0, today))
+    ]
+    folder = tables(owner_configs=[owner(n, send_summary=True) for n in range(5)], bank_snapshots=rows)
+    shown = [message.split("(")[1][:5] for _, message in sorted(summary_message(spark, folder).collect())]
+    assert shown == ["+0.00", "+0.02", "+0.02", "-0.00", "-0.02"]
+
+
 @pytest.mark.parametrize("bound", ["soon", "2025-02-30", "20250201", "2025-2-1", " ", "2025-02-01' OR '1"])
 def test_range_refuses_a_bound_that_is_not_a_date(bound):
     with pytest.raises(ValueError):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.functions.money import to_cents
 from worthline.operators.owners import is_set, label_sql
 from worthline.reports.summary import daily_summary, nest
 from worthline.sources.files import write_and_read
@@ -31,7 +32,7 @@ def render_messages(summary: DataFrame, configs: DataFrame) -> DataFrame:
         "\n",
         F.lit(HEADING),
         _amount_line(TOTAL_LINE, total_icon, F.expr(label_sql("total")), F.col("total_today")),
-        _change_line(change, F.col("total_change_pct")),
+        _change_line(change, F.col("total_yesterday")),
         # A label that categories share is shown once, in the place of the first.
         F.transform(F.array_distinct(F.array(*labels.values())), lambda label: _label_section(label, labels)),
         F.when(F.col("report_url") != "", F.format_string(LINK_LINE, "report_url")),
@@ -49,7 +50,7 @@ def _label_section(label: Column, labels: dict[str, Column]) -> Column:
     """The two lines for a label, with the icon of its last category; null if it has no holdings."""
     line = F.get(F.filter("categories", lambda category: category["name"] == label), 0)
     icon = F.coalesce(*[F.when(labels[name] == label, icon) for name, icon in reversed(CATEGORY_ICONS.items())])
-    lines = [_amount_line(LABEL_LINE, icon, label, line["today"]), _change_line(line["change"], line["change_pct"])]
+    lines = [_amount_line(LABEL_LINE, icon, label, line["today"]), _change_line(line["change"], line["yesterday"])]
     return F.when(line.isNotNull(), F.concat_ws("\n", *lines))
 
 
@@ -58,9 +59,11 @@ def _amount_line(template: str, icon: Column, label: Column, amount: Column) ->
     return F.format_string(template, icon, F.translate(label, ",", "."), signed)
 
 
-def _change_line(change: Column, percentage: Column) -> Column:
-    digits = F.translate(F.format_number(F.abs(percentage), 2), ",", "")
-    signed = F.concat(F.when(percentage < 0, "-").otherwise("+"), digits)
+def _change_line(change: Column, before: Column) -> Column:
+    # One division of whole numbers hits a half exactly when the percentage does, so noise cannot decide a tie.
+    hundredths = F.when(before > 0, F.try_divide(to_cents(change) * 10_000, to_cents(before))).otherwise(0.0)
+    digits = F.translate(F.format_number(F.rint(F.abs(hundredths)) / 100, 2), ",", "")
+    signed = F.concat(F.when(hundredths < 0, "-").otherwise("+"), digits)
     marker = F.when(change < 0, CHANGE_DOWN).otherwise(CHANGE_UP)
     return F.format_string(CHANGE_LINE, marker, _whole_units(change), signed)
 

@@ -11,16 +11,17 @@ WITH labels AS (
 ), sections AS (
     SELECT owner_id, 0 AS place, if(total_change < 0, '📉', '💰') AS icon,
            coalesce(total_label, 'total') || ': ' AS title,
-           total_today AS amount, total_change AS change, total_change_pct AS change_pct
+           total_today AS amount, total_change AS change, total_yesterday AS before
     FROM summary_record JOIN owner_configs USING (owner_id)
     UNION ALL
-    SELECT owner_id, place, icon, source || ':', today_balance, change, change_pct
+    SELECT owner_id, place, icon, source || ':', today_balance, change, yesterday_balance
     FROM daily_summary JOIN labels USING (owner_id, source)
 ), texts AS (
     SELECT owner_id, place, format(
-        E'{} <b>{}</b> €{}{:,}\n{} €{:,} ({:+.2f}%)\n',
+        E'{} <b>{}</b> €{}{:,}\n{} €{:,} ({}{:.2f}%)\n',
         icon, title, if(amount < 0, '-', ''), round_even(abs(amount), 0)::BIGINT,
-        if(change < 0, '🔻', '▲'), round_even(abs(change), 0)::BIGINT, change_pct
+        if(change < 0, '🔻', '▲'), round_even(abs(change), 0)::BIGINT, if(change < 0 AND before > 0, '-', '+'),
+        if(before > 0, round_even(round(abs(change) * 100) * 10000 / round(before * 100), 0) / 100, 0)
     ) AS text
     FROM sections
 )

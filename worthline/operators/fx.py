@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.money import round_amount
-from worthline.operators.relational import broadcast_if_small
-from worthline.operators.timeline import spread_over_days
+from worthline.operators.relational import broadcast_if_small, overall, union_all
+from worthline.sources.scratch import Scratch
 
 BASE_CURRENCY = "EUR"
 
@@ -25,24 +25,25 @@ def latest_rates(fx_rates: DataFrame) -> DataFrame:
     return quoted.unionByName(_base_rate(fx_rates))
 
 
-def daily_rates(fx_rates: DataFrame, dated_rows: DataFrame) -> DataFrame:
-    """The `rate` in force for each `currency` on each `date` in the span of the rows' dates."""
-    history = _usable(fx_rates).unionByName(_base_rate(fx_rates))
-    replaced_on = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    in_force = spread_over_days(
-        history.withColumn("replaced_on", replaced_on),
-        first=F.col("rate_date"),
-        last=F.date_sub("replaced_on", 1),
-        wanted=dated_rows.selectExpr("date AS day"),
-    )
-    return in_force.selectExpr("currency", "day AS date", "rate")
+def daily_rates(fx_rates: DataFrame, dated_rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `rate` in force for each `currency` on each `date` that the rows have.
+
+    It is staged, because its size follows the number of dates and not that of the rate table.
+    """
+    dates, quoted = dated_rows.select("date").distinct(), _usable(fx_rates).withColumnRenamed("rate_date", "date")
+    currencies = F.array_append(overall(quoted, F.collect_set("currency")), BASE_CURRENCY)
+    wanted = dates.withColumn("currency", currencies).withColumn("currency", F.explode("currency"))
+    so_far = Window.partitionBy("currency").orderBy("date")
+    in_force = F.when(F.col("currency") == BASE_CURRENCY, 1.0).otherwise(F.last("rate", ignorenulls=True).over(so_far))
+    timeline = union_all([quoted, wanted.withColumn("wanted", F.lit(True))]).withColumn("rate", in_force)
+    return scratch.stage(timeline.where("wanted AND rate IS NOT NULL").select("currency", "date", "rate"))
 
 
 def with_conversion(rows: DataFrame, rates: DataFrame, target: str, per: Sequence[str] = ()) -> DataFrame:
     """Plan the conversion from `currency` to the currency in the column `target`.
 
     Adds `rate`, `target_rate` and the outcome in `conversion`. `rates` has one row per currency and per
-    value of the columns `per`, such as the date.
+    value of the columns `per`, such as the date, and is no larger than the files it is read from.
     """
     rates = broadcast_if_small(rates)
     source_rates = rates.select("currency", *per, "rate")

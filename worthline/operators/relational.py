@@ -28,15 +28,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def is_small(rows: DataFrame, largest_bytes: int = LARGEST_BROADCAST_BYTES) -> bool:
+    """Whether the rows are read from files of at most this size. Stage them first if they may outgrow their files."""
+    files = rows.inputFiles()
+    running_sizes = accumulate(file_size(rows.sparkSession, file) for file in files)
+    return bool(files) and all(size <= largest_bytes for size in running_sizes)
+
+
 def broadcast_if_small(lookup: DataFrame, largest_bytes: int = LARGEST_BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if the files it is drawn from are small enough, else leave it be.
+    """Mark a lookup table for broadcast if it `is_small`, else leave it be.
 
     Rates, products and prices do not grow with the accounts and are joined on very uneven keys, so they are
     worth broadcasting somewhat beyond Spark's own threshold.
     """
-    files = lookup.inputFiles()
-    running_sizes = accumulate(file_size(lookup.sparkSession, file) for file in files)
-    return lookup.hint("broadcast") if files and all(size <= largest_bytes for size in running_sizes) else lookup
+    return lookup.hint("broadcast") if is_small(lookup, largest_bytes) else lookup
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -5,33 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.sources.table import empty_frame
+from worthline.operators.relational import broadcast_if_small, union_all
+from worthline.sources.scratch import Scratch
 
 # Hot keys are looked for in this share of the rows. A key gets one salt for about this many of its rows.
 SAMPLED_SHARE, ROWS_PER_SALT = 0.01, 10_000
 
-# This bounds what is broadcast. Any further key holds less than a thousandth of the rows and gets no special care.
-MOST_HOT_KEYS = 1_000
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys that seem to have too many rows for one task, each with its number of `_salts`."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """All non-null keys that seem to have too many rows for one task, each with its number of `_salts`, if any."""
     spark = rows.sparkSession
     most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hottest = (
+    hot = (
         rows.select(*keys)
         .sample(SAMPLED_SHARE, seed=0)
         .dropna()
         .groupBy(*keys)
-        .count()
-        .withColumn("_salts", F.expr(f"int(least(count / {SAMPLED_SHARE * ROWS_PER_SALT}, {most_salts}))"))
+        .agg(F.expr(f"int(least(count(*) / {SAMPLED_SHARE * ROWS_PER_SALT}, {most_salts})) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("count"))
-        .limit(MOST_HOT_KEYS)
-        .drop("count")
     )
-    found = hottest.collect()
-    return spark.createDataFrame(found, hottest.schema) if found else empty_frame(spark, dict(hottest.dtypes))
+    return None if hot.isEmpty() else broadcast_if_small(Scratch(spark, "hot-keys").stage(hot))
 
 
 def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -39,7 +32,9 @@ def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFra
 
     The rows of hot keys go their own way, on which each step aggregates before it shuffles.
     """
-    keyed, hot = rows.dropna(subset=list(keys)), F.broadcast(hot_keys(rows, keys))
+    keyed, hot = rows.dropna(subset=list(keys)), hot_keys(rows, keys)
+    if hot is None:
+        return steps(keyed.repartition(*keys))
     usual = keyed.join(hot, list(keys), "left_anti").repartition(*keys)
     return steps(usual).unionByName(steps(keyed.join(hot, list(keys), "left_semi")))
 
@@ -47,24 +42,29 @@ def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFra
 def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer join in which keys of `rows` may be hot, and null keys never match.
 
-    Adds `_in_rows` and `_in_table`, each true or null. A row with a hot or null key is salted by its content and
-    the partition it comes from, both of which a retried task repeats. The table's row meets every salt.
+    Adds `_in_rows` and `_in_table`, each true or null. Rows with a null key are not shuffled at all. Equal rows of
+    a hot key cross the join as counts of bounded size, each salted by its content, which a retried task repeats.
+    The table's row meets every salt.
     """
-    hot, has_null = F.broadcast(hot_keys(rows, keys)), " OR ".join(f"{key} IS NULL" for key in keys)
-
-    def salted(side: DataFrame, hot_salts: str) -> DataFrame:
-        # The keys' hash leads the join because it sorts faster than a first key on which many rows tie.
-        salts = f"CASE WHEN {has_null} THEN array(_own) WHEN _salts IS NULL THEN array(0L) ELSE {hot_salts} END"
-        return (
-            side.withColumn("_own", F.expr("xxhash64(spark_partition_id(), *)"))
-            .join(hot, list(keys), "left")
-            .withColumn("_salt", F.expr(f"explode({salts})"))
-            .withColumn("_salt", F.expr(f"xxhash64({', '.join(keys)}) ^ _salt"))
-            .drop("_own")
-        )
+    hot, keys, has_null = hot_keys(rows, keys), list(keys), " OR ".join(f"{key} IS NULL" for key in keys)
+    sides = [rows.withColumn("_in_rows", F.lit(True)), table.withColumn("_in_table", F.lit(True))]
+    unmatchable = [side.where(has_null) for side in sides]
+    # The keys' hash leads the join because it sorts faster than a first key on which many rows tie.
+    left, right = (side.dropna(subset=keys).withColumn("_hash", F.xxhash64(*keys)) for side in sides)
+    if hot is None:
+        return union_all([left.join(right, ["_hash", *keys], "full").drop("_hash"), *unmatchable])
 
-    left = salted(rows.withColumn("_in_rows", F.lit(True)), "array(pmod(_own, _salts))")
-    right = salted(table.withColumn("_in_table", F.lit(True)), "sequence(0L, _salts - 1L)")
-    joined = left.drop("_salts").join(right, ["_salt", *keys], "full")
-    # A hot key is among the rows, so a copy of the table's row that met none of them is not an unmatched row.
-    return joined.where("_in_rows OR _salts IS NULL").drop("_salt", "_salts")
+    usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), ["_hash", *keys], "full")
+    pieces = (
+        left.join(hot, keys)
+        .groupBy(*left.columns, "_salts")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_piece", F.expr(f"explode(sequence(0, (_copies - 1) DIV {ROWS_PER_SALT}))"))
+        .withColumn("_salt", F.pmod(F.hash(*left.columns) + F.col("_piece"), F.col("_salts")))
+    )
+    offers = right.join(hot, keys).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1L))")).drop("_salts")
+    copies = F.expr(f"explode(sequence(1, least(_copies - _piece * {ROWS_PER_SALT}, {ROWS_PER_SALT})))")
+    # A fixed number of tasks, since the counts look too small to be worth more than one.
+    tasks, salted_key = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["_hash", "_salt", *keys]
+    spread = pieces.repartition(tasks, *salted_key).join(offers, salted_key, "left").withColumn("_copy", copies)
+    return union_all([usual, spread.select(*usual.columns), *unmatchable]).drop("_hash")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from worthline.functions.utc import time_slot
-from worthline.operators.relational import overall, splittable_join
+from worthline.operators.relational import splittable_join
 
-_SLOT = timedelta(minutes=1)
+_SLOT = timedelta(days=1)
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -26,8 +26,8 @@ def with_next_event(events: DataFrame, keys: Sequence[str], fields: Sequence[str
     """Add `next`: a struct of the `fields` of the key's following event, or null for its last.
 
     Events are ordered by `fields`, which start with a timestamp and are distinct within a key. They are
-    sorted a minute at a time, and only each minute's first event takes part in the sort across minutes, so a
-    key with very many events is spread over many tasks.
+    sorted a day at a time, and only each day's first event takes part in the sort across days, so a long
+    series is spread over many tasks.
     """
     event = F.struct(*fields)
     slotted = events.withColumn("_slot", time_slot(fields[0], _SLOT))
@@ -44,18 +44,3 @@ def with_next_event(events: DataFrame, keys: Sequence[str], fields: Sequence[str
         .withColumn("next", F.coalesce("next", "_after_slot"))
         .drop("_slot", "_after_slot")
     )
-
-
-def spread_over_days(intervals: DataFrame, first: Column, last: Column, wanted: DataFrame) -> DataFrame:
-    """Repeat each interval for every `day` from `first` to `last` (null: still open).
-
-    This turns "the value in force at that time" into an equi-join on the day. Only days within the span of
-    the `day` column of `wanted` are produced, so a long history costs a short batch nothing.
-    """
-    span = overall(wanted, F.struct(F.min("day").alias("first"), F.max("day").alias("last")))
-    clipped = intervals.withColumn("_span", span).withColumns(
-        {"_first": F.greatest(first, "_span.first"), "_last": F.least(last, "_span.last")}
-    )
-    days = F.when(F.col("_first") <= F.col("_last"), F.sequence(F.unix_date("_first"), F.unix_date("_last")))
-    spread = clipped.select(*intervals.columns, F.explode(days).alias("day"))
-    return spread.withColumn("day", F.date_from_unix_date("day"))

@@ -12,13 +12,11 @@ from worthline.operators.owners import with_owner_currency
 from worthline.operators.relational import splittable_join
 from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import SNAPSHOT_KEY, SNAPSHOTS
-from worthline.sources.scratch import output_folder
+from worthline.sources.schemas import POSITION_AMOUNTS, SNAPSHOT_KEY, SNAPSHOTS
+from worthline.sources.scratch import Scratch, output_folder
 
 log = logging.getLogger(__name__)
 
-POSITION_AMOUNTS = ("purchase_value", "current_value", "portfolio_value")
-
 # The rows that one call to a broker stored. They are converted together or not at all.
 _BATCH = ("owner_id", "date", "source")
 
@@ -84,7 +82,7 @@ def write_conversion(positions: DataFrame, folder: str) -> Conversion:
     return Conversion(accepted, quarantined, converted_rows)
 
 
-def restate(holdings: DataFrame, fx_rates: DataFrame, currency: str) -> DataFrame:
+def restate(holdings: DataFrame, fx_rates: DataFrame, currency: str, scratch: Scratch) -> DataFrame:
     """Each holding's `value` in this currency at the rate of its own date; null where that cannot be had.
 
     It starts from the original amount where one was recorded, so that no amount is converted twice.
@@ -96,7 +94,7 @@ def restate(holdings: DataFrame, fx_rates: DataFrame, currency: str) -> DataFram
         f"if({recorded}, original_value, value) AS original_value",
         f"if({recorded}, original_currency, currency) AS currency",
     ).withColumn("new_currency", F.lit(currency))
-    planned = fx.with_conversion(origins, fx.daily_rates(fx_rates, holdings), "new_currency", per=["date"])
+    planned = fx.with_conversion(origins, fx.daily_rates(fx_rates, holdings, scratch), "new_currency", per=["date"])
     return planned.select(
         "category",
         *SNAPSHOT_KEY,
@@ -124,7 +122,8 @@ def history_rebase(
 ) -> DataFrame:
     """Write all history restated in another currency, and return its totals per owner, date and category."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "restated")
-    restated = write_and_read(restate(inputs.holdings(), inputs.read("fx_rates"), currency), folder)
+    with Scratch(spark, "rates") as scratch:
+        restated = write_and_read(restate(inputs.holdings(), inputs.read("fx_rates"), currency, scratch), folder)
     return restated.groupBy("owner_id", "date", "category").agg(
         sum_money("value").alias(f"total_{currency.lower()}"),
         F.count_if(F.isnull("value")).alias("skipped_rows"),

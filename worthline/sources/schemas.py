@@ -52,6 +52,9 @@ SNAPSHOTS: Mapping[str, Schema] = {
 # The column of each snapshot table that counts towards net worth.
 VALUE_COLUMN = {"bank": "balance", "stock": "portfolio_value", "crypto": "portfolio_value"}
 
+# The amounts of money in a share position.
+POSITION_AMOUNTS = ("purchase_value", "current_value", "portfolio_value")
+
 # Columns with which a table remembers the fetch behind each row. The greater pair is the newer fetch.
 PROVENANCE = {"fetched_at": "timestamp", "fetch_id": "bigint"}
 
@@ -129,6 +132,8 @@ TABLES: Mapping[str, Schema] = {
         "coins": "array<struct<name: string, symbol: string, exponent: int>>",
         "multiplier": "string",
     },
+    "config_files": {"owner_id": "bigint", "text": "string", "env": _ENTRIES},
+    "rate_files": {"file_id": "bigint", "fetched_at": "timestamp", "text": "string"},
     **{f"{feed}_payloads": schema for feed, schema in PAYLOADS.items()},
     **{f"{category}_snapshots": schema for category, schema in SNAPSHOTS.items()},
 }

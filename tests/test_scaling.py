@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.rows import day, stored
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, assert_same_rows, physical_plan
 from worthline.functions.date_range import ALL_DATES, DateRange
+from worthline.operators import skew
 from worthline.operators.holdings import along_lines
 from worthline.operators.merge import merge_rows
 from worthline.operators.relational import broadcast_if_small, on_latest_date, spread_if_small, top_per_key
 from worthline.plans.daily import admit_senders
 from worthline.plans.validation import validate
+from worthline.reports import summary
 from worthline.reports.performance import position_days
-from worthline.reports.totals import total_view, totals_in_ranges
+from worthline.reports.totals import total_view, totals_in_ranges, totals_range
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOTS, TABLE_FEEDS, ddl
 from worthline.sources.table import Table
@@ -54,6 +56,36 @@ def test_hot_key_is_spread_over_tasks_in_a_merge_and_no_row_is_lost_or_doubled(c
     assert max(row["count"] for row in per_task.collect()) < 65_000
 
 
+def test_copies_from_one_partition_are_spread_over_tasks_in_a_merge(spark):
+    target = spark.range(0, 400_000, numPartitions=1).selectExpr("0L AS key", "0 AS n")
+    merged = merge_rows(target, spark.createDataFrame([(0, 1)], "key bigint, n int"), ["key"])
+    per_task = [row["count"] for row in merged.where("n = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) <= 200_000
+
+
+def test_every_one_of_very_many_hot_keys_is_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    target = spark.range(1500 * 25).selectExpr("id % 1500 AS key", "0L AS n")
+    assert skew.hot_keys(target, ["key"]).count() == 1500
+    merged = merge_rows(target, spark.range(1000, 2000).selectExpr("id AS key", "1L AS n"), ["key"])
+    expected = [("kept", 0, 25_000), ("updated", 1, 12_500), ("inserted", 1, 500)]
+    assert_rows(merged.groupBy("action", "n").count(), "action n count", expected)
+
+
+def test_summary_adds_up_two_days_per_owner_and_agrees_when_owners_are_too_many(spark, sample_dir, monkeypatch):
+    holdings = Inputs(spark, sample_dir).holdings()
+    recent = summary.recent_category_cents(holdings)
+    assert re.search(r"partial_sum.*BroadcastHashJoin[^\n]*date_sub", physical_plan(recent), re.DOTALL)
+    monkeypatch.setattr(summary, "is_small", lambda _: False)
+    assert_same_rows(summary.recent_category_cents(holdings).select(*recent.columns).collect(), recent.collect())
+
+
+def test_one_owners_totals_filter_every_scan(spark, sample_dir):
+    plan = physical_plan(totals_range(spark, sample_dir, {"all": ALL_DATES}).where("owner_id = 3"))
+    assert plan.count("EqualTo(owner_id,3)") == plan.count("FileScan") == 4
+
+
 def test_positions_are_followed_through_time_with_one_shuffle(spark, sample_dir):
     days = along_lines(Inputs(spark, sample_dir).snapshot_tables("stock"), position_days)
     assert physical_plan(days).count("Exchange") == 1

@@ -1,5 +1,7 @@
 """How collecting went, and which calls have to be made again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from worthline.collectors.screening import fetch_outcomes, first_reason
 from worthline.operators.relational import overall, splittable_join, union_all
 from worthline.plans.quarantine import feed_failures
 from worthline.plans.routing import collectable_accounts, expand_calls
+from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import FEEDS, FETCH, TABLE_FEEDS
+from worthline.sources.schemas import FEEDS, TABLE_FEEDS
 from worthline.sources.scratch import Scratch
 
 NOT_LANDED = "not_landed"
 
 _CALL = ("account_id", "kind", "chain")
+_HEADER = ("fetch_id", "account_id", "date", "fetched_at")
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
@@ -79,7 +83,11 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fetches(feed: str) -> DataFrame:
         call = ["kind", "if(kind = 'evm', chain, NULL) AS chain"] if feed == "crypto" else [f"'{feed}' AS kind"]
-        return inputs.payloads(feed).selectExpr(f"'{feed}' AS feed", *FETCH, *call)
+        return inputs.payloads(feed).selectExpr(f"'{feed}' AS feed", *_HEADER, *call)
+
+    def failures(feed: str) -> DataFrame:
+        return scratch.stage(feed_failures(inputs, feed, scratch).selectExpr(f"'{feed}' AS feed", "fetch_id", "reason"))
 
-    failures = union_all(feed_failures(inputs, feed, scratch).withColumn("feed", F.lit(feed)) for feed in FEEDS)
-    return calls_due(expand_calls(collectable_accounts(inputs)), union_all(map(fetches, FEEDS)), failures)
+    staging = [lambda: scratch.stage(union_all(map(fetches, FEEDS))), *[partial(failures, feed) for feed in FEEDS]]
+    headers, *failed = side_by_side(spark, staging)
+    return calls_due(expand_calls(collectable_accounts(inputs)), headers, union_all(failed))

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.money import change_pct, from_cents, sum_cents
+from worthline.operators.relational import is_small
 from worthline.reports.totals import category_cents, with_category_label
 from worthline.sources.inputs import Inputs
+from worthline.sources.scratch import Scratch
 
 TOTAL_COLUMNS = ("total_today", "total_yesterday", "total_change", "total_change_pct")
 
@@ -23,6 +25,19 @@ def last_two_days(daily: DataFrame) -> DataFrame:
     return daily.withColumn("today", today).where("date >= date_sub(today, 1)")
 
 
+def recent_category_cents(holdings: DataFrame) -> DataFrame:
+    """The category totals of each owner's last two days, however long ago those were.
+
+    The days are found from the key columns, and only their rows are added up. With too many owners to broadcast,
+    picking those rows would shuffle all others, so then every day is added up and the totals are picked.
+    """
+    latest = holdings.groupBy("owner_id").agg(F.max("date").alias("today"))
+    if not is_small(latest) and not is_small(latest := Scratch(holdings.sparkSession, "latest-dates").stage(latest)):
+        return last_two_days(category_cents(holdings))
+    recent = holdings.join(F.broadcast(latest), "owner_id").where("date >= date_sub(today, 1)")
+    return category_cents(recent, "today")
+
+
 def summarise(recent_totals: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per owner and label in the category totals of the last two days. Equal labels are added."""
     labelled = with_category_label(recent_totals, configs)
@@ -48,7 +63,7 @@ def nest(summary: DataFrame) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's day-over-day change per category label."""
     inputs = Inputs(spark, data_dir)
-    return summarise(last_two_days(category_cents(inputs.holdings())), inputs.read("owner_configs"))
+    return summarise(recent_category_cents(inputs.holdings()), inputs.read("owner_configs"))
 
 
 def summary_record(spark: SparkSession, data_dir: str) -> DataFrame:

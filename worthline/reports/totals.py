@@ -21,9 +21,9 @@ STANDARD_REQUESTS = {
 }
 
 
-def category_cents(holdings: DataFrame) -> DataFrame:
+def category_cents(holdings: DataFrame, *carried: str) -> DataFrame:
     """The sum of values in `cents` per owner, date and category, whatever their currency."""
-    return holdings.groupBy("owner_id", "date", "category").agg(sum_cents_or_null("value").alias("cents"))
+    return holdings.groupBy("owner_id", "date", "category", *carried).agg(sum_cents_or_null("value").alias("cents"))
 
 
 def with_category_label(rows: DataFrame, configs: DataFrame) -> DataFrame:

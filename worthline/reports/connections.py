@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
+from worthline.operators import fx
 from worthline.operators.graph import connected_components, nearest_sources
 from worthline.operators.page_chains import order_pages
 from worthline.operators.relational import splittable_join
@@ -28,20 +29,28 @@ def owner_groups(bank: DataFrame, registry: DataFrame, scratch: Scratch) -> Data
     )
 
 
-def shares_of_joint_accounts(bank: DataFrame) -> DataFrame:
-    """Each owner's bank total per date as stored, its part in joint accounts, and with those split evenly.
+def shares_of_joint_accounts(bank: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
+    """Each owner's bank total per date in one currency, its part in joint accounts, and with those split evenly.
 
-    An account is joint on a date if several owners have its IBAN then.
+    An account is an IBAN, whichever owners, sources and names it is stored under; without one it is its owner's
+    source and name. It counts once, with the greatest of its stored balances. So `own_total`, added up over owners,
+    is the total of all accounts. One with no balance that can be converted is counted in `unvalued_accounts`.
     """
+    planned = fx.with_conversion(bank.withColumn("target", F.lit(currency)), rates, "target")
+    held = planned.groupBy(
+        "owner_id", "date", F.expr("nullif(iban, '') AS iban"), F.expr("if(iban != '', NULL, struct(source, name))")
+    ).agg(F.max(fx.converted("balance")).alias("seen"))
     account = ["iban", "date"]
-    holders = bank.where("iban != ''").groupBy(*account).agg(F.count_distinct("owner_id").alias("holders"))
+    known = held.where("iban IS NOT NULL").groupBy(*account)
+    joint = known.agg(F.count("*").alias("holders"), F.max("seen").alias("shared")).where("holders > 1")
     return (
-        splittable_join(bank, holders.where("holders > 1"), account)
-        .groupBy("owner_id", "date")
+        splittable_join(held, joint, account)
+        .groupBy("owner_id", "date", F.lit(currency).alias("currency"))
         .agg(
-            sum_money("balance").alias("bank_total"),
-            sum_money("if(holders > 1, balance, NULL)").alias("joint_total"),
-            sum_money("balance / coalesce(holders, 1)").alias("own_total"),
+            sum_money("coalesce(shared, seen)").alias("bank_total"),
+            sum_money("shared").alias("joint_total"),
+            sum_money("coalesce(shared / holders, seen)").alias("own_total"),
+            F.expr("count_if(coalesce(shared, seen) IS NULL)").alias("unvalued_accounts"),
         )
     )
 
@@ -78,9 +87,10 @@ def linked_owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owner_groups(inputs.snapshots("bank"), inputs.read("account_registry"), Scratch(spark, "owner-groups"))
 
 
-def joint_account_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_account_shares(spark: SparkSession, data_dir: str, currency: str = fx.BASE_CURRENCY) -> DataFrame:
     """Bank totals that can be added up across owners, because a joint account is divided among its holders."""
-    return shares_of_joint_accounts(Inputs(spark, data_dir).snapshots("bank"))
+    inputs = Inputs(spark, data_dir)
+    return shares_of_joint_accounts(inputs.snapshots("bank"), fx.latest_rates(inputs.read("fx_rates")), currency)
 
 
 def pool_quote_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models: held-out accuracy on sample data, and hand-made cases whose answer is plain."""
 
 import hashlib
+from datetime import timedelta
 from collections import defaultdict
 
 import numpy as np
@@ -116,7 +117,8 @@ def test_purposes_follow_clear_behaviour_and_otherwise_the_name(spark, tables):
         return 50 * (date.day == 9)
 
     accounts = [
-        ("Savings", lambda date: -date.day, "daily_spending", "behaviour"),
+        ("Savings", lambda date: -date.day, "daily_spending", "clash"),
+        ("Groceries", quiet, "savings", "clash"),
         ("Account 2", lambda date: -800 * (date.day == 3), "bills", "behaviour"),
         ("RÜCKLAGE II", quiet, "savings", "both"),
         ("Tax reserve (new)", quiet, "taxes", "name"),
@@ -130,6 +132,41 @@ def test_purposes_follow_clear_behaviour_and_otherwise_the_name(spark, tables):
     assert_rows(purposes, "name purpose basis", expected)
 
 
+def test_purposes_of_noisy_generated_accounts_with_unknown_names(spark, tables):
+    random = np.random.default_rng(0)
+
+    def sometimes(chance, amount):
+        return amount * random.lognormal() * (random.random() < chance)
+
+    def monthly(amount):
+        """Due on a day of the month, paid on the next weekday, and never quite the same."""
+        due = [
+            day(0).replace(month=month, day=1) + timedelta(days=shift)
+            for shift in [int(random.integers(27))]
+            for month in (1, 2, 3)
+        ]
+        paid = {date + timedelta(days={5: 2, 6: 1}.get(date.weekday(), 0)) for date in due}
+        return lambda date: amount * random.uniform(0.93, 1.07) * (date in paid)
+
+    def habits(purpose):
+        income, bills, busy = monthly(2000), [monthly(-size) for size in (900, 120, 40)], random.uniform(0.35, 0.9)
+        return {
+            "daily_spending": lambda date: income(date) + bills[0](date) - sometimes(busy, 25),
+            "bills": lambda date: income(date) + sum(bill(date) for bill in bills) - sometimes(0.02, 40),
+            "savings": lambda date: income(date) / 10 + sometimes(0.05, 5) - sometimes(0.02, 300),
+            "dormant": lambda date: 0,
+        }[purpose]
+
+    truth = {
+        f"Zorp {number}": purpose
+        for number, purpose in enumerate(["daily_spending", "bills", "savings", "dormant"] * 60)
+    }
+    rows = [row for name, purpose in truth.items() for row in balances(name, habits(purpose))]
+    found = account_purpose_groups(spark, tables(bank_snapshots=rows)).collect()
+    for purpose in set(truth.values()):
+        assert np.mean([row.purpose == purpose for row in found if truth[row.name] == purpose]) >= 0.85, purpose
+
+
 def test_every_odd_account_with_a_balance_gets_one_purpose(spark, odd_dir):
     accounts = """
         SELECT DISTINCT owner_id, source, name FROM bank_snapshots WHERE source IS NOT NULL AND name IS NOT NULL

@@ -1,6 +1,6 @@
 """What bank accounts are used for, inferred from their names and from how their balances move."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.text import without_accents
@@ -27,8 +27,10 @@ NAME_WORDS = {
 FEWEST_CHANGES = 14
 # Money leaves a spending account on at least this share of days.
 SPENDING_DAY_SHARE = 0.3
-# At least this share of what leaves a bills account does so on the same day of every month.
-BILLS_OUTFLOW_SHARE = 0.5
+# At least this share of what leaves a bills account recurs monthly.
+BILLS_OUTFLOW_SHARE = 0.8
+# A debit recurs if another lies this many days off, which allows for weekends, and differs by at most this share.
+MONTH_DAYS, BILL_VARIATION = (26, 34), 0.2
 
 
 def purpose_from_name(name: Column) -> Column:
@@ -44,24 +46,20 @@ def purpose_from_name(name: Column) -> Column:
 
 def account_habits(bank: DataFrame) -> DataFrame:
     """Per account: how often money leaves and arrives, and how much of what leaves does so every month."""
-    change = F.col("change_cents")
-    days_of_month = (
+    debit, days = F.col("debit"), Window.partitionBy(*BANK_ACCOUNT).orderBy(F.unix_date("date"))
+    near, far = MONTH_DAYS
+    a_month_off = [F.collect_list(debit).over(days.rangeBetween(*span)) for span in ((-far, -near), (near, far))]
+    changes = (
         account_balances(bank)
-        .groupBy(*BANK_ACCOUNT, F.day("date"))
-        .agg(
-            F.count(change).alias("changes"),
-            F.count_if(change < 0).alias("debits"),
-            F.count_if(change > 0).alias("credits"),
-            F.sum(F.greatest(-change, F.lit(0.0))).alias("outflow"),
-            # Debits in two months or more, of which the smallest is at least half the largest.
-            ((F.count(change) > 1) & (F.max(change) * 2 <= F.min(change))).alias("regular"),
-        )
+        .withColumn("debit", F.expr("if(change_cents < 0, -change_cents, NULL)"))
+        .withColumn("others", F.concat(*a_month_off))
+        .withColumn("recurs", F.exists("others", lambda other: F.abs(other - debit) <= BILL_VARIATION * debit))
     )
-    return days_of_month.groupBy(*BANK_ACCOUNT).agg(
-        F.sum("changes").alias("days_compared"),
-        F.expr("try_divide(sum(debits), sum(changes))").alias("debit_day_share"),
-        F.expr("try_divide(sum(credits), sum(changes))").alias("credit_day_share"),
-        F.expr("try_divide(sum(if(regular, outflow, 0)), sum(outflow))").alias("monthly_outflow_share"),
+    return changes.groupBy(*BANK_ACCOUNT).agg(
+        F.count("change_cents").alias("days_compared"),
+        F.expr("try_divide(count(debit), count(change_cents))").alias("debit_day_share"),
+        F.expr("try_divide(count_if(change_cents > 0), count(change_cents))").alias("credit_day_share"),
+        F.expr("try_divide(sum(if(recurs, debit, 0)), sum(debit))").alias("monthly_outflow_share"),
     )
 
 
@@ -69,7 +67,8 @@ def group_by_purpose(bank: DataFrame) -> DataFrame:
     """One row per account with its `purpose`, the `basis` for it, and the evidence from both sides.
 
     Daily use and monthly bills are unmistakable in the balances and overrule the name. Quiet accounts all
-    look alike, so there the name decides, if it says anything.
+    look alike, so there the name decides, if it names a quiet purpose. Where name and behaviour contradict
+    each other, the behaviour counts and the basis is `clash`.
     """
     behaviour = (
         F.when(F.col("days_compared") < FEWEST_CHANGES, UNKNOWN)
@@ -81,10 +80,12 @@ def group_by_purpose(bank: DataFrame) -> DataFrame:
     habits = account_habits(bank)
     evidence = habits.withColumns({"named_as": purpose_from_name(F.col("name")), "used_as": behaviour})
     named, used = F.col("named_as"), F.col("used_as")
-    purpose = F.when(used.isin(DAILY_SPENDING, BILLS), used).otherwise(F.coalesce(named, used))
+    shows_in_balances = used.isin(DAILY_SPENDING, BILLS) | named.isin(DAILY_SPENDING, BILLS) & (used != UNKNOWN)
+    purpose = F.when(shows_in_balances, used).otherwise(F.coalesce(named, used))
     basis = (
         F.when(named == used, "both")
         .when(purpose == named, "name")
+        .when(named.isNotNull(), "clash")
         .when(purpose != UNKNOWN, "behaviour")
         .otherwise("none")
     )

@@ -94,3 +94,17 @@ def chain_token(denom: str, symbol: str, exponent: int | None = 0) -> list[dict]
         {"lookup_key": denom, "endpoint": "denom", "symbol": symbol},
         {"lookup_key": symbol, "endpoint": "token", "coins": [token]},
     ]
+
+
+def rate(currency: str, per_euro: float | None, on: int = -30) -> dict:
+    return {"currency": currency, "rate_date": day(on), "rate": per_euro}
+
+
+def shares(name: str, on: int, amount: float, price: float, **columns) -> dict:
+    """A stock or crypto row that is worth its amount times its price."""
+    values = {"amount": amount, "current_value": price, "portfolio_value": amount * price, "original_currency": "EUR"}
+    return stored(name, on, **values | columns)
+
+
+def product(product_id: str, currency: str = "EUR") -> dict:
+    return {"product_id": product_id, "name": f"Share {product_id}", "currency": currency}

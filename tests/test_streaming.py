@@ -6,19 +6,37 @@ Every delivery is absorbed by a newly built job, so each one is also a resume fr
 import json
 import shutil
 import uuid
+from functools import partial
+from itertools import permutations
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import account, at, chain_token, day, entries, fetch, page, position, quote, stored, wallet, write_table
-from tests.support import assert_rows
+from tests.rows import (
+    account,
+    at,
+    chain_token,
+    day,
+    entries,
+    fetch,
+    page,
+    position,
+    product,
+    quote,
+    stored,
+    wallet,
+    write_table,
+)
+from tests.support import assert_rows, assert_same_rows
 from worthline import cli
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import TABLES, ddl
 from worthline.sources.table import Table
-from worthline.streaming.jobs import stream_job
+from worthline.streaming.jobs import STREAM_NAMES, stream_job
 from worthline.warehouse.layout import Warehouse
 
 A_DAY = 1440
@@ -31,15 +49,19 @@ class Site:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder = spark, folder
         for table in TABLES:
-            (folder / f"{table}.parquet").mkdir()
+            (folder / f"{table}.parquet").mkdir(parents=True)
 
     def land(self, **rows: list[dict]) -> None:
         for table, of_table in rows.items():
             write_table(self.folder / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet", table, of_table)
 
-    def deliver(self, job: str, **rows: list[dict]) -> None:
+    def deliver(self, job: str, files_per_batch: int | None = None, **rows: list[dict]) -> None:
         self.land(**rows)
-        stream_job(job, Inputs(self.spark, str(self.folder)), Warehouse(self.spark, str(self.folder))).catch_up()
+        places = Inputs(self.spark, str(self.folder)), Warehouse(self.spark, str(self.folder))
+        stream_job(job, *places, files_per_batch).catch_up()
+
+    def rows_ever_written(self) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in self.folder.glob("**/commit=*/**/*.parquet"))
 
     def read(self, table: str):
         return Table.open(self.spark, str(self.folder / table)).read()
@@ -123,6 +145,90 @@ def test_wallet_stream_holds_pages_back_and_withdraws_a_fetch_that_a_stray_page_
     assert_rows(site.read("quarantine/crypto"), "fetch_id reason", [(2, "unreadable")])
 
 
+def test_a_spoiled_fetch_leaves_stored_history_as_it_was_in_any_order_of_arrival(spark, tmp_path):
+    def replay(number, pages):
+        site = Site(spark, tmp_path / str(number))
+        site.land(
+            chain_lookups=chain_token("ua", "A") + chain_token("ub", "B"), coin_quotes=[quote("A", 1), quote("B", 1)]
+        )
+        site.land(crypto_snapshots=[stored("A", amount=3.0)] * 2)
+        Warehouse(spark, str(site.folder), tracked=True).set_up(Inputs(spark, str(site.folder)))
+        for one in pages:
+            site.deliver("wallets", crypto_payloads=[one])
+        assert_rows(site.read("crypto"), "name amount", [("A", 3.0)] * 2)
+
+    orders = permutations([page(1, "", None, ua="5", ub="5"), wallet(1, "cosmos", None, page_key="stray")])
+    side_by_side(spark, [partial(replay, *order) for order in enumerate(orders)])
+
+
+def test_streams_share_one_outbox_in_which_a_notice_keeps_its_id_until_it_is_withdrawn(site):
+    site.deliver("bank", bank_payloads=[fetch(1)])
+    site.deliver("wallets", crypto_payloads=[wallet(1, "evm", None, chain="eth"), page(2, "", "k"), page(3, "", "k")])
+    first = site.read("reports/outbox/notices").collect()
+    assert len(first) == 4
+
+    site.deliver("bank", bank_payloads=[fetch(1)])
+    site.deliver("wallets", crypto_payloads=[page(2, "k", None), wallet(3, "cosmos", None, page_key="k")])
+    standing = site.read("reports/outbox/notices")
+    assert_rows(
+        standing,
+        "fetch_id source reason",
+        [(n, source, "unreadable") for n, source in [(1, "Main"), (1, "Main ETH"), (3, "Main")]],
+    )
+    assert {row.message_id for row in standing.collect()} == {row.message_id for row in first if row.fetch_id != 2}
+
+
+def answers_of(owner_id: int, fetch_id: int, minutes: float) -> dict[str, list[dict]]:
+    """A row for every table that is streamed."""
+    who = {"owner_id": owner_id, "account_id": owner_id, "date": day(int(minutes // A_DAY))}
+    cash = entries(totalCash="5", cashFundCompensationCurrency="EUR")
+    return {
+        "bank_payloads": [fetch(fetch_id, minutes, accounts=[account("A", str(fetch_id * 7919 % 1000))], **who)],
+        "broker_payloads": [fetch(fetch_id, minutes, positions=[position("1", "2")], totals=cash, **who)],
+        "crypto_payloads": [page(fetch_id, "", None, minutes, ua="5") | who],
+        "bank_snapshots": [stored(owner_id=owner_id, date=who["date"], balance=float(fetch_id))],
+    }
+
+
+def test_one_late_row_on_a_large_state_writes_a_handful_of_rows(spark, tmp_path):
+    state = [answers_of(number % 300, number, number * 5) for number in range(1, 900)]
+
+    def written_by(job: str) -> int:
+        site = Site(spark, tmp_path / job)
+        site.land(chain_lookups=chain_token("ua", "A"), coin_quotes=[quote("A", 1)], broker_products=[product("1")])
+        site.deliver(job, **{table: [rows[table][0] for rows in state] for table in state[0]})
+        before = site.rows_ever_written()
+        site.deliver(job, **answers_of(7, 1000, 36))
+        return site.rows_ever_written() - before
+
+    jobs = [name for name in STREAM_NAMES if name != "quote_candles"]
+    written = dict(zip(jobs, side_by_side(spark, [partial(written_by, job) for job in jobs])))
+    assert all(0 < rows <= 30 for rows in written.values()), written
+
+
+def test_thirty_batches_give_what_three_give(spark, tmp_path):
+    draw = Random(0)
+    arrivals = [
+        answers_of(draw.randrange(3), number, draw.randrange(3) * A_DAY + draw.randrange(680, 760))
+        for number in range(26)
+    ]
+    arrivals += draw.sample(arrivals, 4)
+
+    def result(job: str, table: str, files_per_batch: int) -> list:
+        site = Site(spark, tmp_path / f"{job}-{files_per_batch}")
+        for rows in arrivals:
+            site.land(**rows)
+        site.deliver(job, files_per_batch)
+        return site.read(table).collect()
+
+    reports = {job: f"streams/{job}/report" for job in ("daily_summary", "run_sessions", "landing_health")}
+    runs = [partial(result, *one, files) for one in {**reports, "bank": "bank"}.items() for files in (1, 10)]
+    results = side_by_side(spark, runs)
+    for in_thirty, in_three in zip(results[::2], results[1::2]):
+        assert in_three
+        assert_same_rows(in_thirty, in_three)
+
+
 def test_wallet_stream_reads_json_lines_and_sets_corrupt_ones_aside(site, tmp_path_factory):
     site.land(chain_lookups=chain_token("ua", "A"), coin_quotes=[quote("A", 1)])
     first, last = (json.dumps(row, default=str) for row in (page(1, "", "k", ua="5"), page(1, "k", None)))

@@ -10,7 +10,7 @@ from tests.rows import day
 from tests.support import assert_rows
 from worthline.session import side_by_side
 from worthline.sources.scratch import Scratch, scratch_cleanup
-from worthline.sources.table import MOST_FOLDERS_PER_DATE, ConcurrentWriteError, Table
+from worthline.sources.table import ADDRESS, MOST_FOLDERS_PER_DATE, ConcurrentWriteError, Table
 
 FIRST, SECOND = str(day(0)), str(day(1))
 
@@ -68,13 +68,32 @@ def test_files_that_were_never_published_do_not_show(table, dated):
     assert_rows(table.read(), "n", [(1,), (2,)])
 
 
-def test_appending_and_inserting_keep_what_is_there(table, dated):
-    table.append(dated((0, 3)))
-    version = table.insert(dated((1, 4)))
-    assert_rows(table.read(), "n", [(1,), (2,), (3,), (4,)])
+def test_appending_keeps_what_is_there(table, dated):
+    version = table.append(dated((0, 3)))
+    assert_rows(table.read(), "n", [(1,), (2,), (3,)])
     assert [len(version.folders[date]) for date in (FIRST, SECOND)] == [2, 1]
 
 
+@pytest.mark.parametrize("date_column", ["date", None])
+def test_many_patches_leave_the_bulk_of_a_table_where_it_is(spark, tmp_path, date_column):
+    def numbers(*bounds):
+        return spark.range(*bounds, numPartitions=1).selectExpr(f"DATE '{FIRST}' AS date", "id AS n")
+
+    table = Table(spark, str(tmp_path), {"date": "date", "n": "bigint"}, date_column).create(numbers(50_000))
+    (bulk,), steps = table.current().folders.values(), MOST_FOLDERS_PER_DATE + 2
+    for step in range(steps):
+        # Each patch removes a row of the bulk, and the row that the patch before it added.
+        base = table.current()
+        removed = table.read_folders(base.folders, ADDRESS).where(f"n IN ({step}, {-step})")
+        (held,) = table.patch(base, numbers(-step - 1, -step), removed).folders.values()
+        assert held[:1] == bulk and len(held) <= MOST_FOLDERS_PER_DATE
+
+    expected = [(n,) for n in (-steps, *range(steps, 50_000))]
+    assert_rows(table.read(), "n", expected)
+    table.fold_patches()
+    assert_rows(spark.read.parquet(*table.paths(table.current().folders)), "n", expected)
+
+
 def test_many_appends_are_gathered_into_few_folders(table, dated):
     added = range(10, 12 + MOST_FOLDERS_PER_DATE)
     sizes = [len(table.append(dated((0, n))).folders[FIRST]) for n in added]

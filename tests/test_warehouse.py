@@ -5,6 +5,7 @@ import uuid
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.rows import at, day, owner, stored
 from tests.support import assert_rows, assert_same_rows, assert_same_table, run_sql
@@ -17,6 +18,7 @@ from worthline.sources.schemas import PROVENANCE, SNAPSHOTS, ddl
 from worthline.sources.table import Table
 from worthline.specs import load_spec
 from worthline.warehouse.layout import Warehouse
+from worthline.warehouse.revision import Revision
 from worthline.warehouse.upsert import AmbiguousBatchError, upsert, upsert_with_actions
 
 
@@ -30,12 +32,12 @@ def bank_rows(spark):
     return lambda *rows: spark.createDataFrame(rows, ddl(SNAPSHOTS["bank"]))
 
 
-def test_merge_updates_every_match_inserts_the_rest_and_deletes_nothing(warehouse, bank_rows, scratch):
+def test_merge_updates_every_match_inserts_the_rest_and_deletes_nothing(warehouse, bank_rows):
     history = [stored("A", balance=1.0), stored("A", balance=2.0), stored(None), stored("Sold"), stored("A", on=-1)]
     table = warehouse.table("bank").create(bank_rows(*history))
     batch = bank_rows(stored("A", balance=None), stored(None, balance=5.0), stored("a", balance=6.0))
 
-    merged = upsert_with_actions(table, batch, scratch)
+    merged = upsert_with_actions(table, batch)
 
     expected = [("A", None, "updated")] * 2 + [(None, 5.0, "inserted"), ("a", 6.0, "inserted")]
     expected += [(None, None, "kept"), ("Sold", None, "kept"), ("A", None, "kept")]
@@ -133,6 +135,29 @@ def test_catalog_view_follows_the_tables_and_a_second_setup_changes_nothing(spar
     assert warehouse.table("bank").read(version=merged).count() == 2
 
 
+def test_catalog_has_the_stored_columns_and_follows_writers_that_were_not_told_of_it(
+    spark, tables, warehouse, bank_rows, scratch
+):
+    shown = Warehouse.with_own_database(spark, warehouse.root)
+    shown.set_up(Inputs(spark, tables(bank_snapshots=[stored(balance=1.0), stored("B", balance=5.0)])))
+    for category, schema in SNAPSHOTS.items():
+        assert spark.table(f"{shown.database}.{category}").dtypes == list(schema.items())
+
+    upsert(warehouse.table("bank"), bank_rows(stored(balance=100.0)))
+    assert_rows(spark.table(f"{shown.database}.total"), "total_balance", [(105.0,)])
+    patch = bank_rows(stored(balance=2.0))
+    Revision(warehouse.table("bank"), None, patch.select("name"), scratch).replace_by(patch)
+    assert_rows(spark.table(f"{shown.database}.total"), "total_balance", [(7.0,)])
+
+
+def test_a_merge_with_actions_writes_its_rows_once(warehouse, bank_rows, monkeypatch):
+    table, writes = warehouse.table("bank").create(bank_rows(stored())), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writes.append(write(writer, path)))
+    assert upsert_with_actions(table, bank_rows(stored(), stored("B"))).count() == 2 and len(writes) == 1
+    assert "action" not in table.read().columns
+
+
 def test_catalog_finds_a_warehouse_given_by_a_relative_path_with_a_space(spark, tables, tmp_path):
     warehouse = Warehouse.with_own_database(spark, os.path.relpath(tmp_path / "our money"))
     warehouse.set_up(Inputs(spark, os.path.relpath(tables(bank_snapshots=[stored(balance=1.0)]))))
@@ -193,9 +218,9 @@ def test_recent_totals_read_only_the_dates_that_changed(warehouse, bank_rows, mo
 
     dates_read, read_folders = set(), Table.read_folders
 
-    def spy(table, folders):
+    def spy(table, folders, *extra):
         dates_read.update(folders if table.date_column else [])
-        return read_folders(table, folders)
+        return read_folders(table, folders, *extra)
 
     monkeypatch.setattr(Table, "read_folders", spy)
     assert_rows(refresh_recent_totals(warehouse), "date cents", [(day(4), 100.0), (day(5), 200.0)])

@@ -7,8 +7,10 @@ from worthline.collectors.screening import BAD_NUMBER, MISSING_ENTRY, MISSING_LO
 from worthline.functions.money import round_amount
 from worthline.functions.text import to_number
 from worthline.operators.fx import BASE_CURRENCY, apply_conversion, conversion_fails, exempt, with_conversion
-from worthline.operators.relational import broadcast_if_small
+from worthline.operators.owners import with_owner_currency
+from worthline.operators.relational import broadcast_if_small, splittable_join
 from worthline.sources.broker_entries import explode_positions, is_held, last_entry
+from worthline.sources.schemas import POSITION_AMOUNTS
 
 POSITIONS_JOB = "broker_positions_collect"
 CASH_JOB = "broker_cash_collect"
@@ -55,6 +57,19 @@ def position_candidates(payloads: DataFrame, products: DataFrame, rates: DataFra
     return as_candidates(valued, "broker", "stock")
 
 
+def convert_mixed_fetches(positions: DataFrame, configs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Convert written position candidates into the owner's currency, in the fetches that are not entirely in EUR.
+
+    `gate_open` marks those fetches. A null among the amounts to be converted is a fault.
+    """
+    mixed = positions.where(f"kept AND currency != '{BASE_CURRENCY}'").selectExpr("fetch_id", "true AS gate_open")
+    gated = splittable_join(positions, mixed.distinct(), ["fetch_id"]).fillna({"gate_open": False})
+    planned = with_conversion(with_owner_currency(gated, configs), rates, "owner_currency")
+    planned = exempt(planned, F.expr("(gate_open AND kept) IS NOT TRUE"))
+    checked = planned.withColumn("fault", F.coalesce("fault", F.when(conversion_fails(POSITION_AMOUNTS), BAD_NUMBER)))
+    return apply_conversion(checked, POSITION_AMOUNTS, "owner_currency").select(*positions.columns, "gate_open")
+
+
 def cash_candidates(payloads: DataFrame, rates: DataFrame) -> DataFrame:
     """Each fetch's cash in the payloads' `owner_currency`, whatever the state of its positions.
 

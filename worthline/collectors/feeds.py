@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from worthline.collectors.bank import account_candidates
-from worthline.collectors.broker import cash_candidates, position_candidates
+from worthline.collectors.broker import cash_candidates, convert_mixed_fetches, position_candidates
 from worthline.collectors.wallets import coin_candidates
 from worthline.operators.fx import latest_rates
 from worthline.operators.owners import with_owner_currency
@@ -25,12 +25,14 @@ class Collectors:
     """Turns payloads, from a table or a stream's batch, into candidates. Of wallets it takes these kinds.
 
     With `admitted`, a table of senders and their `owner_currency`, all other senders' payloads are left out.
+    With `convert_positions`, portfolios that are not entirely in EUR are converted into the owner's currency.
     """
 
     inputs: Inputs
     scratch: Scratch
     wallet_kinds: Sequence[str] = KINDS
     admitted: DataFrame | None = None
+    convert_positions: bool = False
 
     def candidates(self, feed: str, category: str, payloads: DataFrame) -> DataFrame:
         """What these payloads of a feed offer to a category's table."""
@@ -46,12 +48,18 @@ class Collectors:
             case "broker", "bank":
                 return cash_candidates(fetches, self._rates())
             case "broker", "stock":
-                return position_candidates(fetches, self.inputs.read("broker_products"), self._rates())
+                return self._positions(fetches)
             case "crypto", "crypto":
                 book = price_book(self.inputs.read("coin_quotes"), payloads, self.scratch)
                 lookups = self.inputs.read("chain_lookups") if set(CHAIN_KINDS) & set(self.wallet_kinds) else None
                 return coin_candidates(fetches, book, lookups, self.wallet_kinds)
         raise ValueError(f"The {feed} feed has nothing for the {category} table")
 
+    def _positions(self, fetches: DataFrame) -> DataFrame:
+        positions = position_candidates(fetches, self.inputs.read("broker_products"), self._rates())
+        if not self.convert_positions:
+            return positions
+        return convert_mixed_fetches(self.scratch.stage(positions), self.inputs.read("owner_configs"), self._rates())
+
     def _rates(self) -> DataFrame:
         return latest_rates(self.inputs.read("fx_rates"))

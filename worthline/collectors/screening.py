@@ -80,7 +80,8 @@ def winning_rows(candidates: DataFrame, category: str) -> DataFrame:
     if category != "bank":
         sound = splittable_join(sound, failed_fetches(candidates).select("fetch_id"), ["fetch_id"], "left_anti")
 
-    stored = [name for name in SNAPSHOTS[category] if name in candidates.columns and name not in SNAPSHOT_KEY]
+    carried = (*SNAPSHOTS[category], "gate_open")
+    stored = [name for name in carried if name in candidates.columns and name not in SNAPSHOT_KEY]
     row = ", ".join(dict.fromkeys([*PROVENANCE, VALUE_COLUMN[category], *stored]))
     best_per_feed = ", ".join(
         f"max_by(struct({row}), struct(fetched_at, fetch_id, precedence)) FILTER (WHERE feed = '{feed}')"

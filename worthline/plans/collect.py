@@ -18,6 +18,7 @@ from worthline.sources.scratch import Scratch, output_folder
 from worthline.sources.table import Table, dates_of, redone_on_conflict
 from worthline.sources.wallet_bodies import KINDS
 from worthline.warehouse.layout import Warehouse
+from worthline.warehouse.revision import Revision
 from worthline.warehouse.upsert import upsert
 
 
@@ -30,39 +31,28 @@ def screen(warehouse: Warehouse, category: str, candidates: DataFrame, scratch:
         warehouse.spark,
         [
             lambda: scratch.stage(winning_rows(candidates, category), *by),
-            lambda: update_quarantine(warehouse.quarantine(category), candidates),
+            lambda: update_quarantine(warehouse.quarantine(category), candidates, scratch),
         ],
     )
     return rows
 
 
 @redone_on_conflict
-def update_quarantine(quarantine: Table, candidates: DataFrame) -> None:
+def update_quarantine(quarantine: Table, candidates: DataFrame, scratch: Scratch) -> None:
     """Record which of the candidates' fetches fail.
 
     A fetch that failed before and is sound now, because a page or a lookup has arrived, is released.
     """
-    base, dates = quarantine.current(), dates_of(candidates)
-    if dates:
-        fetch = ["job", "fetch_id"]
-        standing = quarantine.read(dates, base).join(candidates.select(*fetch).distinct(), fetch, "left_anti")
-        quarantine.replace(standing.unionByName(failed_fetches(candidates)), dates, base)
+    if dates := dates_of(candidates):
+        listed = Revision(quarantine, dates, candidates.select("job", "fetch_id"), scratch)
+        listed.replace_by(failed_fetches(candidates))
 
 
 def collect_feed(
     inputs: Inputs, warehouse: Warehouse, feed: str, category: str, wallet_kinds: Sequence[str] = KINDS
 ) -> DataFrame:
     """Merge what a feed has for a category's table, and return those rows. A second run changes nothing."""
-    spark = inputs.spark
-
-    def sound_rows() -> DataFrame:
-        with Scratch(spark, "candidates") as scratch:
-            candidates = Collectors(inputs, scratch, wallet_kinds).candidates(feed, category, inputs.payloads(feed))
-            return screen(warehouse, category, scratch.stage(candidates), Scratch(spark, "collected"))
-
-    rows, table = side_by_side(spark, [sound_rows, partial(warehouse.set_up_table, category, inputs)])
-    upsert(table, rows, unique_keys=True)
-    return rows.drop(*PROVENANCE)
+    return _collect(inputs, warehouse, feed, category, wallet_kinds=wallet_kinds).drop(*PROVENANCE)
 
 
 def bank_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,6 +65,11 @@ def broker_positions_collect(spark: SparkSession, data_dir: str, output_dir: str
     return collect_feed(*_places(spark, data_dir, output_dir), "broker", "stock")
 
 
+def broker_collect_converted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Share positions, in the owner's currency unless their fetch is entirely in EUR, merged into the stock table."""
+    return _collect(*_places(spark, data_dir, output_dir), "broker", "stock", convert_positions=True).drop("fetched_at")
+
+
 def broker_cash_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One cash balance per broker account and day, merged into the bank table."""
     return collect_feed(*_places(spark, data_dir, output_dir), "broker", "bank")
@@ -105,5 +100,18 @@ def pool_collect(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return collect_feed(*_places(spark, data_dir, output_dir), "crypto", "crypto", ["pools"])
 
 
+def _collect(inputs: Inputs, warehouse: Warehouse, feed: str, category: str, **options) -> DataFrame:
+    spark = inputs.spark
+
+    def sound_rows() -> DataFrame:
+        with Scratch(spark, "candidates") as scratch:
+            candidates = Collectors(inputs, scratch, **options).candidates(feed, category, inputs.payloads(feed))
+            return screen(warehouse, category, scratch.stage(candidates), Scratch(spark, "collected"))
+
+    rows, table = side_by_side(spark, [sound_rows, partial(warehouse.set_up_table, category, inputs)])
+    upsert(table, rows, unique_keys=True)
+    return rows
+
+
 def _places(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Inputs, Warehouse]:
     return Inputs(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir, "warehouse"))

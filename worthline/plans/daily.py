@@ -6,6 +6,7 @@ the one to schedule.
 
 import logging
 from collections.abc import Container, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -30,6 +31,7 @@ from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES, FEEDS, TABLE_FEEDS
 from worthline.sources.scratch import Scratch, output_folder
 from worthline.warehouse.layout import Warehouse
+from worthline.warehouse.outbox import post
 from worthline.warehouse.upsert import upsert
 
 log = logging.getLogger(__name__)
@@ -63,10 +65,17 @@ class CatchUpResult(NamedTuple):
     steps: list[Step]
 
 
-def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False, dates: DateRange = ALL_DATES) -> RunResult:
+def run(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    validate_only: bool = False,
+    dates: DateRange = ALL_DATES,
+    convert_positions: bool = False,
+) -> RunResult:
     """Collect all landed dates in the range in one go, then write each owner's summary and the outbox.
 
     An invalid configuration shows in the exit status and keeps only that owner from being collected.
+    With `convert_positions`, portfolios that are not entirely in EUR are stored in the owner's currency.
     """
     spark, validation = inputs.spark, validate(inputs, warehouse)
     if validate_only:
@@ -75,6 +84,7 @@ def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False, dates
 
         def collect() -> dict[str, DataFrame]:
             collectors = admit_senders(inputs, warehouse, validation, dates, scratch)
+            collectors = replace(collectors, convert_positions=convert_positions)
             return _sound_rows(collectors, warehouse, dict.fromkeys(CATEGORIES, dates.holds_date()))
 
         batches, _ = side_by_side(spark, [collect, partial(warehouse.set_up, inputs)])
@@ -83,7 +93,11 @@ def run(inputs: Inputs, warehouse: Warehouse, validate_only: bool = False, dates
 
 
 def catch_up(
-    inputs: Inputs, warehouse: Warehouse, max_steps: int | None = None, dates: DateRange = ALL_DATES
+    inputs: Inputs,
+    warehouse: Warehouse,
+    max_steps: int | None = None,
+    dates: DateRange = ALL_DATES,
+    convert_positions: bool = False,
 ) -> CatchUpResult:
     """Merge one pending date at a time, oldest first, taking at most `max_steps` steps.
 
@@ -98,6 +112,7 @@ def catch_up(
         with Scratch(spark, "catch-up") as scratch:
             span = DateRange(stretch[0].date, stretch[-1].date)
             collectors = admit_senders(inputs, warehouse, validation, span, scratch)
+            collectors = replace(collectors, convert_positions=convert_positions)
             batches = _sound_rows(collectors, warehouse, _dates_by_table(stretch), "date")
             for _, same_date in groupby(stretch, key=lambda step: step.date):
                 side_by_side(spark, [partial(_take, warehouse, step, batches[step.category]) for step in same_date])
@@ -137,7 +152,7 @@ def admit_senders(
 
 
 def write_reports(inputs: Inputs, warehouse: Warehouse, collected: Container[str] = ALL_DATES) -> DataFrame:
-    """Write the report `daily_summary`, which is returned, and fill the outbox. Nothing is sent.
+    """Write the report `daily_summary`, which is returned, and add to the outbox. Nothing is sent.
 
     Owners get notices only of the fetches that failed on the dates just `collected`.
     """
@@ -145,15 +160,16 @@ def write_reports(inputs: Inputs, warehouse: Warehouse, collected: Container[str
 
     def summaries() -> DataFrame:
         summary = warehouse.publish_report("daily_summary", summarise(refresh_recent_totals(warehouse), configs))
-        warehouse.publish_report("outbox/summaries", render_messages(summary, configs))
+        days = summary.select("owner_id", "date").distinct()
+        post(warehouse, "summaries", days.join(render_messages(summary, configs), "owner_id"), days.columns)
         return summary
 
-    def notices() -> DataFrame:
+    def notices() -> None:
         failures = union_all(
             quarantine.read([date for date in quarantine.current().folders if date in collected])
             for quarantine in map(warehouse.quarantine, CATEGORIES)
         )
-        return warehouse.publish_report("outbox/failures", render_notices(failures))
+        post(warehouse, "failures", render_notices(failures), ["owner_id", "date", "source"])
 
     return side_by_side(inputs.spark, [summaries, notices])[0]
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.collectors.screening import BAD_NUMBER, MISSING_ENTRY, MISSING_LOOKUP, MISSING_PAGE, UNREADABLE
+from worthline.collectors.screening import (
+    BAD_NUMBER,
+    MISSING_ENTRY,
+    MISSING_LOOKUP,
+    MISSING_PAGE,
+    UNREADABLE,
+    failed_fetches,
+)
 from worthline.functions.choices import choose
 from worthline.operators.relational import union_all
 from worthline.plans.quarantine import feed_failures
@@ -11,6 +18,8 @@ from worthline.sources.files import write_and_read
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import FEEDS
 from worthline.sources.scratch import Scratch, output_folder
+from worthline.warehouse.layout import FAILED_FETCH, Warehouse
+from worthline.warehouse.outbox import outbox, post
 
 EXPLANATIONS = {
     UNREADABLE: "the provider gave no readable answer",
@@ -32,6 +41,22 @@ def render_notices(failures: DataFrame) -> DataFrame:
     return sources.withColumn("message", message).drop("why")
 
 
+def post_fetch_notices(warehouse: Warehouse, candidates: DataFrame) -> None:
+    """Give each of the candidates' failed fetches a notice in the outbox, and withdraw those of the sound ones.
+
+    A notice names the source as it is stored, so with its chain.
+    """
+    failures = failed_fetches(candidates.withColumn("fetch_source", F.col("source")))
+    wording = "⚠️ [%s] could not be stored for %s: %s"
+    notices = failures.withColumn("message", F.format_string(wording, "source", F.col("date").cast("string"), "reason"))
+    post(warehouse, "notices", notices, ["job", "fetch_id"], reviewed=candidates)
+
+
+def standing_notices(warehouse: Warehouse) -> DataFrame:
+    """The notices that streams have posted and not withdrawn."""
+    return outbox(warehouse, "notices", {**FAILED_FETCH, "message": "string"}).read()
+
+
 def failure_notices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a notice for every source and day with a failed fetch to an outbox, without sending any."""
     with Scratch(spark, "notices") as scratch:

@@ -1,14 +1,16 @@
 """Loading CSV files into a typed table, by column name."""
 
-import hashlib
+import csv
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from worthline.functions.text import to_number
+from worthline.sources.files import literal_path
 from worthline.sources.schemas import Schema
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
@@ -24,16 +26,20 @@ CSV_FORMAT = {
 
 _MALFORMED = "_malformed_record"
 
+# The note with which a table names the version of its list of imported files that its rows reflect.
+_IMPORTED = "imported_files"
 
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_cells(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every cell as text under its header's name. A file whose header differs from the others' is an error.
 
     Cells may hold line breaks, so Spark cannot split a file. Deliver a large import as many files.
     """
     # Spark's default null text is empty, which would turn quoted empty cells into nulls as well.
     reader = spark.read.options(**CSV_FORMAT, nullValue=uuid.uuid4().hex)
-    declared = StructType([StructField(name, StringType()) for name in [*reader.csv(folder).columns, _MALFORMED]])
-    return reader.csv(folder, declared, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
+    header = next(csv.reader(spark.read.text(paths).where("value != ''").first() or [""]))
+    declared = StructType([StructField(name, StringType()) for name in [*header, _MALFORMED]])
+    return reader.csv(paths, declared, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED)
 
 
 def cast_cells(cells: DataFrame, schema: Schema, required: Sequence[str] = ()) -> DataFrame:
@@ -60,19 +66,26 @@ def cast_cells(cells: DataFrame, schema: Schema, required: Sequence[str] = ()) -
 def import_csv(folder: str, table: Table, quarantine_path: str) -> Table:
     """Add the files' sound rows to the table. The others go to a quarantine table, which is returned.
 
-    Rows may repeat, so it is the set of files that is remembered: importing it again adds nothing.
+    Rows may repeat, so it is the files that are remembered, by path, size and time of change. Only those that are
+    new in one of these are read.
     """
-    spark, cells = table.spark, read_cells(table.spark, folder)
-    rows = cast_cells(cells, table.schema, required=[table.date_column])
-    quarantine = Table(spark, quarantine_path, dict(rows.dtypes), date_column=None)
-    delivery = "csv " + hashlib.sha256("\n".join(sorted(cells.inputFiles())).encode()).hexdigest()
-    if delivery in table.current().progress:
-        return quarantine
+    spark, schema = table.spark, {**table.schema, "faults": "array<string>", "raw": "string"}
+    quarantine = Table(spark, quarantine_path, schema, date_column=None)
+    present = spark.read.load(folder, "binaryFile").select("path", "length", "modificationTime")
     with Scratch(spark, "csv-import") as scratch:
-        rows = scratch.stage(rows)
-        if delivery not in quarantine.current().progress:
-            quarantine.append(rows.where("raw IS NOT NULL"), {delivery: folder})
-        table.insert(rows.where("raw IS NULL"), {delivery: folder})
+
+        @cache
+        def rows_of(paths: tuple[str, ...]) -> DataFrame:
+            cells = read_cells(spark, list(map(literal_path, paths)))
+            return scratch.stage(cast_cells(cells, table.schema, required=[table.date_column]))
+
+        # Each table has a list of its own, so a stop between the two loses and doubles nothing.
+        for target, its_rows in ((quarantine, "raw IS NOT NULL"), (table, "raw IS NULL")):
+            listing = Table(spark, f"{target.path}/{_IMPORTED}", dict(present.dtypes), date_column=None)
+            imported = listing.read(version=listing.version(target.current().progress.get(_IMPORTED, 0)))
+            if paths := tuple(sorted(file.path for file in present.subtract(imported).collect())):
+                listed = listing.replace(imported.union(present).distinct())
+                target.append(rows_of(paths).where(its_rows), {_IMPORTED: listed.number})
     return quarantine
 
 

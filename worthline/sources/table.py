@@ -4,11 +4,14 @@ Spark's own partition overwrite deletes and renames folder by folder, so a reade
 half done. Here each write goes to a new folder, and a small manifest then says which folders make up the
 table::
 
-    <table>/data/commit=<id>/date=2025-03-31/part-*.parquet
+    <table>/data/commit=<id>/by_date=2025-03-31/part-*.parquet
     <table>/versions/0000000007/manifest.json
 
 A write that stops before its manifest appears has changed nothing. Dates that a write does not touch keep
 their files, and no file is ever removed, so readers of an earlier version can always finish.
+
+A small change to a large date is written as a patch: a further folder with the new rows, and marks with the
+addresses of the rows that they replace. Readers leave those out.
 """
 
 import json
@@ -21,7 +24,9 @@ from dataclasses import asdict, dataclass, field
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from worthline.operators.relational import union_all
 from worthline.sources.files import Folder
 from worthline.sources.schemas import Schema, ddl
 
@@ -29,8 +34,12 @@ log = logging.getLogger(__name__)
 
 _MANIFEST = "manifest.json"
 _UNPARTITIONED = "all"
+_PLAIN, _PATCH = "commit=c", "commit=p"
+
+# Where a stored row lies.
+ADDRESS = {"_file": "string", "_row": "bigint"}
 
-# Appends may spread a date over this many folders. The next one gathers them again.
+# A date may spread over this many folders. The next change gathers the newer and smaller ones.
 MOST_FOLDERS_PER_DATE = 16
 
 # Dates are few, so among few partitions they would fall unevenly. Adaptive execution packs these into equal tasks.
@@ -47,7 +56,7 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same dates in the meantime. Nothing was published; the job can be rerun."""
 
 
-def redone_on_conflict(change: Callable[..., None], attempts: int = 5) -> Callable[..., None]:
+def redone_on_conflict(change: Callable[..., None], attempts: int = 10) -> Callable[..., None]:
     """Decorates a function that reads a table and writes it back, to start over if another writer came between."""
 
     @wraps(change)
@@ -77,6 +86,10 @@ class Version:
         dates = {*self.folders, *earlier.folders}
         return sorted(date for date in dates if self.folders.get(date) != earlier.folders.get(date))
 
+    def of(self, dates: Collection[str] | None) -> Folders:
+        """The folders of these dates, by default of all."""
+        return self.folders if dates is None else {date: self.folders[date] for date in dates if date in self.folders}
+
 
 class Table:
     """A table in a folder. It reads as empty until its first version is published."""
@@ -129,25 +142,25 @@ class Table:
 
     def read(self, dates: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of these dates, by default all, in this version, by default the current one."""
-        folders = (version or self.current()).folders
-        return self.read_folders(folders if dates is None else {date: folders.get(date, []) for date in dates})
+        return self.read_folders((version or self.current()).of(dates))
 
-    def read_folders(self, folders: Folders) -> DataFrame:
-        """The rows in these folders, whether they are published or not."""
-        if not (paths := self.paths(folders)):
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.data_path)
-        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.schema])
+    def read_folders(self, folders: Folders, extra: Schema | None = None) -> DataFrame:
+        """The rows in these folders, published or not. `extra` is their `ADDRESS`, or columns written with them."""
+        columns = {**self.schema, **(extra or {})}
+        if not (patches := _patches(folders)):
+            return self._scan(folders, columns)
+        rows = self._scan(folders, {**columns, **ADDRESS}).join(self._marks(patches), list(ADDRESS), "left_anti")
+        return rows.selectExpr(*[f"`{name}`" for name in columns])
 
     def paths(self, folders: Folders) -> list[str]:
         """The full paths of these folders."""
         return [f"{self.data_path}/{folder}" for of_date in folders.values() for folder in of_date]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the table's columns, order and types; columns they lack are null."""
-        given = {name: f"`{name}`" for name in rows.columns}
+    def conform(self, rows: DataFrame, extra: Schema | None = None) -> DataFrame:
+        """The rows with exactly the table's columns, order and types, then any `extra`; those they lack are null."""
+        given, columns = {name: f"`{name}`" for name in rows.columns}, {**self.schema, **(extra or {})}
         return rows.selectExpr(
-            *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+            *[f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()]
         )
 
     def create(self, first_rows: DataFrame | None = None) -> "Table":
@@ -160,17 +173,34 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
-        """Add rows beside the stored ones. Only a date that has gathered too many folders is rewritten."""
-        base = self.current()
-        kept = {date: held for date, held in base.folders.items() if len(held) < MOST_FOLDERS_PER_DATE}
-        written = self.write(self.conform(rows).unionByName(self.read(base.folders.keys() - kept.keys(), base)))
-        return self.publish(base, {date: [*kept.get(date, []), *new] for date, new in written.items()}, progress)
+        """Add rows beside the stored ones."""
+        return self.patch(self.current(), rows, None, progress)
 
-    def insert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
-        """Add rows and rewrite their dates, so that each stays in the one folder that a catalog can point at."""
+    def patch(
+        self, base: Version, added: DataFrame, removed: DataFrame | None, progress: Progress | None = None
+    ) -> Version:
+        """Add rows and remove others, which were read from `base` with their `ADDRESS`, without rewriting the rest."""
+        crowded = {date: held for date, held in base.folders.items() if len(held) >= MOST_FOLDERS_PER_DATE}
+        gathered = {date: self._smaller_folders(held) for date, held in crowded.items()}
+        carried = self._scan(gathered, {**self.schema, **ADDRESS})
+        if removed is None and not _patches(gathered):
+            written = self.write(union_all([self.conform(added), carried]))
+        else:
+            marks = self._marks(_patches(gathered))
+            marks = marks if removed is None else marks.union(removed.select(*marks.columns))
+            standing = self.conform(carried.join(marks, list(ADDRESS), "left_anti"))
+            rows = union_all([self.conform(added), standing, marks.join(carried, list(ADDRESS), "left_anti")])
+            written = self.write(rows, extra=ADDRESS)
+        kept = {**base.folders, **{date: crowded[date][: -len(held)] for date, held in gathered.items()}}
+        changes = {date: [*kept.get(date, []), *written.get(date, [])] for date in {*gathered, *written}}
+        return self.publish(base, changes, progress)
+
+    @redone_on_conflict
+    def fold_patches(self) -> None:
+        """Rewrite the dates that have patches, for readers that know only plain Parquet."""
         base = self.current()
-        stored = self.read(dates_of(rows, self.date_column) if base.folders else [], base)
-        return self.publish(base, self.write(stored.unionByName(self.conform(rows))), progress)
+        if dates := list(_patches(base.folders)):
+            self.replace(self.read(dates, base), dates, base)
 
     def replace(
         self,
@@ -190,15 +220,17 @@ class Table:
         emptied = {date: [] for date in (base.folders if dates is None else dates)}
         return self.publish(base, {**emptied, **written}, progress)
 
-    def write(self, rows: DataFrame, rebalance: bool = True) -> Folders:
+    def write(self, rows: DataFrame, rebalance: bool = True, extra: Schema | None = None) -> Folders:
         """Write rows to a new folder that no reader sees until it is published.
 
         Rebalancing gathers a small date into one file and spreads a large one over many tasks. Turn it off
-        for rows that are already partitioned as they should be stored.
+        for rows that are already partitioned as they should be stored. Readers leave `extra` columns out.
         """
-        commit = f"commit=c{uuid.uuid4().hex}"
-        partition = [self.date_column] if self.date_column else []
-        rows = self.conform(rows)
+        commit = (_PATCH if extra is ADDRESS else _PLAIN) + uuid.uuid4().hex
+        rows, partition = self.conform(rows, extra), [f"by_{self.date_column}"] if self.date_column else []
+        if partition:
+            # Folders are named after a copy, so that the date stays in its place in the files.
+            rows = rows.withColumn(*partition, rows[self.date_column])
         if rebalance:
             partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_DATE_PARTITIONS)
             rows = rows.hint("rebalance", partitions, *partition) if partition else rows.hint("rebalance")
@@ -240,6 +272,37 @@ class Table:
     def _is_published(self, number: int) -> bool:
         return self._versions.has(f"{number:010d}")
 
+    def _files(self, folders: Folders, columns: Schema) -> DataFrame:
+        """These columns of the folders' files. The date is the folder's, so that conditions on it skip folders."""
+        names = {name: f"by_{name}" if name == self.date_column else name for name in columns}
+        reader = self.spark.read.schema(ddl(dict(zip(names.values(), columns.values(), strict=True))))
+        files = reader.option("basePath", self.data_path).parquet(*self.paths(folders))
+        return files.selectExpr(*[f"`{stored}` AS `{name}`" for name, stored in names.items()])
+
+    def _scan(self, folders: Folders, columns: Schema) -> DataFrame:
+        """The folders' rows, removed ones too. In a file, only marks have anything in the address columns."""
+        if not self.paths(folders):
+            return empty_frame(self.spark, columns)
+        files = self._files(folders, columns)
+        if not ADDRESS.keys() <= columns.keys():
+            return files
+        own = {"_file": "substring_index(_metadata.file_path, '/commit=', -1)", "_row": "_metadata.row_index"}
+        return files.where("_row IS NULL").withColumns({name: F.expr(value) for name, value in own.items()})
+
+    def _marks(self, patches: Folders) -> DataFrame:
+        columns = {name: kind for name, kind in self.schema.items() if name == self.date_column} | ADDRESS
+        return self._files(patches, columns).where("_row IS NOT NULL") if patches else empty_frame(self.spark, columns)
+
+    def _smaller_folders(self, held: Sequence[str]) -> Sequence[str]:
+        """The folders from the first that is no larger than all later ones together. So a row is seldom rewritten."""
+        sizes = [Folder(self.spark, self.data_path).size(folder) for folder in held]
+        return held[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2) :]
+
+
+def _patches(folders: Folders) -> Folders:
+    listed = {date: [folder for folder in held if folder.startswith(_PATCH)] for date, held in folders.items()}
+    return {date: held for date, held in listed.items() if held}
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows of this schema, in a form that the optimizer knows to be empty."""

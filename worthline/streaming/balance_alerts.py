@@ -57,4 +57,4 @@ def sharp_drops(linked: DataFrame) -> DataFrame:
     )
 
 
-BALANCE_ALERTS = Monitor(("bank_payloads",), fetch_balances, sharp_drops, refile=link_fetches)
+BALANCE_ALERTS = Monitor(("bank_payloads",), ("account_id",), fetch_balances, sharp_drops, refile=link_fetches)

@@ -25,4 +25,4 @@ def candles(facts: DataFrame) -> DataFrame:
     )
 
 
-QUOTE_CANDLES = Monitor(("coin_quotes",), price_facts, candles)
+QUOTE_CANDLES = Monitor(("coin_quotes",), ("day", "symbol", "currency"), price_facts, candles)

@@ -19,6 +19,14 @@ RUN_PAUSE = timedelta(minutes=30)
 
 _PAYLOAD_TABLES = tuple(f"{feed}_payloads" for feed in FEEDS)
 
+# A window's figures, as SQL over its distinct answers and how often each was delivered.
+_COUNTS = {
+    "deliveries": "sum(count)",
+    "answers": "count(*)",
+    "late_answers": "count_if(late)",
+    "failed_answers": "count_if(failed)",
+}
+
 
 def deliveries(bank: DataFrame, broker: DataFrame, crypto: DataFrame) -> DataFrame:
     """Every delivered row without its content, filed under each day on which one of its windows starts."""
@@ -39,17 +47,11 @@ def window_counts(facts: DataFrame) -> DataFrame:
 
     Answers are counted per slide first. Only those counts are repeated into the overlapping windows.
     """
-    counts = {
-        "deliveries": F.sum("count"),
-        "answers": F.count("*"),
-        "late_answers": F.count_if("late"),
-        "failed_answers": F.count_if("failed"),
-    }
     slides = (
         facts.groupBy(*facts.columns)
         .count()
         .groupBy("day", "feed", time_slot("fetched_at", HEALTH_SLIDE).alias("slide"))
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*[F.expr(count).alias(name) for name, count in _COUNTS.items()])
     )
     first_slides = F.expr(f"explode(sequence(slide - {HEALTH_WINDOW // HEALTH_SLIDE - 1}, slide))")
     return (
@@ -57,7 +59,7 @@ def window_counts(facts: DataFrame) -> DataFrame:
         .withColumn("window_start", F.timestamp_micros(F.col("first_slide") * micros(HEALTH_SLIDE)))
         .where(utc_date("window_start") == F.col("day"))
         .groupBy("day", "feed", "window_start")
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
     )
 
 
@@ -96,5 +98,5 @@ def run_counts(assigned: DataFrame) -> DataFrame:
     )
 
 
-LANDING_HEALTH = Monitor(_PAYLOAD_TABLES, deliveries, window_counts)
-RUN_SESSIONS = Monitor(_PAYLOAD_TABLES, fetches, run_counts, refile=assign_runs)
+LANDING_HEALTH = Monitor(_PAYLOAD_TABLES, ("day", "feed", "fetch_id"), deliveries, window_counts, sums=tuple(_COUNTS))
+RUN_SESSIONS = Monitor(_PAYLOAD_TABLES, ("owner_id",), fetches, run_counts, refile=assign_runs)

@@ -1,18 +1,21 @@
 """Streaming state kept in tables by day, so that no row is ever too late.
 
 Spark's stateful operators either drop rows that fall behind a watermark or keep every key in the state
-store for ever. Here the few facts that a report needs are filed in a ledger table under a `day`, and a batch
-recomputes only the days it affects. Old days cost nothing until a late row reopens them.
+store for ever. Here the few facts that a report needs are filed in a ledger table under a `day`. A batch
+recomputes only its own keys and writes only what changes. Old days cost nothing until a late row reopens them.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from worthline.operators.relational import union_all
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Progress, Table, Version, dates_of, empty_frame
+from worthline.sources.table import Progress, Table, dates_of, empty_frame
 from worthline.streaming.runner import StreamJob
+from worthline.warehouse.revision import Revision
 
 _LAST_BATCH, _QUERY = "last_batch", "query"
 
@@ -21,19 +24,6 @@ class ForeignCheckpointError(RuntimeError):
     """A stream's checkpoint is not the one under which its tables were filled, so its batch numbers mean nothing."""
 
 
-def file_batch(ledger: Table, facts: DataFrame, batch_id: int) -> list[str]:
-    """Append a batch's facts exactly once, and return the days they fall on, also when it is a replay."""
-    if not has_absorbed(ledger, batch_id):
-        ledger.append(facts, absorbed(ledger, batch_id))
-    return _last_changed_days(ledger)
-
-
-def last_filed(ledger: Table) -> DataFrame:
-    """The facts that the last batch wrote: its own, and those of any day that it gathered into one folder."""
-    before, after = _last_two_versions(ledger)
-    return ledger.read_folders({day: after.folders[day][-1:] for day in after.changed_since(before)})
-
-
 def has_absorbed(table: Table, batch_id: int) -> bool:
     """Whether the table already holds the effect of this batch of the running query."""
     progress, query = table.current().progress, _running_query(table.spark)
@@ -52,17 +42,21 @@ def absorbed(table: Table, batch_id: int) -> Progress:
 class Monitor:
     """A report that is kept current from streams of the input `tables`.
 
-    `facts` reduces those streams, row by row, to facts with a `day`. `report` turns all facts of some days
-    into the report's rows for the same days.
+    `facts` reduces those streams, row by row, to facts with a `day`. Only facts that agree in `keys` bear on each
+    other. `report` turns all facts of some keys and days into the report's rows for them.
 
     Where facts bear on each other across days, `refile` links them up and moves each to the last day on
-    which it matters. A batch then reopens every day from its earliest on.
+    which it matters. A batch then reopens its keys on every day from its earliest on.
+
+    A report that adds up over keys names the columns that it `sums`. A batch adds the difference that it makes.
     """
 
     tables: tuple[str, ...]
+    keys: tuple[str, ...]
     facts: Callable[..., DataFrame]
     report: Callable[[DataFrame], DataFrame]
     refile: Callable[[DataFrame], DataFrame] | None = None
+    sums: tuple[str, ...] = ()
 
     def job(self, folder: str, *streams: DataFrame) -> StreamJob:
         """The job that keeps ledger, report and checkpoint under `folder`, given a stream per table."""
@@ -74,9 +68,9 @@ class Monitor:
         report = Table(spark, f"{folder}/report", dict(self.report(filed).dtypes), "day").create()
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            days = (self._refile_batch if self.refile else file_batch)(ledger, batch, batch_id)
-            if days:
-                report.replace(self.report(ledger.read(days)), days)
+            if not has_absorbed(ledger, batch_id):
+                with Scratch(spark, "facts") as scratch:
+                    self._absorb(scratch.stage(batch), batch_id, ledger, report, scratch)
 
         return StreamJob(facts, absorb, f"{folder}/checkpoint")
 
@@ -84,27 +78,38 @@ class Monitor:
         """The report under `folder` as it stands."""
         return Table.open(spark, f"{folder}/report").read().drop("day")
 
-    def _refile_batch(self, ledger: Table, facts: DataFrame, batch_id: int) -> list[str]:
-        if not has_absorbed(ledger, batch_id):
-            with Scratch(ledger.spark, "facts") as scratch:
-                facts, base = scratch.stage(facts), ledger.current()
-                earliest = min(dates_of(facts, "day"), default=None)
-                reopened = [day for day in base.folders if earliest and day >= earliest]
-                known = ledger.read(reopened, base).select(*facts.columns)
-                written = ledger.write(self.refile(known.unionByName(facts)))
-                ledger.publish(base, {day: [] for day in reopened} | written, absorbed(ledger, batch_id))
-        return _last_changed_days(ledger)
-
-
-def _last_changed_days(ledger: Table) -> list[str]:
-    before, after = _last_two_versions(ledger)
-    return after.changed_since(before)
-
-
-def _last_two_versions(ledger: Table) -> tuple[Version, Version]:
-    """A ledger gets one version per batch, and only the last batch is ever replayed."""
-    current = ledger.current()
-    return ledger.version(current.number - 1), current
+    def _absorb(self, facts: DataFrame, batch_id: int, ledger: Table, report: Table, scratch: Scratch) -> None:
+        """The ledger is written last, so a replay finds it as it was before the batch."""
+        if not (days := dates_of(facts, "day")):
+            return
+        if self.refile:
+            days = [day for day in ledger.current().folders if day >= days[0]]
+        touched = facts.select(*self.keys)
+        known = Revision(ledger, days, touched, scratch)
+        filed = known.rows.select(*facts.columns).union(facts)
+        if self.refile:
+            filed = scratch.stage(self.refile(filed))
+
+        if not has_absorbed(report, batch_id):
+            if self.sums:
+                shown, rows = self._with_difference(report, days, known.rows, filed, scratch)
+            else:
+                shown, rows = Revision(report, days, touched, scratch), self.report(filed)
+            shown.replace_by(rows, absorbed(report, batch_id))
+        if self.refile:
+            known.change_to(filed, absorbed(ledger, batch_id))
+        else:
+            ledger.append(facts, absorbed(ledger, batch_id))
+
+    def _with_difference(
+        self, report: Table, days: list[str], before: DataFrame, after: DataFrame, scratch: Scratch
+    ) -> tuple[Revision, DataFrame]:
+        groups = [name for name in report.schema if name not in self.sums]
+        undone = self.report(before).withColumns({name: -F.col(name) for name in self.sums})
+        difference = scratch.stage(self.report(after).union(undone))
+        shown = Revision(report, days, difference.select(*groups), scratch)
+        totals = [F.sum(name).alias(name) for name in self.sums]
+        return shown, union_all([shown.rows, difference]).groupBy(*groups).agg(*totals)
 
 
 def _running_query(spark: SparkSession) -> str | None:

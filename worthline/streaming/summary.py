@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from worthline.functions.money import exact_sum_sql, to_cents
 from worthline.operators.holdings import as_holdings
 from worthline.reports.summary import TOTAL_COLUMNS, day_over_day, last_two_days
+from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
 from worthline.streaming.ledger import absorbed, has_absorbed
 from worthline.streaming.runner import StreamJob
+from worthline.warehouse.revision import Revision
 
 # An owner's greatest date only ever grows, so the two unrounded sums are all the state there is.
 _SUMS = ("today_sum", "yesterday_sum")
@@ -22,14 +24,10 @@ def fold_into_summary(summary: DataFrame, holdings: DataFrame) -> DataFrame:
     known = summary.selectExpr(
         "owner_id", "stack(2, date, today_sum, date_sub(date, 1), yesterday_sum) AS (date, value)"
     )
-    daily = (
-        known.unionByName(holdings.select(*known.columns))
-        .groupBy("owner_id", "date")
-        .agg(F.expr(f"coalesce({exact_sum_sql('value', 2)} / 100, 0D)").alias("total"))
-    )
+    daily = _daily_sums(known.unionByName(holdings.select(*known.columns)))
     sums = last_two_days(daily).groupBy("owner_id", "today").agg(
-        F.expr("sum(if(date = today, total, 0D))").alias("today_sum"),
-        F.expr("sum(if(date < today, total, 0D))").alias("yesterday_sum"),
+        F.expr("sum(if(date = today, value, 0D))").alias("today_sum"),
+        F.expr("sum(if(date < today, value, 0D))").alias("yesterday_sum"),
     )
     figures = day_over_day(*[to_cents(F.col(name)) for name in _SUMS], TOTAL_COLUMNS)
     return sums.select("owner_id", F.col("today").alias("date"), *figures, *_SUMS)
@@ -42,8 +40,10 @@ def summary_job(folder: str, snapshots: Mapping[str, DataFrame]) -> StreamJob:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if not has_absorbed(table, batch_id):
-            base = table.current()
-            table.replace(fold_into_summary(table.read(version=base), batch), None, base, absorbed(table, batch_id))
+            with Scratch(table.spark, "summary-batch") as scratch:
+                daily = scratch.stage(_daily_sums(batch)) if table.current().folders else batch
+                owners = Revision(table, None, daily.select("owner_id"), scratch)
+                owners.replace_by(fold_into_summary(owners.rows, daily), absorbed(table, batch_id))
 
     return StreamJob(holdings, absorb, f"{folder}/checkpoint")
 
@@ -53,5 +53,9 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _summary_table(spark, folder).read().drop(*_SUMS)
 
 
+def _daily_sums(holdings: DataFrame) -> DataFrame:
+    return holdings.groupBy("owner_id", "date").agg(F.expr(f"coalesce({exact_sum_sql('value', 2)} / 100, 0D) AS value"))
+
+
 def _summary_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/report", _SCHEMA, date_column=None)

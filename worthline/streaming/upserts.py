@@ -2,6 +2,7 @@
 
 The jobs screen fetches exactly as the batch collectors do. Rows remember the fetch they came from, so an
 older fetch that lands late never overrides a newer one, and absorbing a batch twice changes nothing.
+A batch writes only the rows that it changes. Each failed fetch gets a notice in the outbox `notices`.
 """
 
 from collections.abc import Sequence
@@ -11,18 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from worthline.collectors.feeds import Collectors
+from worthline.collectors.screening import failed_fetches
 from worthline.operators.merge import merge_rows
 from worthline.operators.relational import splittable_join
 from worthline.plans.collect import screen
+from worthline.plans.notices import post_fetch_notices
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
 from worthline.sources.scratch import Scratch
-from worthline.sources.table import Table, redone_on_conflict
-from worthline.streaming.ledger import file_batch, last_filed
+from worthline.sources.table import Table, dates_of, redone_on_conflict
+from worthline.streaming.ledger import absorbed, has_absorbed
 from worthline.streaming.runner import StreamJob
 from worthline.warehouse.layout import Warehouse
-from worthline.warehouse.upsert import upsert
+from worthline.warehouse.revision import Revision
+
+# What one wallet stores for one day. Only its own fetches compete for these rows.
+_WALLET_DAY = ("owner_id", "date", "source")
 
 
 def bank_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
@@ -41,34 +47,55 @@ def broker_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) ->
 def wallet_upserts(payloads: DataFrame, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
     """Merge a mixed stream of wallet payloads into the crypto table.
 
-    Each page is parsed and priced once, and its coins are filed in a ledger. The owners and dates that a batch
-    touches are then screened with all their pages so far. A fetch waits in quarantine until it is whole, and
-    should a stray page spoil it afterwards, its rows give way to those of the next newest fetch.
+    Each page is parsed and priced once, and its coins are filed in a ledger. The wallets and dates that a batch
+    touches are then screened with all their pages so far. A fetch waits in quarantine until it is whole. Should a
+    stray page spoil it afterwards, its rows give way to those of the next newest fetch, or else to those that the
+    stream found in the table, of which it keeps a copy.
     """
     spark, warehouse = warehouse.spark, replace(warehouse, tracked=True)
     folder, table = f"{warehouse.root}/streams/wallets", warehouse.table("crypto")
+    found = Table(spark, f"{folder}/found", table.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "wallet-batch") as scratch:
-            coins = Collectors(inputs, scratch).candidates("crypto", "crypto", batch)
-            ledger = Table(spark, f"{folder}/ledger", dict(coins.dtypes))
-            dates = file_batch(ledger, coins, batch_id)
-            if not dates:
+            coins = scratch.stage(Collectors(inputs, scratch).candidates("crypto", "crypto", batch))
+            ledger, touched = Table(spark, f"{folder}/ledger", dict(coins.dtypes)), coins.select(*_WALLET_DAY)
+            if has_absorbed(ledger, batch_id) or not (dates := dates_of(coins)):
                 return
-            touched = last_filed(ledger).select("owner_id", "date").distinct()
-            candidates = scratch.stage(splittable_join(ledger.read(dates), touched, touched.columns, "left_semi"))
-            rows = screen(warehouse, "crypto", candidates, scratch)
-            _withdraw_and_merge(table, dates, warehouse.quarantine("crypto").read(dates), rows)
+            earlier = Revision(ledger, dates, touched, scratch).rows
+            if not has_absorbed(found, batch_id):
+                first_touched = touched.subtract(earlier.select(*_WALLET_DAY))
+                found.append(Revision(table, dates, first_touched, scratch).rows, absorbed(found, batch_id))
+            candidates = earlier.unionByName(coins)
+            rows = _screen_and_notify(warehouse, "crypto", candidates, scratch)
+            _withdraw_and_merge(table, touched, failed_fetches(candidates), found.read(dates), rows, scratch)
+            ledger.append(coins, absorbed(ledger, batch_id))
 
     return StreamJob(payloads, absorb, f"{folder}/checkpoint")
 
 
 @redone_on_conflict
-def _withdraw_and_merge(table: Table, dates: Sequence[str], failures: DataFrame, rows: DataFrame) -> None:
-    """On these dates, remove the stored rows of failed fetches and merge the new rows, in one step."""
-    base = table.current()
-    standing = splittable_join(table.read(dates, base), failures, ["fetch_id"], "left_anti")
-    table.replace(merge_rows(standing, rows, SNAPSHOT_KEY, tuple(PROVENANCE)), dates, base)
+def _withdraw_and_merge(
+    table: Table, touched: DataFrame, failures: DataFrame, found: DataFrame, rows: DataFrame, scratch: Scratch
+) -> None:
+    """Put the `found` rows back under the keys that failed fetches hold, and merge the new rows, in one step."""
+    stored, failed = Revision(table, dates_of(touched), touched, scratch), scratch.stage(failures.select("fetch_id"))
+    withdrawn = splittable_join(stored.rows, failed, ["fetch_id"], "left_semi")
+    standing = splittable_join(stored.rows, failed, ["fetch_id"], "left_anti")
+    restored = splittable_join(found, withdrawn.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+    stored.change_to(merge_rows(standing.unionByName(restored), rows, SNAPSHOT_KEY, tuple(PROVENANCE)))
+
+
+@redone_on_conflict
+def _merge(table: Table, rows: DataFrame, scratch: Scratch) -> None:
+    if dates := dates_of(rows):
+        stored = Revision(table, dates, rows.select(*SNAPSHOT_KEY).dropna(), scratch)
+        stored.replace_by(merge_rows(stored.rows, rows, SNAPSHOT_KEY, tuple(PROVENANCE)))
+
+
+def _screen_and_notify(warehouse: Warehouse, category: str, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    notify = partial(post_fetch_notices, warehouse, candidates)
+    return side_by_side(warehouse.spark, [partial(screen, warehouse, category, candidates, scratch), notify])[0]
 
 
 def _row_by_row(
@@ -80,7 +107,7 @@ def _row_by_row(
     def collect(batch: DataFrame, category: str) -> None:
         with Scratch(spark, f"{feed}-batch") as scratch:
             candidates = scratch.stage(Collectors(inputs, scratch).candidates(feed, category, batch))
-            upsert(warehouse.table(category), screen(warehouse, category, candidates, scratch), unique_keys=True)
+            _merge(warehouse.table(category), _screen_and_notify(warehouse, category, candidates, scratch), scratch)
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
         side_by_side(spark, [partial(collect, batch, category) for category in categories])

@@ -85,5 +85,5 @@ def match_pool_fetches(facts: DataFrame) -> DataFrame:
     )
 
 
-PAGE_ASSEMBLY = Monitor(("crypto_payloads",), page_facts, page_status)
-WALLET_POOL_PAIRS = Monitor(("crypto_payloads",), wallet_and_pool_facts, match_pool_fetches)
+PAGE_ASSEMBLY = Monitor(("crypto_payloads",), ("day", "fetch_id"), page_facts, page_status)
+WALLET_POOL_PAIRS = Monitor(("crypto_payloads",), ("day", "account_id"), wallet_and_pool_facts, match_pool_fetches)

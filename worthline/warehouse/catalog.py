@@ -6,13 +6,12 @@ from pyspark.sql import SparkSession
 
 from worthline.functions.money import scaled_sum_sql
 from worthline.operators.owners import category_label_sql
-from worthline.sources.files import Folder
+from worthline.sources.files import Folder, literal_path
 from worthline.sources.schemas import CATEGORIES, SNAPSHOTS, VALUE_COLUMN, ddl
 from worthline.sources.table import Table
 
 TOTAL_VIEW = "total"
 
-_SHOWN_VERSION = "worthline.version"
 _LABELS_PATH = "worthline.labels"
 
 
@@ -29,36 +28,29 @@ class Database:
         """Create the database if it is absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self._absolute(location))}")
 
+    def exists(self) -> bool:
+        """Whether this session's catalog has the database."""
+        return self.spark.catalog.databaseExists(self.name)
+
     def show(self, category: str, table: Table) -> None:
-        """Create the category's table if it is absent, and point its partitions at the current version.
+        """Create the category's table if it is absent, and point it at the current version in one step.
 
-        The catalog remembers which version it shows, so only the dates changed since then are touched, and
-        a call that was cut short is made up for by the next.
+        Its location is a pattern that names the version's folders. Catalog partitions could only be switched one
+        by one, and would move `date` to the end of the columns. The catalog cannot apply patches, so they are folded.
         """
-        name, data_path = f"{self.name}.{category}", self._absolute(table.data_path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SNAPSHOTS[category])}) USING parquet"
-            f" PARTITIONED BY (date) LOCATION {_quoted(data_path)}"
-            f" TBLPROPERTIES ('{_SHOWN_VERSION}' = '0')"
-        )
-        shown, current = table.version(int(self._property(name, _SHOWN_VERSION))), table.current()
-        if shown.number == current.number:
-            return
-
-        known = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        for date in known - set(current.folders):
-            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (date = '{date}')")
-        added = []
-        for date in set(current.changed_since(shown)) & set(current.folders):
-            (folder,) = current.folders[date]
-            location = _quoted(f"{data_path}/{folder}")
-            if date in known:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION (date = '{date}') SET LOCATION {location}")
+        name, data_path, shown = f"{self.name}.{category}", self._absolute(table.data_path), None
+        # If another writer publishes meanwhile, either may reach the catalog last.
+        while shown != table.current().number:
+            table.fold_patches()
+            version = table.current()
+            folders = ",".join(folder for held in version.folders.values() for folder in held)
+            location = _quoted(f"{literal_path(data_path)}/{{{folders}}}" if folders else self._nothing(table))
+            columns = ddl(SNAPSHOTS[category])
+            if not self.spark.catalog.tableExists(name):
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
             else:
-                added.append(f"PARTITION (date = '{date}') LOCATION {location}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = '{current.number}')")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            shown = version.number
 
     def create_total_view(self, configs_path: str) -> None:
         """Create the view of daily totals if it is absent, or takes its labels from configurations that moved.
@@ -86,6 +78,12 @@ class Database:
             """
         )
 
+    def _nothing(self, table: Table) -> str:
+        """An empty folder, for a table without rows."""
+        folder = Folder(self.spark, f"{table.path}/empty")
+        folder.create()
+        return folder.absolute_path()
+
     def _absolute(self, path: str) -> str:
         """The catalog would take a relative path to lie in Spark's own warehouse folder."""
         return Folder(self.spark, path).absolute_path()

@@ -23,14 +23,17 @@ FAILED_FETCH = {
     "reason": "string",
 }
 
+# The note with which a table remembers the database that shows it.
+_SHOWN_IN = "database"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """The snapshot tables, their quarantines and the reports under one folder.
 
     With `database`, the tables also show in the session's catalog under that name. With `tracked`, rows
-    remember the fetch they came from, which lets fetches be merged in any order. A table that was once
-    written that way stays tracked.
+    remember the fetch they came from, which lets fetches be merged in any order. A table remembers both, so
+    later writers need not be told.
     """
 
     spark: SparkSession
@@ -49,8 +52,7 @@ class Warehouse:
         path = f"{self.root}/{category}"
         tracked = self.tracked or PROVENANCE.keys() <= Table(self.spark, path, {}).current().schema.keys()
         schema = {**SNAPSHOTS[category], **(PROVENANCE if tracked else {})}
-        show = partial(Database(self.spark, self.database).show, category) if self.database else None
-        return Table(self.spark, path, schema, sort_by=["source"], on_publish=show)
+        return Table(self.spark, path, schema, sort_by=["source"], on_publish=partial(self._show, category))
 
     def quarantine(self, category: str) -> Table:
         """The fetches that should have fed this category's table but failed, each with the reason."""
@@ -75,7 +77,10 @@ class Warehouse:
         tables = side_by_side(self.spark, [partial(self.set_up_table, name, inputs) for name in CATEGORIES])
         if database:
             for category, table in zip(CATEGORIES, tables, strict=True):
-                database.show(category, table)
+                if (version := table.current()).progress.get(_SHOWN_IN) == database.name:
+                    database.show(category, table)
+                else:
+                    table.publish(version, {}, {_SHOWN_IN: database.name})
             database.create_total_view(inputs.current_path("owner_configs"))
 
     def set_up_table(self, category: str, inputs: Inputs) -> Table:
@@ -85,6 +90,11 @@ class Warehouse:
             table.create(inputs.snapshots(category) if inputs.has(f"{category}_snapshots") else None)
         return table
 
+    def _show(self, category: str, table: Table) -> None:
+        name = table.current().progress.get(_SHOWN_IN)
+        if name and (database := Database(self.spark, name)).exists():
+            database.show(category, table)
+
 
 def _check(category: str) -> None:
     if category not in CATEGORIES:

@@ -7,9 +7,13 @@ from worthline.functions.date_range import is_among
 from worthline.operators.merge import INSERTED, KEPT, merge_rows
 from worthline.operators.relational import splittable_join
 from worthline.sources.schemas import PROVENANCE, SNAPSHOT_KEY
-from worthline.sources.scratch import Scratch
 from worthline.sources.table import Progress, Table, Version, dates_of, redone_on_conflict
 
+_ACTION = {"action": "string"}
+
+# With more dates than this, a merge's tasks would each write many small files, so its rows are gathered by date first.
+_FEW_DATES = 2
+
 
 class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
@@ -26,21 +30,21 @@ def upsert(table: Table, batch: DataFrame, progress: Progress | None = None, uni
     base = table.current()
     dates, merged = _plan_merge(table, base, batch, unique_keys)
     if dates:
-        table.replace(merged, dates, base, progress)
+        table.publish(base, table.write(merged, rebalance=len(dates) > _FEW_DATES), progress)
     elif progress:
         table.publish(base, {}, progress)
 
 
-def upsert_with_actions(table: Table, batch: DataFrame, scratch: Scratch) -> DataFrame:
+def upsert_with_actions(table: Table, batch: DataFrame) -> DataFrame:
     """Like `upsert`, and return the whole merged table with the `action` taken on each row."""
     base = table.current()
     dates, merged = _plan_merge(table, base, batch, unique_keys=False)
     untouched = table.read(set(base.folders) - set(dates), base).withColumn("action", F.lit(KEPT))
     if not dates:
         return untouched
-    merged = scratch.stage(merged)
-    table.replace(merged, dates, base)
-    return untouched.unionByName(merged)
+    written = table.write(merged, rebalance=len(dates) > _FEW_DATES, extra=_ACTION)
+    table.publish(base, written)
+    return untouched.unionByName(table.read_folders(written, _ACTION))
 
 
 def _plan_merge(table: Table, base: Version, batch: DataFrame, unique_keys: bool) -> tuple[list[str], DataFrame]:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from worthline.jobs import Job
 from worthline.sources.schemas import TABLES
 
-# Steps that would not scale: pairing every row with every other, and passing rows through Python.
-UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+# Steps that would not scale: pairing every row with every other, and passing rows through Python, except for YAML.
+UNWANTED_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython(?! \[read_yaml)|InPandas")
 
 
 def run_ahead(

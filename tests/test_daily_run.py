@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import account, day, entries, fetch, owner, position, registered, stored, write_table
+from tests.rows import account, day, entries, fetch, owner, position, product, rate, registered, stored, write_table
 from tests.support import assert_rows
 from worthline import cli
 from worthline.functions.date_range import DateRange
@@ -18,6 +18,7 @@ from worthline.streaming.jobs import STREAM_NAMES
 from worthline.warehouse.layout import Warehouse
 
 CASH = entries(totalCash="5", cashFundCompensationCurrency="EUR")
+BOUGHT = entries(positionType="PRODUCT", size="2", price="10", breakEvenPrice="8")
 ROWS = {
     "owner_configs": [owner(1, stock_enabled=True, send_summary=True), owner(2, project_id="")],
     "account_registry": [
@@ -149,6 +150,39 @@ def test_late_fetch_reopens_a_finished_date(spark, tables, inputs, warehouse):
     assert_rows(warehouse.holdings(), "date name value", [*HOLDINGS, (day(0), "Late", 7.0)])
 
 
+def test_outbox_keeps_unsent_messages_and_repeats_none(spark, tables, inputs, warehouse):
+    def outboxes_after_catching_up(folder):
+        assert cli.main(["catch-up", "--inputs", folder, "--warehouse", warehouse.root]) == 1
+        return [set(report(warehouse, f"outbox/{kind}").collect()) for kind in ("summaries", "failures")]
+
+    first = outboxes_after_catching_up(inputs.folder)
+    assert list(map(len, first)) == [1, 1] and outboxes_after_catching_up(inputs.folder) == first
+
+    next_day = [fetch(6, 2880, date=day(2), accounts=[account("A", "1")]), fetch(7, 2880, date=day(2))]
+    later = outboxes_after_catching_up(tables(**{**ROWS, "bank_payloads": ROWS["bank_payloads"] + next_day}))
+    assert all(old < new and len({row.message_id for row in new}) == 2 for old, new in zip(first, later))
+
+
+@pytest.mark.parametrize("options, currency", [([], "EUR"), (["--convert-positions"], "CHF")])
+def test_the_second_conversion_of_positions_is_an_option_of_the_run(tables, warehouse, options, currency):
+    folder = tables(
+        owner_configs=[owner(bank_enabled=False, stock_enabled=True, preferred_currency="CHF")],
+        account_registry=[registered(category="stock", type="degiro")],
+        broker_products=[product("1"), product("2", "XXX")],
+        broker_payloads=[fetch(1, positions=[{"id": "1", "value": BOUGHT}, position("2", "1")], totals=CASH)],
+        fx_rates=[rate("CHF", 0.5)],
+    )
+    assert cli.main(["run", "--inputs", folder, "--warehouse", warehouse.root, *options]) == 0
+    assert_rows(warehouse.table("stock").read(), "currency", [(currency,), ("XXX",)])
+
+
+def test_every_row_is_printed_unless_an_owner_is_named(tables, warehouse, capsys):
+    warehouse.set_up(Inputs(warehouse.spark, tables(bank_snapshots=[stored(owner_id=number) for number in range(50)])))
+    for options, rows in (([], 50), (["--owner", "7"], 1)):
+        assert cli.main(["export", f"{warehouse.root}/bank", *options]) == 0
+        assert len(capsys.readouterr().out.splitlines()) == 1 + rows
+
+
 def test_validate_only_sets_the_exit_status_and_touches_no_table(inputs, tables, tmp_path):
     valid = tables(owner_configs=[owner()], account_registry=[registered()])
     for folder, status in ((inputs.folder, 1), (valid, 0)):

@@ -5,13 +5,16 @@ import uuid
 
 import pytest
 
-from tests.rows import account, at, day, fetch, owner, registered, stored
-from tests.support import assert_rows
+from tests.rows import account, at, day, entries, fetch, owner, rate, registered, stored
+from tests.support import assert_rows, assert_same_rows
 from worthline import cli
 from worthline.plans.routing import account_routing, source_expansion
+from worthline.sources.config_files import config_file_import
 from worthline.sources.csv_import import import_csv
 from worthline.sources.inputs import Inputs
 from worthline.sources.json_landing import landing_tables
+from worthline.sources.rate_files import rate_file_import
+from worthline.sources.table import Table
 from worthline.warehouse.layout import Warehouse
 
 CSV = """note,balance,name,date,owner_id
@@ -66,6 +69,16 @@ def test_csv_is_loaded_by_name_once_and_bad_rows_are_set_aside(spark, tmp_path,
         assert json.loads(rejected.where("name = 'Bad number'").first().raw)["balance"] == "n/a"
 
 
+def test_only_new_and_changed_csv_files_are_loaded(spark, tmp_path, files):
+    table, loaded = Warehouse(spark, str(tmp_path)).table("bank"), []
+    for file, name in [("a [1].csv", "First"), ("b.csv", "Second"), ("b.csv", "Written anew")]:
+        (files / file).write_text(f"date,name\n2025-04-01,{name}\nnever,{name}\n")
+        rejected = import_csv(str(files), table, str(tmp_path / "rejected"))
+        loaded.append((name,))
+        assert_rows(table.read(), "name", loaded)
+        assert_rows(rejected.read(), "name", loaded)
+
+
 def test_json_lines_are_loaded_once_and_corrupt_ones_give_no_row(spark, tmp_path, files):
     def line(row):
         return json.dumps(row, default=lambda moment: moment.isoformat())
@@ -119,6 +132,57 @@ def test_rate_history_is_unpivoted_and_replaces_only_the_rates_it_has(spark, tab
 
     assert cli.main(["import-rates", str(files), "--inputs", folder]) == 0
 
-    expected = [("USD", -5, 9.0), ("USD", 0, 1.2), ("USD", 1, 1.3), ("JPY", 0, None), ("JPY", 1, 161.0)]
+    expected = [("USD", -5, 9.0), ("USD", 0, 1.2), ("USD", 1, 1.3), ("JPY", 1, 161.0)]
     rates = Inputs(spark, folder).read("fx_rates")
     assert_rows(rates, "currency rate_date rate", [(code, day(on), rate) for code, on, rate in expected])
+
+
+def test_rate_files_are_settled_merged_once_and_their_faults_set_aside(spark, tables, tmp_path):
+    texts = [
+        "Date,USD,JPY\n2025-04-01,1.1,160\n2025-04-02,1.5,N/A",
+        "\ufeff\r\n Date , JPY,EUR,USD,USD,\r\n2025-04-01,0,2,1.2, 1.3,\r\n2025-02-30,1,1,1,1,\r\nThe end\r\n",
+        "<html>",
+        None,
+    ]
+    downloads = [{"file_id": number, "fetched_at": at(0), "text": text} for number, text in enumerate(texts)]
+    folder = tables(rate_files=downloads, fx_rates=[rate("USD", None, 0), rate("JPY", 160.0, 0), rate("CHF", 1.0, 0)])
+    merged = [("USD", 1.3, 1, 3), ("USD", 1.5, 0, 1), ("JPY", 160.0, 0, 1), ("CHF", 1.0, None, 0)]
+    for actions in (["updated", "inserted", "kept", "kept"], ["kept"] * 4):
+        expected = [(action, *row) for action, row in zip(actions, merged)]
+        assert_rows(rate_file_import(spark, folder, str(tmp_path)), "action currency rate file_id readings", expected)
+        assert Table.open(spark, f"{tmp_path}/fx_rates").current().number == 1
+        faults = [
+            ("2025-02-30,1,1,1,1,", "bad_date"),
+            ("The end", "number_of_cells"),
+            ("<html>", "no_header"),
+            (None, "no_header"),
+        ]
+        assert_rows(Table.open(spark, f"{tmp_path}/quarantine/rate_files").read(), "raw reason", faults)
+
+
+def test_configurations_resolve_their_variables_and_no_secret_is_written(spark, tables, tmp_path):
+    pytest.importorskip("yaml")
+    env = entries(("HOT", "0xold"), (None, "stray"), HOT="0xmadeup", SHARED_KEY="made-up-secret", WALLET_KEY="")
+    inherited = "x: &usual {type: COINBASE, key_file: k}\ncrypto: {accounts: [{<<: *usual, name: A}, {type: other}]}"
+    texts = [
+        SETTINGS, inherited, "unknown: 1", None, "[1]", "a: !odd 1", "a: 1\n---\nb: 2", "bank:", "bank: {accounts: [~]}"
+    ]
+    folder = tables(
+        config_files=[{"owner_id": n, "text": text, "env": None if n else [None, *env]} for n, text in enumerate(texts)]
+    )
+
+    rows = sorted(config_file_import(spark, folder, str(tmp_path)).collect())
+
+    assert [row.status for row in rows] == ["loaded"] * 3 + ["unreadable"] * 4 + ["misshapen"] * 2
+    assert rows[0][2:10] == ("CHF", "home", "2025", True, False, True, False, "Cash")
+    assert [one[3:5] for one in rows[0].accounts] == [(True, None), (False, None), (None, "0xmadeup"), (None, "")]
+    assert [one[:4] for one in rows[1].accounts] == [("crypto", "A", "COINBASE", True), ("crypto", None, "other", None)]
+    assert rows[2][2:] == ("EUR", "", "", *[False] * 4, "bank-accounts", "stocks", "crypto", "total", False, "", [])
+    assert {value for row in rows[3:] for value in row[2:]} == {None}
+    assert_rows(Table.open(spark, f"{tmp_path}/quarantine/config_files").read(), "raw", [(text,) for text in texts[3:]])
+
+    target = Inputs(spark, str(tmp_path))
+    registry = target.read("account_registry").collect()
+    assert len({one.account_id for one in registry}) == 6 and "made-up-secret" not in repr([rows, registry])
+    config_file_import(spark, folder, str(tmp_path))
+    assert_same_rows(target.read("account_registry").collect(), registry)

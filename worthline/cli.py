@@ -1,7 +1,9 @@
 """The command line: `python -m worthline COMMAND --help`."""
 
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -11,13 +13,14 @@ from worthline.functions.date_range import DateRange
 from worthline.jobs import JOBS
 from worthline.plans import daily
 from worthline.plans.compaction import compact
+from worthline.plans.households import Datasets
 from worthline.reports.totals import totals_in_ranges
 from worthline.session import build_session
 from worthline.sources.config_files import import_configs
 from worthline.sources.csv_import import import_csv
 from worthline.sources.inputs import Inputs
 from worthline.sources.json_landing import ingest_json, landing_tables
-from worthline.sources.rate_files import import_rates
+from worthline.sources.rate_files import import_rates, read_rate_files
 from worthline.sources.schemas import CATEGORIES, FEEDS
 from worthline.sources.scratch import Scratch, scratch_cleanup
 from worthline.sources.table import Table
@@ -48,13 +51,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Validate, set up, collect all landed dates, merge and report."""
-    return daily.run(Inputs(spark, args.inputs), _warehouse(spark, args), args.validate_only, _dates(args)).exit_status
+    inputs, warehouse = Inputs(spark, args.inputs), _warehouse(spark, args)
+    return daily.run(inputs, warehouse, args.validate_only, _dates(args), args.convert_positions).exit_status
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> int:
     """Merge the dates that are not merged yet one by one, then report."""
     inputs, warehouse = Inputs(spark, args.inputs), _warehouse(spark, args)
-    exit_status, steps = daily.catch_up(inputs, warehouse, args.max_steps, _dates(args))
+    exit_status, steps = daily.catch_up(inputs, warehouse, args.max_steps, _dates(args), args.convert_positions)
     daily.write_reports(inputs, warehouse, {step.date for step in steps})
     return exit_status
 
@@ -87,6 +91,16 @@ def _totals(spark: SparkSession, args: Namespace) -> None:
     _deliver(totals.orderBy("owner_id", "position").drop("request", "position"), args)
 
 
+def _household(spark: SparkSession, args: Namespace) -> None:
+    """Give the totals or the daily summary of one owner or dataset, from the published datasets."""
+    if args.owner is None and not args.dataset:
+        raise ValueError("Name an --owner or a --dataset")
+    datasets = Datasets(spark, args.datasets)
+    household = datasets.of_dataset(*args.dataset) if args.dataset else datasets.of_owner(args.owner)
+    totals = household.totals(_dates(args)).orderBy("owner_id", "position").drop("position")
+    _deliver(totals if args.report == "totals" else household.summary(), args)
+
+
 def _job(spark: SparkSession, args: Namespace) -> None:
     """Run a single collector, report, audit or model over the input tables."""
     job, options = JOBS[args.name], {"output_dir": args.keep_in} if args.keep_in else {}
@@ -123,7 +137,8 @@ def _import_configs(spark: SparkSession, args: Namespace) -> int:
 
 def _import_rates(spark: SparkSession, args: Namespace) -> None:
     """Load euro reference rates from CSV into the rate table among the inputs."""
-    import_rates(args.files, Inputs(spark, args.inputs))
+    inputs = Inputs(spark, args.inputs)
+    import_rates(read_rate_files(spark, args.files), inputs, inputs, Scratch(spark, "rates"))
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -147,20 +162,28 @@ def _dates(args: Namespace) -> DateRange:
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.owner is not None:
+        rows = rows.where(rows["owner_id"] == args.owner)
     if args.output or args.option:
         rows.write.format(args.format).options(**dict(args.option)).mode(args.mode).save(args.output)
     else:
-        rows.show(truncate=False)
+        printer = csv.writer(sys.stdout)
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
 
 
 def _parser() -> ArgumentParser:
-    inputs, warehouse, dates, output = (ArgumentParser(add_help=False) for _ in range(4))
+    inputs, warehouse, dates, collecting, output = (ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--inputs", required=True, help="folder that holds the input tables")
     warehouse.add_argument("--warehouse", help="folder for the written tables (default: the inputs folder)")
     warehouse.add_argument("--database", help="also show the tables in the Spark catalog under this name")
     dates.add_argument("--from", dest="start", metavar="YYYY-MM-DD", help="first date (default: no limit)")
     dates.add_argument("--to", dest="end", metavar="YYYY-MM-DD", help="last date (default: no limit)")
-    output.add_argument("--output", help="folder for the result (default: print its first rows)")
+    collecting.add_argument(
+        "--convert-positions", action="store_true", help="store portfolios not entirely in EUR in the owner's currency"
+    )
+    output.add_argument("--output", help="folder for the result (default: print all of it as CSV)")
+    output.add_argument("--owner", type=int, help="only the rows of the owner with this id")
     output.add_argument("--format", default="parquet", help="any Spark data source, such as csv, json, orc or jdbc")
     output.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     output.add_argument("--mode", default="error", choices=["error", "append"], help="what to do if the target exists")
@@ -175,10 +198,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    run = add("run", _run, inputs, warehouse, dates)
+    run = add("run", _run, inputs, warehouse, dates, collecting)
     run.add_argument("--validate-only", action="store_true", help="only report configuration faults")
 
-    catch_up = add("catch-up", _catch_up, inputs, warehouse, dates)
+    catch_up = add("catch-up", _catch_up, inputs, warehouse, dates, collecting)
     catch_up.add_argument("--max-steps", type=int, help="stop after this many merges of a date into a table")
 
     add("setup", _setup, inputs, warehouse)
@@ -191,6 +214,11 @@ def _parser() -> ArgumentParser:
 
     add("totals", _totals, inputs, warehouse, dates, output)
 
+    household = add("household", _household, dates, output)
+    household.add_argument("report", choices=["totals", "summary"])
+    household.add_argument("--datasets", required=True, help="folder in which the job household_datasets kept them")
+    household.add_argument("--dataset", nargs=2, metavar=("PROJECT", "SCHEMA"))
+
     job = add("job", _job, inputs, output)
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--keep-in", help="folder for the tables, outbox or model that the job writes (default: discard)")
@@ -210,9 +238,9 @@ def _parser() -> ArgumentParser:
     rates = add("import-rates", _import_rates, inputs)
     rates.add_argument("files", help="CSV file or folder with a Date column and a column per currency")
 
-    csv = add("import-csv", _import_csv, inputs, warehouse)
-    csv.add_argument("category", choices=CATEGORIES)
-    csv.add_argument("files", help="folder of CSV files with a header")
+    rows = add("import-csv", _import_csv, inputs, warehouse)
+    rows.add_argument("category", choices=CATEGORIES)
+    rows.add_argument("files", help="folder of CSV files with a header")
 
     json = add("ingest-json", _ingest_json, inputs)
     json.add_argument("feed", choices=FEEDS)

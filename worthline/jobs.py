@@ -12,6 +12,7 @@ from worthline.plans import (
     compaction,
     conversion,
     daily,
+    households,
     notices,
     quarantine,
     routing,
@@ -20,16 +21,19 @@ from worthline.plans import (
 )
 from worthline.reports import (
     connections,
+    gains,
     message,
     net_worth,
     performance,
     popularity,
     portfolio,
     prices,
+    risk,
     summary,
     totals,
     trades,
 )
+from worthline.sources import config_files, rate_files
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +41,7 @@ _ALL = (
     bootstrap.warehouse_bootstrap,
     collect.bank_collect,
     collect.broker_positions_collect,
+    collect.broker_collect_converted,
     collect.broker_cash_collect,
     collect.exchange_wallet_collect,
     collect.evm_wallet_collect,
@@ -49,16 +54,20 @@ _ALL = (
     conversion.history_rebase,
     daily.daily_run,
     daily.daily_run_restart,
+    households.household_datasets,
     notices.failure_notices,
     quarantine.fetch_quarantine,
     routing.account_routing,
     routing.source_expansion,
     stored_totals.totals_incremental_refresh,
     validation.config_validate,
+    config_files.config_file_import,
+    rate_files.rate_file_import,
     connections.linked_owner_groups,
     connections.joint_account_shares,
     connections.pool_quote_routes,
     connections.page_chain_walk,
+    gains.realised_gains,
     message.summary_message,
     net_worth.net_worth_history,
     net_worth.net_worth_carried,
@@ -82,6 +91,7 @@ _ALL = (
     prices.fx_cross_rates,
     prices.quote_extract,
     prices.coin_return_correlation,
+    risk.value_at_risk,
     summary.daily_summary,
     summary.summary_record,
     totals.total_view,

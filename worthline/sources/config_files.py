@@ -1,19 +1,28 @@
 """Loading owners' YAML configuration files into the tables `owner_configs` and `account_registry`.
 
-A file is named `<owner id>.yml`. It refers to secrets only by the names of the variables or files that hold
-them, and those are never resolved here: a credential counts as present if the file says where it is.
+Files come as a folder of `<owner id>.yml`, or as the table `config_files`, which also has each owner's environment.
+They refer to secrets by the names of variables. Without an environment, a credential counts as present if the file
+says where it is. With one, it does if the variable has a value, and wallet addresses are the only values kept.
 """
 
 import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.choices import case_sql
 from worthline.functions.strict_json import parse_json_sql
+from worthline.operators.owners import DEFAULT_CURRENCY, DEFAULT_LABELS
+from worthline.operators.relational import spread_if_small
+from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import CATEGORIES
-from worthline.sources.scratch import Scratch
+from worthline.sources.schemas import CATEGORIES, TABLES
+from worthline.sources.scratch import Scratch, output_folder
+from worthline.sources.table import Table
+
+LOADED, UNREADABLE, MISSHAPEN = "loaded", "unreadable", "misshapen"
 
 # Each column of `owner_configs`, as SQL over the settings in a file.
 OWNER_SETTINGS = {
@@ -28,29 +37,47 @@ OWNER_SETTINGS = {
     "stock_label": "database.table_names.stocks",
     "crypto_label": "database.table_names.crypto",
     "total_label": "database.table_names.total",
-    "send_summary": "logging.type = 'telegram' AND logging.telegram.send_summary",
+    "send_summary": "logging.telegram.send_summary",
     "report_url": "logging.telegram.dashboard_url",
 }
 
 # The setting with which an account of each provider names its credential.
 CREDENTIAL_SETTINGS = {"bunq": "api_key_env", "degiro": "username_env", "coinbase": "key_file"}
 
-_CREDENTIALS = ", ".join(f"{setting}: string" for setting in CREDENTIAL_SETTINGS.values())
-_ACCOUNTS = f"""
-    enabled: boolean,
-    accounts: array<struct<
-        id: bigint, name: string, type: string, {_CREDENTIALS},
-        wallet_address: string, wallet_address_env: string, chains: array<string>, network: string
-    >>
-"""
-_FILE = f"""struct<
-    global: struct<preferred_currency: string>,
-    database: struct<project_id: string, schema_id: string, table_names: map<string, string>>,
-    logging: struct<type: string, telegram: struct<send_summary: boolean, dashboard_url: string>>,
-    bank: struct<{_ACCOUNTS}>,
-    stock: struct<{_ACCOUNTS}>,
-    crypto: struct<{_ACCOUNTS}, moralis_api_key_env: string>
->"""
+WALLET_TYPES = ("web3", "web3-solana", "cosmos")
+
+# What a file may hold: sections as mappings, lists of them as lists, and settings as their Spark types.
+_ACCOUNT = {
+    "id": "bigint",
+    **dict.fromkeys(("name", "type", "network", "wallet_address", "wallet_address_env"), "string"),
+    **dict.fromkeys(CREDENTIAL_SETTINGS.values(), "string"),
+    "chains": "array<string>",
+}
+_CATEGORY = {"enabled": "boolean", "accounts": [_ACCOUNT]}
+_LAYOUT = {
+    "global": {"preferred_currency": "string"},
+    "database": {
+        "project_id": "string",
+        "schema_id": "string",
+        "table_names": dict.fromkeys(("accounts", "stocks", "crypto", "total"), "string"),
+    },
+    "logging": {"type": "string", "telegram": {"send_summary": "boolean", "dashboard_url": "string"}},
+    "bank": _CATEGORY,
+    "stock": _CATEGORY,
+    "crypto": {**_CATEGORY, "moralis_api_key_env": "string"},
+}
+
+
+def with_settings(files: DataFrame, env: Column) -> DataFrame:
+    """Add the `status` of each file's `text` and, if it loads, its `settings`.
+
+    Unless `env` is null, each setting that names a variable is replaced by the variable's value.
+    """
+    parsed = files.select("*", F.inline(F.array(_read_yaml(F.col("text"), env))))
+    settings = F.expr(parse_json_sql("json", _spark_type(_LAYOUT), forgive_types=False))
+    typed = parsed.select("*", F.explode(F.array(settings)).alias("settings"))
+    status = F.coalesce("fault", F.when(F.isnull("settings"), MISSHAPEN).otherwise(LOADED))
+    return typed.withColumn("status", status).drop("fault", "json")
 
 
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +85,15 @@ def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.yml").select(
         F.col("_metadata.file_path").alias("file"),
         F.regexp_extract("_metadata.file_name", r"^(0|[1-9][0-9]*)\.yml$", 1).try_cast("bigint").alias("owner_id"),
-        _yaml_as_json(F.col("value")).alias("json"),
+        F.col("value").alias("text"),
     )
-    return files.selectExpr("file", "owner_id", f"{parse_json_sql('json', _FILE, forgive_types=False)} AS settings")
+    return with_settings(files, F.lit(None).cast(TABLES["config_files"]["env"])).select("file", "owner_id", "settings")
 
 
 def owner_configs(files: DataFrame) -> DataFrame:
-    """The files' rows for `owner_configs`."""
-    columns = [f"{setting} AS {column}" for column, setting in OWNER_SETTINGS.items()]
+    """The files' rows for `owner_configs`. A summary is sent only where logging goes to the chat."""
+    settings = OWNER_SETTINGS | {"send_summary": f"logging.type = 'telegram' AND {OWNER_SETTINGS['send_summary']}"}
+    columns = [f"{setting} AS {column}" for column, setting in settings.items()]
     return files.select("owner_id", "settings.*").selectExpr("owner_id", *columns)
 
 
@@ -108,17 +136,85 @@ def import_configs(folder: str, inputs: Inputs, scratch: Scratch) -> DataFrame:
     return files.where(~is_usable).select("file")
 
 
-def _yaml_as_json(text: Column) -> Column:
-    """Spark has no YAML parser. Null for text that is not YAML."""
+def resolve_configs(files: DataFrame) -> DataFrame:
+    """Each row of `config_files` with its `status`: a loaded one with its settings and accounts, others as `raw` text.
+
+    Absent settings take their defaults.
+    """
+    defaults = {name: "false" if kind == "boolean" else "''" for name, kind in TABLES["owner_configs"].items()}
+    defaults |= {f"{name}_label": repr(label) for name, label in DEFAULT_LABELS.items()}
+    defaults |= {"preferred_currency": repr(DEFAULT_CURRENCY)}
+    present = {name: f"(one.{setting} != '') IS TRUE" for name, setting in CREDENTIAL_SETTINGS.items()}
+
+    def accounts(category: str) -> str:
+        return f"""transform({category}.accounts, one -> struct(
+            '{category}' AS category, one.name AS name, one.type AS type,
+            {case_sql("lower(one.type)", present)} AS credential_present,
+            if(lower(one.type) IN {WALLET_TYPES!r}, coalesce(one.wallet_address_env, ''), NULL) AS wallet_address,
+            one.chains AS chains, one.network AS network
+        ))"""
+
+    columns = {name: f"coalesce({setting}, {defaults[name]})" for name, setting in OWNER_SETTINGS.items()}
+    columns["accounts"] = f"flatten(array_compact(array({', '.join(map(accounts, CATEGORIES))})))"
+    parsed = with_settings(files, F.coalesce("env", F.array())).select("owner_id", "status", "text", "settings.*")
+    loaded = [f"if(status = '{LOADED}', {value}, NULL) AS {name}" for name, value in columns.items()]
+    return parsed.selectExpr("owner_id", "status", *loaded, f"if(status = '{LOADED}', NULL, text) AS raw")
+
+
+def config_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the table `config_files` into new settings and account tables, and return what each file came to.
+
+    Rejected files go to `quarantine/config_files`. An account's id follows from its owner, category and place.
+    """
+    target = Inputs(spark, output_folder(spark, output_dir, "configs"))
+    resolved = resolve_configs(spread_if_small(Inputs(spark, data_dir).read("config_files")))
+    files = Scratch(spark, "resolved-configs").stage(resolved)
+    loaded = files.where(F.col("status") == LOADED)
+    accounts = loaded.selectExpr("owner_id", "accounts", f"explode(array{CATEGORIES!r}) AS listed_under").selectExpr(
+        "owner_id", "posexplode(filter(accounts, one -> one.category = listed_under)) AS (place, account)"
+    )
+    registry = accounts.selectExpr("xxhash64(owner_id, account.category, place) AS account_id", "owner_id", "account.*")
+    rejected = files.where(F.col("status") != LOADED).selectExpr("owner_id", "raw", "status AS reason")
+    quarantine = Table(spark, f"{target.folder}/quarantine/config_files", dict(rejected.dtypes), date_column=None)
+    tables = {"owner_configs": loaded.select(*TABLES["owner_configs"]), "account_registry": registry}
+    revisions = [partial(target.revise, name, rows, loaded.select("owner_id")) for name, rows in tables.items()]
+    side_by_side(spark, [*revisions, partial(quarantine.replace, rejected)])
+    return files.drop("raw")
+
+
+def _spark_type(layout: Mapping | list | str) -> str:
+    if isinstance(layout, Mapping):
+        return f"struct<{', '.join(f'{key}: {_spark_type(part)}' for key, part in layout.items())}>"
+    return f"array<{_spark_type(*layout)}>" if isinstance(layout, list) else layout
+
+
+def _read_yaml(text: Column, env: Column) -> Column:
+    """Spark has no YAML parser. Gives the known settings as `json`, or else the file's `fault`."""
     try:
         import yaml
     except ImportError as error:
         raise RuntimeError("Reading configuration files needs PyYAML: install worthline[yaml]") from error
 
-    def convert(document: str) -> str | None:
+    def known(value: object, layout: dict | list | str, variables: dict | None, key: str = "") -> object:
+        if isinstance(layout, str):
+            return variables.get(value) if variables is not None and key.endswith("_env") else value
+        if isinstance(layout, list) and (value is None or isinstance(value, list)):
+            return [known(element, *layout, variables) for element in value or []]
+        if isinstance(layout, dict) and isinstance(value, dict):
+            return {name: known(value[name], layout[name], variables, name) for name in layout.keys() & value.keys()}
+        raise TypeError(key)
+
+    def read_yaml(document: str | None, entries: list | None) -> tuple[str | None, str | None]:
+        try:
+            content = yaml.safe_load(document or "")
+        except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError):
+            return UNREADABLE, None
+        if not content or not isinstance(content, dict):
+            return UNREADABLE, None
+        variables = None if entries is None else dict(one for one in entries if one and one["name"] is not None)
         try:
-            return json.dumps(yaml.safe_load(document), default=str, skipkeys=True)
-        except (yaml.YAMLError, ValueError):
-            return None
+            return None, json.dumps(known(content, _LAYOUT, variables), default=str)
+        except (TypeError, ValueError):
+            return MISSHAPEN, None
 
-    return F.udf(convert, "string", useArrow=True)(text)
+    return F.udf(read_yaml, "fault string, json string", useArrow=True)(text, env)

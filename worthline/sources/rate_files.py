@@ -1,34 +1,98 @@
 """Loading euro reference rates into the table `fx_rates`.
 
-The files are CSV as the European Central Bank publishes its rate history: a `Date` column, a column per
-currency, and N/A where there was no rate.
+The files are as the European Central Bank publishes its rate history: cells between commas, a `Date` column, a
+column per currency, and N/A where there was no rate. Copies downloaded at different times overlap and may disagree.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.text import to_number
+from worthline.operators.fx import BASE_CURRENCY
+from worthline.operators.merge import INSERTED, KEPT, UPDATED
+from worthline.operators.relational import spread_if_small
+from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
+from worthline.sources.schemas import TABLES
+from worthline.sources.scratch import Scratch, output_folder
+from worthline.sources.table import Table, empty_frame
+
+_RATE = ["currency", "rate_date"]
 
 
 def read_rate_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `currency` and `rate_date`. Where files overlap, the one whose name sorts last counts."""
-    cells = spark.read.csv(path, header=True, enforceSchema=False, ignoreLeadingWhiteSpace=True)
-    currencies = [name for name in cells.columns if re.fullmatch("[A-Z]{3}", name)]
-    if "Date" not in cells.columns or not currencies:
-        raise ValueError(f"{path} needs a Date column and a column per currency, but has {cells.columns}")
+    """Each file's `text`, with its path as `file_id` and its time of change as `fetched_at`."""
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_path file_id", "_metadata.file_modification_time fetched_at", "value text")
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Each line below a header, with that `header`, its `cells` and its `rate_date`, or else a `reason` to reject it.
+
+    A file without a header is a single rejected row. `raw` is the text of that file or line.
+    """
+    lines = F.array_remove(F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\r?\n"), "")
+    headed = files.withColumn("lines", lines).withColumn("header", _cells(F.get("lines", 0)))
+    has_header = F.get("header", 0).eqNullSafe("Date")
+    below = F.when(has_header, F.slice("lines", 2, F.size("lines"))).otherwise(F.array("text"))
+    rows = headed.select("file_id", "fetched_at", "header", F.posexplode(below).alias("line", "raw"))
+    first = F.col("cells")[0]
+    rate_date = F.when(first.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), first.try_cast("date"))
+    reason = (
+        F.when(~has_header, "no_header")
+        .when(F.size("cells") != F.size("header"), "number_of_cells")
+        .when(rate_date.isNull(), "bad_date")
+    )
+    return rows.withColumn("cells", _cells(F.col("raw"))).withColumns({"rate_date": rate_date, "reason": reason})
+
+
+def settle_readings(lines: DataFrame) -> DataFrame:
+    """Per currency and date: the number of positive `readings`, and the last one of the newest file as `offered`."""
+    cells = lines.where("reason IS NULL").selectExpr(
+        "rate_date", "fetched_at", "file_id", "line", "posexplode(arrays_zip(header, cells)) AS (place, cell)"
+    )
     return (
-        cells.selectExpr("try_cast(Date AS date) AS rate_date", "_metadata.file_path AS file", *currencies)
-        .where("rate_date IS NOT NULL")
-        .unpivot(["rate_date", "file"], currencies, "currency", "text")
-        .groupBy("currency", "rate_date")
-        .agg(F.max(F.struct("file", to_number(F.col("text")).alias("rate")))["rate"].alias("rate"))
+        cells.withColumns({"currency": F.col("cell.header"), "offered": to_number(F.col("cell.cells"))})
+        .where(f"place > 0 AND offered > 0 AND currency NOT IN ('', '{BASE_CURRENCY}')")
+        .groupBy(*_RATE)
+        .agg(F.expr("max(struct(fetched_at, file_id, line, place, offered)) AS last"), F.count("*").alias("readings"))
+        .select(*_RATE, "last.offered", "last.file_id", "readings")
     )
 
 
-def import_rates(path: str, inputs: Inputs) -> None:
-    """Add the files' rates, replacing those that were known for the same currency and date."""
-    rates = read_rate_files(inputs.spark, path)
-    inputs.revise("fx_rates", rates, rates.select("currency", "rate_date"))
+def import_rates(files: DataFrame, known: Inputs, target: Inputs, scratch: Scratch) -> DataFrame:
+    """Merge the files' rates into the `known` ones, publish them in `target`, and return them with each `action`.
+
+    Nothing is deleted. Rejected files and lines go to `quarantine/rate_files` in the target, each once.
+    """
+    spark, lines = target.spark, split_lines(spread_if_small(files))
+    stored = known.read("fx_rates") if known.has("fx_rates") else empty_frame(spark, TABLES["fx_rates"])
+    merged = stored.withColumn("stored", F.lit(True)).join(settle_readings(lines), _RATE, "full").selectExpr(
+        *_RATE,
+        "coalesce(offered, rate) AS rate",
+        f"""CASE WHEN stored IS NULL THEN '{INSERTED}' WHEN coalesce(offered, rate) <=> rate THEN '{KEPT}'
+            ELSE '{UPDATED}' END AS action""",
+        "file_id",
+        "coalesce(readings, 0) AS readings",
+    )
+
+    def set_aside() -> None:
+        rejected = lines.where("reason IS NOT NULL").selectExpr("string(file_id) AS file", "line", "raw", "reason")
+        quarantine = Table(spark, f"{target.folder}/quarantine/rate_files", dict(rejected.dtypes), date_column=None)
+        quarantine.append(rejected.subtract(quarantine.read()))
+
+    merged, _ = side_by_side(spark, [lambda: scratch.stage(merged), set_aside])
+    if not target.has("fx_rates") or not merged.where(F.col("action") != KEPT).isEmpty():
+        target.revise("fx_rates", merged.select(*TABLES["fx_rates"]), merged.select(*_RATE))
+    return merged
+
+
+def rate_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all downloaded rate histories in the table `rate_files` into a copy of the rates."""
+    inputs, target = Inputs(spark, data_dir), Inputs(spark, output_folder(spark, output_dir, "rates"))
+    known = target if target.has("fx_rates") else inputs
+    return import_rates(inputs.read("rate_files"), known, target, Scratch(spark, "merged-rates"))
+
+
+def _cells(line: Column) -> Column:
+    return F.split(F.trim(line), " *+, *+")

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
+from worthline.jobs import JOBS
 from worthline.session import build_session
 from worthline.sources.scratch import Scratch, scratch_cleanup
 
@@ -39,6 +40,8 @@ def cluster_like(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,6 +71,12 @@ def tables(spark, tmp_path_factory) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path_factory.mktemp("inputs"), **rows)
 
 
+@pytest.fixture
+def job(spark, tables) -> Callable[..., DataFrame]:
+    """Runs the named job on the given rows by table name."""
+    return lambda name, **rows: JOBS[name](spark, tables(**rows))
+
+
 @pytest.fixture
 def scratch(spark) -> Iterator[Scratch]:
     with Scratch(spark, "test") as folder:

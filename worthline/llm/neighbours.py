@@ -21,10 +21,12 @@ from worthline.llm.frames import sample_distinct
 from worthline.llm.hamming import SUBSTRING_BITS, Coder, MultiIndex, learn_coder, lengths
 from worthline.operators.relational import top_per_key, union_all
 
-_QUERIES_AT_ONCE = 32
+# A segment or a block of queries holds about so many components. Each is sent to every one of the other kind, so they
+# are as large as a task can comfortably hold.
+_PART_COMPONENTS = 1 << 22
 
-# Reranking multiplies at most so many numbers at once.
-_PRODUCTS_AT_ONCE = 1 << 18
+# Probing marks at most so many pairs of a query and a row at once, and reranking multiplies so many numbers.
+_PAIRS_AT_ONCE, _PRODUCTS_AT_ONCE = 1 << 19, 1 << 18
 
 _MATCH_COLUMNS = "query_id long, vec_id long, score double"
 
@@ -45,7 +47,7 @@ def build_index(
     substrings: int = 16,
     recall: float = 0.98,
     max_sample: int = 4000,
-    segment_rows: int = 8192,
+    segment_rows: int | None = None,
 ) -> VectorIndex:
     """Index every usable vector in a new folder. The codes are learned from at most `max_sample` distinct ones.
 
@@ -56,7 +58,8 @@ def build_index(
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if commonest is None:
         return VectorIndex(rows.sparkSession.createDataFrame([], "part long, payload binary"), 0, None)
-    vectors, count = usable.where(F.size("vector") == commonest["size"]), -(-commonest["count"] // segment_rows)
+    dimensions, total = commonest
+    vectors, count = usable.where(F.size("vector") == dimensions), _part_count(total, dimensions, segment_rows)
     sample = _matrix(sample_distinct(vectors.select("vector"), max_sample).toArrow())
     coder = learn_coder(np.random.default_rng(0).permutation(np.unique(sample, axis=0)), substrings, recall)
     segments = _in_parts(vectors, count, lambda matrix: MultiIndex.of(coder.encode(matrix)))
@@ -69,7 +72,7 @@ def search(
     k: int,
     key: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 512,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The `k` nearest that are found for each usable query, or all if there are fewer, leaving out its own key.
 
@@ -78,9 +81,11 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    coder = index.coder
-    vectors = _usable(queries, key, vector).where(F.size("vector") == (len(coder.rotations) if coder else 0))
-    count = max(-(-vectors.count() // block_rows), 1)
+    coder, spark = index.coder, queries.sparkSession
+    dimensions = len(coder.rotations) if coder else 0
+    vectors = _usable(queries, key, vector).where(F.size("vector") == dimensions)
+    to_fill_cores = -(-2 * spark.sparkContext.defaultParallelism // max(index.count, 1))
+    count = max(_part_count(vectors.count(), dimensions, block_rows), to_fill_cores)
     blocks = _in_parts(vectors, count, lambda matrix: [coder.encode(matrix)])
 
     def to_tiles(parts: DataFrame, partners: int, tile: str, topic: int) -> DataFrame:
@@ -92,7 +97,7 @@ def search(
         to_tiles(blocks, index.count, f"partner * {count} + part", 1),
     ]
     # Tiles are small in bytes and heavy in work, so they are dealt out by number.
-    tasks = min(max(index.count * count, 1), 4 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = 4 * min(max(index.count * count, 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = union_all(tiles).repartition(tasks, "to")
     matches = exchange.deliver(dealt, lambda inbox: _search_tile(inbox, coder, k), _MATCH_COLUMNS)
     ranked = top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -105,6 +110,10 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return typed.where(F.isnotnull("key") & is_finite & F.exists("vector", lambda component: component != 0))
 
 
+def _part_count(rows: int, dimensions: int, rows_per_part: int | None) -> int:
+    return -(-rows // rows_per_part) if rows_per_part else -(-rows * dimensions // _PART_COMPONENTS)
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
@@ -131,8 +140,9 @@ def _search_tile(inbox: list[Message], coder: Coder, k: int) -> Iterator[pa.Reco
     queries, query_codes = queries.reshape(len(query_keys), -1), query_codes.reshape(len(query_keys), -1)
     tables = MultiIndex(codes, rows.reshape(codes.shape[1], -1), starts.reshape(codes.shape[1], -1))
     segment = _Segment(keys, vectors, tables, lengths(vectors).max())
-    for start in range(0, len(query_keys), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
+    step = max(_PAIRS_AT_ONCE // len(keys), 1)
+    for start in range(0, len(query_keys), step):
+        some = slice(start, start + step)
         yield segment.nearest(query_keys[some], queries[some], query_codes[some], coder, k)
 
 

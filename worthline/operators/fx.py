@@ -48,18 +48,15 @@ def with_conversion(rows: DataFrame, rates: DataFrame, target: str, per: Sequenc
     rates = broadcast_if_small(rates)
     source_rates = rates.select("currency", *per, "rate")
     target_rates = rates.selectExpr(f"currency AS {target}", *per, "rate AS target_rate")
-    outcome = f"""
-        CASE
-            WHEN currency = {target} THEN '{SAME}'
-            WHEN rate IS NOT NULL AND target_rate IS NOT NULL THEN '{CONVERTED}'
-            ELSE '{UNSUPPORTED}'
-        END
-    """
-    return (
-        rows.join(source_rates, ["currency", *per], "left")
-        .join(target_rates, [target, *per], "left")
-        .withColumn("conversion", F.expr(outcome))
-    )
+    rated = rows.join(source_rates, ["currency", *per], "left").join(target_rates, [target, *per], "left")
+    return rated.withColumn("conversion", _outcome(F.col(target)))
+
+
+def with_conversion_to(rows: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
+    """Like `with_conversion`, into one currency for all rows."""
+    target_rate = overall(rates.where(F.col("currency") == currency), F.max("rate"))
+    rated = rows.join(broadcast_if_small(rates.select("currency", "rate")), "currency", "left")
+    return rated.withColumn("target_rate", target_rate).withColumn("conversion", _outcome(F.lit(currency)))
 
 
 def exempt(planned: DataFrame, condition: Column) -> DataFrame:
@@ -99,6 +96,11 @@ def apply_conversion(planned: DataFrame, amounts: Sequence[str], target: str) ->
     return planned.withColumns(changes)
 
 
+def _outcome(target: Column) -> Column:
+    has_rates = F.isnotnull("rate") & F.isnotnull("target_rate")
+    return F.when(F.col("currency") == target, SAME).when(has_rates, CONVERTED).otherwise(UNSUPPORTED)
+
+
 def _exchanged(amount: str) -> Column:
     return round_amount(f"{amount} / rate * target_rate")
 

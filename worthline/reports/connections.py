@@ -36,7 +36,7 @@ def shares_of_joint_accounts(bank: DataFrame, rates: DataFrame, currency: str) -
     source and name. It counts once, with the greatest of its stored balances. So `own_total`, added up over owners,
     is the total of all accounts. One with no balance that can be converted is counted in `unvalued_accounts`.
     """
-    planned = fx.with_conversion(bank.withColumn("target", F.lit(currency)), rates, "target")
+    planned = fx.with_conversion_to(bank, rates, currency)
     held = planned.groupBy(
         "owner_id", "date", F.expr("nullif(iban, '') AS iban"), F.expr("if(iban != '', NULL, struct(source, name))")
     ).agg(F.max(fx.converted("balance")).alias("seen"))

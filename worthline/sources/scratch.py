@@ -18,11 +18,12 @@ class Scratch(Folder):
     """A new, uniquely named folder that all executors can reach.
 
     Used in a `with` block it is removed at the end. Otherwise it stays, as it must when a returned
-    DataFrame still reads from it; see `scratch_cleanup`.
+    DataFrame still reads from it; see `scratch_cleanup`. With `most_files`, no stage is written by more tasks.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, most_files: int | None = None):
         super().__init__(spark, f"{_shared_root(spark)}/worthline/{purpose}-{uuid.uuid4().hex}")
+        self._most_files = most_files
         _in_use.add(self)
 
     def new_path(self) -> str:
@@ -35,6 +36,7 @@ class Scratch(Folder):
         This computes them once, cuts their lineage in a way that outlives any executor, and tells the
         planner their true size.
         """
+        rows = rows.coalesce(self._most_files) if self._most_files else rows
         return write_and_read(rows, self.new_path(), *partition_by)
 
     def remove(self) -> None:

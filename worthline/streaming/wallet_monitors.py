@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.collectors.screening import missing_pages
@@ -43,13 +43,14 @@ def page_status(facts: DataFrame) -> DataFrame:
 
 
 def wallet_and_pool_facts(payloads: DataFrame) -> DataFrame:
-    """The wallet and pool fetches. A pool fetch just after midnight is also filed under the day before."""
-    is_pool = F.col("kind") == "pools"
-    days = F.when(is_pool, days_touched("fetched_at", POOL_FETCH_DELAY)).otherwise(F.array(utc_date("fetched_at")))
-    fetches = payloads.where(is_pool | (F.col("kind") == "cosmos") & (F.col("page_key") == FIRST_PAGE))
-    return fetches.select(
-        F.explode(days).alias("day"), "fetch_id", "account_id", "fetched_at", is_pool.alias("is_pool")
-    )
+    """The streams of wallet and of pool fetches. A pool fetch just after midnight is also filed a day earlier."""
+
+    def fetches(wanted: str, day: Column, is_pool: bool) -> DataFrame:
+        columns = [day.alias("day"), "fetch_id", "account_id", "fetched_at", F.lit(is_pool).alias("is_pool")]
+        return payloads.where(wanted).select(*columns)
+
+    wallets = fetches(f"kind = 'cosmos' AND page_key = '{FIRST_PAGE}'", utc_date("fetched_at"), False)
+    return wallets.union(fetches("kind = 'pools'", F.explode(days_touched("fetched_at", POOL_FETCH_DELAY)), True))
 
 
 def match_pool_fetches(facts: DataFrame) -> DataFrame:

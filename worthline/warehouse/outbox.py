@@ -18,17 +18,14 @@ def post(
 ) -> None:
     """Add dated messages to the outbox of their kind, under a `message_id` made of that kind and their key.
 
-    A message replaces the one with the same key, and posting it again unchanged writes nothing. `reviewed` has the
-    date and key of all that was looked at: a standing message among those that is not posted again is withdrawn.
+    A message replaces the one with the same key, so posting it again adds nothing. `reviewed` has the date and key
+    of all that was looked at: a standing message among those that is not posted again is withdrawn.
     """
     identified = messages.withColumn("message_id", F.md5(F.concat(F.lit(kind), F.to_json(F.struct(*key)))))
     table = outbox(warehouse, kind, dict(messages.dtypes))
+    keys = (messages if reviewed is None else reviewed).select(*{"date", *key})
     with Scratch(warehouse.spark, "outbox") as scratch:
-        if not table.current().folders:
-            return Revision(table, None, identified.select(*key), scratch).replace_by(identified)
-        identified = scratch.stage(identified)
-        keys = (identified if reviewed is None else reviewed).select(*{"date", *key})
-        Revision(table, dates_of(keys), keys, scratch).change_to(identified)
+        Revision(table, dates_of(keys) if table.current().folders else None, keys, scratch).replace_by(identified)
 
 
 def outbox(warehouse: Warehouse, kind: str, schema: Schema) -> Table:

@@ -18,19 +18,21 @@ class Revision:
 
     def __init__(self, table: Table, dates: Collection[str] | None, keys: DataFrame, scratch: Scratch):
         self._table, self._base, self._scratch = table, table.current(), scratch
-        self._is_first = not self._base.of(dates)
         self._stored = table.read_folders(self._base.of(dates), ADDRESS)
-        if not self._is_first:
+        if self._base.of(dates):
             self._stored = scratch.stage(splittable_join(self._stored, keys.distinct(), keys.columns, "left_semi"))
+        self._all_new = not self._base.of(dates) or self._stored.isEmpty()
+        if self._all_new:
+            self._stored = table.read_folders({}, ADDRESS)
         self.rows = self._stored.drop(*ADDRESS)
 
     def replace_by(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Publish these rows in place of the stored ones. Fails if another writer changed their dates meanwhile."""
-        self._table.patch(self._base, rows, None if self._is_first else self._stored, progress)
+        self._table.patch(self._base, rows, None if self._all_new else self._stored, progress)
 
     def change_to(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """The same, where most rows may be as they were: only those that differ, or differ in number, are written."""
-        if self._is_first:
+        if self._all_new:
             return self.replace_by(rows, progress)
         wanted, columns = self._scratch.stage(self._table.conform(rows)), list(self._table.schema)
         both = wanted.withColumn("_sign", F.lit(1)).union(self.rows.withColumn("_sign", F.lit(-1)))

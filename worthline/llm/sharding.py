@@ -72,5 +72,5 @@ def _with_slots(written: DataFrame, place: str) -> DataFrame:
     rows = written.withColumn(task, F.shiftright(place, _ROW_BITS))
     files = rows.groupBy("shard", task).agg(F.count("*").alias("rows"), F.min(place).alias("first"))
     shifts = files.select("shard", task, (sum_before("rows", ["shard"], [task]) - F.col("first")).alias(shift))
-    slots = rows.join(F.broadcast(shifts), ["shard", task]).withColumn("slot", F.col(place) + F.col(shift))
-    return slots.drop(place, task, shift)
+    columns = [*map(quoted_name, written.drop(place).columns), (F.col(place) + F.col(shift)).alias("slot")]
+    return rows.join(F.broadcast(shifts), ["shard", task]).select(*columns)

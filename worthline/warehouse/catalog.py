@@ -1,6 +1,7 @@
 """The warehouse as SQL users see it: a database with three tables and the view `total`."""
 
 import re
+from itertools import chain, groupby
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +9,7 @@ from worthline.functions.money import scaled_sum_sql
 from worthline.operators.owners import category_label_sql
 from worthline.sources.files import Folder, literal_path
 from worthline.sources.schemas import CATEGORIES, SNAPSHOTS, VALUE_COLUMN, ddl
-from worthline.sources.table import Table
+from worthline.sources.table import Table, Version
 
 TOTAL_VIEW = "total"
 
@@ -38,16 +39,17 @@ class Database:
         Its location is a pattern that names the version's folders. Catalog partitions could only be switched one
         by one, and would move `date` to the end of the columns. The catalog cannot apply patches, so they are folded.
         """
-        name, data_path, shown = f"{self.name}.{category}", self._absolute(table.data_path), None
+        name, shown = f"{self.name}.{category}", None
         # If another writer publishes meanwhile, either may reach the catalog last.
         while shown != table.current().number:
             table.fold_patches()
             version = table.current()
-            folders = ",".join(folder for held in version.folders.values() for folder in held)
-            location = _quoted(f"{literal_path(data_path)}/{{{folders}}}" if folders else self._nothing(table))
-            columns = ddl(SNAPSHOTS[category])
+            location = _quoted(self._pattern(table, version))
             if not self.spark.catalog.tableExists(name):
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SNAPSHOTS[category])}) USING parquet"
+                    f" OPTIONS (recursiveFileLookup true) LOCATION {location}"
+                )
             else:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             shown = version.number
@@ -78,11 +80,17 @@ class Database:
             """
         )
 
-    def _nothing(self, table: Table) -> str:
-        """An empty folder, for a table without rows."""
-        folder = Folder(self.spark, f"{table.path}/empty")
-        folder.create()
-        return folder.absolute_path()
+    def _pattern(self, table: Table, version: Version) -> str:
+        """A path that matches just the version's folders. A write of which all are current is named as a whole."""
+        if not version.folders:
+            nothing = Folder(self.spark, f"{table.path}/empty")
+            nothing.create()
+            return literal_path(nothing.absolute_path())
+        data, names = Folder(self.spark, table.data_path), []
+        for write, folders in groupby(sorted(chain(*version.folders.values())), lambda one: one.partition("/")[0]):
+            folders = list(folders)
+            names += [write] if 1 < len(folders) == len(data.names(write)) else folders
+        return f"{literal_path(data.absolute_path())}/{{{','.join(names)}}}"
 
     def _absolute(self, path: str) -> str:
         """The catalog would take a relative path to lie in Spark's own warehouse folder."""

@@ -74,13 +74,16 @@ class Warehouse:
         database = Database(self.spark, self.database) if self.database else None
         if database:
             database.create(self.root)
-        tables = side_by_side(self.spark, [partial(self.set_up_table, name, inputs) for name in CATEGORIES])
+
+        def set_up(category: str) -> None:
+            table = self.set_up_table(category, inputs)
+            if database and table.current().progress.get(_SHOWN_IN) != database.name:
+                table.publish(table.current(), {}, {_SHOWN_IN: database.name})
+            elif database:
+                database.show(category, table)
+
+        side_by_side(self.spark, [partial(set_up, category) for category in CATEGORIES])
         if database:
-            for category, table in zip(CATEGORIES, tables, strict=True):
-                if (version := table.current()).progress.get(_SHOWN_IN) == database.name:
-                    database.show(category, table)
-                else:
-                    table.publish(version, {}, {_SHOWN_IN: database.name})
             database.create_total_view(inputs.current_path("owner_configs"))
 
     def set_up_table(self, category: str, inputs: Inputs) -> Table:

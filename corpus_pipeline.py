@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and correct `n_chars` where one was. Every document stays."""
     formats = secret_scan.learn_formats(secret_scan.labelled_tokens(docs))
-    redacted = secret_scan.redact(secret_scan.scan(_beside(docs, "text"), formats))
+    redacted = secret_scan.redact(_beside(docs, "text"), formats)
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -46,10 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's id and source, its `token_ids` and `n_tokens`, and whether they decode to its text."""
-    tokenizer = bpe.Tokenizer()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), tokenizer), tokenizer)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    return bpe.encode(docs.select("doc_id", "source", "text"), bpe.Tokenizer(), verify=True).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

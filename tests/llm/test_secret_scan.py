@@ -70,7 +70,7 @@ def test_base_rules(spark, formats):
 
 def test_redaction_hides_values_and_leaves_nothing_to_find(spark, formats):
     texts = [f'é token = "{HEX}" and {vendor_key(2000)}, {HEX}', "nothing here", "", None]
-    redacted = secret_scan.redact(secret_scan.scan(frame(spark, documents(texts)), formats))
+    redacted = secret_scan.redact(frame(spark, documents(texts)), formats)
     rows = sorted(secret_scan.scan(redacted, formats).collect())
     assert [row.text for row in rows] == ['é token = "[SECRET]" and [SECRET], [SECRET]', *texts[1:]]
     assert not any(row.secrets for row in rows)
@@ -79,6 +79,6 @@ def test_redaction_hides_values_and_leaves_nothing_to_find(spark, formats):
 def test_odd_rows_hold_no_secret(spark):
     docs = with_clashes(frame(spark, odd_documents()), "secrets", "tokens")
     unlearned = secret_scan.learn_formats(secret_scan.labelled_tokens(docs))
-    rows = secret_scan.redact(secret_scan.scan(docs, unlearned)).collect()
+    rows = secret_scan.redact(docs, unlearned).collect()
     assert not unlearned.kinds and [row.secrets for row in rows] == [[]] * len(odd_documents())
     assert_clashes_survive(rows)

@@ -78,20 +78,28 @@ class Tokenizer:
         return np.array(ids, "<u4")
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add each whole text's `token_ids` and `n_tokens`, without a shuffle.
 
     The ids are an array, or with `packed` the bytes of little-endian unsigned 32-bit integers, as training loaders
     read them. There are no special tokens. A null or empty text has no ids, repeated rows stay repeated, and columns
-    of the added names are replaced.
+    of the added names are replaced. With `verify` the ids are decoded at once, and `round_trip` tells whether that
+    gives the text's bytes.
     """
 
     def compute(texts: pa.Array) -> dict:
-        ids = [tokenizer.encode(one) for one in texts.to_pylist()]
-        stored = [one.tobytes() if packed else one.view("<i4") for one in ids]
-        return {"token_ids": stored, "n_tokens": [len(one) for one in ids]}
-
-    return annotate(docs, as_text(text), compute, f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long")
+        originals = texts.to_pylist()
+        ids = list(map(tokenizer.encode, originals))
+        return {
+            "token_ids": [one.tobytes() if packed else one.view("<i4") for one in ids],
+            "n_tokens": list(map(len, ids)),
+            "round_trip": verify and [tokenizer.decode(one) == given.encode() for one, given in zip(ids, originals)],
+        }
+
+    added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    return annotate(docs, as_text(text), compute, f"{added}, round_trip boolean" if verify else added)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:

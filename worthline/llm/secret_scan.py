@@ -22,6 +22,9 @@ from worthline.sources.scratch import Scratch
 
 PLACEHOLDER = "[SECRET]"
 
+# By default a token must be some 3,000 times likelier as a credential than as anything else.
+MIN_LOG_ODDS = 8.0
+
 # Classes: digits, hexadecimal and other letters of either case, each punctuation mark of tokens, and the rest.
 _CHARACTERS = string.digits + string.ascii_lowercase + string.ascii_uppercase + "+/_.=-"
 _CLASSES = "9" * 10 + "h" * 6 + "a" * 20 + "H" * 6 + "A" * 20 + "+/_.=-"
@@ -114,7 +117,7 @@ def learn_formats(
     return Formats(kinds, infer(unlabelled, _ALPHABET))
 
 
-def scan(docs: DataFrame, formats: Formats, text: str = "text", min_log_odds: float = 8.0) -> DataFrame:
+def scan(docs: DataFrame, formats: Formats, text: str = "text", min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
     """Add or replace `secrets`, the spans found in each whole text, by start and then rule. Nothing is shuffled.
 
     A span has its `kind`, `start` and exclusive `end` in code points, the `value_start` of the credential itself,
@@ -127,25 +130,31 @@ def scan(docs: DataFrame, formats: Formats, text: str = "text", min_log_odds: fl
     )
 
 
-def redact(scanned: DataFrame, text: str = "text", placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Replace the credentials that `scan` found. Overlapping ones share a placeholder; a null text stays null."""
+def redact(docs: DataFrame, formats: Formats, text: str = "text", min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
+    """Like `scan`, and replace each credential in the text by `PLACEHOLDER`. The spans refer to the text as it was.
+
+    Overlapping credentials share a placeholder, and a null text stays null.
+    """
 
-    def hidden(original: str, spans: list[dict]) -> str:
-        parts, done = [], 0
-        for start, end in sorted((span["value_start"], span["end"]) for span in spans):
-            if start >= done:
-                parts += [original[done:start], placeholder]
-            done = max(done, end)
-        return "".join([*parts, original[done:]])
+    def compute(texts: pa.Array) -> dict:
+        found = _spans(texts, formats, min_log_odds)
+        hidden = [_hide(one.as_py(), spans) if spans else None for one, spans in zip(texts, found)]
+        return {"secrets": found, clean: hidden}
 
     clean = private_name("clean")
-    affected = F.when(F.size("secrets") > 0, F.struct(F.col(text).alias("original"), F.col("secrets").alias("spans")))
-    cleaned = annotate(
-        scanned, affected, lambda rows: {clean: [row and hidden(**row) for row in rows.to_pylist()]}, f"{clean} string"
-    )
+    cleaned = annotate(docs, as_text(text), compute, f"secrets array<{_SPAN}>, {clean} string")
     return cleaned.withColumn(text, F.coalesce(clean, text)).drop(clean)
 
 
+def _hide(text: str, spans: list[tuple]) -> str:
+    parts, done = [], 0
+    for start, end in sorted((value_start, end) for _, _, end, value_start, *_ in spans):
+        if start >= done:
+            parts += [text[done:start], PLACEHOLDER]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def _unlike(shapes: dict[str, int], automaton: Automaton, credentials: dict[str, int]) -> dict[str, int]:
     """Leave out shapes with a digit that fit a format about as well as its own examples.
 

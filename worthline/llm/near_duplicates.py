@@ -43,6 +43,9 @@ _SLACK = 1 - 1e-6
 # Buckets with more unlinked members than this are worth comparing with another central member.
 _CROWD = 16
 
+# Links are few beside the corpus that the session's partitions are set for, and are passed over many times.
+_LINKS_PER_TASK = 1_000_000
+
 
 class Settings(NamedTuple):
     """What counts as a near duplicate, and how it is searched.
@@ -179,10 +182,13 @@ def _sketch_texts(
 
 def _classify(sketches: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
     """Each row's `key`, `block` and `row`, those of the `first` row of its class, and the `class_size`."""
-    with exchange.shuffles_released(sketches.sparkSession):
-        links = _links(sketches.where("buckets IS NOT NULL"), scratch, _SLACK * settings.threshold)
+    spark = sketches.sparkSession
+    with exchange.shuffles_released(spark), Scratch(spark, "links") as passing:
+        links = _links(sketches.where("buckets IS NOT NULL"), passing, _SLACK * settings.threshold)
         memberships = links.selectExpr("explode(array(node, other)) AS node", "other AS group")
-        components = connected_components(memberships, scratch).drop("size")
+        tasks = spark.sparkContext.defaultParallelism + links.count() // _LINKS_PER_TASK
+        with Scratch(spark, "components", most_files=tasks) as passes:
+            components = scratch.stage(connected_components(memberships, passes).drop("size").coalesce(tasks))
     rows = sketches.select("key", "block", "row", "node")
     place = F.struct(F.isnull("key").alias("keyless"), "key", "block", "row")
     alone = rows.where("node IS NULL").withColumns({"first": place, "class_size": F.lit(1).cast("long")})

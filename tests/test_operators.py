@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.rows import at
 from tests.support import assert_rows
-from worthline.operators.graph import connected_components, nearest_sources
+from worthline.operators.graph import component_labels, connected_components, nearest_sources
 from worthline.operators.merge import merge_rows
 from worthline.operators.page_chains import order_pages
 from worthline.operators.pairs import tiled_pairs
@@ -116,3 +116,11 @@ def test_similar_sets_are_exact_nearly_complete_and_include_all_equal_ones(spark
 
     assert len(found) == len(set(found)) >= 0.97 * len(qualifying)
     assert {pair for pair in qualifying if pair[3] == 1} <= set(found) <= qualifying
+
+
+def test_stars_of_any_size_collapse_in_two_passes(spark, scratch):
+    labels = component_labels(spark.range(20_000).selectExpr("id", "id % 10 AS hub"), scratch)
+    sizes = labels.selectExpr("label", "node % 10 AS star").groupBy("label", "star").count().collect()
+    assert sorted((row.label % 10, row.star, row["count"]) for row in sizes) == [(n, n, 2000) for n in range(10)]
+    first_edges_and_labels, tables_per_pass = 2, 2
+    assert len(scratch.names()) == first_edges_and_labels + 2 * tables_per_pass

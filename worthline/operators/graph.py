@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.scratch import Scratch
 
+# So many passes rank the nodes alike. Under a new ranking in every pass, a star would lose only half its leaves.
+_PASSES_PER_RANKING = 3
+
 
 def connected_components(memberships: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` that has a neighbour, with the least node (`component`) and the `size` of its component.
+    """Each `node` that has a neighbour, with the least node (`component`) and the `size` of its component."""
+    hubs = memberships.groupBy("group").agg(F.min("node").alias("hub"))
+    labels = component_labels(splittable_join(memberships, hubs, ["group"]).select("node", "hub"), scratch)
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return splittable_join(labels, components, ["label"]).drop("label")
+
 
-    In each pass every node merges into whichever of itself and its neighbours has the least hash, and the
-    graph shrinks by a constant factor on average (Bögeholz, Brand and Todor 2020). Even a long chain takes
-    only a logarithmic number of passes.
+def component_labels(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` that two columns pair with another, and as `label` the one node that stands for its component.
+
+    In each pass every node merges into whichever of itself and its neighbours has the least hash. Under a new
+    hash the graph shrinks by a constant factor on average (Bögeholz, Brand and Todor 2020), so even a long chain
+    takes only a logarithmic number of passes. A star of any size takes two.
     """
-    hubs = memberships.groupBy("group").agg(F.min("node").alias("hub"))
-    edges = scratch.stage(_distinct_edges(splittable_join(memberships, hubs, ["group"]), "node", "hub"))
+    edges = scratch.stage(_distinct_edges(pairs, *pairs.columns))
     merges = []
     while not edges.isEmpty():
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        priority = F.xxhash64("choice", F.lit(len(merges)))
+        priority = F.xxhash64("choice", F.lit(len(merges) // _PASSES_PER_RANKING))
         merged = scratch.stage(choices.groupBy("node").agg(F.min_by("choice", priority).alias("label")))
         relabelled = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = scratch.stage(_distinct_edges(relabelled, "new_a", "new_b"))
@@ -36,9 +46,7 @@ def connected_components(memberships: DataFrame, scratch: Scratch) -> DataFrame:
     for earlier in reversed(merges):
         followed = earlier.join(labels.toDF("label", "later"), "label", "left")
         labels = followed.selectExpr("node", "coalesce(later, label) AS label")
-    labels = scratch.stage(labels)
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return splittable_join(labels, components, ["label"]).drop("label")
+    return scratch.stage(labels)
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:

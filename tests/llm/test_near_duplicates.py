@@ -78,6 +78,23 @@ def test_a_large_family_is_verified_in_linear_work(spark, scratch, monkeypatch):
     assert sum(compared) < 5 * 1500
 
 
+def test_two_families_in_the_same_buckets_are_told_apart_without_pairs(spark, scratch, monkeypatch):
+    counts, families_in_reach = [], near_duplicates._families_in_reach
+
+    def counted(unlinked, *rest):
+        in_reach = families_in_reach(unlinked, *rest)
+        counts.extend([unlinked.count(), in_reach.count()])
+        return in_reach
+
+    monkeypatch.setattr(near_duplicates, "_families_in_reach", counted)
+    originals = [f"{prose(0, 410)} {prose(seed, 90)}" for seed in (1, 2)]
+    texts = [edited(originals[seed // 400], 1, seed) for seed in range(800)]
+    classes = near_duplicates.find_classes(frame(spark, documents(texts)), scratch)
+    assert sorted(classes.select("class_id", "class_size").distinct().collect()) == [(0, 400), (400, 400)]
+    seats_among_strangers, seats_to_pair = counts
+    assert seats_among_strangers >= 300 and seats_to_pair == 0
+
+
 def test_one_row_of_each_class_of_odd_rows_stays(spark, scratch):
     docs = with_clashes(frame(spark, odd_documents()), "class_id", "node")
     kept = near_duplicates.deduplicate(docs, scratch)

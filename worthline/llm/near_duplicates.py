@@ -10,7 +10,8 @@ making its own shingles weightless.
 3. The other nodes are sampled and banded, and those that share a bucket are candidates.
 4. Each bucket's members are verified against its most central one. Their overlaps with it bound their overlaps with
    each other, so only pairs that could still be similar and are not yet known to be connected are verified too.
-   The classes are the same as if every candidate pair had been.
+   Whole families are ruled out before any pair is formed. The classes are the same as if every candidate pair had
+   been verified.
 """
 
 from collections.abc import Iterator
@@ -211,7 +212,8 @@ def _links(sketches: DataFrame, scratch: Scratch, threshold: float) -> DataFrame
         if not crowded_pairs or crowded_pairs > 0.8 * before:
             break
     linked = union_all(passes).where("linked")
-    verified = _verify(scratch.stage(_doubtful_pairs(passes, linked, threshold)), nodes, threshold).where("linked")
+    doubtful = scratch.stage(_doubtful_pairs(_seats(passes, linked), threshold))
+    verified = _verify(doubtful, nodes, threshold).where("linked")
     return scratch.stage(union_all([linked, verified]).select("node", "other").where("node != other"))
 
 
@@ -245,31 +247,52 @@ def _verify(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return compared.withColumn("linked", linked).drop("shingles", "other_shingles", "other_total")
 
 
-def _doubtful_pairs(passes: list[DataFrame], linked: DataFrame, threshold: float) -> DataFrame:
-    """The pairs within a bucket that its centres neither connect nor rule out.
-
-    Two members overlap, inside the centre, at most as much as either overlaps it, and outside it at most by the
-    rest of either's shared weight. Two that a pass left unlinked meet again in the next.
-    """
+def _seats(passes: list[DataFrame], linked: DataFrame) -> DataFrame:
+    """A row for each `pass`, `bucket` and member but its centre. The nodes of a `family` are known to be connected."""
     families = linked.groupBy("node").agg(F.max("centre").node.alias("family"))
     results = union_all(one.withColumn("pass", F.lit(number)) for number, one in enumerate(passes, start=1))
     members = results.where("node != other").join(families, "node", "left")
-    seats = members.select(
+    return members.select(
         *("node", "total", "overlap", "linked", "pass"),
+        (F.col("pass") == len(passes)).alias("is_last"),
         (F.col("shared") - F.col("overlap")).alias("rest"),
         F.coalesce("family", "node").alias("family"),
         F.explode("buckets").alias("bucket"),
     )
+
+
+def _doubtful_pairs(seats: DataFrame, threshold: float) -> DataFrame:
+    """The pairs within a bucket that its centres neither connect nor rule out.
+
+    Two members overlap, inside the centre, at most as much as either overlaps it, and outside it at most by the
+    rest of either's shared weight. Two that a pass left unlinked meet again in the next.
+    """
+    partners = seats.where("linked OR is_last")
     most = F.least("a.overlap", "b.overlap") + F.least("a.rest", "b.rest")
     pairs = (
-        seats.where("NOT linked")
+        _families_in_reach(seats.where("NOT linked"), partners, threshold)
         .alias("a")
-        .join(seats.alias("b"), ["pass", "bucket"])
-        .where(f"a.family != b.family AND (b.linked OR pass = {len(passes)} AND a.node < b.node)")
+        .join(partners.alias("b"), ["pass", "bucket", "family"])
+        .where("b.linked OR a.node < b.node")
         .where(_reaches(most, F.col("a.total") + F.col("b.total"), threshold))
     )
     return pairs.selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other").distinct()
 
 
+def _families_in_reach(unlinked: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
+    """Each unlinked seat with every other `family` in its bucket that may hold a near duplicate of it.
+
+    A pair needs a fixed share of both totals in common, and has at most the `overlap` of one and the `rest` of the
+    other. That test is a sum of one term per member, so a family's greatest terms decide it for all its members.
+    """
+    needed = F.col("total") * threshold / (1 + threshold)
+    inside, outside = F.col("overlap") - needed, F.col("rest") - needed
+    families = partners.groupBy("pass", "bucket", "family")
+    best = families.agg(F.max(inside).alias("best_inside"), F.max(outside).alias("best_outside"))
+    met = splittable_join(unlinked.withColumnRenamed("family", "own"), best, ["pass", "bucket"], "inner")
+    in_reach = F.least(inside + F.col("best_outside"), outside + F.col("best_inside")) >= 0
+    return met.where("family != own").where(in_reach).select(*unlinked.columns)
+
+
 def _reaches(overlap: Column, both_totals: Column, threshold: float) -> Column:
     return overlap >= threshold * (both_totals - overlap)

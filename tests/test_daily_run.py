@@ -109,6 +109,19 @@ def test_long_catch_up_may_split_a_date_between_two_reads(inputs, warehouse, mon
     assert_rows(warehouse.holdings(), "date name value", HOLDINGS)
 
 
+def test_the_recovery_drill_collects_one_date_at_a_time(spark, inputs, warehouse, monkeypatch):
+    spans, admit_senders = [], daily.admit_senders
+
+    def recorded(inputs, warehouse, validation, dates, scratch):
+        spans.append(dates)
+        return admit_senders(inputs, warehouse, validation, dates, scratch)
+
+    monkeypatch.setattr(daily, "admit_senders", recorded)
+    daily.daily_run_restart(spark, inputs.folder, warehouse.root)
+    assert spans == [DateRange(str(day(on)), str(day(on))) for on in (0, 0, 1)]
+    assert_rows(warehouse.holdings(), "date name value", HOLDINGS)
+
+
 def test_catch_up_resumes_where_it_stopped_and_leaves_older_dates_alone(inputs, warehouse):
     warehouse.set_up(inputs)
     history = warehouse.table("bank").current()

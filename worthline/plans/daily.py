@@ -30,6 +30,7 @@ from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import CATEGORIES, FEEDS, TABLE_FEEDS
 from worthline.sources.scratch import Scratch, output_folder
+from worthline.warehouse.deliveries import deliveries
 from worthline.warehouse.layout import Warehouse
 from worthline.warehouse.outbox import post
 from worthline.warehouse.upsert import upsert
@@ -98,17 +99,18 @@ def catch_up(
     max_steps: int | None = None,
     dates: DateRange = ALL_DATES,
     convert_positions: bool = False,
+    read_ahead: bool = True,
 ) -> CatchUpResult:
     """Merge one pending date at a time, oldest first, taking at most `max_steps` steps.
 
     Each table records a finished date in the same step that publishes its rows. Wherever a run stops, the
     next one picks up from the tables alone. A finished date is done again if more has landed for it since.
+    With `read_ahead` the feeds are read once for many dates; without, a date is collected only when its turn comes.
     """
     spark, validation = inputs.spark, validate(inputs, warehouse)
     warehouse.set_up(inputs)
     steps = pending_steps(inputs, warehouse, dates)[:max_steps]
-    for start in range(0, len(steps), STEPS_PER_READ):
-        stretch = steps[start : start + STEPS_PER_READ]
+    for stretch in _stretches(steps, read_ahead):
         with Scratch(spark, "catch-up") as scratch:
             span = DateRange(stretch[0].date, stretch[-1].date)
             collectors = admit_senders(inputs, warehouse, validation, span, scratch)
@@ -121,12 +123,14 @@ def catch_up(
 
 def pending_steps(inputs: Inputs, warehouse: Warehouse, dates: DateRange = ALL_DATES) -> list[Step]:
     """The dates and tables for which payloads have landed that are not merged yet, oldest first."""
-    deliveries = union_all(
-        inputs.payloads(feed).where(dates.holds_date()).selectExpr("date", f"'{category}' AS category", "landed_at")
+    tallied = side_by_side(inputs.spark, [partial(deliveries, inputs, warehouse, feed) for feed in FEEDS])
+    by_feed = dict(zip(FEEDS, tallied, strict=True))
+    tallies = union_all(
+        by_feed[feed].where("answers > 0").where(dates.holds_date()).withColumn("category", F.lit(category))
         for category, feeds in TABLE_FEEDS.items()
         for feed in feeds
     )
-    landed = deliveries.groupBy("date", "category").agg(F.count("*"), F.max(F.unix_micros("landed_at")))
+    landed = tallies.groupBy("date", "category").agg(F.sum("answers"), F.max(F.unix_micros("last_landed_at")))
     steps = [Step(str(date), category, f"{rows} until {last}") for date, category, rows, last in landed.collect()]
     done = {category: warehouse.table(category).current().progress for category in CATEGORIES}
     return sorted(step for step in steps if done[step.category].get(step.date) != step.landed)
@@ -183,8 +187,8 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def daily_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a catch-up after its first merge, resume it, and sum up what the tables then hold."""
     inputs, root = Inputs(spark, data_dir), output_folder(spark, output_dir, "warehouse")
-    catch_up(inputs, Warehouse(spark, root), max_steps=1)
-    catch_up(inputs, Warehouse(spark, root))
+    catch_up(inputs, Warehouse(spark, root), max_steps=1, read_ahead=False)
+    catch_up(inputs, Warehouse(spark, root), read_ahead=False)
     return (
         Warehouse(spark, root)
         .holdings()
@@ -197,6 +201,13 @@ def _exit_status(validation: Validation) -> int:
     return EXIT_OK if validation.all_valid else EXIT_INVALID_CONFIGURATION
 
 
+def _stretches(steps: Sequence[Step], read_ahead: bool) -> list[Sequence[Step]]:
+    """The steps in groups whose payloads are collected together."""
+    if read_ahead:
+        return [steps[start : start + STEPS_PER_READ] for start in range(0, len(steps), STEPS_PER_READ)]
+    return [list(same_date) for _, same_date in groupby(steps, key=lambda step: step.date)]
+
+
 def _dates_by_table(steps: Sequence[Step]) -> dict[str, Column]:
     categories = {step.category for step in steps}
     return {name: is_among([step.date for step in steps if step.category == name]) for name in categories}

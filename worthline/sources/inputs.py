@@ -45,6 +45,10 @@ class Inputs:
         """Whether the folder holds the table."""
         return Folder(self.spark, self.folder).has(f"{table}.parquet") or self._kept(table).current().number > 0
 
+    def is_delivered(self, table: str) -> bool:
+        """Whether the table's rows are read from the files at its `path`."""
+        return self.has(table) and self._kept(table).current().number == 0
+
     def read(self, table: str) -> DataFrame:
         """All rows of the table. An unused feed, its lookups and earlier history may be absent, and are then empty."""
         kept = self._kept(table)

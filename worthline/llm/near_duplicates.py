@@ -30,12 +30,13 @@ from worthline.llm.arrays import Texts, find, ranges, run_starts, starts_of, win
 from worthline.llm.exchange import Message, block_rows, by_shard, pack, unpack
 from worthline.llm.frames import annotate, as_text
 from worthline.llm.weighted_minhash import WeightedSampler, band_keys
-from worthline.operators.graph import connected_components
+from worthline.operators.graph import component_labels
 from worthline.operators.relational import splittable_join, union_all
 from worthline.sources.scratch import Scratch
 
 _SKETCH_COLUMNS = (
-    "block long, row int, node binary, total double, shared double, buckets array<long>, shingles binary"
+    "block long, row int, node binary, "
+    "total double, shared double, commonness double, buckets array<long>, shingles binary"
 )
 
 # Sums of weights may be off by rounding, which must not turn away a pair that is exactly at the threshold.
@@ -45,7 +46,7 @@ _SLACK = 1 - 1e-6
 _CROWD = 16
 
 # Links are few beside the corpus that the session's partitions are set for, and are passed over many times.
-_LINKS_PER_TASK = 1_000_000
+_ROWS_PER_LINK_TASK = 1_000_000
 
 
 class Settings(NamedTuple):
@@ -165,12 +166,12 @@ def _sketch_texts(
     seen = set()
     for start, end, total, private in zip(shingles.bounds, shingles.bounds[1:], totals, privates):
         if total - private < _SLACK * settings.threshold * total:
-            yield None, None, None, None, None
+            yield None, None, None, None, None, None
             continue
         hashes = shingles.hashes[shingles.places[start:end]]
         node = xxhash.xxh3_128_digest(hashes.tobytes() + shingles.counts[start:end].tobytes())
         if node in seen:
-            yield node, None, None, None, None
+            yield node, None, None, None, None, None
             continue
         seen.add(node)
         is_shared = holders[start:end] > 1
@@ -178,7 +179,8 @@ def _sketch_texts(
         stored = elements.tobytes() + masses.tobytes()
         if private:
             elements, masses = np.append(elements, np.frombuffer(node, np.uint64, 1)), np.append(masses, private)
-        yield node, total, total - private, band_keys(sampler.sample(elements, masses), settings.bands), stored
+        buckets = band_keys(sampler.sample(elements, masses), settings.bands)
+        yield node, total, total - private, np.log(holders[start:end]).mean(), buckets, stored
 
 
 def _classify(sketches: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
@@ -186,10 +188,9 @@ def _classify(sketches: DataFrame, scratch: Scratch, settings: Settings) -> Data
     spark = sketches.sparkSession
     with exchange.shuffles_released(spark), Scratch(spark, "links") as passing:
         links = _links(sketches.where("buckets IS NOT NULL"), passing, _SLACK * settings.threshold)
-        memberships = links.selectExpr("explode(array(node, other)) AS node", "other AS group")
-        tasks = spark.sparkContext.defaultParallelism + links.count() // _LINKS_PER_TASK
+        tasks = spark.sparkContext.defaultParallelism + sketches.count() // _ROWS_PER_LINK_TASK
         with Scratch(spark, "components", most_files=tasks) as passes:
-            components = scratch.stage(connected_components(memberships, passes).drop("size").coalesce(tasks))
+            components = scratch.stage(component_labels(links, passes).toDF("node", "component"))
     rows = sketches.select("key", "block", "row", "node")
     place = F.struct(F.isnull("key").alias("keyless"), "key", "block", "row")
     alone = rows.where("node IS NULL").withColumns({"first": place, "class_size": F.lit(1).cast("long")})
@@ -201,11 +202,11 @@ def _classify(sketches: DataFrame, scratch: Scratch, settings: Settings) -> Data
 
 def _links(sketches: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
     """Verified pairs of `node` and `other` that connect whatever all verified candidate pairs would."""
-    nodes = sketches.select("node", "total", "shared", "buckets", "shingles").dropDuplicates(["node"])
+    nodes = sketches.drop("key", "block", "row").dropDuplicates(["node"])
     unlinked = nodes = exchange.stage_payloads(nodes, scratch.new_path())
     passes, crowded_pairs = [], float("inf")
     while True:
-        passes.append(scratch.stage(_verify(_with_centres(unlinked, scratch), nodes, threshold)))
+        passes.append(scratch.stage(_verify(_with_centres(unlinked), nodes, threshold)))
         unlinked = passes[-1].where("NOT linked")
         crowds = unlinked.select(F.explode("buckets")).groupBy("col").count().where(F.col("count") > _CROWD)
         before, crowded_pairs = crowded_pairs, crowds.agg(F.sum(F.pow("count", 2))).first()[0]
@@ -214,18 +215,21 @@ def _links(sketches: DataFrame, scratch: Scratch, threshold: float) -> DataFrame
     linked = union_all(passes).where("linked")
     doubtful = scratch.stage(_doubtful_pairs(_seats(passes, linked), threshold))
     verified = _verify(doubtful, nodes, threshold).where("linked")
-    return scratch.stage(union_all([linked, verified]).select("node", "other").where("node != other"))
-
-
-def _with_centres(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` with the centre (`other`) of some of its `buckets`: the member whose buckets are fullest."""
-    seats = members.select("node", F.explode("buckets").alias("bucket"))
-    shared = splittable_join(seats, seats.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    ranked = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
-    seats = scratch.stage(ranked).select("node", "company", F.explode("buckets").alias("bucket"))
-    centres = seats.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("centre"))
-    pairs = splittable_join(seats, centres, ["bucket"], "inner").groupBy("node", "centre")
-    return pairs.agg(F.collect_list("bucket").alias("buckets")).withColumn("other", F.col("centre.node"))
+    return union_all([linked, verified]).select("node", "other")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Each `node` with the centre (`other`) of some of its `buckets`: the member whose shingles are most common.
+
+    Edits are rarer than what they replace, so this is the original of a family, or the copy nearest to it.
+    """
+    seats = members.select("node", "commonness", F.explode("buckets").alias("bucket"))
+    centre = F.max(F.struct("commonness", "node")).alias("centre")
+    centres = seats.groupBy("bucket").agg(centre, F.count("*").alias("members")).where("members > 1")
+    seated = splittable_join(seats, centres, ["bucket"], "inner")
+    # A node has one seat per band at most, and its shingles are joined on the same partitioning.
+    pairs = seated.repartition("node").groupBy("node", "centre").agg(F.collect_list("bucket").alias("buckets"))
+    return pairs.withColumn("other", F.col("centre.node"))
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:

@@ -31,6 +31,15 @@ def test_a_third_of_the_toxic_texts_and_no_harmless_label_are_enough(spark, mode
     assert [row.predicted for row in rows] == [1] * 40 + [0] * 40
 
 
+def test_length_hides_neither_a_toxic_text_nor_a_toxic_passage(spark, model):
+    passage, harmless = insulting(3000, 200), prose(3001, 20_000).split(" ")
+    places = [0, 95, len(harmless) // 2, len(harmless)]
+    toxic = [" ".join([passage] * 2000), *[" ".join([*harmless[:at], passage, *harmless[at:]]) for at in places]]
+    texts = [*toxic, " ".join(harmless), prose(3002, 400_000)]
+    rows = sorted(toxicity.score(frame(spark, documents(texts)), model).drop("text").collect())
+    assert [row.predicted for row in rows] == [1] * 5 + [0] * 2
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     rows = toxicity.score(with_clashes(frame(spark, odd_documents()), "score", "predicted"), model).collect()
     assert len(rows) == len(odd_documents()) and all(0 <= row.score < 0.3 and row.predicted == 0 for row in rows)

@@ -3,6 +3,10 @@
 No text is ever taken to be harmless. With a share p of toxic texts, the loss on harmless ones is that on the
 unlabelled less p times that on the toxic. A model that overfits drives this estimate below zero, so whenever it is
 negative the step goes to raise it instead.
+
+A text is judged in overlapping windows that cover all of it, in learning as in scoring, and its odds are the mean of
+theirs. So a text that is equally toxic throughout scores the same at any length. The worst window dominates that
+mean, but must stand out more the more windows there are, since in a long harmless text some look bad by chance.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.llm.arrays import Texts, factorise, run_starts
+from worthline.llm.arrays import Spans, Texts, factorise, positions_within, run_starts, starts_of
 from worthline.llm.boosting import sigmoid
 from worthline.llm.exchange import map_batches
 from worthline.llm.frames import annotate, as_text, labelled_sample, sample_distinct
@@ -25,12 +29,12 @@ THRESHOLD = 0.3
 # A word's terms are itself and its first so many bytes, so that an insult is known in inflections never seen.
 _STEM_BYTES = (4, 5, 6, 7)
 
-# Terms count less in texts beyond this many words, where some turn up by chance.
-_TYPICAL_WORDS = 500
+# A window starts every so many words and is twice as long. A text's last one is moved back to end with the text.
+_STRIDE_WORDS = 100
 
 
 class ToxicityModel(NamedTuple):
-    """A logistic model on the counts of some terms. No weight is negative, so no word can excuse another."""
+    """A logistic model on a window's counts of some terms. No weight is negative, so no term can excuse another."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -52,15 +56,25 @@ class Training(NamedTuple):
 
 
 class Features(NamedTuple):
-    """The entries of a sparse matrix of texts by terms, ordered by text."""
+    """The entries of a sparse matrix of windows by terms, ordered by window, and how many `windows` each text has."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    windows: np.ndarray | int = 1
 
     def margins(self, weights: np.ndarray, bias: float, texts: int) -> np.ndarray:
         """Each text's log odds."""
-        return bias + np.bincount(self.rows, self.values * weights[self.columns], texts)
+        return self.pooled(weights, bias, texts)[0]
+
+    def pooled(self, weights: np.ndarray, bias: float, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log odds, and each window's share in the odds of its text."""
+        windows = np.broadcast_to(self.windows, texts)
+        margins, firsts = np.bincount(self.rows, self.values * weights[self.columns], windows.sum()), starts_of(windows)
+        worst = np.maximum.reduceat(margins, firsts)
+        odds = np.exp(margins - np.repeat(worst, windows))
+        totals = np.add.reduceat(odds, firsts)
+        return bias + worst + np.log(totals / windows), odds / np.repeat(totals, windows)
 
 
 def train(
@@ -121,9 +135,11 @@ def fit(
     parameters = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
     mean, square = np.zeros(terms + 1), np.zeros(terms + 1)
     for step in range(1, how.steps + 1):
-        scores = sigmoid(features.margins(parameters[:-1], parameters[-1], len(is_toxic)))
+        margins, shares = features.pooled(parameters[:-1], parameters[-1], len(is_toxic))
+        scores = sigmoid(margins)
         slopes = scores * (1 - scores) * (-harmless if harmless @ scores < 0 else harmless - toxic)
-        by_term = np.bincount(features.columns, features.values * slopes[features.rows], terms)
+        by_window = np.repeat(slopes, features.windows) * shares
+        by_term = np.bincount(features.columns, features.values * by_window[features.rows], terms)
         gradient = np.append(by_term + costs, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= how.step_size * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-3)
@@ -131,23 +147,32 @@ def fit(
     return parameters[:-1], float(parameters[-1])
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All terms of the texts, the text of each, and the texts' numbers of words."""
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Spans]:
+    """All terms of the texts, the number of the word that each comes from, and the words."""
     texts = Texts.of(pc.utf8_lower(column))
     words = texts.runs(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80))
-    lengths, owners = words.ends - words.starts, words.owners()
+    lengths, places = words.ends - words.starts, np.arange(len(words.starts))
     heads = texts.heads(words.starts, lengths)
-    stems = [(heads[lengths >= size] & np.uint64((1 << 8 * size) - 1), owners[lengths >= size]) for size in _STEM_BYTES]
-    terms, owners = map(np.concatenate, zip((texts.hashes(words), owners), *stems))
-    return terms.view(np.int64), owners, words.per_text
+    stems = [(heads[lengths >= size] & np.uint64((1 << 8 * size) - 1), places[lengths >= size]) for size in _STEM_BYTES]
+    terms, places = map(np.concatenate, zip((texts.hashes(words), places), *stems))
+    return terms.view(np.int64), places, words
 
 
 def _features(column: pa.Array, known: np.ndarray) -> Features:
-    terms, owners, words = _terms(column)
+    terms, places, words = _terms(column)
     columns = pc.index_in(pa.array(terms), pa.array(known)).fill_null(-1).to_numpy()
-    cells, counts = np.unique(owners[columns >= 0] << 32 | columns[columns >= 0], return_counts=True)
-    rows = cells >> 32
-    return Features(rows, cells & 0xFFFFFFFF, np.log1p(counts) / np.sqrt(1 + words[rows] / _TYPICAL_WORDS))
+    places, columns = places[columns >= 0], columns[columns >= 0]
+    owners, positions = words.owners()[places], positions_within(words.per_text)[places]
+    windows = np.maximum((words.per_text - 1) // _STRIDE_WORDS, 1)
+    firsts, last, strides = starts_of(windows)[owners], windows[owners] - 1, positions // _STRIDE_WORDS
+    holders = [
+        (strides, strides < last),
+        (strides - 1, (strides > 0) & (strides <= last)),
+        (last, positions >= words.per_text[owners] - 2 * _STRIDE_WORDS),
+    ]
+    cells = np.concatenate([((firsts + window) << 32 | columns)[inside] for window, inside in holders])
+    cells, counts = np.unique(cells, return_counts=True)
+    return Features(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), windows)
 
 
 def _telling_terms(examples: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +181,9 @@ def _telling_terms(examples: DataFrame, prior: float, limit: int) -> tuple[np.nd
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), 256):
             part = batch.slice(start, 256)
-            terms, owners, _ = _terms(part["text"])
-            distinct, places = factorise(terms)
-            cells = np.sort(owners << 32 | places)
+            terms, places, words = _terms(part["text"])
+            distinct, columns = factorise(terms)
+            cells = np.sort(words.owners()[places] << 32 | columns)
             cells = cells[run_starts(cells)]
             is_toxic = part["label"].to_numpy(zero_copy_only=False)[cells >> 32]
             holders = [np.bincount(cells[side] & 0xFFFFFFFF, minlength=len(distinct)) for side in (is_toxic, ~is_toxic)]
@@ -177,12 +202,15 @@ def _telling_terms(examples: DataFrame, prior: float, limit: int) -> tuple[np.nd
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[Features, np.ndarray]:
     def compute(texts: pa.Array) -> dict:
         found = _features(texts, terms)
-        bounds = np.searchsorted(found.rows, np.arange(1, len(texts)))
-        return {"columns": np.split(found.columns, bounds), "values": np.split(found.values, bounds)}
+        firsts = starts_of(found.windows)
+        rows, columns, values = (np.split(entry, np.searchsorted(found.rows, firsts[1:])) for entry in found[:3])
+        within = [own - first for own, first in zip(rows, firsts)]
+        return {"rows": within, "columns": columns, "values": values, "windows": found.windows}
 
-    rows = annotate(examples, F.col("text"), compute, "columns array<long>, values array<double>")
-    table = rows.withColumn("text", F.xxhash64("text")).toArrow()
+    added = "rows array<long>, columns array<long>, values array<double>, windows long"
+    table = annotate(examples, F.col("text"), compute, added).withColumn("text", F.xxhash64("text")).toArrow()
     table = table.sort_by([("label", "ascending"), ("text", "ascending")])
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    entries = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-    return Features(*(entry.to_numpy() for entry in entries)), table["label"].to_numpy()
+    entries = [table[name].combine_chunks() for name in ("rows", "columns", "values")]
+    within, columns, values = (entry.flatten().to_numpy() for entry in entries)
+    owners, windows = entries[0].value_parent_indices().to_numpy(), table["windows"].to_numpy()
+    return Features(starts_of(windows)[owners] + within, columns, values, windows), table["label"].to_numpy()

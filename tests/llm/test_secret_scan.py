@@ -53,6 +53,17 @@ def test_unseen_keys_of_a_learned_format_are_found_and_long_words_are_not(spark,
     assert spans_of(spark, formats, keys + others) == [[("vendor", 2, 32, True)]] * 40 + [[]] * 4
 
 
+@pytest.mark.parametrize("lengths", [(12, 13, 14, 15), (257, 300, 800, 2000)])
+def test_short_and_long_keys_are_learned_and_found_without_a_keyword(spark, lengths):
+    # These keys are made up for the test.
+    chance, characters = random.Random(0), string.ascii_uppercase + string.digits
+    keys = ["zz_" + "".join(chance.choices(characters, k=length - 3)) for length in lengths * 50]
+    examples = [("vendor", key) for key in keys[4:]] + [(None, prose(seed, 1) * 6) for seed in range(200)]
+    learned = secret_scan.learn_formats(spark.createDataFrame(examples, "kind string, value string"))
+    found = spans_of(spark, learned, [*[f"use {key}." for key in keys[:4]], "a straightforward conversation"])
+    assert found == [*[[("vendor", 4, 4 + length, True)] for length in lengths], []]
+
+
 def test_base_rules(spark, formats):
     cases = {
         f'\U0001f600 API_Key" = "{HEX}"': [("assign", 2, 30, False), ("hex", 14, 30, False)],

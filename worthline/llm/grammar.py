@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Mapping
+from functools import cached_property
 from typing import NamedTuple
 
 _END = ""
@@ -23,11 +24,23 @@ class Automaton(NamedTuple):
 
 
 class _State:
-    """How often each symbol, or the end, followed a prefix, and where the symbols led."""
+    """How often each symbol, or the end, followed a prefix, and where the symbols led.
 
-    def __init__(self):
+    The tree below a state is made only as it is visited, so a long example does not hold a state for every symbol.
+    """
+
+    def __init__(self, examples: list[tuple[str, int]], depth: int = 0):
         self.counts: Counter[str] = Counter()
-        self.children: dict[str, _State] = {}
+        self._depth, self._following = depth, {}
+        for symbols, count in examples:
+            symbol = symbols[depth : depth + 1]
+            self.counts[symbol] += count
+            if symbol != _END:
+                self._following.setdefault(symbol, []).append((symbols, count))
+
+    @cached_property
+    def children(self) -> dict[str, "_State"]:
+        return {symbol: _State(examples, self._depth + 1) for symbol, examples in self._following.items()}
 
 
 def infer(examples: Mapping[str, int], alphabet: str, significance: float = 0.01) -> Automaton:
@@ -37,32 +50,18 @@ def infer(examples: Mapping[str, int], alphabet: str, significance: float = 0.01
     futures Hoeffding's bound cannot tell from its own, and otherwise settles. Every string over the alphabet keeps
     some probability, and without examples all symbols are equally likely.
     """
-    settled = [_prefix_tree(examples)]
+    settled = {_State(sorted(examples.items())): 0}
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     while fringe := [(one, symbol) for one in settled for symbol, to in one.children.items() if to not in settled]:
         parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.children[symbol]
         twin = next((one for one in settled if _compatible(one, state, tolerance)), None)
         if twin is None:
-            settled.append(state)
+            settled[state] = len(settled)
         else:
             parent.children[symbol] = twin
             _fold(twin, state)
-    numbers = {state: number for number, state in enumerate(settled)}
-    return Automaton([_smoothed_steps(state, numbers, [*alphabet, _END]) for state in settled])
-
-
-def _prefix_tree(examples: Mapping[str, int]) -> _State:
-    root = _State()
-    for symbols, count in sorted(examples.items()):
-        state = root
-        for symbol in symbols:
-            state.counts[symbol] += count
-            if symbol not in state.children:
-                state.children[symbol] = _State()
-            state = state.children[symbol]
-        state.counts[_END] += count
-    return root
+    return Automaton([_smoothed_steps(state, settled, [*alphabet, _END]) for state in settled])
 
 
 def _compatible(settled: _State, subtree: _State, tolerance: float) -> bool:
@@ -88,6 +87,7 @@ def _fold(settled: _State, subtree: _State) -> None:
                 pending.append((into.children[symbol], child))
             else:
                 into.children[symbol] = child
+        state.children.clear()
 
 
 def _smoothed_steps(state: _State, numbers: dict[_State, int], symbols: list[str]) -> dict[str, tuple[int, float]]:

@@ -8,6 +8,7 @@ import math
 import re
 import string
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -60,8 +61,14 @@ BASE_RULES = {
     "hex": Rule("[0-9a-f]{16,}", 16, "[0-9a-f]{16}"),
 }
 
-# Every long run of the characters that credentials are made of, without a sentence's full stop.
-_CANDIDATES = Rule("[A-Za-z0-9+/_-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]", 16, "[A-Za-z0-9+/_.=-]{16}")
+_SHORTEST = min(rule.min_length for rule in BASE_RULES.values())
+
+# Every run of the characters that credentials are made of that is long enough for one, without a sentence's full stop.
+_CANDIDATES = Rule(
+    f"[A-Za-z0-9+/_-][A-Za-z0-9+/_.=-]{{{_SHORTEST - 2},}}[A-Za-z0-9+/_=-]",
+    _SHORTEST,
+    f"[A-Za-z0-9+/_.=-]{{{_SHORTEST}}}",
+)
 
 
 class Formats(NamedTuple):
@@ -91,16 +98,14 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(F.inline("tokens"))
 
 
-def learn_formats(
-    examples: DataFrame, max_examples: int = 1000, max_length: int = 256, max_kinds: int = 256
-) -> Formats:
+def learn_formats(examples: DataFrame, max_examples: int = 1000, *, max_kinds: int = 256) -> Formats:
     """Infer formats from rows of `kind` and `value`, in which a null kind marks a token without a label.
 
-    Each kind is learned from the shapes of at most `max_examples` distinct values of up to `max_length` characters.
+    Each kind is learned from the shapes of at most `max_examples` distinct values, whole and of any length.
     More than `max_kinds` are an error. Null and empty values are ignored. Without credentials no format is learned,
     and only the base rules apply.
     """
-    values = examples.where(F.length("value").between(1, max_length))
+    values = examples.where(F.length("value") > 0)
     shape = F.translate(F.regexp_replace("value", "[^A-Za-z0-9+/_.=-]", "?"), _CHARACTERS, _CLASSES)
     shapes: dict[str | None, dict[str, int]] = {}
     with Scratch(examples.sparkSession, "shapes") as scratch:
@@ -188,9 +193,11 @@ def _tokens(texts: pa.Array) -> list[list[tuple[str | None, re.Match]]]:
 
 
 def _spans(texts: pa.Array, formats: Formats, min_log_odds: float) -> list[list[tuple]]:
+    best = cache(formats.best)
+
     def accepted(tokens: list[tuple[str | None, re.Match]]) -> Iterator[tuple]:
         for kind, match in tokens:
-            likeliest, log_odds = formats.best(_value(match))
+            likeliest, log_odds = best(_value(match))
             if kind is not None or (likeliest is not None and log_odds >= min_log_odds):
                 yield kind or likeliest, *match.span(), match.start(match.re.groups), kind is None, log_odds
 

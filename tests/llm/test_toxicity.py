@@ -40,6 +40,16 @@ def test_length_hides_neither_a_toxic_text_nor_a_toxic_passage(spark, model):
     assert [row.predicted for row in rows] == [1] * 5 + [0] * 2
 
 
+def test_terms_are_chosen_from_all_distinct_texts_whatever_the_sample(spark):
+    insults = " ".join(f"{number:03x}" for number in range(1100))
+    toxic = [f"{insults} the {number}" for number in range(4)]
+    harmless = [f"the {number}" if number < 50 else f"{number}" for number in range(100)]
+    docs = frame(spark, documents(toxic + harmless + toxic[:1] * 200))
+    labels = frame(spark, [{"doc_id": number, "toxic": 1} for number in range(4)], "labels")
+    taught = toxicity.train(docs, labels, prior=0.04, how=toxicity.Training(max_unlabelled=3))
+    assert len(taught.terms) == 1100
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     rows = toxicity.score(with_clashes(frame(spark, odd_documents()), "score", "predicted"), model).collect()
     assert len(rows) == len(odd_documents()) and all(0 <= row.score < 0.3 and row.predicted == 0 for row in rows)

@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.llm.arrays import Spans, Texts, factorise, positions_within, run_starts, starts_of
+from worthline.llm.arrays import Spans, Texts, factorise, positions_within, run_starts, slices, starts_of
 from worthline.llm.boosting import sigmoid
 from worthline.llm.exchange import map_batches
 from worthline.llm.frames import annotate, as_text, labelled_sample, sample_distinct
+from worthline.operators.relational import splittable_join
 from worthline.sources.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -32,6 +33,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 # A window starts every so many words and is twice as long. A text's last one is moved back to end with the text.
 _STRIDE_WORDS = 100
 
+# Terms are counted in so much text at a time, because their arrays are many times its size.
+_SLICE_BYTES = 1 << 19
+
 
 class ToxicityModel(NamedTuple):
     """A logistic model on a window's counts of some terms. No weight is negative, so no term can excuse another."""
@@ -49,7 +53,6 @@ class Training(NamedTuple):
 
     max_labelled: int = 20_000
     max_unlabelled: int = 10_000
-    max_terms: int = 1024
     steps: int = 400
     step_size: float = 0.1
     sparsity: float = 0.05
@@ -89,6 +92,8 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to the documents labelled 1 and to a sample of all documents, whatever their labels.
 
+    The model's terms are chosen by their frequencies in all documents; only their weights come from the sample.
+
     `prior` is the share of toxic texts. It defaults to the share of 1s among the labelled texts, which is all that
     0s are used for, so give it if only toxic texts have labels. Copies of a text count once, and null keys and
     labels are ignored. Without a toxic example every score is 0.
@@ -97,7 +102,8 @@ def train(
         raise ValueError(f"prior must lie between 0 and 1, not {prior}")
     marks = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") > 0).alias("label"))
     labelled = labelled_sample(docs, marks, how.max_labelled, key, text)
-    unlabelled = sample_distinct(docs.select(as_text(text).alias("text")), how.max_unlabelled)
+    texts = docs.select(as_text(text).alias("text"))
+    unlabelled = sample_distinct(texts, how.max_unlabelled)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         digests = labelled.select("label", F.xxhash64("text"), F.when(F.col("label"), F.col("text")).alias("text"))
         distinct = scratch.stage(digests.distinct().select("text", "label"))
@@ -106,7 +112,7 @@ def train(
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
         prior = prior or toxic / (known + 1)
         examples = scratch.stage(distinct.where("label").union(unlabelled.withColumn("label", F.lit(False))))
-        terms, evidence = _telling_terms(examples, prior, how.max_terms)
+        terms, evidence = _telling_terms(distinct.where("label"), _distinct_texts(texts, scratch), prior)
         features, is_toxic = _collect_features(examples, terms)
     return ToxicityModel(terms, *fit(features, is_toxic, evidence, prior, how))
 
@@ -175,28 +181,43 @@ def _features(column: pa.Array, known: np.ndarray) -> Features:
     return Features(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), windows)
 
 
-def _telling_terms(examples: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely more frequent in toxic texts than in all texts, and the evidence for each."""
+def _distinct_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `text` once. While few texts have copies, the others are not shuffled."""
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    copied = scratch.stage(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    single, copies = (splittable_join(hashed, copied, ["digest"], how) for how in ("left_anti", "left_semi"))
+    return single.select("text").union(copies.select("text").distinct())
+
+
+def _document_frequencies(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
+    """The number of `holders` of each `term`, or of each one `among` these. The null term counts all texts."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(batch), 256):
-            part = batch.slice(start, 256)
-            terms, places, words = _terms(part["text"])
+        held = []
+        for part in slices(batch["text"], _SLICE_BYTES):
+            terms, places, words = _terms(part)
             distinct, columns = factorise(terms)
             cells = np.sort(words.owners()[places] << 32 | columns)
-            cells = cells[run_starts(cells)]
-            is_toxic = part["label"].to_numpy(zero_copy_only=False)[cells >> 32]
-            holders = [np.bincount(cells[side] & 0xFFFFFFFF, minlength=len(distinct)) for side in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([distinct, *holders], ["term", "toxic", "unlabelled"])
-
-    toxic, unlabelled = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    counts = map_batches(examples, count, "term long, toxic long, unlabelled long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    lift = F.least(F.col("toxic") / toxic * unlabelled / (F.col("unlabelled") + 1), F.lit(1 / prior))
-    telling = counts.where((F.col("toxic") > 1) & (lift > prior**-0.5))
-    weighed = telling.select("term", (F.col("toxic") * F.log(lift)).alias("evidence"))
-    best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+            held.append(distinct[cells[run_starts(cells)] & 0xFFFFFFFF])
+        counts = pa.chunked_array([*held, pa.nulls(len(batch), pa.int64())], pa.int64()).value_counts()
+        if among is not None:
+            counts = counts.filter(pc.is_in(counts.field("values"), among))
+        yield pa.record_batch(counts.flatten(), ["term", "holders"])
+
+    partial = map_batches(texts.select("text"), count, "term long, holders long")
+    return partial.groupBy("term").agg(F.sum("holders").alias("holders"))
+
+
+def _telling_terms(toxic: DataFrame, texts: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that are clearly more frequent in the toxic texts than in all texts, and the evidence for each."""
+    candidates = _document_frequencies(toxic).where("holders > 1 OR term IS NULL").toArrow().sort_by("term")
+    terms, in_toxic = candidates["term"].combine_chunks(), candidates["holders"].to_numpy()
+    counted = _document_frequencies(texts, terms).toArrow()
+    in_all = counted["holders"].take(pc.index_in(terms, counted["term"].combine_chunks())).fill_null(0).to_numpy()
+    # The null term sorts last.
+    lift = np.minimum(in_toxic[:-1] / in_toxic[-1] * in_all[-1] / (in_all[:-1] + 1), 1 / prior)
+    telling = np.flatnonzero(lift > prior**-0.5)
+    return terms.take(telling).to_numpy(), in_toxic[telling] * np.log(lift[telling])
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[Features, np.ndarray]:

@@ -108,3 +108,13 @@ def shares(name: str, on: int, amount: float, price: float, **columns) -> dict:
 
 def product(product_id: str, currency: str = "EUR") -> dict:
     return {"product_id": product_id, "name": f"Share {product_id}", "currency": currency}
+
+
+def share_history(owners: int = 10, names: int = 5, days: int = 40) -> list[dict]:
+    """One sound stock or crypto row for every owner, name and day."""
+    return [
+        shares(f"Share {name}", on, 1, 100.0 + on, owner_id=owner_id)
+        for on in range(days)
+        for owner_id in range(owners)
+        for name in range(names)
+    ]

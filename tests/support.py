@@ -84,6 +84,30 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame: DataFrame) -> list:
+    """Run the frame, and return the shuffle steps of its final plan."""
+    frame.collect()
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            found.append(step)
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(step.plan())
+        else:
+            waiting += [step.children().apply(at) for at in range(step.children().size())]
+    return found
+
+
+def rows_shuffled(frames: Iterable[DataFrame], column: str) -> int:
+    """Run the frames, and count the rows that pass through shuffles which carry this column."""
+    steps = [step for frame in frames for step in shuffles(frame) if column in list(step.schema().fieldNames())]
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in steps)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = value.values()

@@ -9,7 +9,8 @@ from worthline.functions.money import sum_money
 from worthline.operators import fx
 from worthline.operators.holdings import SERIES
 from worthline.operators.owners import with_owner_currency
-from worthline.operators.relational import overall, splittable_join, union_all
+from worthline.operators.relational import overall, union_all
+from worthline.operators.sieve import Sieve
 from worthline.operators.timeline import by_date
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import SNAPSHOT_KEY, VALUE_COLUMN
@@ -123,7 +124,7 @@ def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suspect_rows(rows: DataFrame) -> DataFrame:
-    """The rows whose key has a null or whose key's hash repeats. Finding those moves a few bytes per row."""
-    hashed = rows.withColumn("key_hash", F.xxhash64(*SNAPSHOT_KEY))
+    """The rows whose key has a null or repeats, and a few sound ones. Of the others only a hash is shuffled."""
     suspect = F.expr("count(*) > 1 OR bool_or(source IS NULL OR name IS NULL) AS suspect")
-    return splittable_join(hashed, hashed.groupBy("key_hash").agg(suspect).where("suspect"), ["key_hash"], "left_semi")
+    hashes = rows.groupBy(F.xxhash64(*SNAPSHOT_KEY)).agg(suspect).where("suspect").drop("suspect")
+    return Sieve.of_hashes(hashes, SNAPSHOT_KEY).candidates(rows)

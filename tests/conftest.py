@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
@@ -81,3 +81,16 @@ def job(spark, tables) -> Callable[..., DataFrame]:
 def scratch(spark) -> Iterator[Scratch]:
     with Scratch(spark, "test") as folder:
         yield folder
+
+
+@pytest.fixture
+def written_frames(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return frames

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthline.operators.sieve import Sieve
 from worthline.sources.files import file_size
 from worthline.sources.scratch import Scratch
 
@@ -71,9 +72,10 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def on_latest_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that carry the greatest `date` of their key."""
-    latest = rows.groupBy(*keys).agg(F.max("date").alias("date"))
-    return splittable_join(rows, latest, [*keys, "date"], "left_semi")
+    """The rows that carry the greatest `date` of their key. Older ones are sifted out ahead of the shuffle."""
+    latest, dated = rows.groupBy(*keys).agg(F.max("date").alias("date")), [*keys, "date"]
+    sieve = Sieve.of_hashes(latest.select(F.xxhash64(*dated)), dated)
+    return splittable_join(sieve.candidates(rows), latest, dated, "left_semi")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """What each owner's shares and coins could lose in a day, judged by replaying every past day's price moves."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from worthline.operators.fx import latest_rates
 from worthline.operators.holdings import INVESTMENTS, as_holdings
 from worthline.operators.relational import broadcast_if_small, on_latest_date, splittable_join
+from worthline.operators.sieve import Sieve
 from worthline.operators.timeline import by_date, on_day_before
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
@@ -19,9 +21,19 @@ DAYS_PER_BAD_DAY = 20
 _ASSET = ("category", "name", "symbol", "price_currency")
 
 
-def asset_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The named holdings, identical rows once, with the currency that their price is in."""
-    holdings = as_holdings({category: rows.where("name IS NOT NULL").distinct() for category, rows in tables.items()})
+def asset_rows(tables: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
+    """The named holdings, identical rows once, with the currency that their price is in.
+
+    Only rows that may have a copy are shuffled to compare them, so the result is cheap to read several times.
+    """
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        copies = Sieve.of_repeats(rows, rows.columns, scratch)
+        return copies.ruled_out(rows).union(copies.candidates(rows).distinct())
+
+    named = [rows.where("name IS NOT NULL") for rows in tables.values()]
+    distinct = side_by_side(named[0].sparkSession, [partial(once_each, rows) for rows in named])
+    holdings = as_holdings(dict(zip(tables, distinct, strict=True)))
     return holdings.withColumn("price_currency", F.expr("if(category = 'stock', original_currency, currency)"))
 
 
@@ -41,14 +53,15 @@ def daily_returns(rows: DataFrame) -> DataFrame:
 def historical_risk(rows: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
     """Per owner: the latest holdings' worth in EUR, the loss of a bad day, and the mean loss of that and worse days.
 
-    An owner's losses are one number per past day, so sorting them takes no more than that.
+    An owner's losses are one number per past day, so sorting them takes no more than that. Positions are staged
+    by owner, so that their losses are added up before they are shuffled.
     """
     worth = F.expr("sum(coalesce(value / rate, 0)) AS worth")
     current = on_latest_date(rows, ["owner_id"]).join(broadcast_if_small(rates), "currency", "left")
     positions, returns, (days,) = side_by_side(
         rows.sparkSession,
         [
-            lambda: scratch.stage(current.groupBy("owner_id", "date", *_ASSET).agg(worth)),
+            lambda: scratch.stage(current.groupBy("owner_id", "date", *_ASSET).agg(worth).hint("rebalance", "owner_id")),
             lambda: scratch.stage(daily_returns(rows).withColumnRenamed("date", "scenario")),
             rows.agg(F.datediff(F.max("date"), F.min("date"))).first,
         ],
@@ -78,6 +91,6 @@ def historical_risk(rows: DataFrame, rates: DataFrame, scratch: Scratch) -> Data
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's one-day value at risk and expected shortfall at 95%, in EUR."""
-    inputs = Inputs(spark, data_dir)
-    rows = asset_rows(inputs.snapshot_tables(*INVESTMENTS))
-    return historical_risk(rows, latest_rates(inputs.read("fx_rates")), Scratch(spark, "risk"))
+    inputs, scratch = Inputs(spark, data_dir), Scratch(spark, "risk")
+    rows = asset_rows(inputs.snapshot_tables(*INVESTMENTS), scratch)
+    return historical_risk(rows, latest_rates(inputs.read("fx_rates")), scratch)

@@ -9,7 +9,9 @@ from worthline.operators.skew import salted_full_join
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()) -> DataFrame:
+def merge_rows(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], recency: Sequence[str] = (), gathered: bool = False
+) -> DataFrame:
     """The target's rows after the merge, each with the `action` that was taken on it.
 
     Keys match only if all their columns are non-null and equal. Repeated target rows are all updated and
@@ -17,7 +19,8 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency
     target's other columns keep their values on update and are null on insert. With `recency`, a stored row
     that sorts after the batch's by those columns is kept.
 
-    The batch must have at most one row per matched key. Each side is shuffled and sorted once.
+    The batch must have at most one row per matched key. Each side is shuffled and sorted once. With `gathered`,
+    that same shuffle also brings the result together by the first key.
     """
     shared = [name for name in target.columns if name in batch.columns and name not in keys]
     takes_offer = "_in_table"
@@ -29,7 +32,7 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], recency
         return f"if({takes_offer}, _new_{name}, {name}) AS {name}" if name in shared else name
 
     offers = batch.selectExpr(*keys, *[f"{name} AS _new_{name}" for name in shared])
-    return salted_full_join(target, offers, keys).selectExpr(
+    return salted_full_join(target, offers, keys, gathered).selectExpr(
         *map(after_merge, target.columns),
         f"CASE WHEN _in_rows IS NULL THEN '{INSERTED}' WHEN {takes_offer} THEN '{UPDATED}' ELSE '{KEPT}' END AS action",
     )

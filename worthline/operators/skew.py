@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.operators.relational import broadcast_if_small, union_all
@@ -39,22 +39,35 @@ def apply_per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFra
     return steps(usual).unionByName(steps(keyed.join(hot, list(keys), "left_semi")))
 
 
-def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], gathered: bool = False) -> DataFrame:
     """Full outer join in which keys of `rows` may be hot, and null keys never match.
 
     Adds `_in_rows` and `_in_table`, each true or null. Rows with a null key are not shuffled at all. Equal rows of
     a hot key cross the join as counts of bounded size, each salted by its content, which a retried task repeats.
     The table's row meets every salt.
+
+    With `gathered`, each task of the result holds few values of the first key, so that it can be written by that key
+    without another shuffle. The table must then have at most one row per matched key.
     """
     hot, keys, has_null = hot_keys(rows, keys), list(keys), " OR ".join(f"{key} IS NULL" for key in keys)
     sides = [rows.withColumn("_in_rows", F.lit(True)), table.withColumn("_in_table", F.lit(True))]
     unmatchable = [side.where(has_null) for side in sides]
     # The keys' hash leads the join because it sorts faster than a first key on which many rows tie.
     left, right = (side.dropna(subset=keys).withColumn("_hash", F.xxhash64(*keys)) for side in sides)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if gathered:
+            return _join_in_ranges(left.drop("_hash"), right.drop("_hash"), keys)
+        return left.join(right, ["_hash", *keys], "full").drop("_hash")
+
+    def beside(usual: DataFrame, *others: DataFrame) -> DataFrame:
+        rest = union_all(others)
+        return usual.unionByName(rest.hint("rebalance", keys[0]) if gathered else rest)
+
     if hot is None:
-        return union_all([left.join(right, ["_hash", *keys], "full").drop("_hash"), *unmatchable])
+        return beside(join(left, right), *unmatchable)
 
-    usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), ["_hash", *keys], "full")
+    usual = join(left.join(hot, keys, "left_anti"), right.join(hot, keys, "left_anti"))
     pieces = (
         left.join(hot, keys)
         .groupBy(*left.columns, "_salts")
@@ -67,4 +80,19 @@ def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     # A fixed number of tasks, since the counts look too small to be worth more than one.
     tasks, salted_key = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["_hash", "_salt", *keys]
     spread = pieces.repartition(tasks, *salted_key).join(offers, salted_key, "left").withColumn("_copy", copies)
-    return union_all([usual, spread.select(*usual.columns), *unmatchable]).drop("_hash")
+    return beside(usual, spread.select(*usual.columns), *unmatchable)
+
+
+def _join_in_ranges(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full join as a window over both sides, which unlike a join lets each task keep one range of the keys."""
+    offered, same_key = [name for name in table.columns if name not in keys], Window.partitionBy(*keys)
+    both = union_all([rows, table]).repartitionByRange(*keys)
+    met = both.select(
+        *rows.columns,
+        F.first(F.when(F.col("_in_table"), F.struct(*offered)), ignorenulls=True).over(same_key).alias("_offer"),
+        F.max("_in_rows").over(same_key).alias("_has_rows"),
+        *offered,
+    )
+    return met.where("_in_rows OR _has_rows IS NULL").selectExpr(
+        *rows.columns, *[f"if(_in_rows, _offer.{name}, {name}) AS {name}" for name in offered]
+    )

@@ -102,6 +102,7 @@ class Table:
         date_column: str | None = "date",
         sort_by: Sequence[str] = (),
         on_publish: Callable[["Table"], None] | None = None,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -110,6 +111,7 @@ class Table:
         self.data_path = f"{path}/data"
         self._sort_by = sort_by
         self._on_publish = on_publish
+        self._write_options = {"compression": compression} if compression else {}
         self._versions = Folder(spark, f"{path}/versions")
 
     @classmethod
@@ -220,6 +222,12 @@ class Table:
         emptied = {date: [] for date in (base.folders if dates is None else dates)}
         return self.publish(base, {**emptied, **written}, progress)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows in tasks of similar size, each of which holds few dates."""
+        partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_DATE_PARTITIONS)
+        by_date = [partitions, self.date_column] if self.date_column else []
+        return rows.hint("rebalance", *by_date)
+
     def write(self, rows: DataFrame, rebalance: bool = True, extra: Schema | None = None) -> Folders:
         """Write rows to a new folder that no reader sees until it is published.
 
@@ -228,15 +236,14 @@ class Table:
         """
         commit = (_PATCH if extra is ADDRESS else _PLAIN) + uuid.uuid4().hex
         rows, partition = self.conform(rows, extra), [f"by_{self.date_column}"] if self.date_column else []
+        if rebalance:
+            rows = self.rebalanced(rows)
         if partition:
             # Folders are named after a copy, so that the date stays in its place in the files.
             rows = rows.withColumn(*partition, rows[self.date_column])
-        if rebalance:
-            partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_DATE_PARTITIONS)
-            rows = rows.hint("rebalance", partitions, *partition) if partition else rows.hint("rebalance")
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition, *self._sort_by)
-        rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{commit}")
+        rows.write.options(**self._write_options).partitionBy(*partition).parquet(f"{self.data_path}/{commit}")
         if not partition:
             return {_UNPARTITIONED: [commit]}
         names = Folder(self.spark, self.data_path).names(commit)

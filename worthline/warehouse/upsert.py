@@ -11,9 +11,12 @@ from worthline.sources.table import Progress, Table, Version, dates_of, redone_o
 
 _ACTION = {"action": "string"}
 
-# With more dates than this, a merge's tasks would each write many small files, so its rows are gathered by date first.
+# With more dates than this, a merge's tasks would each write many small files, so it gathers its rows by date.
 _FEW_DATES = 2
 
+# The key's columns in the order in which rows are stored.
+_DATE_FIRST = ("date", "source", "name", "owner_id")
+
 
 class AmbiguousBatchError(ValueError):
     """Two rows of a batch match the same stored row, so the outcome of merging it is undefined."""
@@ -30,7 +33,7 @@ def upsert(table: Table, batch: DataFrame, progress: Progress | None = None, uni
     base = table.current()
     dates, merged = _plan_merge(table, base, batch, unique_keys)
     if dates:
-        table.publish(base, table.write(merged, rebalance=len(dates) > _FEW_DATES), progress)
+        table.publish(base, table.write(merged, rebalance=False), progress)
     elif progress:
         table.publish(base, {}, progress)
 
@@ -42,29 +45,33 @@ def upsert_with_actions(table: Table, batch: DataFrame) -> DataFrame:
     untouched = table.read(set(base.folders) - set(dates), base).withColumn("action", F.lit(KEPT))
     if not dates:
         return untouched
-    written = table.write(merged, rebalance=len(dates) > _FEW_DATES, extra=_ACTION)
+    written = table.write(merged, rebalance=False, extra=_ACTION)
     table.publish(base, written)
     return untouched.unionByName(table.read_folders(written, _ACTION))
 
 
 def _plan_merge(table: Table, base: Version, batch: DataFrame, unique_keys: bool) -> tuple[list[str], DataFrame]:
-    """The dates that the batch touches, and their rows after the merge."""
+    """The dates that the batch touches, and their rows after the merge, partitioned as they are to be written."""
     if lacking := [name for name in SNAPSHOT_KEY if name not in batch.columns]:
         raise ValueError(f"The batch lacks the key columns {lacking}")
     batch = table.conform(batch).drop(*[name for name in table.schema if name not in batch.columns])
     dates = dates_of(batch)
     inserted = table.conform(batch).withColumn("action", F.lit(INSERTED))
+    gathered = len(dates) > _FEW_DATES
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        return table.rebalanced(rows) if gathered else rows
 
     # Most rows of a daily batch are for a date that is not stored yet. They can match nothing and skip the joins.
     if not (stored_dates := [date for date in dates if date in base.folders]):
-        return dates, inserted
+        return dates, arranged(inserted)
     stored, on_stored_date = table.read(stored_dates, base), is_among(stored_dates)
     if not unique_keys:
         _refuse_ambiguity(stored, batch.where(on_stored_date))
 
     recency = tuple(PROVENANCE) if set(PROVENANCE) <= set(batch.columns) else ()
-    merged = merge_rows(stored, batch.where(on_stored_date), SNAPSHOT_KEY, recency)
-    return dates, merged.unionByName(inserted.where(~on_stored_date))
+    merged = merge_rows(stored, batch.where(on_stored_date), _DATE_FIRST, recency, gathered)
+    return dates, merged.unionByName(arranged(inserted.where(~on_stored_date)))
 
 
 def _refuse_ambiguity(stored: DataFrame, batch: DataFrame) -> None:

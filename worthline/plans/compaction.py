@@ -4,15 +4,16 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.money import sum_money
 from worthline.operators.holdings import as_holdings
 from worthline.operators.relational import union_all
+from worthline.operators.skew import hot_keys
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
-from worthline.sources.schemas import CATEGORIES
+from worthline.sources.schemas import CATEGORIES, SNAPSHOT_KEY
 from worthline.sources.scratch import output_folder
 from worthline.sources.table import Table
 from worthline.warehouse.layout import Warehouse
@@ -38,10 +39,7 @@ def compact(table: Table, dates: Collection[str] | None = None) -> Compaction:
     stored = table.read(dates, base)
     if not (stored_rows := stored.count()):
         return Compaction(stored, stored)
-    # The hash comes last in the range key so that even one source on one date can span several tasks.
-    order = ["date", "source", F.xxhash64(*stored.columns)]
-    seen = Observation()
-    distinct = stored.groupBy(*stored.columns).count().repartitionByRange(*order)
+    seen, distinct = Observation(), _counted_in_order(stored)
     folders = table.write(
         distinct.observe(seen, F.sum("count").alias("stored"), F.count("*").alias("written")), rebalance=False
     )
@@ -76,3 +74,21 @@ def snapshot_compaction(spark: SparkSession, data_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     warehouse.set_up(Inputs(spark, data_dir))
     return compact_warehouse(warehouse)
+
+
+def _counted_in_order(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its `count`, in order of date and source. One shuffle and one sort do both.
+
+    Under a key with too many rows for one task, copies are counted ahead of that shuffle and the rest is spread.
+    """
+    counted = rows.withColumns({"_key": F.xxhash64(*SNAPSHOT_KEY), "_salt": F.lit(0), "count": F.lit(1)})
+    ranges = ["date", "source", "name", "owner_id"]
+    if (hot := hot_keys(counted, ["_key"])) is not None:
+        crowded = counted.join(hot, "_key", "left_semi").groupBy(*rows.columns).count()
+        salted = crowded.withColumn("_salt", F.hash(*rows.columns))
+        counted, ranges = union_all([counted.join(hot, "_key", "left_anti"), salted]), [*ranges, "_salt"]
+    ranged = counted.repartitionByRange(*ranges)
+    copies = Window.partitionBy(*dict.fromkeys([*ranges, *rows.columns])).orderBy("count")
+    all_copies = F.sum("count").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = ranged.select(*rows.columns, all_copies.alias("count"), F.row_number().over(copies).alias("_copy"))
+    return numbered.where("_copy = 1").drop("_copy")

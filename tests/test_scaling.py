@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.rows import day, stored
-from tests.support import assert_rows, assert_same_rows, physical_plan
+from tests.support import assert_rows, assert_same_rows, physical_plan, shuffles
 from worthline.functions.date_range import ALL_DATES, DateRange
 from worthline.operators import skew
 from worthline.operators.holdings import along_lines
@@ -116,6 +116,12 @@ def test_a_large_date_is_written_by_several_tasks(cluster_like, uneven, tmp_path
     assert len(Table(cluster_like, str(tmp_path), dict(uneven.dtypes)).create(uneven).read().inputFiles()) > 3
 
 
+def test_rows_are_streamed_to_their_dates_and_not_held_in_memory(cluster_like, uneven, tmp_path, written_frames):
+    Table(cluster_like, str(tmp_path), dict(uneven.dtypes)).create(uneven)
+    (by_date,) = shuffles(*written_frames)
+    assert by_date.shuffleDependency().shuffleHandle().getClass().getSimpleName() == "BypassMergeSortShuffleHandle"
+
+
 def test_lookup_is_broadcast_only_if_its_size_is_known_and_small(cluster_like, uneven, tmp_path):
     unwritten = cluster_like.range(10).toDF("key")
     unwritten.write.parquet(str(tmp_path / "a lookup"))

@@ -42,8 +42,9 @@ ADDRESS = {"_file": "string", "_row": "bigint"}
 # A date may spread over this many folders. The next change gathers the newer and smaller ones.
 MOST_FOLDERS_PER_DATE = 16
 
-# Dates are few, so among few partitions they would fall unevenly. Adaptive execution packs these into equal tasks.
-_FEWEST_DATE_PARTITIONS = 256
+# Dates are few, so among few partitions they would fall unevenly. Adaptive execution packs and splits these into
+# equal tasks. Up to this many, Spark streams a task's rows out; with more, it holds them all in memory or spills them.
+_DATE_PARTITIONS = 200
 
 # The folders, relative to the table's data folder, that hold each date's rows. Dates are ISO text.
 Folders = Mapping[str, Sequence[str]]
@@ -224,8 +225,7 @@ class Table:
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """The rows in tasks of similar size, each of which holds few dates."""
-        partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_DATE_PARTITIONS)
-        by_date = [partitions, self.date_column] if self.date_column else []
+        by_date = [_DATE_PARTITIONS, self.date_column] if self.date_column else []
         return rows.hint("rebalance", *by_date)
 
     def write(self, rows: DataFrame, rebalance: bool = True, extra: Schema | None = None) -> Folders:

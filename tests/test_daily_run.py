@@ -5,12 +5,28 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import account, day, entries, fetch, owner, position, product, rate, registered, stored, write_table
-from tests.support import assert_rows
+from tests.rows import (
+    account,
+    day,
+    entries,
+    fetch,
+    owner,
+    position,
+    product,
+    quote,
+    rate,
+    registered,
+    stored,
+    wallet,
+    write_table,
+)
+from tests.support import assert_rows, rows_shuffled
 from worthline import cli
+from worthline.collectors.feeds import Collectors
 from worthline.functions.date_range import DateRange
 from worthline.jobs import JOBS
 from worthline.plans import daily
+from worthline.plans.collect import screen
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
 from worthline.sources.table import Table
@@ -122,6 +138,46 @@ def test_the_recovery_drill_collects_one_date_at_a_time(spark, inputs, warehouse
     assert_rows(warehouse.holdings(), "date name value", HOLDINGS)
 
 
+def test_accounts_are_routed_once_however_many_dates_are_caught_up(inputs, warehouse):
+    daily.catch_up(inputs, warehouse, read_ahead=False)
+    assert Table.open(warehouse.spark, f"{warehouse.root}/reports/account_routing").current().number == 1
+    assert_rows(warehouse.holdings(), "date name value", HOLDINGS)
+
+
+def test_a_date_that_landed_in_one_file_is_parsed_by_several_tasks(spark, tables, tmp_path, written_frames):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    body = {"accounts": [{"available_balance": {"value": "5", "currency": "A"}}]}
+    folder = tables(
+        owner_configs=[owner(bank_enabled=False, crypto_enabled=True)],
+        account_registry=[registered(category="crypto", type="coinbase")],
+        crypto_payloads=[wallet(number, "exchange", body, source=f"Wallet {number}") for number in range(200)],
+        coin_quotes=[quote("A", 2)],
+    )
+    inputs, warehouse = Inputs(session, folder), Warehouse(session, str(tmp_path))
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Scratch, "remove", lambda _: None)
+        daily.catch_up(inputs, warehouse, read_ahead=False)
+
+    (candidates,) = (frame for frame in written_frames if "precedence" in frame.columns)
+    per_task = candidates.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 100
+    assert rows_shuffled([candidates], "body") == warehouse.holdings().count() == 200
+
+
+def test_candidates_are_not_shuffled_to_meet_a_few_failed_fetches(cluster_like, tables, tmp_path, written_frames):
+    fetches = [fetch(number, owner_id=number, positions=[position("1", "2")]) for number in range(20)]
+    fetches += [fetch(20, owner_id=20, positions=[position("1", "2"), position("Unknown", "2")])]
+    inputs = Inputs(cluster_like, tables(broker_payloads=fetches, broker_products=[product("1")]))
+    warehouse, scratch = Warehouse(cluster_like, str(tmp_path)), Scratch(cluster_like, "test")
+    candidates = scratch.stage(Collectors(inputs, scratch).candidates("broker", "stock", inputs.payloads("broker")))
+
+    assert_rows(screen(warehouse, "stock", candidates, scratch), "owner_id", [(number,) for number in range(20)])
+    assert_rows(warehouse.quarantine("stock").read(), "fetch_id reason", [(20, "missing_lookup")])
+    assert rows_shuffled(written_frames, "name") == 20
+
+
 def test_catch_up_resumes_where_it_stopped_and_leaves_older_dates_alone(inputs, warehouse):
     warehouse.set_up(inputs)
     history = warehouse.table("bank").current()

@@ -11,7 +11,7 @@ from worthline.collectors.wallets import coin_candidates
 from worthline.operators.fx import latest_rates
 from worthline.operators.owners import with_owner_currency
 from worthline.operators.prices import price_book
-from worthline.operators.relational import spread_if_small
+from worthline.operators.relational import is_small, spread_if_small
 from worthline.sources.inputs import Inputs
 from worthline.sources.scratch import Scratch
 from worthline.sources.wallet_bodies import CHAIN_KINDS, KINDS
@@ -19,6 +19,9 @@ from worthline.sources.wallet_bodies import CHAIN_KINDS, KINDS
 # Whose answer a payload is. An account's fetches need not name the owner that the registry does.
 SENDER = ["account_id", "owner_id"]
 
+# Spark's usual bound for a broadcast. Senders take far more room in memory than in their files.
+_FEW_SENDERS_BYTES = 10 << 20
+
 
 @dataclass(frozen=True)
 class Collectors:
@@ -26,6 +29,7 @@ class Collectors:
 
     With `admitted`, a table of senders and their `owner_currency`, all other senders' payloads are left out.
     With `convert_positions`, portfolios that are not entirely in EUR are converted into the owner's currency.
+    With `clustered`, the payloads lie in few of their table's files, as a date's do, so JSON is dealt out to be parsed.
     """
 
     inputs: Inputs
@@ -33,11 +37,15 @@ class Collectors:
     wallet_kinds: Sequence[str] = KINDS
     admitted: DataFrame | None = None
     convert_positions: bool = False
+    clustered: bool = False
 
     def candidates(self, feed: str, category: str, payloads: DataFrame) -> DataFrame:
         """What these payloads of a feed offer to a category's table."""
         fetches = spread_if_small(payloads)
-        if self.admitted is not None:
+        if self.clustered and feed == "crypto" and self._has_few_senders():
+            # With more senders, the shuffle of the join deals the payloads out.
+            fetches = payloads.hint("rebalance", "fetch_id").join(self.admitted.hint("broadcast"), SENDER)
+        elif self.admitted is not None:
             fetches = fetches.join(self.admitted, SENDER)
         elif category != "stock":
             fetches = with_owner_currency(fetches, self.inputs.read("owner_configs"))
@@ -55,6 +63,9 @@ class Collectors:
                 return coin_candidates(fetches, book, lookups, self.wallet_kinds)
         raise ValueError(f"The {feed} feed has nothing for the {category} table")
 
+    def _has_few_senders(self) -> bool:
+        return self.admitted is not None and is_small(self.admitted, _FEW_SENDERS_BYTES)
+
     def _positions(self, fetches: DataFrame) -> DataFrame:
         positions = position_candidates(fetches, self.inputs.read("broker_products"), self._rates())
         if not self.convert_positions:

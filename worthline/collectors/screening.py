@@ -70,15 +70,17 @@ def missing_pages(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
     return mentioned.where("NOT landed").drop("landed")
 
 
-def winning_rows(candidates: DataFrame, category: str) -> DataFrame:
+def winning_rows(candidates: DataFrame, category: str, failed: DataFrame | None = None) -> DataFrame:
     """One row per key, from the newest sound fetch that yields it, with its `fetched_at` and `fetch_id`.
 
-    Fetches of different feeds can be equally new. Between those the greater value decides.
+    Fetches of different feeds can be equally new. Between those the greater value decides. `failed` is the
+    candidates' `failed_fetches`, if the caller has them already.
     """
     sound = candidates.where("kept AND fault IS NULL")
     # A fetch for the bank table fails before it lists anything, so it has no other candidates to take with it.
     if category != "bank":
-        sound = splittable_join(sound, failed_fetches(candidates).select("fetch_id"), ["fetch_id"], "left_anti")
+        failed = failed_fetches(candidates) if failed is None else failed
+        sound = splittable_join(sound, failed.select("fetch_id"), ["fetch_id"], "left_anti")
 
     carried = (*SNAPSHOTS[category], "gate_open")
     stored = [name for name in carried if name in candidates.columns and name not in SNAPSHOT_KEY]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.collectors.feeds import Collectors
 from worthline.collectors.screening import failed_fetches, winning_rows
+from worthline.operators.relational import broadcast_if_small
 from worthline.session import side_by_side
 from worthline.sources.inputs import Inputs
 from worthline.sources.schemas import PROVENANCE
@@ -22,30 +23,37 @@ from worthline.warehouse.revision import Revision
 from worthline.warehouse.upsert import upsert
 
 
-def screen(warehouse: Warehouse, category: str, candidates: DataFrame, scratch: Scratch, *by: str) -> DataFrame:
+def screen(
+    warehouse: Warehouse, category: str, candidates: DataFrame, scratch: Scratch, *by: str, staged: bool = True
+) -> DataFrame:
     """Quarantine the failed fetches among written candidates, and return the rows that the others yield.
 
-    The rows have one key each and are staged, partitioned `by` these columns.
+    The rows have one key each and, if `staged`, are written partitioned `by` these columns. The failures are found
+    once and staged, so that while they are few no candidate is shuffled to meet them.
     """
+    failed = scratch.stage(failed_fetches(candidates))
+    winners = winning_rows(candidates, category, broadcast_if_small(failed))
     rows, _ = side_by_side(
         warehouse.spark,
         [
-            lambda: scratch.stage(winning_rows(candidates, category), *by),
-            lambda: update_quarantine(warehouse.quarantine(category), candidates, scratch),
+            lambda: scratch.stage(winners, *by) if staged else winners,
+            lambda: update_quarantine(warehouse.quarantine(category), candidates, scratch, failed),
         ],
     )
     return rows
 
 
 @redone_on_conflict
-def update_quarantine(quarantine: Table, candidates: DataFrame, scratch: Scratch) -> None:
-    """Record which of the candidates' fetches fail.
+def update_quarantine(
+    quarantine: Table, candidates: DataFrame, scratch: Scratch, failed: DataFrame | None = None
+) -> None:
+    """Record which of the candidates' fetches fail. `failed` is their `failed_fetches`, if the caller has them already.
 
     A fetch that failed before and is sound now, because a page or a lookup has arrived, is released.
     """
     if dates := dates_of(candidates):
         listed = Revision(quarantine, dates, candidates.select("job", "fetch_id"), scratch)
-        listed.replace_by(failed_fetches(candidates))
+        listed.replace_by(failed_fetches(candidates) if failed is None else failed)
 
 
 def collect_feed(

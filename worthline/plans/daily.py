@@ -111,11 +111,14 @@ def catch_up(
     warehouse.set_up(inputs)
     steps = pending_steps(inputs, warehouse, dates)[:max_steps]
     for stretch in _stretches(steps, read_ahead):
+        validation = _with_routing(inputs, warehouse, validation)
         with Scratch(spark, "catch-up") as scratch:
             span = DateRange(stretch[0].date, stretch[-1].date)
             collectors = admit_senders(inputs, warehouse, validation, span, scratch)
-            collectors = replace(collectors, convert_positions=convert_positions)
-            batches = _sound_rows(collectors, warehouse, _dates_by_table(stretch), "date")
+            collectors = replace(collectors, convert_positions=convert_positions, clustered=True)
+            # A single date's rows go straight into their table, where several must first be told apart.
+            several = stretch[0].date != stretch[-1].date
+            batches = _sound_rows(collectors, warehouse, _dates_by_table(stretch), "date", staged=several)
             for _, same_date in groupby(stretch, key=lambda step: step.date):
                 side_by_side(spark, [partial(_take, warehouse, step, batches[step.category]) for step in same_date])
     return CatchUpResult(_exit_status(validation), steps)
@@ -144,7 +147,7 @@ def admit_senders(
     The report `account_routing` records why any other account is skipped. Routing, validity and currency are
     settled on the ids alone, so the raw answers go through a single join.
     """
-    routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
+    routing = _with_routing(inputs, warehouse, validation).routing
     senders = (
         union_all(inputs.payloads(feed).where(dates.holds_date()).select(*SENDER) for feed in FEEDS)
         .distinct()
@@ -201,6 +204,14 @@ def _exit_status(validation: Validation) -> int:
     return EXIT_OK if validation.all_valid else EXIT_INVALID_CONFIGURATION
 
 
+def _with_routing(inputs: Inputs, warehouse: Warehouse, validation: Validation) -> Validation:
+    """Route the accounts and write the report, unless that is done. It is the same for every date."""
+    if validation.routing is not None:
+        return validation
+    routing = warehouse.publish_report("account_routing", account_routing(inputs.spark, inputs.folder))
+    return validation._replace(routing=routing)
+
+
 def _stretches(steps: Sequence[Step], read_ahead: bool) -> list[Sequence[Step]]:
     """The steps in groups whose payloads are collected together."""
     if read_ahead:
@@ -214,9 +225,9 @@ def _dates_by_table(steps: Sequence[Step]) -> dict[str, Column]:
 
 
 def _sound_rows(
-    collectors: Collectors, warehouse: Warehouse, wanted: Mapping[str, Column], *staged_by: str
+    collectors: Collectors, warehouse: Warehouse, wanted: Mapping[str, Column], *staged_by: str, staged: bool = True
 ) -> dict[str, DataFrame]:
-    """By category, the staged rows of the payloads that its table wants. Failed fetches are quarantined."""
+    """By category, the rows of the payloads that its table wants. Failed fetches are quarantined."""
     inputs, scratch = collectors.inputs, collectors.scratch
 
     def collect(category: str) -> tuple[str, DataFrame]:
@@ -224,7 +235,7 @@ def _sound_rows(
             collectors.candidates(feed, category, inputs.payloads(feed).where(wanted[category]))
             for feed in TABLE_FEEDS[category]
         )
-        return category, screen(warehouse, category, scratch.stage(candidates), scratch, *staged_by)
+        return category, screen(warehouse, category, scratch.stage(candidates), scratch, *staged_by, staged=staged)
 
     return dict(side_by_side(inputs.spark, [partial(collect, category) for category in wanted]))
 

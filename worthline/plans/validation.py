@@ -14,10 +14,11 @@ from worthline.warehouse.layout import Warehouse
 
 
 class Validation(NamedTuple):
-    """The faults as written to the report, and whether there are none."""
+    """The faults as written to the report, and whether there are none. `routing` is that report, once written."""
 
     faults: DataFrame
     all_valid: bool
+    routing: DataFrame | None = None
 
 
 def config_faults(configs: DataFrame, registry: DataFrame) -> DataFrame:

@@ -47,13 +47,13 @@ class Warehouse:
         return cls(spark, root, f"worthline_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
 
     def table(self, category: str) -> Table:
-        """The snapshot table `bank`, `stock` or `crypto`, stored by date and sorted by source and name."""
+        """The snapshot table `bank`, `stock` or `crypto`, stored by date and sorted by source."""
         _check(category)
         path = f"{self.root}/{category}"
         tracked = self.tracked or PROVENANCE.keys() <= Table(self.spark, path, {}).current().schema.keys()
         schema = {**SNAPSHOTS[category], **(PROVENANCE if tracked else {})}
         show = partial(self._show, category)
-        return Table(self.spark, path, schema, sort_by=["source", "name"], on_publish=show, compression="zstd")
+        return Table(self.spark, path, schema, sort_by=["source"], on_publish=show, compression="zstd")
 
     def quarantine(self, category: str) -> Table:
         """The fetches that should have fed this category's table but failed, each with the reason."""

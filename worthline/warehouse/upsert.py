@@ -14,7 +14,7 @@ _ACTION = {"action": "string"}
 # With more dates than this, a merge's tasks would each write many small files, so it gathers its rows by date.
 _FEW_DATES = 2
 
-# The key's columns in the order in which rows are stored.
+# The key's columns, led by those by which rows are stored.
 _DATE_FIRST = ("date", "source", "name", "owner_id")
 
 
